@@ -1,0 +1,90 @@
+"""Summing NumPy statistics over the partitions of a frame, in a tree, so that no task meets more than a few."""
+
+import json
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from morada.functions.sql import derive
+
+FAN_IN = 32
+MAX_COLLECTED_BYTES = 32 * 2**20
+
+Summary = tuple[np.ndarray, ...]
+Merge = Callable[[Summary, Summary], Summary]
+
+_PARTIAL_SCHEMA = "key string, part bigint, summary binary"
+
+
+def add_up(left: Summary, right: Summary) -> Summary:
+    """Merge two summaries that are plain sums."""
+    return tuple(a + b for a, b in zip(left, right, strict=True))
+
+
+def reduce_partitions(
+    df: DataFrame,
+    summarise: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[tuple, Summary]]],
+    merge: Merge = add_up,
+    bytes_per_partition: int = 1,
+) -> dict[tuple, Summary]:
+    """Summarise each partition as `(key, summary)` pairs and return one merged summary per key.
+
+    Summaries are always merged in partition order, so rounding does not depend on which task finishes first.
+    """
+
+    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _pack(_merge_by_key(summarise(batches), merge), TaskContext.get().partitionId()).to_batches()
+
+    def merge_neighbours(partials: pa.Table) -> pa.Table:
+        return _pack(_merge_by_key(_unpack(partials), merge), partials["parent"][0].as_py())
+
+    parts = df.rdd.getNumPartitions()
+    partials = df.mapInArrow(summarise_partition, _PARTIAL_SCHEMA)
+    while parts > max(1, min(FAN_IN, MAX_COLLECTED_BYTES // bytes_per_partition)):
+        neighbours = derive(partials, parent=f"part DIV {FAN_IN}").groupBy("key", "parent")
+        partials, parts = neighbours.applyInArrow(merge_neighbours, _PARTIAL_SCHEMA), math.ceil(parts / FAN_IN)
+    return _merge_by_key(_unpack(partials.toArrow()), merge)
+
+
+def split_batch(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The rows of a batch by the values of a few non-null columns."""
+    if not keys:
+        yield (), batch
+        return
+    for value in batch[keys[0]].unique():
+        for others, rows in split_batch(batch.filter(pc.equal(batch[keys[0]], value)), keys[1:]):
+            yield (value.as_py(), *others), rows
+
+
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Arrays of equal length as the rows of a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _merge_by_key(pairs: Iterable[tuple[tuple, Summary]], merge: Merge) -> dict[tuple, Summary]:
+    merged = {}
+    with np.errstate(all="ignore"):
+        for key, summary in pairs:
+            merged[key] = merge(merged[key], summary) if key in merged else summary
+    return merged
+
+
+def _pack(summaries: dict[tuple, Summary], part: int) -> pa.Table:
+    return pa.table(
+        {
+            "key": pa.array([json.dumps(key) for key in summaries], pa.string()),
+            "part": pa.array([part] * len(summaries), pa.int64()),
+            "summary": pa.array([pickle.dumps(tuple(summary)) for summary in summaries.values()], pa.binary()),
+        }
+    )
+
+
+def _unpack(partials: pa.Table) -> Iterator[tuple[tuple, Summary]]:
+    for partial in partials.sort_by([("key", "ascending"), ("part", "ascending")]).to_pylist():
+        yield tuple(json.loads(partial["key"])), pickle.loads(partial["summary"])
