@@ -20,7 +20,8 @@ STREET_ABBREVIATIONS = {
 
 _LAST_DECOMPOSABLE = 0x2FA1D
 # "street, number - neighbourhood, town - state", of which only the neighbourhood and the town are required.
-_ADDRESS = r"\A(?:([^,]+?)(?:,? (?:n\S? ?)?([0-9]{1,5})\b[^-]*|,[^-]*)? - )?([^,]+), ?([^,]+?)(?: ?[-/,] ?[a-z]{2})?\z"
+_HOUSE_NUMBER = r"(?:, ?| (?=[^-,]* - ))(?:n\D? ?)?([0-9]{1,5})\b(?! d[aeo] )[^-]*"
+_ADDRESS = rf"\A(?:([^,]+?)(?:{_HOUSE_NUMBER}|,[^-]*)? - )?([^,]+), ?([^,]+?)(?: ?[-/,] ?[a-z][a-z])?\z"
 
 
 def address_key(address: str) -> str:

@@ -49,7 +49,8 @@ def write_geojson(lines: DataFrame, path: str) -> None:
 
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     """Read an export: each line with its id, properties, geometry type and `polygons` as nested positions."""
-    lines = spark.read.schema("value string, layer string").text(path, lineSep="\n")
+    lines = spark.read.text(path, lineSep="\n")
+    lines = derive(lines, layer="string(layer)" if "layer" in lines.columns else "string(NULL)")
     features = lines.selectExpr("layer", "value AS geojson", f"inline(array(from_json(value, '{_FEATURE_SCHEMA}')))")
     coordinates = "if(geometry.type = 'Polygon', concat('[', geometry.coordinates, ']'), geometry.coordinates)"
     return features.selectExpr(

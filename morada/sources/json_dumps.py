@@ -17,31 +17,18 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'tru
 def parse_dumps(files: DataFrame) -> DataFrame:
     """One row per dump: `path`, `transacao`, and either its `records` or the `reason` why it is malformed."""
     dumps = files.where(r"path RLIKE r'\Adumps/[^/]+/[^/]*\.json\z'").selectExpr(
-        "path",
-        "split_part(path, '/', 2) AS transacao",
-        "try_validate_utf8(string(content)) AS text",
-        "md5(content) AS end_mark",
-    )
-    # `from_json` ignores whatever follows the first value. An end mark behind the text, which the
-    # text cannot contain, shows that the parser read all of it and found exactly one array.
-    marked = """concat('[', text, ',[{"url":"', end_mark, '"}]]')"""
-    parsed = dumps.selectExpr(
-        "* EXCEPT (text)",
-        "CASE WHEN text IS NULL THEN 'not UTF-8' WHEN text = '' THEN 'empty file' END AS unreadable",
-        f"explode(array(from_json({marked}, 'array<array<{RECORD_SCHEMA}>>', {_STRICT_JSON}))) AS arrays",
+        "path", "split_part(path, '/', 2) AS transacao", "try_validate_utf8(string(content)) AS text"
     )
     reason = f"""CASE
-        WHEN unreadable IS NOT NULL THEN unreadable
-        WHEN NOT {_text("get(get(arrays, 1), 0).url")} <=> end_mark OR get(arrays, 0) IS NULL
-            THEN 'not one complete JSON array of objects'
-        WHEN exists(arrays[0], r -> r IS NULL) THEN 'null in place of a record'
+        WHEN text IS NULL THEN 'not UTF-8'
+        WHEN text = '' THEN 'empty file'
+        WHEN NOT {_is_array_of_objects("text")} THEN 'not one complete JSON array of objects'
     END"""
     record = f"""struct(
         {_text("r.url_imovel")} AS url_imovel, {_text("r.url")} AS url,
         {_texts("r.content")} AS content, {_texts("r.conteudo")} AS conteudo)"""
-    return derive(parsed, reason=reason).selectExpr(
-        "path", "transacao", "reason", f"if(reason IS NULL, transform(arrays[0], r -> {record}), NULL) AS records"
-    )
+    records = f"transform(from_json(text, 'array<{RECORD_SCHEMA}>', {_STRICT_JSON}), r -> {record})"
+    return derive(derive(dumps, reason=reason), records=f"if(reason IS NULL, {records}, NULL)").drop("text")
 
 
 def dump_records(dumps: DataFrame) -> DataFrame:
@@ -55,6 +42,19 @@ def malformed_dumps(dumps: DataFrame) -> DataFrame:
     return dumps.where("reason IS NOT NULL").select("path", "reason")
 
 
+def _is_array_of_objects(text: str) -> str:
+    """A syntax check that `from_json` alone does not give.
+
+    It forgives errors inside the members that it reads, so this pass reads none. It also ignores
+    whatever follows the first value, so the text is followed by its own hash, which it cannot
+    contain: finding that next shows that all of the text was one array.
+    """
+    marked = f"""concat('[', {text}, ',[{{"_end":"', md5({text}), '"}}]]')"""
+    parsed = f"from_json({marked}, 'array<array<struct<_end: string>>>', {_STRICT_JSON})"
+    sound = f"get(get(arrays, 1), 0)._end = md5({text}) AND forall(get(arrays, 0), r -> r IS NOT NULL)"
+    return f"(forall(array({parsed}), arrays -> {sound}) IS TRUE)"
+
+
 def _text(variant: str) -> str:
     """A JSON string; any other value counts as missing."""
     return f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN string({variant}) END"
