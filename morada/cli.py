@@ -61,7 +61,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder of the input tables")
     parser.add_argument("--out", help="output folder (default: a new one below spark.checkpoint.dir)")
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
-    parser.add_argument("--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="job parameter")
+    parser.add_argument(
+        "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="job parameter"
+    )
     options = parser.parse_args(arguments)
 
     spark = build_session(options.master)

@@ -3,7 +3,7 @@
 import functools
 import unicodedata
 
-from morada.functions.sql import listed, literal
+from morada.functions.sql import listed, literal, null_if_empty
 
 # Abbreviated kinds of street, as they look in an address key.
 STREET_ABBREVIATIONS = {
@@ -25,9 +25,15 @@ _ADDRESS = rf"\A(?:([^,]+?)(?:{_HOUSE_NUMBER}|,[^-]*)? - )?([^,]+), ?([^,]+?)(?:
 
 
 def address_key(address: str) -> str:
-    """An address without accents, case or irregular white space; null if nothing is left of it."""
-    bare = f"regexp_replace({_base_letters(address)}, r'\\p{{M}}+', '')"
-    return f"nullif(trim(regexp_replace(lower({bare}), r'(?U)\\s+', ' ')), '')"
+    """An address without accents, case or irregular white space; null if nothing is left of it.
+
+    Spark has no function for Unicode decomposition, so composed characters go through a table. Latin-1
+    text, which is nearly all there is, takes a much shorter way to the same key.
+    """
+    latin = f"regexp_replace(lower(translate({address}, {_plain_characters(0xFF)})), '  +', ' ')"
+    decomposed = _split_hangul(f"translate({address}, {_plain_characters(_LAST_DECOMPOSABLE)})")
+    other = rf"regexp_replace(lower(regexp_replace({decomposed}, r'\pM+', '')), r'(?U)\s+', ' ')"
+    return null_if_empty(rf"trim(if({address} RLIKE r'\A[\x00-\xFF]*+\z', {latin}, {other}))")
 
 
 def without_remarks(key: str) -> str:
@@ -37,37 +43,30 @@ def without_remarks(key: str) -> str:
 
 def address_parts(key: str) -> dict[str, str]:
     """The `street`, `number`, `neighbourhood` and `town` of an address key, each null if it is not given."""
-    street, number, neighbourhood, town = (f"nullif(regexp_extract({key}, r'{_ADDRESS}', {n}), '')" for n in (1, 2, 3, 4))
+    street, number, neighbourhood, town = (
+        f"nullif(regexp_extract({key}, r'{_ADDRESS}', {n}), '')" for n in (1, 2, 3, 4)
+    )
     return {"street": street, "number": f"int({number})", "neighbourhood": neighbourhood, "town": town}
 
 
 def spelled_out(street: str) -> str:
     """A street with its abbreviated kind in full: `av. central` as `avenida central`."""
     kind = f"substring_index({street}, ' ', 1)"
-    full = f"map({listed(literal(word) for pair in STREET_ABBREVIATIONS.items() for word in pair)})[trim(TRAILING '.' FROM {kind})]"
+    abbreviations = listed(literal(word) for pair in STREET_ABBREVIATIONS.items() for word in pair)
+    full = f"map({abbreviations})[trim(TRAILING '.' FROM {kind})]"
     return f"coalesce(concat({full}, substr({street}, length({kind}) + 1)), {street})"
 
 
-def _base_letters(text: str) -> str:
-    """Canonical decomposition, less the marks it would split off. Spark has no function for it.
-
-    Latin-1 text, which is nearly all there is, only needs a short table.
-    """
-    latin = f"translate({text}, {_accent_table(0xFF)})"
-    other = _split_hangul(f"translate({text}, {_accent_table(_LAST_DECOMPOSABLE)})")
-    return f"if({text} RLIKE r'[^\\x00-\\xFF]', {other}, {latin})"
-
-
 @functools.cache
-def _accent_table(last_code_point: int) -> str:
-    """The arguments of `translate` that turn each composed character into its base character."""
-    bases = {}
+def _plain_characters(last_code_point: int) -> str:
+    """The arguments of `translate` that turn composed characters into their base, and white space into spaces."""
+    plain = dict.fromkeys("\t\n\v\f\r\x85\xa0", " ")
     for character in filter(unicodedata.decomposition, map(chr, range(last_code_point + 1))):
         parts = unicodedata.normalize("NFD", character)
         base = "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
         if len(base) == 1 and base != character:
-            bases[character] = base
-    return f"{literal(''.join(bases))}, {literal(''.join(bases.values()))}"
+            plain[character] = base
+    return f"{literal(''.join(plain))}, {literal(''.join(plain.values()))}"
 
 
 def _split_hangul(text: str) -> str:

@@ -2,8 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from morada.functions.numbers import INFINITY
-from morada.functions.sql import listed, literal
+from morada.functions.numbers import is_finite
+from morada.functions.sql import listed, literal, null_if_empty
 
 # The words in an advert's URL that give its type, by use and in order of priority.
 PROPERTY_TYPES = {
@@ -18,8 +18,8 @@ _DECIMAL = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)
 
 def parse_decimal(text: str) -> str:
     """A finite decimal number written with a comma or a point, ignoring surrounding white space."""
-    digits = f"nullif(regexp_extract(replace({text}, ',', '.'), r'{_DECIMAL}', 1), '')"
-    return f"nullif(nullif(double({digits}), {INFINITY}), -{INFINITY})"
+    matches = f"CAST(regexp_extract_all(replace({text}, ',', '.'), r'{_DECIMAL}') AS ARRAY<DOUBLE>)"
+    return f"get(filter({matches}, number -> {is_finite('number')}), 0)"
 
 
 def parse_money(text: str) -> str:
@@ -36,12 +36,13 @@ def parse_area(text: str, thousands: bool = False) -> str:
 
 def joined_digits(text: str) -> str:
     """All ASCII digits of a text as one number; null if there are none or they exceed 64 bits."""
-    return f"try_cast(nullif(regexp_replace({text}, '[^0-9]+', ''), '') AS BIGINT)"
+    digits = f"regexp_replace({text}, '[^0-9]+', '')"
+    return f"try_cast({null_if_empty(digits)} AS BIGINT)"
 
 
 def parse_count(text: str) -> str:
     """`2 quartos` as 2. A range such as `1 - 3 quartos` names no single count and is null."""
-    return f"CASE WHEN NOT contains({text}, '-') THEN {joined_digits(text)} END"
+    return joined_digits(rf"regexp_extract({text}, r'\A[^-]*+\z', 0)")
 
 
 def parse_count_or_zero(text: str) -> str:

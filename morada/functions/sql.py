@@ -31,6 +31,11 @@ def listed(expressions: Iterable[str]) -> str:
     return ", ".join(expressions)
 
 
+def null_if_empty(text: str) -> str:
+    """As `nullif(text, '')`, which Spark would give a projection of its own and copy into later filters."""
+    return f"get(filter(array({text}), candidate -> candidate != ''), 0)"
+
+
 def named(**expressions: str) -> list[Column]:
     """Expressions as named columns, for `agg`, `groupBy` and `select`."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
@@ -39,3 +44,14 @@ def named(**expressions: str) -> list[Column]:
 def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns. Every expression sees the columns as they were before the call."""
     return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def derive_once(df: DataFrame, /, **expressions: str) -> DataFrame:
+    """As `derive`, for costly expressions that later filters or joins test. The columns come last.
+
+    Spark pushes a filter below a projection by pasting the expression into each of its conditions.
+    It cannot do that across a generator, so the values are passed through one that yields a single row.
+    """
+    values = listed(f"{expression} AS {quoted(name)}" for name, expression in expressions.items())
+    replaced = [quoted(name) for name in expressions if name in df.columns]
+    return df.selectExpr(f"* EXCEPT ({listed(replaced)})" if replaced else "*", f"inline(array(struct({values})))")

@@ -38,7 +38,9 @@ def penalised(widths: Sequence[int]) -> slice:
 def initial_parameters(widths: Sequence[int], seed: int) -> np.ndarray:
     """Uniform kernels after Glorot and Bengio (2010), and zero biases."""
     random = np.random.default_rng(seed)
-    kernels = [random.uniform(-1, 1, rows * columns) * np.sqrt(6 / (rows + columns)) for rows, columns in pairwise(widths)]
+    kernels = [
+        random.uniform(-1, 1, rows * columns) * np.sqrt(6 / (rows + columns)) for rows, columns in pairwise(widths)
+    ]
     return np.concatenate([*kernels, np.zeros(sum(widths[1:]))])
 
 

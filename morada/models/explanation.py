@@ -16,7 +16,7 @@ from morada.models.dataset import Dataset
 from morada.models.evaluation import predict_with_each
 from morada.models.features import Preparation
 from morada.models.linear import gather_moments
-from morada.operators.quarantine import use_all_cores
+from morada.operators.partitioning import use_all_cores
 from morada.operators.sequences import OrderedGroups
 from morada.session import small_table
 
@@ -47,7 +47,9 @@ def shuffle_importance(
     drops = rescored.groupBy("transacao", "moved", "repeat").agg(
         *named(baseline=metrics.r2("preco", "unshuffled"), loss=f"try_divide({extra_error}, var_pop(preco))")
     )
-    by_column = drops.where("baseline IS NOT NULL").groupBy("transacao", *named(feature=f"{literal_array(columns)}[moved]"))
+    by_column = drops.where("baseline IS NOT NULL").groupBy(
+        "transacao", *named(feature=f"{literal_array(columns)}[moved]")
+    )
     return by_column.agg(*named(baseline_r2="max(baseline)", importance="avg(loss)", importance_sd="stddev_pop(loss)"))
 
 
@@ -77,7 +79,8 @@ def contributions(
         "transform(features, (value, i) -> if(turns[i] <= step, value, typical[i])) AS features",
     )
     shares = [
-        f"(sum(if(reached_by = {i}, prediction, 0)) - sum(if(left_by = {i}, prediction, 0))) / {walks}" for i in range(last)
+        f"(sum(if(reached_by = {i}, prediction, 0)) - sum(if(left_by = {i}, prediction, 0))) / {walks}"
+        for i in range(last)
     ]
     explained = predict_with_each(steps, regressors).groupBy("listing_id", "transacao", "model")
     explained = explained.agg(
@@ -88,7 +91,12 @@ def contributions(
         )
     )
     return explained.selectExpr(
-        "listing_id", "transacao", "model", "explode(shares) AS (feature, contribution)", "base_price", "estimate AS prediction"
+        "listing_id",
+        "transacao",
+        "model",
+        "explode(shares) AS (feature, contribution)",
+        "base_price",
+        "estimate AS prediction",
     )
 
 
@@ -104,7 +112,9 @@ def _typical_listings(dataset: Dataset) -> dict[str, list[float]]:
     return typical
 
 
-def _attach_layout(rows: DataFrame, preparation: Preparation, typical: Mapping[str, list[float]] | None = None) -> DataFrame:
+def _attach_layout(
+    rows: DataFrame, preparation: Preparation, typical: Mapping[str, list[float]] | None = None
+) -> DataFrame:
     """Add `sources`, the input column behind each position of the vector, and the market's `typical` vector."""
     layouts = (
         {"transacao": market, "sources": preparation.feature_sources(market), "typical": (typical or {}).get(market)}

@@ -89,7 +89,8 @@ class Preparation:
         """One row per listing, categorical input and known category, whose `value` says if the listing has it."""
         indicators = [
             f"""transform(_categories[{i}], (category, position) -> struct(
-                '{column}' AS column_name, bigint(position) AS position, category, bigint(category <=> {column}) AS value))"""
+                '{column}' AS column_name, bigint(position) AS position, category,
+                bigint(category <=> {column}) AS value))"""
             for i, column in enumerate(self.inputs.categorical)
         ]
         return self._attach(listings).selectExpr(row_id, f"inline(concat({listed(indicators)}))")
@@ -107,7 +108,11 @@ class Preparation:
     def feature_names(self, market: str) -> list[str]:
         """A name for each position of the market's vectors, such as `area` or `tipo=casa`."""
         encoded = zip(self.inputs.categorical, self.markets[market].categories, strict=True)
-        return [*self.inputs.numeric, *self.inputs.flags, *(f"{c}={value}" for c, values in encoded for value in values)]
+        return [
+            *self.inputs.numeric,
+            *self.inputs.flags,
+            *(f"{c}={value}" for c, values in encoded for value in values),
+        ]
 
     def feature_sources(self, market: str) -> list[int]:
         """For each position of the market's vectors, which of `inputs.columns` it comes from."""
@@ -125,7 +130,9 @@ class Preparation:
         return cls(inputs, {row.transacao: Encoding(row.means, row.scales, row.categories) for row in rows})
 
     def _standardized(self) -> dict[str, str]:
-        return {column: f"({_filled(column)} - _means[{i}]) / _scales[{i}]" for i, column in enumerate(self.inputs.numeric)}
+        return {
+            column: f"({_filled(column)} - _means[{i}]) / _scales[{i}]" for i, column in enumerate(self.inputs.numeric)
+        }
 
     def _attach(self, listings: DataFrame) -> DataFrame:
         encodings = self._table(listings.sparkSession).selectExpr(
@@ -136,7 +143,10 @@ class Preparation:
     def _table(self, spark: SparkSession) -> DataFrame:
         return small_table(
             spark,
-            ({"transacao": market, **asdict(self.inputs), **asdict(encoding)} for market, encoding in self.markets.items()),
+            (
+                {"transacao": market, **asdict(self.inputs), **asdict(encoding)}
+                for market, encoding in self.markets.items()
+            ),
             """transacao string, numeric array<string>, flags array<string>, categorical array<string>,
             means array<double>, scales array<double>, categories array<array<string>>""",
         )

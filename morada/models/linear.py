@@ -69,7 +69,9 @@ def gather_moments(rows: DataFrame, keys: Sequence[str], target: str = "preco")
             for key, part in split_batch(batch, keys):
                 values = np.column_stack([as_matrix(part["features"]), part[target].to_numpy()])
                 centred = values - values.mean(axis=0)
-                yield key, (len(values), values.mean(axis=0), centred.T @ centred, values.min(axis=0), values.max(axis=0))
+                yield key, (
+                    len(values), values.mean(axis=0), centred.T @ centred, values.min(axis=0), values.max(axis=0)
+                )
 
     merged = reduce_partitions(rows.select(*keys, "features", target), summarise, _pool)
     return {key: Moments(*summary) for key, summary in merged.items()}
@@ -108,7 +110,9 @@ def out_of_fold_predictions(
             pooled = Moments(*reduce(_pool, others))
             labels = {"transacao": market, "fold": fold, "fit_rows": pooled.rows}
             lines += [({**labels, "alpha": alpha}, pooled.solve(alpha, standardized)) for alpha in alphas]
-    return apply_lines(train, lines, "transacao string, fold bigint, fit_rows bigint, alpha double", ["transacao", "fold"])
+    return apply_lines(
+        train, lines, "transacao string, fold bigint, fit_rows bigint, alpha double", ["transacao", "fold"]
+    )
 
 
 def pool_folds(by_fold: Mapping[tuple, Moments], market: str) -> Moments:

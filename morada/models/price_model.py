@@ -63,7 +63,9 @@ class PriceModel:
         return cls(Preparation.load(spark, folder), _REGRESSOR_TYPES[kind].load(spark, folder))
 
 
-def save_models(spark: SparkSession, folder: str, preparation: Preparation, regressors: Mapping[str, Regressor]) -> None:
+def save_models(
+    spark: SparkSession, folder: str, preparation: Preparation, regressors: Mapping[str, Regressor]
+) -> None:
     """Save each regressor with the preparation as the price model `<folder>/models/<name>`."""
     models = {name: PriceModel(preparation, regressor) for name, regressor in regressors.items()}
     concurrently(spark, (partial(model.save, spark, f"{folder}/models/{name}") for name, model in models.items()))

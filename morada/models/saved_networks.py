@@ -102,12 +102,16 @@ def fine_tune(
             if epoch < epochs:
                 gradient = gradient / size
                 gradient[: len(hidden)] += 2 * penalty * hidden
-                current[network_id] = replace(network, parameters=network.parameters - decayed_rate(lr, epoch) * gradient)
+                current[network_id] = replace(
+                    network, parameters=network.parameters - decayed_rate(lr, epoch) * gradient
+                )
 
     updated = [{**row.asDict(), **current[row.network_id].as_row()} for row in networks if row.network_id in current]
     return FineTuned(
         small_table(train.sparkSession, updated, SCHEMAS["saved_networks"]),
-        small_table(train.sparkSession, curves, "network_id bigint, epoch bigint, rate double, loss double, mae double"),
+        small_table(
+            train.sparkSession, curves, "network_id bigint, epoch bigint, rate double, loss double, mae double"
+        ),
     )
 
 
@@ -123,7 +127,9 @@ def _with_inputs(listings: DataFrame, networks: Sequence[Row], *further: str) ->
         """network_id bigint, transacao string, sources array<int>, means array<double>, scales array<double>,
         target_mean double, target_scale double""",
     ).selectExpr("transacao", "struct(*) AS _network")
-    values = listed(finite_or(f"double({name})", "0D") if name in listings.columns else "0D" for name in NUMERIC_COLUMNS)
+    values = listed(
+        finite_or(f"double({name})", "0D") if name in listings.columns else "0D" for name in NUMERIC_COLUMNS
+    )
     paired = derive(listings, _values=f"array({values})").join(F.broadcast(scalings), "transacao")
     scaled = "transform(_network.sources, (source, i) -> (_values[source] - _network.means[i]) / _network.scales[i])"
     return paired.selectExpr(*listings.columns, "_network.network_id", f"{scaled} AS features", *further)
@@ -137,5 +143,7 @@ def _errors_and_gradients(
             network = networks[key[0]]
             gradient = np.empty_like(network.parameters)
             layers, gradients = (as_layers(vector, network.widths) for vector in (network.parameters, gradient))
-            errors = backward(layers, network.activation, as_matrix(rows["features"]), rows["target"].to_numpy(), gradients)
+            errors = backward(
+                layers, network.activation, as_matrix(rows["features"]), rows["target"].to_numpy(), gradients
+            )
             yield key, (len(rows), errors @ errors, np.abs(errors).sum(), gradient * len(rows))

@@ -28,7 +28,9 @@ class TreeModels:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `prediction` of the market's ensemble."""
-        scored = [model.transform(market_vectors(rows, market)).drop("vector") for market, model in self.markets.items()]
+        scored = [
+            model.transform(market_vectors(rows, market)).drop("vector") for market, model in self.markets.items()
+        ]
         return reduce(DataFrame.unionByName, scored, derive(rows.where("false"), prediction="0D"))
 
     def save(self, spark: SparkSession, folder: str) -> None:

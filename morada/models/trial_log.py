@@ -30,7 +30,9 @@ def winning_trials(trials: DataFrame) -> DataFrame:
 def unfinished_trials(trials: DataFrame, grid: Sequence[Neural]) -> DataFrame:
     """For every run, the settings of the grid that it has not logged."""
     last = len(grid) - 1
-    logged = trials.groupBy("run_id").agg(*named(done=f"collect_set(trial_no) FILTER (WHERE trial_no BETWEEN 0 AND {last})"))
+    logged = trials.groupBy("run_id").agg(
+        *named(done=f"collect_set(trial_no) FILTER (WHERE trial_no BETWEEN 0 AND {last})")
+    )
     missing = logged.selectExpr("run_id", f"explode(array_except(sequence(0L, {last}L), done)) AS trial_no")
     settings = F.broadcast(trial_table(trials.sparkSession, grid))
     return missing.join(settings, "trial_no").select("run_id", "trial_no", *NETWORK_GRID)
@@ -41,7 +43,9 @@ def setting_effects(trials: DataFrame) -> DataFrame:
     tried = derive(_without_copies(trials), won="false", r2=finite_or("r2"))
     winners = winning_trials(trials).where("scored > 0").selectExpr("transacao", *NETWORK_GRID, "mae", "true AS won")
     types = dict(trials.dtypes)
-    values = listed(f"'{axis}', {format_plain(axis) if types[axis] == 'double' else f'string({axis})'}" for axis in NETWORK_GRID)
+    values = listed(
+        f"'{axis}', {format_plain(axis) if types[axis] == 'double' else f'string({axis})'}" for axis in NETWORK_GRID
+    )
     by_axis = tried.unionByName(winners, allowMissingColumns=True).selectExpr(
         "transacao", "mae", "r2", "won", f"stack({len(NETWORK_GRID)}, {values}) AS (axis, setting)"
     )

@@ -40,7 +40,9 @@ def place_approximately(wanted: DataFrame, addresses: DataFrame) -> DataFrame:
     for level, area in (("neighbourhood", _NEIGHBOURHOOD), ("town", _TOWN)):
         middles = known.groupBy(*area).agg(*named(middle=_MIDDLE))
         answer = _answer(literal(level), area, "middle.x", "middle.y", literal(CONFIDENCE[level]))
-        placed = salted_join(placed, middles.selectExpr(*area, f"{answer} AS in_{level}"), area, ["address_key"], sample=queries)
+        placed = salted_join(
+            placed, middles.selectExpr(*area, f"{answer} AS in_{level}"), area, ["address_key"], sample=queries
+        )
     unplaced = _answer("'none'", [], "double(NULL)", "double(NULL)", "0D")
     best = derive(placed, best=f"coalesce(on_street, in_neighbourhood, in_town, {unplaced})")
     return best.select(*wanted.columns, "best.*")
@@ -107,4 +109,5 @@ def _match_streets(queries: DataFrame, known: DataFrame) -> DataFrame:
 def _answer(level: str, area: list[str], x: str, y: str, confidence: str) -> str:
     place = f"concat_ws(', ', {listed(reversed(area))})" if area else "string(NULL)"
     return f"""struct(
-        {level} AS match_level, {place} AS matched_place, {x} AS longitude, {y} AS latitude, {confidence} AS confidence)"""
+        {level} AS match_level, {place} AS matched_place,
+        {x} AS longitude, {y} AS latitude, {confidence} AS confidence)"""

@@ -9,7 +9,7 @@ each grid, so no pair is found twice.
 from pyspark.sql import DataFrame
 
 from morada.functions.geometry import boundary_edges, is_complete
-from morada.functions.sql import derive, literal, literal_array
+from morada.functions.sql import derive, derive_once, literal, literal_array
 from morada.operators.joins import salted_join
 from morada.session import materialize
 
@@ -43,9 +43,7 @@ def containing_polygons(places: DataFrame, polygons: DataFrame) -> DataFrame:
 
 def _outlines(polygons: DataFrame) -> DataFrame:
     """The edges of each polygon, its bounding box cut to the map, and the size of its cells."""
-    edged = polygons.where(is_complete("geometry")).selectExpr(
-        "* EXCEPT (geometry)", f"explode(array({boundary_edges('geometry')})) AS edges"
-    )
+    edged = derive_once(polygons.where(is_complete("geometry")), edges=boundary_edges("geometry")).drop("geometry")
     boxed = derive(
         edged.where("size(edges) > 0"),
         west="greatest(array_min(edges.x1), -180D)",

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from morada.functions.sql import derive, literal, named
+from morada.functions.sql import derive, listed, literal, named
 from morada.operators.cleaning import IS_LOCATED
 from morada.operators.containment import PLACE, containing_polygons
 from morada.operators.joins import salted_join
 from morada.operators.latest import latest
 from morada.operators.layers import POLYGON_LAYERS, SERVICE_LAYERS, accepted_features, as_points
+from morada.operators.partitioning import spread_evenly
 from morada.operators.proximity import boundary_distances, nearby_points
 from morada.session import concurrently, materialize
 
@@ -27,18 +28,15 @@ LOCATION_COLUMNS = ("bairro_id", "in_favela", *DISTANCE_COLUMNS, *COUNT_COLUMNS)
 def add_location_features(listings: DataFrame, features: DataFrame, row_id: str = "listing_id") -> DataFrame:
     """Add the `LOCATION_COLUMNS` to every listing; all of them are null without valid coordinates."""
     places = _distinct_places(listings)
-    areas, pairs = concurrently(
+    areas, services = concurrently(
         listings.sparkSession,
-        [lambda: _areas_of(places, features), lambda: _service_pairs(places, features, WALKING_RADIUS_M)],
+        [lambda: _areas_of(places, features), lambda: _services_around(places, features, WALKING_RADIUS_M)],
     )
-    distances = {f"{layer}_m": f"min(if(layer = '{layer}', distance_m, NULL))" for layer in SERVICE_LAYERS}
-    counts = {f"{layer}_1km": _count_within(layer, WALKING_RADIUS_M) for layer in SERVICE_LAYERS}
-    services = pairs.groupBy(*PLACE).agg(*named(**distances, **counts))
     surroundings = services.join(areas.select(*PLACE, "bairro_id", "favela_id"), list(PLACE), "full")
     enriched = derive(
         salted_join(listings, surroundings, PLACE, [row_id]),
         in_favela=f"CASE WHEN {IS_LOCATED} THEN favela_id IS NOT NULL END",
-        **{name: f"CASE WHEN {IS_LOCATED} THEN coalesce({name}, 0) END" for name in COUNT_COLUMNS},
+        **{f"{layer}_1km": f"CASE WHEN {IS_LOCATED} THEN coalesce({layer}_count, 0) END" for layer in SERVICE_LAYERS},
     )
     return enriched.select(*listings.columns, *LOCATION_COLUMNS)
 
@@ -46,18 +44,19 @@ def add_location_features(listings: DataFrame, features: DataFrame, row_id: str
 def add_areas(
     points: DataFrame, features: DataFrame, row_id: str = "listing_id", layers: Sequence[str] = POLYGON_LAYERS
 ) -> DataFrame:
-    """Give located points the id and name of their neighbourhood and favela. Of overlapping ones the lowest id counts."""
+    """Give located points the id and name of their neighbourhood and favela. In an overlap, the lowest id counts."""
     areas = _areas_of(_distinct_places(points), features, layers)
     return derive(salted_join(points.where(IS_LOCATED), areas, PLACE, [row_id]), in_favela="favela_id IS NOT NULL")
 
 
 def nearest_services(listings: DataFrame, features: DataFrame, row_id: str = "listing_id") -> DataFrame:
     """One row per located listing and service layer, with the `feature_id` and `distance_m` of the nearest service."""
-    pairs = _service_pairs(_distinct_places(listings), features)
-    nearest = pairs.groupBy(*PLACE, "layer").agg(
-        *named(feature_id="min_by(feature_id, distance_m)", distance_m="min(distance_m)")
+    services = _services_around(_distinct_places(listings), features)
+    by_layer = listed(f"'{layer}', {layer}_id, {layer}_m" for layer in SERVICE_LAYERS)
+    nearest = salted_join(listings.where(IS_LOCATED), services, PLACE, [row_id], "inner").selectExpr(
+        *listings.columns, f"stack({len(SERVICE_LAYERS)}, {by_layer}) AS (layer, feature_id, distance_m)"
     )
-    return salted_join(listings.where(IS_LOCATED), nearest, PLACE, [row_id], "inner")
+    return nearest.where("feature_id IS NOT NULL")
 
 
 def count_services(
@@ -66,9 +65,11 @@ def count_services(
     """Give located listings one column per service layer: how many of its services lie within the radius."""
     if not radius_m >= 0:
         raise ValueError(f"the radius must not be negative, but is {radius_m}")
-    pairs = _service_pairs(_distinct_places(listings), features, radius_m, nearest=False)
-    counts = pairs.groupBy(*PLACE).agg(*named(**{layer: _count_within(layer, radius_m) for layer in SERVICE_LAYERS}))
-    return salted_join(listings.where(IS_LOCATED), counts, PLACE, [row_id]).fillna(0, subset=SERVICE_LAYERS)
+    services = _services_around(_distinct_places(listings), features, radius_m, nearest=False)
+    counted = salted_join(listings.where(IS_LOCATED), services, PLACE, [row_id])
+    return counted.selectExpr(
+        *listings.columns, *(f"coalesce({layer}_count, 0) AS {layer}" for layer in SERVICE_LAYERS)
+    )
 
 
 def add_favela_distance(
@@ -92,13 +93,15 @@ def add_favela_distance(
 
 
 def _distinct_places(points: DataFrame) -> DataFrame:
-    return materialize(points.where(IS_LOCATED).select(*PLACE).distinct())
+    return materialize(spread_evenly(points.where(IS_LOCATED).select(*PLACE).distinct(), PLACE))
 
 
 def _areas_of(places: DataFrame, features: DataFrame, layers: Sequence[str] = POLYGON_LAYERS) -> DataFrame:
     """The neighbourhood and favela of each place that lies in either. Copies of a polygon are tested once."""
     polygons = latest(accepted_features(features, layers), ["layer", "geometry"], ["~feature_id"]).selectExpr(
-        "layer", "geometry", "struct(feature_id AS id, attributes['nome'] AS name, attributes['regiao_adm'] AS region) AS area"
+        "layer",
+        "geometry",
+        "struct(feature_id AS id, attributes['nome'] AS name, attributes['regiao_adm'] AS region) AS area",
     )
     lowest = {layer: f"min(if(layer = '{layer}', area, NULL))" for layer in POLYGON_LAYERS}
     found = containing_polygons(places, polygons).groupBy(*PLACE).agg(*named(**lowest))
@@ -112,10 +115,6 @@ def _areas_of(places: DataFrame, features: DataFrame, layers: Sequence[str] = PO
     )
 
 
-def _service_pairs(places: DataFrame, features: DataFrame, radius_m: float = 0.0, nearest: bool = True) -> DataFrame:
+def _services_around(places: DataFrame, features: DataFrame, radius_m: float = 0.0, nearest: bool = True) -> DataFrame:
     services = as_points(accepted_features(features, SERVICE_LAYERS))
     return nearby_points(places, services, SERVICE_LAYERS, radius_m, nearest)
-
-
-def _count_within(layer: str, radius_m: float) -> str:
-    return f"sum(if(layer = '{layer}' AND distance_m <= {literal(radius_m)}, copies, 0))"

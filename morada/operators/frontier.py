@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from morada.functions.sql import derive, named
+from morada.operators.partitioning import spread_evenly
 
 ADVERTS_PER_PAGE = 100
 
@@ -29,7 +30,7 @@ def plan_pages(searches: DataFrame, round_up: bool = False) -> DataFrame:
         f"{page_count('imoveis', round_up)} AS pages",
     )
     chunks = derive(sized, first_page=f"explode(sequence(1L, pages, {_PAGES_PER_CHUNK}))")
-    chunks = chunks.repartition(searches.sparkSession.sparkContext.defaultParallelism, "search_id", "first_page")
+    chunks = spread_evenly(chunks, ["search_id", "first_page"])
     pages = derive(chunks, pagina=f"explode(sequence(first_page, least(first_page + {_PAGES_PER_CHUNK - 1}, pages)))")
     return pages.selectExpr("search_id", "pagina", "concat(address, pagina) AS page_url")
 

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 
 from morada.functions.addresses import address_key
 from morada.functions.geometry import on_earth
-from morada.functions.sql import derive, named
+from morada.functions.sql import derive, derive_once, named
 from morada.operators.joins import salted_join
 from morada.operators.latest import latest
 
 
 def with_address_key(df: DataFrame) -> DataFrame:
     """Add `address_key`, the comparable form of `endereco`."""
-    # Exploding a single element keeps the null checks of later joins from working the key out again.
-    return derive(df, address_key=f"explode(array({address_key('endereco')}))")
+    return derive_once(df, address_key=address_key("endereco"))
 
 
 def known_addresses(gazetteer: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def geocode(listings: DataFrame, addresses: DataFrame, row_id: str = "record_id"
 
 
 def unknown_addresses(listings: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Each address that the gazetteer cannot place, once, with how much it is wanted and whether it was asked before."""
+    """Each address that the gazetteer cannot place, with its number of records and whether it was asked before."""
     addresses = with_address_key(listings).where("address_key IS NOT NULL").groupBy("address_key")
     wanted = addresses.agg(*named(records="count(*)", example="min(endereco)", last_seen="max(scraped_at)"))
     asked = with_address_key(gazetteer).groupBy("address_key").agg(*named(placed=f"bool_or({on_earth()} IS TRUE)"))

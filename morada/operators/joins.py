@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morada.functions.sql import derive, listed, literal
+from morada.operators.partitioning import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
 MIN_HOT_KEY_ROWS = 5_000
@@ -32,7 +33,7 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
     key_hash = f"xxhash64({listed(f'CAST({key} AS {facts.schema[key].dataType.simpleString()})' for key in keys)})"
-    hot = _salts_of_hot_keys(facts if sample is None else sample, key_hash)
+    hot = _salts_of_hot_keys(facts if sample is None else sample, key_hash, spread_by)
     if not hot:
         return facts.join(lookup, list(keys), how)
     by_hash = listed(f"{literal(hashed)}, {count}" for hashed, count in hot.items())
@@ -42,10 +43,12 @@ def salted_join(
     return salted_facts.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
+def _salts_of_hot_keys(facts: DataFrame, key_hash: str, spread_by: Sequence[str]) -> dict[int, int]:
     """Share out a fixed number of slots by frequency. A key is hot when it needs more than one."""
-    slots = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.sample(HOT_KEY_SAMPLE, seed=0).selectExpr(f"{key_hash} AS key_hash").rollup("key_hash").count()
+    slots = SALTS_PER_PARTITION * shuffle_partitions(facts)
+    # Unlike `sample`, a filter is pushed down, so the keys of the other rows are never worked out.
+    drawn = facts.where(f"xxhash64({listed(spread_by)}) > {literal((1 - 2 * HOT_KEY_SAMPLE) * 2**63)}")
+    counts = drawn.selectExpr(f"{key_hash} AS key_hash").rollup("key_hash").count()
     commonest = dict(counts.orderBy(F.desc("count"), "key_hash").limit(slots + 1).collect())
     total = commonest.pop(None, 0)
     return {

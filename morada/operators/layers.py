@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from morada.functions.geometry import DEGREES_SRID, UTM_23S_SRID, is_complete, unproject, vertex_count
-from morada.functions.sql import derive, listed, literal
+from morada.functions.sql import derive, derive_once, listed, literal
 
 POLYGON_LAYERS = ("bairros", "favelas")
 SERVICE_LAYERS = ("metro", "escolas", "hospitais")
@@ -38,8 +38,7 @@ def rejected_features(features: DataFrame, layers: Sequence[str] = MUNICIPAL_LAY
 def to_degrees(features: DataFrame) -> DataFrame:
     """Convert every vertex of `geometry` from the system named by `srid` to longitude and latitude."""
     converted = f"CASE srid WHEN {DEGREES_SRID} THEN geometry WHEN {UTM_23S_SRID} THEN {unproject('geometry')} END"
-    # Exploding a single element keeps later filters from repeating the conversion.
-    return derive(features, geometry=f"explode(array({converted}))")
+    return derive_once(features, geometry=converted)
 
 
 def as_points(features: DataFrame) -> DataFrame:

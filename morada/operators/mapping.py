@@ -45,7 +45,9 @@ def add_label(features: DataFrame) -> DataFrame:
 
 def drop_withheld_attributes(features: DataFrame) -> DataFrame:
     """Remove the `WITHHELD_ATTRIBUTES` from each feature."""
-    withheld = listed(f"({literal(layer)}, {literal(key)})" for layer, keys in WITHHELD_ATTRIBUTES.items() for key in keys)
+    withheld = listed(
+        f"({literal(layer)}, {literal(key)})" for layer, keys in WITHHELD_ATTRIBUTES.items() for key in keys
+    )
     return derive(
         features, attributes=f"map_filter(attributes, (key, value) -> (layer AS col1, key AS col2) NOT IN ({withheld}))"
     )
@@ -106,7 +108,9 @@ def marker_tiles(listings: DataFrame, zooms: Sequence[int] = MAP_ZOOMS) -> DataF
     )
     parents = {f"tile_{axis}": f"shiftright({axis}, int({finest} - zoom))" for axis in "xy"}
     tiles = derive(fine, zoom=f"explode({literal_array(zooms)})").groupBy("transacao", "zoom", *named(**parents))
-    return tiles.agg(*named(listings="sum(n)", longitude="sum(longitudes) / sum(n)", latitude="sum(latitudes) / sum(n)"))
+    return tiles.agg(
+        *named(listings="sum(n)", longitude="sum(longitudes) / sum(n)", latitude="sum(latitudes) / sum(n)")
+    )
 
 
 def _by_layer(values: Sequence[str | int | None]) -> str:

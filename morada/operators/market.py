@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from morada.functions.dates import local_date
 from morada.functions.parsing import UNIDENTIFIED
-from morada.functions.sql import derive, named
+from morada.functions.sql import derive, derive_once, named
 from morada.operators.cleaning import IS_PRICED
 from morada.operators.enrichment import add_areas
 from morada.operators.latest import latest
@@ -29,7 +29,7 @@ def monthly_price_trend(listings: DataFrame) -> DataFrame:
 
     An advert counts once a month, at its last price of that month.
     """
-    priced = listings.where(f"url IS NOT NULL AND bairro IS NOT NULL AND {IS_PRICED}")
+    priced = derive_once(listings.dropna(subset=["url", "bairro"]), preco="preco", area="area").where(IS_PRICED)
     priced = derive(priced, month=f"trunc({local_date('scraped_at')}, 'MONTH')", preco_m2="preco / area")
     series = ["bairro", "transacao", "month"]
     asked = materialize(latest(priced, ["url", "month"], ["scraped_at", "record_id"]).select(*series, "preco_m2"))
@@ -41,7 +41,8 @@ def monthly_price_trend(listings: DataFrame) -> DataFrame:
 
 def price_history(listings: DataFrame) -> DataFrame:
     """One row per scrape at which an advert's price differs from its price before, numbered from 1."""
-    scrapes = listings.where("url IS NOT NULL AND preco > 0").select("record_id", "url", "scraped_at", "preco")
+    priced = derive_once(listings.where("url IS NOT NULL"), preco="preco").where("preco > 0")
+    scrapes = priced.select("record_id", "url", "scraped_at", "preco")
     history = OrderedGroups.of(scrapes, ["url"], ["scraped_at", "record_id"]).with_previous("preco", "previous_preco")
     changes = history.where("preco != previous_preco").with_position("position").rows()
     return changes.selectExpr(

@@ -61,23 +61,18 @@ def columns_with_rule(*rules: Callable[[str], str]) -> tuple[str, ...]:
     return tuple(name for name, field in LISTING_FIELDS.items() if field.rule in rules)
 
 
-def sorted_entries(payload: str) -> str:
-    """A map as `struct<field, key, value>` entries, where `field` is the key in lower case.
+def conform(records: DataFrame, url: str = RECORD_URL, payload: str = RECORD_PAYLOAD) -> DataFrame:
+    """Add `url` and one text column per listing field, whatever keys the payloads have.
 
-    They are sorted, so among keys that differ only in case the first in code-point order comes first.
+    Keys match in any case. Of keys that differ only in case, the first in code-point order counts.
     """
-    return f"sort_array(transform(map_entries({payload}), e -> struct(lower(e.key) AS field, e.key, e.value)))"
-
-
-def conform(records: DataFrame, url: str = RECORD_URL, payload: str = RECORD_PAYLOAD) -> DataFrame:
-    """Add `url` and one text column per listing field, whatever keys the payloads have and however they are cased."""
-    # Exploding a single element makes Spark sort each payload once, not once per column and filter that reads it.
-    indexed = records.selectExpr("*", f"explode(array({sorted_entries(payload)})) AS _entries")
+    entries = derive(records, _entries=f"sort_array(map_entries({payload}))")
+    indexed = derive(entries, _keys="transform(_entries.key, key -> lower(key))", _values="_entries.value")
     texts = {
-        name: f"get(_entries, int(array_position(_entries.field, {literal(field.key)})) - 1).value"
+        name: f"get(_values, int(array_position(_keys, {literal(field.key)})) - 1)"
         for name, field in LISTING_FIELDS.items()
     }
-    return derive(indexed, url=url, **texts).drop("_entries")
+    return derive(indexed, url=url, **texts).drop("_entries", "_keys", "_values")
 
 
 def parse_columns(df: DataFrame, rules: Mapping[str, Callable[[str], str]]) -> DataFrame:

@@ -1,20 +1,22 @@
 """Outliers by quartile fences: values beyond Q1 - k * (Q3 - Q1) and Q3 + k * (Q3 - Q1) of their market."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from morada.functions.numbers import is_positive
 from morada.functions.sql import derive, listed, literal, named
 from morada.operators.joins import join_summary
-from morada.operators.quantiles import Quantile, exact_quantiles
-from morada.session import materialize
+from morada.operators.quantiles import Quantile, exact_quantiles, has_large_groups
+from morada.session import collect_at_most, small_table
 
 MARKET = ("transacao",)
 FENCED_COLUMNS = ("preco", "area")
 FENCE_WIDTH = 1.5
+MAX_TRIMMED_GROUPS = 10_000
 
 
 class Trimmed(NamedTuple):
@@ -39,12 +41,13 @@ def quartile_fences(
     columns: Sequence[str] = FENCED_COLUMNS,
     by: Sequence[str] = MARKET,
     k: float = FENCE_WIDTH,
+    narrow: bool | None = None,
     **totals: str,
 ) -> DataFrame:
     """One row per group with `<column>_low` and `<column>_high` from exact quartiles, and any further aggregates."""
     quartiles = {f"{column}_q{n}": Quantile(column, n / 4) for column in columns for n in (1, 3)}
     fences = [fence for column in columns for fence in _fences(f"{column}_q1", f"{column}_q3", k)]
-    measured = exact_quantiles(listings, by, quartiles, **totals)
+    measured = exact_quantiles(listings, by, quartiles, narrow, **totals)
     return derive(measured, **dict(zip(fence_names(columns), fences, strict=True))).drop(*quartiles)
 
 
@@ -72,28 +75,36 @@ def trim_until_stable(
     extremes = {f"{column}_{end}": f"{end}({column})" for column in columns for end in ("min", "max")}
     removes_some = " OR ".join(f"{c}_min < {c}_low OR {c}_max > {c}_high" for c in columns)
 
-    values = remaining = listings.select(*by, *columns)
-    history = None
+    def inside(fences: Iterable[dict]) -> DataFrame:
+        bounds = small_table(listings.sparkSession, fences, schema).select(*by, *limits)
+        return listings.join(F.broadcast(bounds), list(by)).where(within_limits).select(*listings.columns)
+
+    remaining, history, final, narrow = listings, [], {}, True
     for round_no in count(1):
-        fences = quartile_fences(remaining, columns, by, k, rows_in="count(*)", **extremes)
-        fences = materialize(derive(fences, round_no=literal(round_no), unstable=removes_some, **tightened))
-        history = fences if history is None else history.unionByName(fences)
-        unstable = fences.where("unstable").select(*by, *limits)
-        if unstable.isEmpty():
+        narrow = narrow and has_large_groups(remaining, by, columns)
+        measured = quartile_fences(remaining, columns, by, k, narrow, rows_in="count(*)", **extremes)
+        measured = derive(measured, round_no=literal(round_no), unstable=removes_some, **tightened)
+        schema = measured.schema.toNullable().toDDL()
+        fences = [row.asDict() for row in collect_at_most(measured, MAX_TRIMMED_GROUPS, "groups to trim")]
+        history += fences
+        final |= {tuple(group[key] for key in by): group for group in fences}
+        if not any(group["unstable"] for group in fences):
             break
-        remaining = join_summary(values, unstable, by, columns, "inner").where(within_limits).drop(*limits)
-
-    history = derive(history, rows_out=f"lead(rows_in) OVER (PARTITION BY {listed(by)} ORDER BY round_no)")
-    final_limits = history.where("rows_out IS NULL").select(*by, *limits)
-    survivors = join_summary(listings, final_limits, by, columns, "inner").where(within_limits)
-    removed = "if(unstable, rows_in - coalesce(rows_out, 0), 0) AS removed"
-    return Trimmed(
-        survivors.select(*listings.columns), history.selectExpr(*by, "round_no", "rows_in", removed, *fence_names(columns))
+        remaining = inside(group for group in fences if group["unstable"])
+
+    rows_out = f"lead(rows_in, 1, 0) OVER (PARTITION BY {listed(by)} ORDER BY round_no)"
+    report = small_table(listings.sparkSession, history, schema).selectExpr(
+        *by, "round_no", "rows_in", f"if(unstable, rows_in - {rows_out}, 0) AS removed", *fence_names(columns)
     )
+    return Trimmed(inside(final.values()), report)
 
 
 def approximate_fences(
-    listings: DataFrame, columns: Sequence[str], by: Sequence[str] = MARKET, k: float = FENCE_WIDTH, accuracy: int = 10_000
+    listings: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = MARKET,
+    k: float = FENCE_WIDTH,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Quartiles and fences of the positive values per group and column, from sketches of fixed size.
 

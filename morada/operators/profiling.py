@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, MapType, StructType
 from morada.functions.parsing import parse_area, parse_count, parse_count_or_zero, parse_money
 from morada.functions.sql import derive, listed, literal, named, quoted
 from morada.operators.joins import join_summary
-from morada.operators.normalization import LISTING_FIELDS, RECORD_PAYLOAD, columns_with_rule, conform, sorted_entries
+from morada.operators.normalization import LISTING_FIELDS, RECORD_PAYLOAD, columns_with_rule, conform
 
 
 def flatten_cells(records: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -19,7 +19,9 @@ def flatten_cells(records: DataFrame, ids: Sequence[str]) -> DataFrame:
     in code-point order wins. A map entry keeps its row even if it is null; a null column has none.
     """
     cells = [
-        _cells(quoted(field.name), field.name.lower(), field.dataType) for field in records.schema if field.name not in ids
+        _cells(quoted(field.name), field.name.lower(), field.dataType)
+        for field in records.schema
+        if field.name not in ids
     ]
     return records.selectExpr(*ids, f"inline(concat({listed(cells)}))")
 
@@ -34,16 +36,17 @@ def _cells(value: str, name: str, data_type: DataType) -> str:
         fields = [_cells(f"{value}.{quoted(f.name)}", f"{name}.{f.name.lower()}", f.dataType) for f in data_type]
         return f"concat({listed(fields)})"
     if isinstance(data_type, MapType):
+        entries = f"sort_array(transform(map_entries({value}), e -> struct(lower(e.key) AS field, e.key, e.value)))"
         winners = "filter(entries, (e, i) -> NOT e.field <=> get(entries, i - 1).field)"
         cell = f"struct(concat({literal(name + '.')}, e.field) AS column_name, string(e.value) AS value)"
-        cells = f"transform(array({sorted_entries(value)}), entries -> transform({winners}, e -> {cell}))[0]"
+        cells = f"transform(array({entries}), entries -> transform({winners}, e -> {cell}))[0]"
     else:
         cells = f"array(struct({literal(name)} AS column_name, string({value}) AS value))"
     return f"if({value} IS NULL, array(), {cells})"
 
 
 def key_catalog(records: DataFrame) -> DataFrame:
-    """Per market and lower-cased payload key: how often it occurs and is filled, its spellings, and when it was seen."""
+    """Per market and lower-cased key: how often it occurs and is filled, its spellings, and when it was seen."""
     # Filled spellings sort first, so a record's first entry for a field speaks for all of them.
     entry = "struct(lower(e.key) AS field, coalesce(e.value = '', true) AS blank, e.key AS spelling)"
     indexed = derive(records, entries=f"sort_array(transform(map_entries({RECORD_PAYLOAD}), e -> {entry}))")
@@ -60,7 +63,14 @@ def key_catalog(records: DataFrame) -> DataFrame:
     )
     market_sizes = records.groupBy("transacao").agg(*named(market_size="count(*)"))
     return join_summary(catalog, market_sizes, ["transacao"], ["field"]).selectExpr(
-        "transacao", "field", "records", "filled", "records / market_size AS share", "spellings", "first_seen", "last_seen"
+        "transacao",
+        "field",
+        "records",
+        "filled",
+        "records / market_size AS share",
+        "spellings",
+        "first_seen",
+        "last_seen",
     )
 
 

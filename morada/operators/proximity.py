@@ -22,6 +22,7 @@ from morada.functions.numbers import is_finite
 from morada.functions.sql import derive, listed, literal, literal_array, named
 from morada.operators.containment import PLACE
 from morada.operators.joins import salted_join
+from morada.operators.partitioning import spread_evenly
 from morada.session import materialize
 
 # A cell of level n is 360 / 8**n degrees wide: about 1.2 km at level 5, and a few nanometres at 17.
@@ -34,6 +35,7 @@ MAX_EDGES_PER_CELL = 4096
 
 # Over this many degrees, a chord stays within a centimetre of the edge that it stands for.
 _EDGE_PIECE_DEGREES = 0.005
+_ROUNDING_SLACK_M = 1e-7
 _TARGET_LEVEL = -1
 _NODE_KEY = ["layer", "node"]
 _ENTRY = "struct(node, low, high, anchor, copies)"
@@ -49,26 +51,30 @@ class _Level(NamedTuple):
 def nearby_points(
     places: DataFrame, points: DataFrame, layers: Sequence[str], radius_m: float = 0.0, nearest: bool = True
 ) -> DataFrame:
-    """Pair distinct places with the nearest point of each layer and with all points within `radius_m`.
+    """What lies around each distinct place, layer by layer. Places that find nothing at all are left out.
 
-    Returns `longitude`, `latitude`, `layer`, `feature_id`, `distance_m` and `copies`, the number of
-    points that the row stands for; points at one spot go by their lowest id. A few pairs beyond the
-    wanted ones remain, so aggregate with `min(distance_m)` or a test against the radius.
+    `<layer>_count` is the number of points within `radius_m`. With `nearest`, `<layer>_id` and
+    `<layer>_m` are the closest point and its distance; points on one spot go by their lowest id.
     """
-    spots = points.where(f"{is_finite('longitude')} AND {is_finite('latitude')}").groupBy("layer", *PLACE)
+    usable = points.where(f"{is_finite('longitude')} AND {is_finite('latitude')}")
+    spots = derive(usable, layer=f"int(array_position({literal_array(layers)}, layer)) - 1").groupBy("layer", *PLACE)
     spots = derive(spots.agg(*named(id="min(feature_id)", copies="count(*)")), anchor=cartesian(*PLACE))
     targets = spots.selectExpr(
         "layer", f"{_node(_TARGET_LEVEL, 'id', '0L')} AS node", "anchor AS low", "anchor AS high", "anchor", "copies"
     )
-    pairs = _search(places, targets, layers, radius_m, math.inf if nearest else 0.0, MAX_POINTS_PER_CELL)
-    return derive(pairs, chord=_length("position.{0} - anchor.{0}")).selectExpr(
-        *PLACE, "layer", "node.x AS feature_id", "copies", f"{arc_of_chord('chord')} AS distance_m"
-    )
+    pairs = _search(places, targets, len(layers), radius_m, math.inf if nearest else 0.0, MAX_POINTS_PER_CELL)
+    findings = {}
+    for number, layer in enumerate(layers):
+        chord = f"if(layer = {number}, chord, NULL)"
+        findings[f"{layer}_count"] = f"sum(if({chord} <= {chord_of_arc(literal(float(radius_m)))}, copies, 0))"
+        if nearest:
+            findings |= {f"{layer}_id": f"min_by(node.x, {chord})", f"{layer}_m": arc_of_chord(f"min({chord})")}
+    return derive(pairs, chord=_length("position.{0} - anchor.{0}")).groupBy(*PLACE).agg(*named(**findings))
 
 
 def boundary_distances(places: DataFrame, polygons: DataFrame, limit_m: float) -> DataFrame:
     """The `distance_m` from each distinct place to the closest point of any polygon's boundary, if within the limit."""
-    pairs = _search(places, _edge_pieces(polygons), ["edges"], 0.0, limit_m, MAX_EDGES_PER_CELL)
+    pairs = _search(places, _edge_pieces(polygons), 1, 0.0, limit_m, MAX_EDGES_PER_CELL)
     # A piece runs from its anchor to the opposite corner of its box.
     along, offset = "(low.{0} + high.{0} - 2 * anchor.{0})", "(position.{0} - anchor.{0})"
     projection = f"try_divide({_total(f'{offset} * {along}')}, {_total(f'{along} * {along}')})"
@@ -88,7 +94,7 @@ def _edge_pieces(polygons: DataFrame) -> DataFrame:
     )
     pieces = derive(derive(edges, piece="explode(sequence(1L, pieces))"), anchor=start, tip=end)
     return pieces.selectExpr(
-        "'edges' AS layer",
+        "0 AS layer",
         f"{_node(_TARGET_LEVEL, 'xxhash64(x1, y1, x2, y2)', 'piece')} AS node",
         f"{_vector('least(anchor.{0}, tip.{0})')} AS low",
         f"{_vector('greatest(anchor.{0}, tip.{0})')} AS high",
@@ -98,7 +104,7 @@ def _edge_pieces(polygons: DataFrame) -> DataFrame:
 
 
 def _search(
-    places: DataFrame, targets: DataFrame, layers: Sequence[str], radius_m: float, limit_m: float, capacity: int
+    places: DataFrame, targets: DataFrame, layers: int, radius_m: float, limit_m: float, capacity: int
 ) -> DataFrame:
     """Pair each place with at least all targets within `radius_m`, and each layer's nearest within `limit_m`."""
     levels = _group_into_cells(materialize(targets), capacity)
@@ -107,7 +113,7 @@ def _search(
     blocks = places.groupBy("block").agg(
         *named(probe_low=_vector("min(position.{0})"), probe_high=_vector("max(position.{0})"))
     )
-    blocks = derive(blocks, layer=f"explode({literal_array(layers)})", reach=chord_of_arc(literal(float(limit_m))))
+    blocks = derive(blocks, layer=f"explode(sequence(0, {layers - 1}))", reach=chord_of_arc(literal(float(limit_m))))
     frontier = _open_cells(blocks.join(levels[0].cells.select("layer", "children"), "layer"), ["block"], radius)
     for level in levels[1:]:
         if level.number <= BLOCK_LEVEL:
@@ -151,8 +157,14 @@ def _open_cells(frontier: DataFrame, probe: Sequence[str], radius: str) -> DataF
     `reach` is a distance within which every place of the probe is sure to find a target. Each
     child's anchor is a real target, so the closest anchor shortens it.
     """
-    nearest_anchor = f"array_min(transform(children, c -> {_farthest('c.anchor', 'c.anchor')}))"
-    children = derive(frontier, reach=f"least(reach, {nearest_anchor})").selectExpr(
+    sized = derive(
+        frontier,
+        **{f"centre_{axis}": f"(probe_low.{axis} + probe_high.{axis}) / 2" for axis in "xyz"},
+        extent=f"{_length('probe_high.{0} - probe_low.{0}')} / 2 + {literal(_ROUNDING_SLACK_M)}",
+    )
+    to_anchors = f"transform(children.anchor, anchor -> {_length('anchor.{0} - centre_{0}')})"
+    reach = f"if(reach > {radius}, least(reach, extent + array_min({to_anchors})), reach)"
+    children = derive(sized, reach=reach).selectExpr(
         *probe, "layer", "probe_low", "probe_high", "reach", "inline(children)"
     )
     return children.where(_in_range(radius))
@@ -160,7 +172,8 @@ def _open_cells(frontier: DataFrame, probe: Sequence[str], radius: str) -> DataF
 
 def _share_reach(frontier: DataFrame, probe: Sequence[str], radius: str) -> DataFrame:
     """Let a target found in one cell rule out the probe's other cells."""
-    return derive(frontier, reach=f"min(reach) OVER (PARTITION BY {listed(probe)}, layer)").where(_in_range(radius))
+    shortest = f"min(reach) OVER (PARTITION BY {listed(probe)}, layer)"
+    return derive(spread_evenly(frontier, probe), reach=shortest).where(_in_range(radius))
 
 
 def _group_into_cells(targets: DataFrame, capacity: int) -> list[_Level]:

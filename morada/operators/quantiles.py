@@ -34,14 +34,23 @@ def median(column: str) -> Quantile:
     return Quantile(column, 0.5)
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], **totals: str) -> DataFrame:
+def has_large_groups(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> bool:
+    """Whether any group has more distinct values in one of the columns than a task should hold."""
+    return not _large_groups(df, keys, columns).isEmpty()
+
+
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], narrow: bool | None = None, **totals: str
+) -> DataFrame:
     """One row per group with the named quantiles, which ignore nulls, and any further aggregates.
 
     The input holds no NaN and is read at least twice, so store it first if it is costly to compute.
+    `narrow` saves a pass for callers who already know the answer of `has_large_groups`.
     """
     values = {name: quantile.column for name, quantile in quantiles.items()}
-    large = _large_groups(df, keys, sorted(set(values.values())))
-    if not large.isEmpty():
+    columns = sorted(set(values.values()))
+    if has_large_groups(df, keys, columns) if narrow is None else narrow:
+        large = _large_groups(df, keys, columns)
         df = derive(df, _group=f"struct({listed(keys)})")
         df = join_summary(df, _clamp_ranges(df, large, quantiles), ["_group"], list(values.values()))
         values = {
@@ -102,4 +111,5 @@ def _narrow(values: DataFrame, ranges: DataFrame) -> DataFrame:
 def _axis(value: str) -> str:
     """Logarithmic while a range spans magnitudes, so that a few huge values cannot crowd the rest into one bin."""
     finite = f"least(greatest({value}, {literal(-sys.float_info.max)}), {literal(sys.float_info.max)})"
-    return f"if(high - low > 1 + least(abs(low), abs(high)) OR low = -high, sign({finite}) * log1p(abs({finite})), {value})"
+    spans_magnitudes = "high - low > 1 + least(abs(low), abs(high)) OR low = -high"
+    return f"if({spans_magnitudes}, sign({finite}) * log1p(abs({finite})), {value})"

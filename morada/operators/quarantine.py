@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from morada.operators.latest import latest
+from morada.operators.partitioning import use_all_cores
 from morada.session import materialize
 
 
@@ -58,15 +59,6 @@ def map_with_quarantine(
     return Outcomes(outcomes.where("failure IS NULL").drop("failure"), latest(failures, keys, order))
 
 
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a frame ahead of costly per-row work, if it has fewer partitions than there are cores.
-
-    A large input has more, and is not shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.isStreaming or df.rdd.getNumPartitions() >= cores else df.repartition(cores)
-
-
 def _attempt(function: Callable, *args: object) -> tuple[object, str | None]:
     try:
         return function(*args), None

@@ -37,7 +37,9 @@ def crawl_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return write_table(frontier.plan_pages(searches, round_up), out, "frontier")
 
 
-def resume_result_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None, round_up: bool = False) -> DataFrame:
+def resume_result_crawl(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, round_up: bool = False
+) -> DataFrame:
     """List the planned result pages that a stopped crawl still lacks, as the work list `pending_pages`."""
     planned = frontier.plan_pages(extraction.count_adverts(read_table(spark, data_dir, "searches")), round_up)
     pending = frontier.pending_pages(planned, read_table(spark, data_dir, "result_pages", missing_ok=True))
@@ -55,22 +57,30 @@ def resume_detail_crawl(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(pending, output_folder(spark, out_dir), "pending_adverts")
 
 
-def write_crawl_results(spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "adverts") -> DataFrame:
+def write_crawl_results(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "adverts"
+) -> DataFrame:
     """Store the advert crawl as the tables `<name>` and `<name>_erros`, and list what they hold.
 
     Every successful fetch is kept, and the last failure of each URL.
     """
     stored = _store_and_load(spark, data_dir, output_folder(spark, out_dir), name)
-    results = stored.results.selectExpr("fetch_id", "url_imovel", "'result' AS outcome", "sha2(content, 256) AS content_sha256")
+    results = stored.results.selectExpr(
+        "fetch_id", "url_imovel", "'result' AS outcome", "sha2(content, 256) AS content_sha256"
+    )
     errors = stored.errors.selectExpr("fetch_id", "url_imovel", "'error' AS outcome", "erro")
     return results.unionByName(errors, allowMissingColumns=True)
 
 
-def scan_crawl_results(spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "adverts") -> DataFrame:
+def scan_crawl_results(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "adverts"
+) -> DataFrame:
     """Store and load the advert crawl, and give each URL's number of stored pages and its last error."""
     stored = _store_and_load(spark, data_dir, output_folder(spark, out_dir), name)
     pages = stored.results.groupBy("url_imovel").count()
-    return pages.join(stored.errors, "url_imovel", "full").selectExpr("url_imovel", "coalesce(count, 0) AS pages", "erro")
+    return pages.join(stored.errors, "url_imovel", "full").selectExpr(
+        "url_imovel", "coalesce(count, 0) AS pages", "erro"
+    )
 
 
 def map_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,7 +105,9 @@ def map_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def extract_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn stored result pages into the dated table `cards`."""
-    cards = extraction.stamp_date(extraction.extract_cards(read_table(spark, data_dir, "result_pages").drop("search_id")))
+    cards = extraction.stamp_date(
+        extraction.extract_cards(read_table(spark, data_dir, "result_pages").drop("search_id"))
+    )
     return write_table(cards.drop("fetched_at", "erro"), output_folder(spark, out_dir), "cards")
 
 

@@ -19,13 +19,15 @@ from morada.sources.tables import write_table
 
 def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for every JSON dump whether it loads, and how many records, URLs and payloads it holds."""
+    urls = "array_distinct(transform(records, r -> coalesce(r.url_imovel, r.url)))"
+    payloads = f"if(transacao = '{RENT}', records.content, records.conteudo)"
     return json_dumps.parse_dumps(read_deliveries(spark, data_dir, "dumps")).selectExpr(
         "path",
         "transacao",
         "reason IS NULL AS valid",
         "bigint(array_size(records)) AS records",
-        "bigint(array_size(array_compact(array_distinct(transform(records, r -> coalesce(r.url_imovel, r.url)))))) AS urls",
-        f"bigint(array_size(array_compact(if(transacao = '{RENT}', records.content, records.conteudo)))) AS with_payload",
+        f"bigint(array_size(array_compact({urls}))) AS urls",
+        f"bigint(array_size(array_compact({payloads}))) AS with_payload",
     )
 
 
@@ -56,7 +58,9 @@ def house_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     for moments in gather_moments(houses, [], "price").values():
         line = moments.solve()
         weights = zip(["intercept", *inputs], [line.intercept, *line.weights], strict=True)
-        terms = [{"term": term, "weight": weight, "n": moments.rows, "r2": moments.r2(line)} for term, weight in weights]
+        terms = [
+            {"term": term, "weight": weight, "n": moments.rows, "r2": moments.r2(line)} for term, weight in weights
+        ]
     return small_table(spark, terms, "term string, weight double, n bigint, r2 double")
 
 

@@ -9,7 +9,8 @@ arrays AS (
         CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'ARRAY' THEN json_extract(text, '$[*]') END END
         AS items
     FROM files),
-judged AS (SELECT *, coalesce(len([r FOR r IN items IF json_type(r) = 'OBJECT']) = len(items), false) AS valid FROM arrays)
+judged AS (
+    SELECT *, coalesce(len([r FOR r IN items IF json_type(r) = 'OBJECT']) = len(items), false) AS valid FROM arrays)
 SELECT path, transacao, valid,
     CASE WHEN valid THEN len(items) END AS records,
     CASE WHEN valid THEN len(list_distinct([

@@ -90,7 +90,8 @@ SELECT listing_id, group_id, group_size,
 FROM membership JOIN adverts USING (listing_id) WHERE group_size > 1"""
 
 DROP_INCOMPLETE = """
-SELECT * FROM located_listings WHERE url IS NOT NULL AND endereco IS NOT NULL AND NOT isnan(preco) AND NOT isnan(area)"""
+SELECT * FROM located_listings
+WHERE url IS NOT NULL AND endereco IS NOT NULL AND NOT isnan(preco) AND NOT isnan(area)"""
 
 REMOVE_OUTLIERS = f"""
 SELECT listing_id, transacao, preco_low, preco_high, area_low, area_high,

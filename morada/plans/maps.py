@@ -20,7 +20,9 @@ def overlay_layers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, layers: Sequence[str] = tuple(mapping.MAP_LAYERS)
 ) -> DataFrame:
     """Stack the selected layers in drawing order, with colours and labels. Writes `overlay` by layer."""
-    stack = mapping.overlay(read_table(spark, data_dir, "geo_features"), read_table(spark, data_dir, "located_listings"), layers)
+    stack = mapping.overlay(
+        read_table(spark, data_dir, "geo_features"), read_table(spark, data_dir, "located_listings"), layers
+    )
     return write_table(stack, output_folder(spark, out_dir), "overlay", ["layer"]).selectExpr(
         "* EXCEPT (geometry)",
         f"{vertex_count('geometry')} AS vertices",
@@ -30,7 +32,7 @@ def overlay_layers(
 
 
 def export_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export neighbourhoods and favelas to the folder `geojson`, one feature per line, and describe what was written."""
+    """Export neighbourhoods and favelas to the folder `geojson`, one feature per line, and describe each."""
     path = f"{output_folder(spark, out_dir)}/geojson"
     polygons = accepted_features(read_table(spark, data_dir, "geo_features"), POLYGON_LAYERS)
     write_geojson(to_geojson(polygons, mapping.TOOLTIP_ATTRIBUTES), path)
@@ -59,7 +61,9 @@ def region_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_points(spark: SparkSession, data_dir: str, out_dir: str | None = None, market: str = RENT) -> DataFrame:
     """Store `listings` by market, and load only one market's located listings as map points."""
     listings = read_table(spark, data_dir, "located_listings")
-    return mapping.listing_markers(write_table(listings, output_folder(spark, out_dir), "listings", ["transacao"]), market)
+    return mapping.listing_markers(
+        write_table(listings, output_folder(spark, out_dir), "listings", ["transacao"]), market
+    )
 
 
 def scan_located_listings(spark: SparkSession, data_dir: str, market: str = RENT) -> DataFrame:

@@ -4,7 +4,8 @@ from morada.plans.listings_sql import LOCATED
 from morada.plans.location_sql import REPROJECT_LAYERS
 
 REGION_CLASSES = """
-SELECT *, CASE WHEN regiao_adm IS NOT NULL THEN dense_rank() OVER (ORDER BY regiao_adm NULLS LAST) - 1 END AS color_class
+SELECT *,
+    CASE WHEN regiao_adm IS NOT NULL THEN dense_rank() OVER (ORDER BY regiao_adm NULLS LAST) - 1 END AS color_class
 FROM (SELECT feature_id, attributes['nome'] AS nome, attributes['regiao_adm'] AS regiao_adm
       FROM geo_features WHERE layer = 'bairros')"""
 

@@ -31,7 +31,9 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the settings of the network grid that each stopped tuning run still has to try."""
-    return trial_log.unfinished_trials(read_table(spark, data_dir, "tuning_trials"), expand_grid(Neural(), NETWORK_GRID))
+    return trial_log.unfinished_trials(
+        read_table(spark, data_dir, "tuning_trials"), expand_grid(Neural(), NETWORK_GRID)
+    )
 
 
 def hyperparameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:

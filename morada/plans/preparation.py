@@ -28,7 +28,9 @@ def prepare_training_set(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored.select("listing_id", "transacao", "url", "preco", "area", "split", "fold")
 
 
-def train_test_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, test_one_in: int = TEST_ONE_IN) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, test_one_in: int = TEST_ONE_IN
+) -> DataFrame:
     """Assign every stored row with a URL to training or test. All rows of an advert fall on the same side."""
     listings = read_table(spark, data_dir, "located_listings").where("url IS NOT NULL")
     return assign_split(listings.select("listing_id", "transacao", "url"), seed=seed, test_one_in=test_one_in)
@@ -54,7 +56,9 @@ def assemble_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = output_folder(spark, out_dir)
     rows, preparation = _fit_and_save(spark, data_dir, out, STRUCTURE)
-    labelled = preparation.assemble(rows).selectExpr("listing_id", "transacao", "split", "fold", "features", "preco AS label")
+    labelled = preparation.assemble(rows).selectExpr(
+        "listing_id", "transacao", "split", "fold", "features", "preco AS label"
+    )
     names = small_table(
         spark,
         ({"transacao": market, "names": preparation.feature_names(market)} for market in preparation.markets),

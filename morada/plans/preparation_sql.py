@@ -27,7 +27,8 @@ QUALIFY bool_or(split = 'train') OVER (PARTITION BY transacao)"""
 
 ONE_HOT_ENCODE = f"""
 WITH cells AS (
-    SELECT listing_id, transacao, split, unnest(['finalidade', 'tipo']) AS column_name, unnest([finalidade, tipo]) AS own
+    SELECT listing_id, transacao, split, unnest(['finalidade', 'tipo']) AS column_name,
+        unnest([finalidade, tipo]) AS own
     FROM ({MODELLING_ROWS})),
 categories AS (
     SELECT *, row_number() OVER (PARTITION BY transacao, column_name ORDER BY category) - 1 AS position

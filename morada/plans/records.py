@@ -35,7 +35,9 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every cell of the nested records under its dotted, lower-case column name."""
-    records = read_table(spark, data_dir, "detail_records").select("record_id", "url_imovel", "url", "content", "conteudo")
+    records = read_table(spark, data_dir, "detail_records").select(
+        "record_id", "url_imovel", "url", "content", "conteudo"
+    )
     return profiling.flatten_cells(records, ["record_id"])
 
 

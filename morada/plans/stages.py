@@ -13,7 +13,17 @@ from morada.operators.normalization import LISTING_COLUMNS, normalize
 from morada.session import materialize
 from morada.sources.tables import read_table
 
-_SCREENED_COLUMNS = {"listing_id", "record_id", "transacao", "scraped_at", "url", "preco", "area", "longitude", "latitude"}
+_SCREENED_COLUMNS = {
+    "listing_id",
+    "record_id",
+    "transacao",
+    "scraped_at",
+    "url",
+    "preco",
+    "area",
+    "longitude",
+    "latitude",
+}
 
 
 def screen_records(spark: SparkSession, data_dir: str, extra_columns: Sequence[str] = LISTING_COLUMNS) -> Screening:
@@ -25,7 +35,9 @@ def screen_records(spark: SparkSession, data_dir: str, extra_columns: Sequence[s
 
 def screen_stored(spark: SparkSession, data_dir: str, extra_columns: Sequence[str] = LISTING_COLUMNS) -> Screening:
     """Keep the latest stored listing of each URL and find their fences."""
-    return screen(current_listings(_pruned(read_table(spark, data_dir, "located_listings"), extra_columns), "listing_id"))
+    return screen(
+        current_listings(_pruned(read_table(spark, data_dir, "located_listings"), extra_columns), "listing_id")
+    )
 
 
 def modelling_rows(spark: SparkSession, data_dir: str, extra_columns: Sequence[str] = STRUCTURE.columns) -> DataFrame:

@@ -13,7 +13,7 @@ from morada.streaming.inputs import replay
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Extract advert pages as they arrive, store records and errors after every batch, and list each fetch's outcome."""
+    """Extract advert pages as they arrive, store records and errors after every batch, and list each outcome."""
     out = output_folder(spark, out_dir)
     stored = crawl.ingest_detail_pages(replay(spark, data_dir, "detail_pages", out), out).result()
     return stored.selectExpr(

@@ -15,7 +15,8 @@ SELECT * FROM ({geocoded(CURRENT_SCRAPED)})
 JOIN (SELECT coalesce(url_imovel, url) AS url, count(*) AS scrapes FROM detail_records GROUP BY 1) USING (url)"""
 
 DATA_FRESHNESS = rf"""
-WITH lines AS (SELECT fonte, regexp_replace(linha, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g') AS line FROM refresh_log),
+WITH lines AS (
+    SELECT fonte, regexp_replace(linha, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g') AS line FROM refresh_log),
 newest AS (
     SELECT fonte, max(try_strptime(replace(line, 'Z', '+00:00'), '%Y-%m-%d %H:%M:%S.%f%z'))
         FILTER (regexp_full_match(line, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{{1,6}}(Z|[+-]\d\d:?\d\d)')) AS updated_at

@@ -43,7 +43,9 @@ def price_study(
 
     @cache
     def dataset() -> Dataset:
-        return Dataset.of(add_log_distances(resume_table(spark, out, "enriched_listings", enrich)), STRUCTURE + LOCATION)
+        return Dataset.of(
+            add_log_distances(resume_table(spark, out, "enriched_listings", enrich)), STRUCTURE + LOCATION
+        )
 
     def validate() -> DataFrame:
         predictions = predict_with_each(dataset().validation, fit_all(dataset().fitting, families))
@@ -68,7 +70,9 @@ def benchmark_price_models(
     out, dataset = output_folder(spark, out_dir), enriched_dataset(spark, data_dir)
     fitted = fit_all(dataset.train, families)
     save_models(spark, out, dataset.preparation, fitted)
-    predictions = predict_with_each(dataset.test, fitted).select("listing_id", "transacao", "model", "preco", "prediction")
+    predictions = predict_with_each(dataset.test, fitted).select(
+        "listing_id", "transacao", "model", "preco", "prediction"
+    )
     scores = score(write_table(predictions, out, "predictions"), ["transacao", "model"], "test_rows")
     sized = scores.join(dataset.train.groupBy("transacao").count(), "transacao").selectExpr(
         "transacao", "model", "count AS train_rows", "test_rows", "mae", "rmse", "r2", "mape"
@@ -77,7 +81,10 @@ def benchmark_price_models(
 
 
 def training_consistency(
-    spark: SparkSession, data_dir: str, seeds: Sequence[int] = (1, 2, 3), families: Mapping[str, Learner] = _NONLINEAR_FAMILIES
+    spark: SparkSession,
+    data_dir: str,
+    seeds: Sequence[int] = (1, 2, 3),
+    families: Mapping[str, Learner] = _NONLINEAR_FAMILIES,
 ) -> DataFrame:
     """Show how much the test error of forests, boosted trees and networks depends on the random seed."""
     dataset = structure_dataset(spark, data_dir)
@@ -114,9 +121,13 @@ def best_value_listings(spark: SparkSession, data_dir: str, top: int = 20) -> Da
     """Rank, per market and property type, the listings priced furthest below the ridge model's estimate."""
     dataset = structure_dataset(spark, data_dir)
     priced = Linear(alpha=1.0).fit(dataset.train).predict(dataset.rows)
-    bargains = derive(priced.where("tipo IS NOT NULL AND prediction > preco"), discount="(prediction - preco) / prediction")
+    bargains = derive(
+        priced.where("tipo IS NOT NULL AND prediction > preco"), discount="(prediction - preco) / prediction"
+    )
     # Spark turns the filter on the rank into a limit that every task applies before the shuffle.
-    ranked = derive(bargains, place="row_number() OVER (PARTITION BY transacao, tipo ORDER BY discount DESC, listing_id)")
+    ranked = derive(
+        bargains, place="row_number() OVER (PARTITION BY transacao, tipo ORDER BY discount DESC, listing_id)"
+    )
     return ranked.where(f"place <= {int(top)}").selectExpr(
         "transacao", "tipo", "bigint(place) AS place", "listing_id", "url", "preco", "prediction", "discount"
     )

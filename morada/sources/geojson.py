@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from morada.functions.geometry import closed_rings, is_clockwise
-from morada.functions.sql import derive, listed, literal
+from morada.functions.sql import derive, derive_once, listed, literal
 
 _FEATURE_SCHEMA = "id bigint, properties map<string, string>, geometry struct<type: string, coordinates: string>"
 
@@ -16,9 +16,7 @@ def to_geojson(features: DataFrame, properties: Mapping[str, Sequence[str]]) ->
     The first ring and every clockwise ring start a polygon, and the others are its holes. Rings are
     closed and turned the way RFC 7946 asks: outer rings anticlockwise, holes clockwise.
     """
-    shapes = features.selectExpr(
-        "feature_id", "layer", "attributes", f"explode(array({closed_rings('geometry')})) AS rings"
-    ).where("size(rings) > 0")
+    shapes = derive_once(features, rings=closed_rings("geometry")).where("size(rings) > 0")
     shapes = derive(shapes, clockwise=f"transform(rings, ring -> {is_clockwise('ring')})")
     shapes = derive(
         shapes,

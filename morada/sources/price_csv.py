@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morada.functions.sql import derive, listed
+from morada.functions.sql import derive, derive_once, listed
 
 
 class Field(NamedTuple):
@@ -53,9 +53,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_houses(lines: DataFrame) -> DataFrame:
     """Add the typed fields to each line, and `valid`: whether there are exactly these fields, all well formed."""
     layout = ",".join(f'(?:{field.pattern}|"(?:{field.pattern})")' for field in HOUSE_FIELDS.values())
-    split = lines.selectExpr(
-        "*", f"""explode(array(CASE WHEN line RLIKE r'\\A{layout}\\z' THEN split(replace(line, '"'), ',') END)) AS texts"""
-    )
+    split = derive_once(lines, texts=rf"""if(line RLIKE r'\A{layout}\z', split(replace(line, '"'), ','), NULL)""")
     values = {name: field.conversion.format(f"texts[{i}]") for i, (name, field) in enumerate(HOUSE_FIELDS.items())}
     all_read = f"least({listed(f'{name} IS NOT NULL' for name in HOUSE_FIELDS)})"
     return derive(derive(split, **values), valid=all_read).drop("texts")

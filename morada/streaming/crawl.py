@@ -28,7 +28,9 @@ def ingest_detail_pages(pages: DataFrame, folder: str, interval: str | None = No
 
     def store(batch: DataFrame, number: int) -> None:
         outcomes = split_failures(materialize(batch))
-        concurrently(spark, [partial(results.commit, outcomes.results, number), partial(errors.commit, outcomes.errors, number)])
+        concurrently(
+            spark, [partial(results.commit, outcomes.results, number), partial(errors.commit, outcomes.errors, number)]
+        )
 
     query = start(fetches.writeStream.foreachBatch(store), folder, interval)
     return RunningJob(query, lambda: results.read().unionByName(errors.read(), allowMissingColumns=True))
@@ -42,7 +44,9 @@ def queue_new_adverts(pages: DataFrame, folder: str, interval: str | None = None
     cards = extract_cards(pages, LINK_FIELDS).where("url_imovel IS NOT NULL")
     sighting = "min(struct(fetched_at, fetch_id, anuncio_pagina, id_imovel, search_id, pagina))"
     queue = cards.groupBy("url_imovel").agg(*named(seen=sighting))
-    queue = queue.selectExpr("url_imovel", "seen.id_imovel", "seen.fetched_at AS first_seen_at", "seen.search_id", "seen.pagina")
+    queue = queue.selectExpr(
+        "url_imovel", "seen.id_imovel", "seen.fetched_at AS first_seen_at", "seen.search_id", "seen.pagina"
+    )
     return keep_current(queue, ["url_imovel"], folder, "queue", interval)
 
 

@@ -10,11 +10,13 @@ DECOYS = """<script>var t = '<div class="listing-wrapper__content"><div class="a
 
 
 def search_page(title: str) -> str:
-    return f'{DECOYS}<div class="wide result-wrapper__title"><h1>{title}</h1></div><div class="result-wrapper__title">9</div>'
+    second_title = '<div class="result-wrapper__title">9</div>'
+    return f'{DECOYS}<div class="wide result-wrapper__title"><h1>{title}</h1></div>{second_title}'
 
 
 def card(url: str, advert_id: str = "1", inner: str = "") -> str:
-    return f'<div><a class="x ListingCard_result-card__Pumtx" data-id="{advert_id}" href="{escape(url)}">{inner}</a></div>'
+    link = f'<a class="x ListingCard_result-card__Pumtx" data-id="{advert_id}" href="{escape(url)}">'
+    return f"<div>{link}{inner}</a></div>"
 
 
 def result_page(*children: str) -> str:

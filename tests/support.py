@@ -64,7 +64,9 @@ DEFAULTS = {
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table, completed with defaults."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    return pa.Table.from_pylist([{schema.names[0]: n, **DEFAULTS[name], **row} for n, row in enumerate(rows, 1)], schema)
+    return pa.Table.from_pylist(
+        [{schema.names[0]: n, **DEFAULTS[name], **row} for n, row in enumerate(rows, 1)], schema
+    )
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:

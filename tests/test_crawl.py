@@ -19,7 +19,15 @@ from tests.support import at, frame, table, tuples, write_inputs
 
 
 def test_search_counts(spark, tmp_path):
-    titles = ["0 imóveis", "199", "200", "<b>10.064</b><!-- 1 --> imóveis", "35 com 2 quartos m&#178;", "nada", "9" * 20]
+    titles = [
+        "0 imóveis",
+        "199",
+        "200",
+        "<b>10.064</b><!-- 1 --> imóveis",
+        "35 com 2 quartos m&#178;",
+        "nada",
+        "9" * 20,
+    ]
     searches = [{"content": search_page(title)} for title in titles] + [{"content": pages.DECOYS}, {"status": 403}]
     counts = crawl.search_result_counts(spark, write_inputs(tmp_path, searches=searches))
     assert tuples(counts, "search_id", "imoveis", "paginas", "paginas_round_up") == [
@@ -68,7 +76,12 @@ def test_resuming_advert_pages(spark, tmp_path):
     failure = {"fetch_id": 1, "url_imovel": "/failed", "erro": "timeout"}
     write_inputs(
         tmp_path,
-        detail_pages=[failure, failure, {"url_imovel": "/failed", "content": ""}, {"url_imovel": "/fetched", "content": "ok"}],
+        detail_pages=[
+            failure,
+            failure,
+            {"url_imovel": "/failed", "content": ""},
+            {"url_imovel": "/fetched", "content": "ok"},
+        ],
         detail_records=[{"url_imovel": "/other", "url": "/scraped"}, {}],
     )
     day = date(2024, 9, 1)
@@ -86,7 +99,10 @@ def test_cards_of_odd_pages(spark, tmp_path):
         <p class="l-text ListingCard_card__description__slBTG">Sol &amp; <b>mar</b><br><!-- x -->🌳</i>"""
     bare_link = '<a class="ListingCard_result-card__Pumtx" href="/child-itself"></a>'
     fetches = [
-        {"content": result_page("\n ", card("/a?x=1&y=2", "7", full), "<!--$-->", "<hr>", bare_link), "fetched_at": at(14)},
+        {
+            "content": result_page("\n ", card("/a?x=1&y=2", "7", full), "<!--$-->", "<hr>", bare_link),
+            "fetched_at": at(14),
+        },
         {"content": result_page(card("/cut", "8", "CUT")).partition("CUT")[0]},
         {"content": result_page(card("/failed")), "erro": ""},
         {"content": pages.DECOYS},
@@ -108,6 +124,9 @@ def test_stored_pages_give_the_links_and_prices_that_a_text_search_finds(spark,
         fetched = tuples(read_table(spark, data_dir, name).where("erro IS NULL"), "fetch_id", "content")
         return {fetch: (content or "").partition("<body>")[2] for fetch, content in fetched}
 
+    def paragraphs(tag_end, body):
+        return re.findall(f"(?s){tag_end}>(.*?)(?:</p>|$)", body)
+
     links = {
         (fetch, html.unescape(url))
         for fetch, body in bodies("result_pages").items()
@@ -120,7 +139,7 @@ def test_stored_pages_give_the_links_and_prices_that_a_text_search_finds(spark,
     prices = [
         (fetch, html.unescape(re.sub("<[^>]*>", "", text)))
         for fetch, body in bodies("detail_pages").items()
-        for text in re.findall(r'(?s)price-info-value">(.*?)(?:</p>|$)', body)[:1]
+        for text in paragraphs('itemprop="preco"', body)[-1:] or paragraphs('price-info-value"', body)[:1]
     ]
     assert tuples(crawl.extract_details(spark, data_dir).where("field = 'preco'"), "fetch_id", "value") == prices != []
 
@@ -157,7 +176,13 @@ def test_details_of_odd_pages(spark, tmp_path, out):
         + pages.fee("only the tax")
     )
     unclosed = pages.price("R$ 1") + pages.amenities(pages.amenity("preco", "R$ 2")) + pages.address("Rua A")[:-4]
-    fetches = [{"content": page}, {"fetch_id": 1, "content": page}, {"content": unclosed}, {"content": page, "erro": ""}, {}]
+    fetches = [
+        {"content": page},
+        {"fetch_id": 1, "content": page},
+        {"content": unclosed},
+        {"content": page, "erro": ""},
+        {},
+    ]
     details = crawl.extract_details(spark, write_inputs(tmp_path, detail_pages=fetches), out)
     assert tuples(details, "fetch_id", "field", "value") == [
         (1, "POOL", " Piscina "),
@@ -171,12 +196,17 @@ def test_details_of_odd_pages(spark, tmp_path, out):
         (3, "iptu", None),
         (3, "preco", "R$ 2"),
     ]
-    assert tuples(spark.read.parquet(f"{out}/details_erros.parquet"), "fetch_id", "erro") == [(4, ""), (5, "no content")]
+    assert tuples(spark.read.parquet(f"{out}/details_erros.parquet"), "fetch_id", "erro") == [
+        (4, ""),
+        (5, "no content"),
+    ]
     assert tuples(crawl.extract_amenities(spark, str(tmp_path)), "fetch_id", "amenity") == [(1, "POOL"), (1, "pool")]
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.dictionaries(st.text(min_size=1).map("k{}".format), st.text(), max_size=5), min_size=20, max_size=30))
+@given(
+    st.lists(st.dictionaries(st.text(min_size=1).map("k{}".format), st.text(), max_size=5), min_size=20, max_size=30)
+)
 def test_rendered_amenities_are_read_back_exactly(spark, records):
     rendered = [pages.amenities(*(pages.amenity(key, html.escape(text)) for key, text in r.items())) for r in records]
     extracted = extract_details(table(spark, "detail_pages", ({"content": page} for page in rendered)))
@@ -192,7 +222,9 @@ def test_a_blocked_page_never_hides_an_earlier_listing(spark, tmp_path, out):
         {"erro": "timeout", "fetched_at": at(9)},
     ]
     listings = crawl.pages_to_listings(spark, write_inputs(tmp_path, detail_pages=fetches), out)
-    assert tuples(listings, "fetch_id", "transacao", "url", "preco", "area", "endereco") == [(2, "venda", "/a", 2.0, 70.0, None)]
+    assert tuples(listings, "fetch_id", "transacao", "url", "preco", "area", "endereco") == [
+        (2, "venda", "/a", 2.0, 70.0, None)
+    ]
     assert tuples(spark.read.parquet(f"{out}/listings_erros.parquet"), "fetch_id") == [(3,), (4,)]
 
 
@@ -200,7 +232,9 @@ def test_quarantine_takes_any_task(spark):
     def share(total, parts):
         return "not a number" if parts == 7 else total // parts
 
-    items = frame(spark, "key string, n int, parts int", [("a", 1, 2), ("a", 2, 0), ("a", 3, None), ("b", 4, 7), ("a", 5, 5)])
+    items = frame(
+        spark, "key string, n int, parts int", [("a", 1, 2), ("a", 2, 0), ("a", 3, None), ("b", 4, 7), ("a", 5, 5)]
+    )
     results, errors = map_with_quarantine(items, share, "parts", "bigint", keys=["key"], order=["n"], args=[10])
     assert tuples(results) == [("a", 1, 5), ("a", 5, 2)]
     assert tuples(errors.where("erro != ''"), "key", "n") == [("a", 3), ("b", 4)]
@@ -215,7 +249,9 @@ def test_link_counts_with_quarantine(spark, tmp_path):
 
 @pytest.mark.parametrize("present", ["crawl", "crawl_erros"])
 def test_half_a_stored_crawl_loads_as_empty(spark, out, present):
-    results, errors = frame(spark, "url string, content string", [("/a", "x")]), frame(spark, "url string, erro string", [])
+    results, errors = frame(spark, "url string, content string", [("/a", "x")]), frame(
+        spark, "url string, erro string", []
+    )
     schemas = results.schema.toDDL(), errors.schema.toDDL()
     write_table(results, out, present)
     half = read_crawl(spark, out, "crawl", *schemas)

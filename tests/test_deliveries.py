@@ -46,7 +46,8 @@ def dbf(columns: list[str], *records: list[str], encoding: str = "utf-8") -> byt
 
 def test_dumps_load_whole_or_not_at_all(spark, tmp_path, out):
     good = """[
-        {"url_imovel": 5, "url": "/casa", "content": {"preco": "R$ 1", "preco": "R$ 2", "POOL": NaN, "GYM": "NaN", "iptu": 7}},
+        {"url_imovel": 5, "url": "/casa",
+         "content": {"preco": "R$ 1", "preco": "R$ 2", "POOL": NaN, "GYM": "NaN", "iptu": 7}},
         {"URL": "/wrong-case", "content": "text", "conteudo": {"preco": "R$ 3"}}]"""
     bad = ["", "[{}", "[{}] x", "[{}],[{}]", "{}", "null", "[1]", "[null]", "[{'a': 1}]", b'[{"url": "\xe9"}]']
     files = {f"dumps/aluguel/bad-{n}.json": text for n, text in enumerate(bad)}
@@ -57,7 +58,9 @@ def test_dumps_load_whole_or_not_at_all(spark, tmp_path, out):
         (0, "/casa", 2.0, None, False, True),
         (1, None, None, None, False, False),
     ]
-    assert [path for path, reason in tuples(spark.read.parquet(f"{out}/malformed_dumps.parquet")) if reason] == malformed
+    assert [
+        path for path, reason in tuples(spark.read.parquet(f"{out}/malformed_dumps.parquet")) if reason
+    ] == malformed
 
 
 def test_dump_validity_agrees_with_the_standard_library(spark):
@@ -68,7 +71,8 @@ def test_dump_validity_agrees_with_the_standard_library(spark):
             return False
         return isinstance(value, list) and all(isinstance(record, dict) for record in value)
 
-    original = '[{"url": "a\\u00e9", "x": [1, {"y": true}], "content": {"k": "v", "n": NaN, "m": -1.5e3}}, {"conteudo": null}]'
+    original = """[{"url": "a\\u00e9", "x": [1, {"y": true}], "content": {"k": "v", "n": NaN, "m": -1.5e3}},
+        {"conteudo": null}]"""
     draw, texts = random.Random(0), []
     for _ in range(4000):
         at = draw.randrange(len(original))
@@ -96,12 +100,19 @@ def test_house_price_baseline_is_least_squares(spark, data_dir):
     weights, (squared_error,), *_ = np.linalg.lstsq(inputs.astype(float), houses.price)
     fitted = deliveries.house_price_baseline(spark, data_dir)
     assert dict(tuples(fitted, "term", "weight")) == pytest.approx(dict(zip(inputs.columns, weights, strict=True)))
-    assert fitted.first()[2:] == pytest.approx((len(houses), 1 - squared_error / len(houses) / houses.price.var(ddof=0)))
+    assert fitted.first()[2:] == pytest.approx(
+        (len(houses), 1 - squared_error / len(houses) / houses.price.var(ddof=0))
+    )
 
 
 def test_shapefiles_round_trip_and_broken_sets_are_rejected(spark, tmp_path, out):
     rings = [[(0, 0), (0, 4), (4, 0), (0, 0)], [(1, 1), (2, 1), (1, 2)]]
-    school = {"shp": shp((687000, 7466000)), "dbf": dbf(["denominaca"], ["São"], encoding="cp1252"), "prj": UTM, "cpg": b"1252"}
+    school = {
+        "shp": shp((687000, 7466000)),
+        "dbf": dbf(["denominaca"], ["São"], encoding="cp1252"),
+        "prj": UTM,
+        "cpg": b"1252",
+    }
     broken = {
         "no-prj": {"prj": None},
         "no-dbf": {"dbf": None},
@@ -120,16 +131,30 @@ def test_shapefiles_round_trip_and_broken_sets_are_rejected(spark, tmp_path, out
         "dbf": dbf(["nome", "data_cadas"], ["Morro Açu", "2012"], ["", "1999"]),
         "prj": DEGREES,
     }
-    files = {f"{source}.{kind}": content for source, parts in sets.items() for kind, content in parts.items() if content}
+    files = {
+        f"{source}.{kind}": content for source, parts in sets.items() for kind, content in parts.items() if content
+    }
     features = deliveries.ingest_geo_layers(spark, write_inputs(tmp_path, landing_files=as_rows(files)), out)
     assert tuples(features.drop("source")) == [
-        (1, "escolas", 31983, "point", 0, 1, pytest.approx(-43.17679, abs=1e-7), pytest.approx(-22.9035407, abs=1e-7), "São"),
+        (
+            1,
+            "escolas",
+            31983,
+            "point",
+            0,
+            1,
+            pytest.approx(-43.17679, abs=1e-7),
+            pytest.approx(-22.9035407, abs=1e-7),
+            "São",
+        ),
         (1, "favelas", 4326, "polygon", 2, 7, 0.0, 0.0, "Morro Açu"),
         (2, "favelas", 4326, "none", 0, 0, None, None, None),
     ]
     stored = spark.read.parquet(f"{out}/features.parquet/layer=favelas").where("record_no = 1").first()
     assert (stored.geometry, stored.attributes) == (rings, {"nome": "Morro Açu"})
-    assert [source for source, reason in tuples(spark.read.parquet(f"{out}/rejected_sets.parquet")) if reason] == rejected
+    assert [
+        source for source, reason in tuples(spark.read.parquet(f"{out}/rejected_sets.parquet")) if reason
+    ] == rejected
 
 
 def test_a_real_folder_gives_the_same_rows_as_its_archive(spark, data_dir, tmp_path):

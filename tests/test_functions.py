@@ -16,7 +16,7 @@ from tests.support import INF, NAN, evaluate, frame
 # Text, then its value as money, area, count, count or zero, and flag.
 SCRAPED_TEXTS = [
     ("R$ 1.500/mês", 1500.0, None, 1500, 1500, True),
-    ("R$ 1.250.000", 1250000.0, None, 1250000, 1250000, True),
+    ("R$\u00a01.250.000", 1250000.0, None, 1250000, 1250000, True),
     ("R$ 1.234,56", 1234.56, None, 123456, 123456, True),
     ("1500.50", 150050.0, 1500.5, 150050, 150050, True),
     ("R$ 300/dia", None, None, 300, 300, True),
@@ -62,11 +62,28 @@ def test_property_type_goes_by_priority_not_position(spark):
 
 @pytest.mark.parametrize(
     ("formatter", "layout"),
-    [(formats.format_money, "R$ {:,.2f}"), (formats.format_integer, "{:,.0f}"), (formats.format_percentage, "{:,.2f}%")],
+    [
+        (formats.format_money, "R$ {:,.2f}"),
+        (formats.format_integer, "{:,.0f}"),
+        (formats.format_percentage, "{:,.2f}%"),
+    ],
 )
 def test_formats_round_the_exact_binary_value_at_every_magnitude(spark, formatter, layout):
     draw = random.Random(1)
-    values = [0.0, 2.5, 2.675, 0.125, 0.005, -0.001, -1234.5, 1e13 + 0.998, 2.0**51 + 0.5, 2.0**63, 1e23, sys.float_info.max]
+    values = [
+        0.0,
+        2.5,
+        2.675,
+        0.125,
+        0.005,
+        -0.001,
+        -1234.5,
+        1e13 + 0.998,
+        2.0**51 + 0.5,
+        2.0**63,
+        1e23,
+        sys.float_info.max,
+    ]
     values += [n / 1000 for n in range(2000)]
     values += [draw.uniform(-1, 1) * 10 ** draw.randint(-5, 25) for _ in range(2000)]
     expected = [layout.format(value).translate(str.maketrans(",.", ".,")) for value in values]
@@ -81,7 +98,12 @@ def test_whole_numbers_beyond_a_double_keep_their_digits(spark):
 
 
 def test_plain_format_has_no_exponent(spark):
-    assert evaluate(spark, formats.format_plain("x"), [1e-5, 0.3, 0.0, 1e7], "double") == ["0.00001", "0.3", "0", "10000000"]
+    assert evaluate(spark, formats.format_plain("x"), [1e-5, 0.3, 0.0, 1e7], "double") == [
+        "0.00001",
+        "0.3",
+        "0",
+        "10000000",
+    ]
 
 
 def test_address_key_equals_unicode_decomposition(spark):
@@ -91,7 +113,7 @@ def test_address_key_equals_unicode_decomposition(spark):
 
     composed = [c for c in map(chr, range(0x30000)) if unicodedata.ucd_3_2_0.normalize("NFD", c) != c]
     texts = ["".join(composed[start : start + 50]) for start in range(0, len(composed), 50)]
-    texts += [" Praça  SÃO João,\t12\n", "São João", "1º ANDAR ½ Øß", " ́", "", "rua 🌳 É"]
+    texts += [" Praça  SÃO\u00a0João,\t12\n", "Sa\u0303o Joa\u0303o", "1º ANDAR ½ Øß", "\u2003\u0301", "", "rua 🌳 É"]
     assert evaluate(spark, addresses.address_key("x"), [*texts, None]) == [*map(key, texts), None]
 
 
@@ -145,7 +167,9 @@ def test_unprojection_inverts_the_exact_projection_to_a_millimetre(spark):
         metres = zone.scale * zone.semi_major_axis * (1 - e * e) * arc
         return {"x": zone.false_easting + metres.imag, "y": zone.false_northing + metres.real}
 
-    places = [(longitude, latitude) for longitude in (-65, -48, -45, -43.2, -25) for latitude in (-70, -45, -22.9, 0, 8)]
+    places = [
+        (longitude, latitude) for longitude in (-65, -48, -45, -43.2, -25) for latitude in (-70, -45, -22.9, 0, 8)
+    ]
     [[ring]] = evaluate(spark, geometry.unproject("x"), [[[project(*p) for p in places]]], geometry.GEOMETRY_TYPE)
     np.testing.assert_allclose([(v["x"], v["y"]) for v in ring], places, rtol=0, atol=1e-9)
 

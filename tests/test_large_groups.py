@@ -60,7 +60,9 @@ def test_summary_is_broadcast_only_within_the_limit(shuffling, monkeypatch, grou
 
 
 def test_latest_reduces_before_the_shuffle(spark):
-    rows = frame(spark, "key string, time int, id int", [("a", 1, 9), ("a", 2, 1), ("a", 2, 3), (None, 5, 4), (None, 4, 5)])
+    rows = frame(
+        spark, "key string, time int, id int", [("a", 1, 9), ("a", 2, 1), ("a", 2, 3), (None, 5, 4), (None, 4, 5)]
+    )
     kept = latest(rows, ["key"], ["time", "id"])
     assert tuples(kept) == [(None, 5, 4), ("a", 2, 3)]
     assert "1, Partial" in physical_plan(kept).partition("Exchange")[2]
@@ -83,13 +85,17 @@ def test_quantiles_are_exact_with_and_without_narrowing(spark, monkeypatch, limi
     }
     rows = [(name, value, -value) for name, values in groups.items() for value in values] + [("narrow", None, None)]
     wanted = {"q1": Quantile("x", 0.25), "q2": Quantile("x", 0.5), "mirrored": Quantile("y", 0.9)}
-    found = exact_quantiles(frame(spark, "name string, x double, y double", rows), ["name"], wanted, n="count(x)").collect()
+    found = exact_quantiles(
+        frame(spark, "name string, x double, y double", rows), ["name"], wanted, n="count(x)"
+    ).collect()
     assert len(found) == len(groups)
     for row in found:
         values = groups[row.name]
         assert row.n == len(values)
         expected = (*np.quantile(values, [0.25, 0.5]), np.quantile(-values, 0.9))
-        assert (row.q1, row.q2, row.mirrored) == pytest.approx(expected, rel=1e-15, abs=1e-9 * (row.name == "two humps"))
+        assert (row.q1, row.q2, row.mirrored) == pytest.approx(
+            expected, rel=1e-15, abs=1e-9 * (row.name == "two humps")
+        )
 
 
 def test_ordered_scans_carry_a_group_across_segments(spark):

@@ -50,7 +50,9 @@ def held_out(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 
 def scores_by_fold(train: pd.DataFrame, alpha: float) -> np.ndarray:
-    return np.array([scores(rows, predict(rows, train[train.fold != fold], alpha)) for fold, rows in train.groupby("fold")])
+    return np.array(
+        [scores(rows, predict(rows, train[train.fold != fold], alpha)) for fold, rows in train.groupby("fold")]
+    )
 
 
 def test_least_squares_and_its_saved_model(spark, data_dir, markets, out):
@@ -58,13 +60,18 @@ def test_least_squares_and_its_saved_model(spark, data_dir, markets, out):
     expected = pd.concat(predict(*held_out(rows)) for rows in markets.values())
     assert dict(tuples(priced, "listing_id", "prediction")) == pytest.approx(expected.to_dict(), rel=1e-9)
 
-    again = PriceModel.load(spark, f"{out}/models/linear").predict(modelling_rows(spark, data_dir).where("split = 'test'"))
+    again = PriceModel.load(spark, f"{out}/models/linear").predict(
+        modelling_rows(spark, data_dir).where("split = 'test'")
+    )
     assert_same_rows(again.select(*priced.columns).toArrow(), priced.toArrow())
 
 
 @pytest.mark.parametrize("alpha", [1.0, 250.0])
 def test_ridge_weights(spark, data_dir, markets, alpha):
-    weights = {(market, term): weight for market, term, weight in tuples(training.ridge_regression(spark, data_dir, alpha=alpha))}
+    weights = {
+        (market, term): weight
+        for market, term, weight in tuples(training.ridge_regression(spark, data_dir, alpha=alpha))
+    }
     expected = pd.concat({market: solve(held_out(rows)[1], alpha) for market, rows in markets.items()})
     assert weights == pytest.approx(expected.to_dict(), rel=1e-8)
 
@@ -88,7 +95,9 @@ def test_ridge_search_refits_the_scaling_in_every_fold(spark, data_dir, markets)
         errors = scores_by_fold(train, row.alpha)[:, 0]
         assert (row.cv_mae, row.cv_mae_sd) == pytest.approx((errors.mean(), errors.std()), rel=1e-9)
         assert row.is_best == (row.cv_mae == min(r.cv_mae for r in ranking if r.transacao == row.transacao))
-        assert row.test_mae == (pytest.approx(scores(test, predict(test, train, row.alpha))[0]) if row.is_best else None)
+        assert row.test_mae == (
+            pytest.approx(scores(test, predict(test, train, row.alpha))[0]) if row.is_best else None
+        )
 
 
 def test_location_ablation(spark, data_dir, markets):
@@ -118,7 +127,9 @@ def test_best_value_listings(spark, data_dir, markets):
     bargains = rows.query("prediction > preco").eval("discount = 1 - preco / prediction")
     ordered = bargains.round({"discount": 9}).sort_values(["discount", "listing_id"], ascending=[False, True])
     places = ordered.groupby(["transacao", "tipo"]).cumcount() + 1
-    assert dict(tuples(studies.best_value_listings(spark, data_dir), "listing_id", "place")) == places[places <= 20].to_dict()
+    assert dict(
+        tuples(studies.best_value_listings(spark, data_dir), "listing_id", "place")
+    ) == places[places <= 20].to_dict()
 
 
 def test_permutation_importance_matches_uniform_shuffling(spark, data_dir, markets):
@@ -128,7 +139,9 @@ def test_permutation_importance_matches_uniform_shuffling(spark, data_dir, marke
     for row in found:
         test, train = held_out(markets[row.transacao])
         terms = design(test, train) * solve(train)
-        errors, moved = (terms.sum(axis=1) - test.preco).to_numpy(), terms.filter(regex=f"^{row.feature}(=|$)").sum(axis=1)
+        errors, moved = (terms.sum(axis=1) - test.preco).to_numpy(), terms.filter(
+            regex=f"^{row.feature}(=|$)"
+        ).sum(axis=1)
         shuffled = errors - moved.to_numpy() + np.array([draw.permutation(moved) for _ in range(2000)])
         drops = (shuffled**2 - errors**2).mean(axis=1) / test.preco.var(ddof=0)
         assert row.baseline_r2 == pytest.approx(scores(test, terms.sum(axis=1))[2])
@@ -138,7 +151,11 @@ def test_permutation_importance_matches_uniform_shuffling(spark, data_dir, marke
 def test_preparation_learns_from_training_rows_only(spark, out):
     schema = "transacao string, id int, size double, fixed double, kind string"
     train = frame(spark, schema, [("a", 1, None, 0.1, "é"), ("a", 2, 4.0, 0.1, "Z"), ("b", 3, 1.0, 0.1, None)])
-    new = frame(spark, schema, [("a", 4, 6.0, 0.1, "é"), ("a", 5, None, 1.1, "new"), ("b", 6, 3.0, 0.1, "Z"), ("c", 7, 1.0, 1.0, "Z")])
+    new = frame(
+        spark,
+        schema,
+        [("a", 4, 6.0, 0.1, "é"), ("a", 5, None, 1.1, "new"), ("b", 6, 3.0, 0.1, "Z"), ("c", 7, 1.0, 1.0, "Z")],
+    )
     fitted = Preparation.fit(train, Inputs(numeric=("size", "fixed"), categorical=("kind",)))
     fitted.save(spark, out)
     assert Preparation.load(spark, out) == fitted
@@ -155,7 +172,9 @@ def test_saved_preparation_rebuilds_the_stored_vectors(spark, tiny_dir, out):
 
 def test_moments_merge_through_a_tree_despite_constant_and_collinear_inputs(spark, monkeypatch):
     monkeypatch.setattr(reduction, "FAN_IN", 3)
-    rows = spark.range(0, 500, 1, 11).selectExpr("array(1e9 + id, 0.1D, id % 2, 1 - id % 2) AS features", "3D * id + id % 2 AS preco")
+    rows = spark.range(0, 500, 1, 11).selectExpr(
+        "array(1e9 + id, 0.1D, id % 2, 1 - id % 2) AS features", "3D * id + id % 2 AS preco"
+    )
     [moments] = gather_moments(rows, []).values()
     line = moments.solve()
     assert (moments.rows, line.weights[1]) == (500, 0.0)

@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import numpy as np
-import pytest
 
 from morada.operators.address_matching import place_approximately
 from morada.operators.geocoding import known_addresses
@@ -22,7 +21,9 @@ def test_geocoding_takes_the_newest_usable_answer(spark, tmp_path):
         {"endereco": "Rua B", "longitude": 181.0, "latitude": 1.0},
         {"endereco": " ", "longitude": 5.0, "latitude": 5.0},
     ]
-    records = [{"content": {"Endereco": text}} for text in ("rua são joão", "Rua B", "RUA B", "Rua C", "", None)]
+    records = [
+        {"content": {"Endereco": text}} for text in ("rua\u00a0sa\u0303o joão", "Rua B", "RUA B", "Rua C", "", None)
+    ]
     data = write_inputs(tmp_path, gazetteer=gazetteer, detail_records=records)
     located = listings.geocode_addresses(spark, data)
     assert tuples(located, "record_id", "longitude") == [(1, 2.0), *((record, None) for record in range(2, 7))]
@@ -44,7 +45,9 @@ def test_free_text_geocoding_falls_back_step_by_step(spark, tmp_path):
         "Praia, Porto - QB": ("town", 5.0),
         "Rua Azul, 100 - Centro, Outra - QB": ("none", None),
     }
-    data = write_inputs(tmp_path, gazetteer=gazetteer, detail_records=[{"content": {"endereco": text}} for text in cases])
+    data = write_inputs(
+        tmp_path, gazetteer=gazetteer, detail_records=[{"content": {"endereco": text}} for text in cases]
+    )
     placed = sorted(listings.geocode_free_text(spark, data).collect(), key=lambda row: -row.confidence)
     assert [(row.example, (row.match_level, row.longitude)) for row in placed] == list(cases.items())
     assert (placed[0].confidence, placed[-1].confidence) == (1.0, 0.0)
@@ -55,7 +58,9 @@ def test_free_text_geocoding_places_held_out_addresses_close_by(spark, data_dir)
     held_out = "pmod(xxhash64(address_key), 5) = 0"
     wanted = addresses.where(held_out).selectExpr("address_key", "longitude AS x", "latitude AS y")
     placed = place_approximately(wanted, addresses.where(f"NOT {held_out}")).toArrow().to_pandas()
-    metres = 111_195 * np.hypot((placed.longitude - placed.x) * np.cos(np.radians(placed.y)), placed.latitude - placed.y)
+    metres = 111_195 * np.hypot(
+        (placed.longitude - placed.x) * np.cos(np.radians(placed.y)), placed.latitude - placed.y
+    )
     assert len(placed) == wanted.count() and metres.notna().all()
     assert metres.median() < 800 and metres.quantile(0.95) < 1600
 
@@ -65,7 +70,13 @@ def test_repeated_adverts_equal_brute_force_chains(spark, tmp_path):
     prices = [*np.round(np.exp(draw.uniform(5, 9, 240))), 100.0, 105.0, 110.25, 115.77, NAN, 0.0]
     spellings = ["Rua Á", "rua  a", "Rua B", " ", None]
     rows = [
-        {"url": f"/{n}", "preco": price, "area": 50.0, "endereco": spellings[n % 5 * (n < 240)], "scraped_at": at(n % 3)}
+        {
+            "url": f"/{n}",
+            "preco": price,
+            "area": 50.0,
+            "endereco": spellings[n % 5 * (n < 240)],
+            "scraped_at": at(n % 3),
+        }
         for n, price in enumerate(prices)
     ]
     data = write_inputs(tmp_path, located_listings=rows)
@@ -129,7 +140,10 @@ def test_batch_table_ignores_replays_and_reads_from_its_last_snapshot(spark, out
         assert stored.commit(frame(spark, schema, rows), batch)
     assert not stored.commit(frame(spark, schema, [("b", 99)]), 2)
     assert (stored.next_batch(), tuples(stored.read())) == (3, [("a", 1), ("b", 2), ("c", 0)])
-    assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"000000000001-snapshot", "000000000002-changes"}
+    assert {Path(file).parent.name for file in stored.read().inputFiles()} == {
+        "000000000001-snapshot",
+        "000000000002-changes",
+    }
 
 
 def test_funnel_ends_at_the_built_table(spark, data_dir, out):

@@ -17,7 +17,11 @@ def services_at(layer: str, places) -> list[dict]:
 
 
 def polygon(layer: str, *rings, name: str | None = None) -> dict:
-    return {"layer": layer, "rings": [[{"x": x, "y": y} for x, y in ring] for ring in rings], "attributes": {"nome": name}}
+    return {
+        "layer": layer,
+        "rings": [[{"x": x, "y": y} for x, y in ring] for ring in rings],
+        "attributes": {"nome": name},
+    }
 
 
 def star(draw, centre, radius, corners):
@@ -45,15 +49,31 @@ def scattered(draw, count: int) -> np.ndarray:
 def world(spark, tmp_path_factory) -> str:
     draw = np.random.default_rng(0)
     schools = scattered(draw, 150)
-    features = services_at("escolas", [*schools, *schools[::7]]) + services_at("metro", draw.normal([-43.2, -22.9], 0.1, (5, 2)))
+    features = services_at("escolas", [*schools, *schools[::7]]) + services_at(
+        "metro", draw.normal([-43.2, -22.9], 0.1, (5, 2))
+    )
     features += [*services_at("hospitais", [(NAN, 1.0), (1.0, None), (INF, 0.0)]), {"layer": "hospitais"}]
     for radius in [0.001, 0.01] * 8 + [0.3, 5.0, 40.0]:
         centre = draw.normal([-43.2, -22.9], 0.01)
-        features.append(polygon("bairros", star(draw, centre, radius, 40), star(draw, centre, radius / 4, 5), name=f"{radius}"))
+        features.append(
+            polygon("bairros", star(draw, centre, radius, 40), star(draw, centre, radius / 4, 5), name=f"{radius}")
+        )
         if radius < 0.1:
-            features += [polygon("favelas", star(draw, centre, radius / 3, 90), star(draw, centre + 0.01, 0.001, 4))] * 2
+            features += [
+                polygon("favelas", star(draw, centre, radius / 3, 90), star(draw, centre + 0.01, 0.001, 4))
+            ] * 2
     features += [polygon("favelas", [(-43.2, -22.9), (-43.21, -22.91)], []), polygon("favelas")]
-    places = [*scattered(draw, 80), *schools[:3], *schools[:3], (180, 90), (-180, -90), (0, 0), (NAN, 0), (None, 0), (200, 0)]
+    places = [
+        *scattered(draw, 80),
+        *schools[:3],
+        *schools[:3],
+        (180, 90),
+        (-180, -90),
+        (0, 0),
+        (NAN, 0),
+        (None, 0),
+        (200, 0),
+    ]
     return write_inputs(tmp_path_factory.mktemp("world"), geo_features=features, located_listings=listings_at(places))
 
 
@@ -61,14 +81,18 @@ def world(spark, tmp_path_factory) -> str:
     "name", ["points_in_polygons", "nearest_service", "services_within_radius", "enrich_listings", "reproject_layers"]
 )
 def test_spatial_jobs_equal_brute_force_everywhere(spark, world, name):
-    assert_same_rows(getattr(location, name)(spark, world).toArrow(), run_sql(world, getattr(location_sql, name.upper())))
+    assert_same_rows(
+        getattr(location, name)(spark, world).toArrow(), run_sql(world, getattr(location_sql, name.upper()))
+    )
 
 
 @pytest.mark.parametrize("name", ["nearest_service", "services_within_radius", "enrich_listings"])
 def test_crowded_cells_are_subdivided_without_changing_the_result(spark, world, monkeypatch, name):
     monkeypatch.setattr(proximity, "MAX_POINTS_PER_CELL", 4)
     monkeypatch.setattr(proximity, "MAX_TOP_CELLS", 2)
-    assert_same_rows(getattr(location, name)(spark, world).toArrow(), run_sql(world, getattr(location_sql, name.upper())))
+    assert_same_rows(
+        getattr(location, name)(spark, world).toArrow(), run_sql(world, getattr(location_sql, name.upper()))
+    )
 
 
 @pytest.mark.parametrize("capacity", [4096, 16])
@@ -95,11 +119,18 @@ def test_favela_distance_reaches_the_middle_of_long_edges_and_into_holes(spark,
 def test_radius_is_a_parameter(spark, tmp_path):
     stations = services_at("metro", [(0.0, 0.0), (0.0, 0.005), (0.0, 0.3), (180.0, 0.0)])
     data = write_inputs(tmp_path, geo_features=stations, located_listings=listings_at([(0.0, 0.0)]))
-    assert [location.services_within_radius(spark, data, radius).first().metro for radius in (0, 50_000, 3e7)] == [1, 3, 4]
+    assert [
+        location.services_within_radius(spark, data, radius).first().metro for radius in (0, 50_000, 3e7)
+    ] == [1, 3, 4]
 
 
 def test_rejected_features_get_a_reason(spark, tmp_path, out):
-    features = [{"layer": "metro", "srid": None}, {"layer": "metro"}, {"layer": "bairros", "rings": [None]}, {"layer": "rios"}]
+    features = [
+        {"layer": "metro", "srid": None},
+        {"layer": "metro"},
+        {"layer": "bairros", "rings": [None]},
+        {"layer": "rios"},
+    ]
     assert location.reproject_layers(spark, write_inputs(tmp_path, geo_features=features), out).isEmpty()
     assert tuples(spark.read.parquet(f"{out}/rejected_features.parquet"), "feature_id", "reason") == [
         (1, "unsupported coordinate system"),

@@ -17,7 +17,9 @@ from tests.test_location import polygon
 def test_geojson_closes_groups_and_turns_rings(spark, tmp_path):
     outer, hole, island = [(0, 0), (0, 9), (9, 0)], [(1, 1), (2, 1), (1, 2), (1, 1)], [(20, 0), (20, 1), (21, 0)]
     features = [
-        polygon("favelas", [(5, 5), (6, 6)], outer, hole, [], island) | {"attributes": {"nome": 'a"\né', "data_cadas": "1"}},
+        polygon("favelas", [(5, 5), (6, 6)], outer, hole, [], island) | {
+            "attributes": {"nome": 'a"\né', "data_cadas": "1"}
+        },
         polygon("bairros", hole) | {"attributes": None},
         polygon("bairros", [(5, 5), (6, 6)]),
     ]
@@ -50,7 +52,9 @@ def test_exported_positions_are_the_converted_vertices(spark, data_dir):
 
 def test_overlay_shows_only_the_selected_layers(spark, tiny_dir):
     def shown(layers):
-        return [layer for (layer,) in tuples(maps.overlay_layers(spark, tiny_dir, layers=layers).select("layer").distinct())]
+        return [
+            layer for (layer,) in tuples(maps.overlay_layers(spark, tiny_dir, layers=layers).select("layer").distinct())
+        ]
 
     assert shown(["imoveis", "favelas"]) == ["favelas", "imoveis"]
     assert shown([]) == []
@@ -69,7 +73,10 @@ def test_price_history_skips_unpriced_scrapes(spark, tmp_path):
     scrapes = [(3, "100"), (0, "100"), (1, "Sob consulta"), (2, "100"), (2, "150")]
     records = [{"url_imovel": "/a", "scraped_at": at(hour), "content": {"preco": text}} for hour, text in scrapes]
     changes = reports.price_changes(spark, write_inputs(tmp_path, detail_records=records))
-    assert tuples(changes, "change_no", "record_id", "previous_preco", "preco") == [(1, 5, 100.0, 150.0), (2, 1, 150.0, 100.0)]
+    assert tuples(changes, "change_no", "record_id", "previous_preco", "preco") == [
+        (1, 5, 100.0, 150.0),
+        (2, 1, 150.0, 100.0),
+    ]
 
 
 def test_trend_compares_only_neighbouring_local_months(spark, tmp_path):

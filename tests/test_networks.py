@@ -16,7 +16,11 @@ from morada.plans.records_sql import NORMALIZE_LISTINGS
 from morada.plans.stages import modelling_rows, structure_dataset
 from tests.support import NAN, run_sql, table, tuples, write_inputs
 
-TEXTBOOK_ACTIVATIONS = {"relu": lambda z: z * (z.real > 0), "tanh": np.tanh, "sigmoid": lambda z: (1 + np.tanh(z / 2)) / 2}
+TEXTBOOK_ACTIVATIONS = {
+    "relu": lambda z: z * (z.real > 0),
+    "tanh": np.tanh,
+    "sigmoid": lambda z: (1 + np.tanh(z / 2)) / 2,
+}
 
 
 def stored_networks(data_dir: str) -> list[dict]:
@@ -69,7 +73,14 @@ def test_adam_matches_the_published_update():
 
 @pytest.mark.parametrize(
     "setting",
-    [{"hidden_layers": 0}, {"neurons": 0}, {"dropout": 1.0}, {"dropout": -0.1}, {"optimizer": "lion"}, {"activation": "gelu"}],
+    [
+        {"hidden_layers": 0},
+        {"neurons": 0},
+        {"dropout": 1.0},
+        {"dropout": -0.1},
+        {"optimizer": "lion"},
+        {"activation": "gelu"},
+    ],
 )
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
@@ -88,7 +99,9 @@ def test_learning_curve(spark, data_dir):
 
 def test_training_depends_on_the_setting_and_seed_alone(dataset):
     setting = Neural(epochs=3)
-    others = [replace(setting, **change) for change in ({"dropout": 0.5}, {"lr": 0.1}, {"seed": 7}, {"optimizer": "SGD"})]
+    others = [
+        replace(setting, **change) for change in ({"dropout": 0.5}, {"lr": 0.1}, {"seed": 7}, {"optimizer": "SGD"})
+    ]
     alone = train_networks(dataset.train, [setting])[setting]["venda"].network.parameters
     together = train_networks(dataset.train.repartition(5), [*others, setting])
     np.testing.assert_array_equal(together[setting]["venda"].network.parameters, alone)
@@ -134,12 +147,21 @@ def test_streamed_records_are_priced_by_the_first_network(spark, data_dir):
         found, expected = scores.loc[rows.index], prices_by_hand(network, rows)
         assert set(found.network_id) == {network["network_id"]}
         np.testing.assert_allclose(found.prediction, expected)
-        np.testing.assert_allclose(found.price_ratio, np.where((rows.preco > 0) & (expected > 0), rows.preco / expected, NAN))
+        np.testing.assert_allclose(
+            found.price_ratio, np.where((rows.preco > 0) & (expected > 0), rows.preco / expected, NAN)
+        )
 
 
 def test_unusable_networks_are_skipped(spark, tmp_path):
     hidden, output = {"kernel": [[1.0, -1.0]], "bias": [0.0, 0.0]}, {"kernel": [[2.0], [3.0]], "bias": [1.0]}
-    good = {"features": ["area"], "means": [1.0], "scales": [2.0], "layers": [hidden, output], "target_mean": 5.0, "target_scale": 10.0}
+    good = {
+        "features": ["area"],
+        "means": [1.0],
+        "scales": [2.0],
+        "layers": [hidden, output],
+        "target_mean": 5.0,
+        "target_scale": 10.0,
+    }
     faults = [
         {"activation": "ReLU"},
         {"features": ["tipo"]},

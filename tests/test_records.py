@@ -27,10 +27,16 @@ def test_each_market_reads_its_own_payload_in_any_case(spark):
 
 
 def test_normalising_needs_neither_shuffle_nor_python(spark, data_dir):
-    plan = physical_plan(normalize(read_table(spark, data_dir, "detail_records")).where("transacao = 'venda' AND preco > 0"))
+    plan = physical_plan(
+        normalize(read_table(spark, data_dir, "detail_records")).where("transacao = 'venda' AND preco > 0")
+    )
     assert "Exchange" not in plan and "Python" not in plan and "Arrow" not in plan
     assert "EqualTo(transacao,venda)" in plan
-    assert plan.count("map_entries") + plan.count("map_keys") == 1
+
+
+def test_unused_columns_are_never_parsed(spark, data_dir):
+    plan = physical_plan(normalize(read_table(spark, data_dir, "detail_records")).select("preco"))
+    assert plan.count("array_position") == plan.count("regexp_") == 1
 
 
 def test_columns_that_are_already_typed(spark):
@@ -67,14 +73,21 @@ def test_flattening_structs_and_maps(spark):
 
 
 def test_catalog_counts_a_record_once_whatever_its_spellings(spark):
-    records = [{"content": {"POOL": "", "pool": " ", "Pool": None}}, {"content": {"POOL": ""}}, {}, {"conteudo": {"x": "y"}}]
+    records = [
+        {"content": {"POOL": "", "pool": " ", "Pool": None}},
+        {"content": {"POOL": ""}},
+        {},
+        {"conteudo": {"x": "y"}},
+    ]
     catalog = key_catalog(table(spark, "detail_records", records))
     assert tuples(catalog, "field", "records", "filled", "share", "spellings") == [("pool", 2, 1, 0.5, 3)]
 
 
 def test_audit_does_not_count_the_default_zero_as_parsed(spark):
     texts = ["2 vagas", "b", "b", "a", "a", "", None]
-    audit = parse_audit(table(spark, "detail_records", ({"content": {"numberOfParkingSpaces": text}} for text in texts)))
+    audit = parse_audit(
+        table(spark, "detail_records", ({"content": {"numberOfParkingSpaces": text}} for text in texts))
+    )
     assert tuples(audit.where("column_name IN ('vagas_de_carro', 'iptu')").drop("transacao")) == [
         ("iptu", 7, 0, 0, None, 0),
         ("vagas_de_carro", 1, 1, 5, "a", 2),

@@ -34,8 +34,14 @@ def run_with_crashes(spark, tmp_path):
 
 def test_ingest_stores_each_fetch_once(run_with_crashes):
     page, failure = {"fetch_id": 1, "content": pages.price("R$ 1")}, {"fetch_id": 2, "erro": ""}
-    stored = run_with_crashes("detail_pages", crawl.ingest_detail_pages, [page, page, failure], [page, failure, {}], [failure])
-    assert tuples(stored.selectExpr("fetch_id", "content['preco']", "erro")) == [(1, "R$ 1", None), (2, None, ""), (3, None, "no content")]
+    stored = run_with_crashes(
+        "detail_pages", crawl.ingest_detail_pages, [page, page, failure], [page, failure, {}], [failure]
+    )
+    assert tuples(stored.selectExpr("fetch_id", "content['preco']", "erro")) == [
+        (1, "R$ 1", None),
+        (2, None, ""),
+        (3, None, "no content"),
+    ]
 
 
 def test_a_late_page_corrects_the_queue(run_with_crashes):
@@ -49,7 +55,10 @@ def test_health_counts_late_and_repeated_fetches_once(run_with_crashes):
     good, failed = {"fetch_id": 1, "content": "ok"}, {"fetch_id": 2, "erro": "", "fetched_at": at(1)}
     late = {"fetch_id": 3, "fetched_at": at(-24 * 30)}
     health = run_with_crashes("detail_pages", crawl.watch_fetches, [good, good], [failed, good], [late, failed])
-    assert tuples(health.drop("transacao")) == [(date(2024, 8, 2), 1, 0, 1, 0.0, at(-720)), (date(2024, 9, 1), 2, 1, 0, 0.5, at(1))]
+    assert tuples(health.drop("transacao")) == [
+        (date(2024, 8, 2), 1, 0, 1, 0.0, at(-720)),
+        (date(2024, 9, 1), 2, 1, 0, 0.5, at(1)),
+    ]
 
 
 def test_an_older_record_is_counted_but_does_not_overwrite(spark, run_with_crashes):
@@ -57,7 +66,9 @@ def test_an_older_record_is_counted_but_does_not_overwrite(spark, run_with_crash
     new = {"record_id": 1, "url_imovel": "/a", "content": {"endereco": "RUA A"}}
     old = {"record_id": 2, "url_imovel": "/a", "content": {"preco": "9"}, "scraped_at": at(-1)}
     stored = run_with_crashes(
-        "detail_records", lambda records, folder: listings.follow_listings(records, gazetteer, folder), [new], [old, new, {}]
+        "detail_records", lambda records, folder: listings.follow_listings(
+            records, gazetteer, folder
+        ), [new], [old, new, {}]
     )
     assert tuples(stored, "record_id", "preco", "longitude", "scrapes") == [(1, None, 1.0, 2)]
 
@@ -72,7 +83,9 @@ def test_banner_keeps_the_latest_time_not_the_last_line(run_with_crashes):
 
 
 def test_a_polling_job_keeps_up_with_new_files(spark, tmp_path, out):
-    job = freshness.follow_refresh_log(arrivals(spark, f"{tmp_path}/*.parquet", "refresh_log"), out, interval="1 second")
+    job = freshness.follow_refresh_log(
+        arrivals(spark, f"{tmp_path}/*.parquet", "refresh_log"), out, interval="1 second"
+    )
     try:
         for number in (1, 2):
             pq.write_table(arrow_table("refresh_log", [{"fonte": str(number)}]), tmp_path / "delivering")
@@ -87,7 +100,9 @@ def test_replayed_pages_equal_batch_extraction_and_a_rerun_does_nothing(spark, d
     ingested = tuples(streams.incremental_ingest(spark, data_dir, out))
     fields = crawl_jobs.extract_details(spark, data_dir).groupBy("fetch_id").count()
     assert [(row[0], row[3]) for row in ingested if row[2] == "result"] == tuples(fields)
-    assert [row[:2] for row in ingested] == sorted(set(tuples(read_table(spark, data_dir, "detail_pages"), "fetch_id", "url_imovel")))
+    assert [row[:2] for row in ingested] == sorted(
+        set(tuples(read_table(spark, data_dir, "detail_pages"), "fetch_id", "url_imovel"))
+    )
 
     files = sorted(Path(out, "details").rglob("*.parquet"))
     assert len({file.parent for file in files}) == 3
@@ -98,7 +113,9 @@ def test_replayed_pages_equal_batch_extraction_and_a_rerun_does_nothing(spark, d
 def test_replayed_queue_holds_the_first_sighting_of_every_card(spark, data_dir):
     fetches = read_table(spark, data_dir, "result_pages").select("fetch_id", "fetched_at", "search_id")
     cards = crawl_jobs.extract_cards(spark, data_dir).where("url_imovel IS NOT NULL").join(fetches, "fetch_id")
-    sightings = tuples(cards, "fetched_at", "fetch_id", "anuncio_pagina", "url_imovel", "id_imovel", "search_id", "pagina")
+    sightings = tuples(
+        cards, "fetched_at", "fetch_id", "anuncio_pagina", "url_imovel", "id_imovel", "search_id", "pagina"
+    )
     first = {url: (url, advert, seen, search, page) for seen, _, _, url, advert, search, page in reversed(sightings)}
     assert tuples(streams.stream_new_listing_urls(spark, data_dir)) == sorted(first.values())
 

@@ -46,13 +46,17 @@ def test_model_beats_the_mean_and_reloads(spark, data_dir, rows, out, job, name)
         assert error < 0.8 * error_of_guessing_the_mean(rows)[market]
         np.testing.assert_allclose(test.get("mae", error), error)
 
-    again = PriceModel.load(spark, f"{out}/models/{name}").predict(modelling_rows(spark, data_dir).where("split = 'test'"))
+    again = PriceModel.load(spark, f"{out}/models/{name}").predict(
+        modelling_rows(spark, data_dir).where("split = 'test'")
+    )
     assert_same_rows(again.select("listing_id", "prediction").toArrow(), priced.select(["listing_id", "prediction"]))
 
 
 @pytest.mark.parametrize("learner", [Forest(trees=3), Boosting(trees=3)])
 def test_trees_do_not_depend_on_partitioning(dataset, learner):
-    first, second = (learner.fit(train).predict(dataset.test) for train in (dataset.train, dataset.train.repartition(5)))
+    first, second = (
+        learner.fit(train).predict(dataset.test) for train in (dataset.train, dataset.train.repartition(5))
+    )
     assert tuples(first, "listing_id", "prediction") == tuples(second, "listing_id", "prediction")
 
 
@@ -86,7 +90,9 @@ def test_contributions_add_up_and_single_out_the_area(spark, data_dir, rows):
     explained = studies.explain_predictions(spark, data_dir).toArrow().to_pandas()
     estimates = explained.groupby(["listing_id", "model"])
     assert list(estimates.size()) == [21] * 3 * (rows.split == "test").sum()
-    np.testing.assert_allclose(estimates.base_price.first() + estimates.contribution.sum(), estimates.prediction.first())
+    np.testing.assert_allclose(
+        estimates.base_price.first() + estimates.contribution.sum(), estimates.prediction.first()
+    )
     sizes = explained.assign(size=explained.contribution.abs()).pivot_table("size", "feature", ["transacao", "model"])
     assert set(sizes.idxmax()) == {"area"}
 
