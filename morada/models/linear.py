@@ -102,17 +102,14 @@ def apply_lines(rows: DataFrame, lines: Iterable[tuple[Mapping, Line]], labels:
 def out_of_fold_predictions(
     train: DataFrame, by_fold: Mapping[tuple, Moments], alphas: Sequence[float], standardized: int
 ) -> DataFrame:
-    """Predict every row once per `alpha`, by the model of its market's other folds, which had `fit_rows` rows."""
+    """Predict every row once per `alpha`, by the model of its market's other folds."""
     lines = []
     for market, fold in by_fold:
         others = [moments for (m, f), moments in by_fold.items() if m == market and f != fold]
         if others:
-            pooled = Moments(*reduce(_pool, others))
-            labels = {"transacao": market, "fold": fold, "fit_rows": pooled.rows}
+            pooled, labels = Moments(*reduce(_pool, others)), {"transacao": market, "fold": fold}
             lines += [({**labels, "alpha": alpha}, pooled.solve(alpha, standardized)) for alpha in alphas]
-    return apply_lines(
-        train, lines, "transacao string, fold bigint, fit_rows bigint, alpha double", ["transacao", "fold"]
-    )
+    return apply_lines(train, lines, "transacao string, fold bigint, alpha double", ["transacao", "fold"])
 
 
 def pool_folds(by_fold: Mapping[tuple, Moments], market: str) -> Moments:

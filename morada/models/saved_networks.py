@@ -81,7 +81,7 @@ def fine_tune(
     One pass over the rows serves all networks: it scores the step before and gives the next gradient.
     """
     target = "(preco - _network.target_mean) / _network.target_scale AS target"
-    rows = materialize(_with_inputs(train, networks, target).select("network_id", "features", "target"))
+    rows = materialize(_with_inputs(train, networks, target).select("network_id", "features", "target")).persist()
     current, curves = _by_id(networks), []
     for epoch in range(epochs + 1):
         sums = reduce_partitions(rows, partial(_errors_and_gradients, current))
@@ -105,6 +105,7 @@ def fine_tune(
                 current[network_id] = replace(
                     network, parameters=network.parameters - decayed_rate(lr, epoch) * gradient
                 )
+    rows.unpersist()
 
     updated = [{**row.asDict(), **current[row.network_id].as_row()} for row in networks if row.network_id in current]
     return FineTuned(

@@ -1,8 +1,8 @@
 """Random forests and gradient-boosted trees, fitted by Spark ML."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import ClassVar, Self
 
@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from morada.functions.metrics import mae
 from morada.functions.sql import derive, literal
 from morada.models.base import MAX_MARKETS, shard_count, summarise_markets
 from morada.session import collect_at_most, concurrently, shared_folder, small_table
@@ -29,7 +30,7 @@ class TreeModels:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `prediction` of the market's ensemble."""
         scored = [
-            model.transform(market_vectors(rows, market)).drop("vector") for market, model in self.markets.items()
+            model.transform(_market_vectors(rows, market)).drop("vector") for market, model in self.markets.items()
         ]
         return reduce(DataFrame.unionByName, scored, derive(rows.where("false"), prediction="0D"))
 
@@ -69,13 +70,18 @@ class TreeLearner(ABC):
         models = concurrently(spark, (partial(self._fit_market, rows, market, size) for market, size in sizes.items()))
         return TreeModels(dict(zip(sizes, models, strict=True)))
 
+    def errors_by_size(self, fitting: DataFrame, held_out: DataFrame, sizes: Sequence[int]) -> list[float]:
+        """One market's mean absolute error on held-out rows, for each number of trees."""
+        fits = (replace(self, trees=size).fit(fitting) for size in sizes)
+        return [fit.predict(held_out).selectExpr(mae("preco", "prediction")).first()[0] for fit in fits]
+
     @abstractmethod
     def _estimator(self) -> RandomForestRegressor | GBTRegressor:
         """The Spark ML estimator, with the settings of its own kind."""
 
     def _fit_market(self, rows: DataFrame, market: str, size: int) -> RandomForestRegressionModel | GBTRegressionModel:
         """Spark ML draws its samples by partition and position, so both are made to depend on the rows alone."""
-        vectors = market_vectors(rows, market).select("url", "vector", "preco")
+        vectors = _market_vectors(rows, market).select("url", "vector", "preco")
         arranged = vectors.repartition(shard_count(size, _UNSPLIT_ROWS), "url").sortWithinPartitions("url")
         estimator = self._estimator().setParams(
             featuresCol="vector",
@@ -109,12 +115,18 @@ class Boosting(TreeLearner):
     learning_rate: float = 0.15
     row_share: float = 0.8
 
+    def errors_by_size(self, fitting: DataFrame, held_out: DataFrame, sizes: Sequence[int]) -> list[float]:
+        """A smaller ensemble is the beginning of a larger one, so one fit serves all sizes."""
+        [(market, model)] = replace(self, trees=max(sizes)).fit(fitting).markets.items()
+        errors = model.evaluateEachIteration(_market_vectors(held_out, market), "absolute")
+        return [errors[size - 1] for size in sizes]
+
     def _estimator(self) -> GBTRegressor:
         return GBTRegressor(
             maxIter=self.trees, stepSize=self.learning_rate, subsamplingRate=self.row_share, lossType="squared"
         )
 
 
-def market_vectors(rows: DataFrame, market: str) -> DataFrame:
+def _market_vectors(rows: DataFrame, market: str) -> DataFrame:
     """One market's rows, with their `features` also as the `vector` that Spark ML reads."""
     return rows.where(f"transacao = {literal(market)}").withColumn("vector", array_to_vector("features"))

@@ -48,7 +48,7 @@ def upsert_listings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     initial = current_listings(read_table(spark, data_dir, "located_listings"), "listing_id")
     initial = initial.selectExpr("'kept' AS action", "* EXCEPT (listing_id)")
-    table = BatchTable(spark, f"{output_folder(spark, out_dir)}/listings", initial.schema.toNullable().toDDL(), ["url"])
+    table = BatchTable.like(initial, f"{output_folder(spark, out_dir)}/listings", ["url"])
     if table.next_batch() == 0:
         table.commit(initial, 0)
     scraped = current_listings(normalize(read_table(spark, data_dir, "detail_records")), "record_id").drop("record_id")

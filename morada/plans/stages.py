@@ -29,8 +29,8 @@ _SCREENED_COLUMNS = {
 def screen_records(spark: SparkSession, data_dir: str, extra_columns: Sequence[str] = LISTING_COLUMNS) -> Screening:
     """Type the raw records, keep the latest of each URL, geocode them and find their fences."""
     typed = _pruned(normalize(read_table(spark, data_dir, "detail_records")), ["endereco", *extra_columns])
-    unique = materialize(current_listings(typed, "record_id"))
-    return screen(geocode(unique, known_addresses(read_table(spark, data_dir, "gazetteer"))))
+    addresses = known_addresses(read_table(spark, data_dir, "gazetteer"))
+    return screen(geocode(current_listings(typed, "record_id"), addresses, row_id="url"))
 
 
 def screen_stored(spark: SparkSession, data_dir: str, extra_columns: Sequence[str] = LISTING_COLUMNS) -> Screening:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,11 @@ class BatchTable:
     keys: Sequence[str] = ()
     snapshot_every: int = 64
 
+    @classmethod
+    def like(cls, rows: DataFrame, path: str, keys: Sequence[str] = ()) -> Self:
+        """The table at `path` that holds rows like these."""
+        return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL(), keys)
+
     def next_batch(self) -> int:
         """The number that follows the last finished batch."""
         folders = self._current_folders()

@@ -1,17 +1,14 @@
 """Following a running crawl."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from morada.functions.dates import local_date
 from morada.functions.sql import derive, named
 from morada.operators.extraction import LINK_FIELDS, extract_cards, extract_details, split_failures
-from morada.session import concurrently, materialize
 from morada.sources.batch_table import BatchTable
 from morada.sources.crawl_store import ERRORS_SUFFIX
 from morada.streaming.inputs import first_deliveries
-from morada.streaming.sinks import RunningJob, keep_current, start
+from morada.streaming.sinks import RunningJob, keep_current, store_batches
 
 
 def ingest_detail_pages(pages: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
@@ -19,20 +16,16 @@ def ingest_detail_pages(pages: DataFrame, folder: str, interval: str | None = No
 
     The job reads back as both tables together, where each row has either `content` or `erro`.
     """
-    spark = pages.sparkSession
     fetches = first_deliveries(extract_details(pages), "fetch_id")
-    results, errors = (
-        BatchTable(spark, f"{folder}/details{suffix}", rows.schema.toNullable().toDDL())
-        for suffix, rows in zip(("", ERRORS_SUFFIX), split_failures(fetches), strict=True)
-    )
+    results = BatchTable.like(split_failures(fetches).results, f"{folder}/details")
+    errors = BatchTable.like(split_failures(fetches).errors, f"{folder}/details{ERRORS_SUFFIX}")
 
     def store(batch: DataFrame, number: int) -> None:
-        outcomes = split_failures(materialize(batch))
-        concurrently(
-            spark, [partial(results.commit, outcomes.results, number), partial(errors.commit, outcomes.errors, number)]
-        )
+        outcomes = split_failures(batch)
+        results.commit(outcomes.results, number)
+        errors.commit(outcomes.errors, number)
 
-    query = start(fetches.writeStream.foreachBatch(store), folder, interval)
+    query = store_batches(fetches, store, folder, interval)
     return RunningJob(query, lambda: results.read().unionByName(errors.read(), allowMissingColumns=True))
 
 

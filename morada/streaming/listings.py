@@ -9,7 +9,7 @@ from morada.operators.latest import latest_with_totals
 from morada.operators.normalization import normalize
 from morada.session import materialize
 from morada.sources.batch_table import BatchTable
-from morada.streaming.sinks import RunningJob, start
+from morada.streaming.sinks import RunningJob, keep_appending, store_batches
 
 
 def follow_listings(records: DataFrame, gazetteer: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
@@ -24,14 +24,14 @@ def follow_listings(records: DataFrame, gazetteer: DataFrame, folder: str, inter
     addresses = materialize(known_addresses(gazetteer))
 
     def store(batch: DataFrame, number: int) -> None:
-        table.commit(geocode(materialize(batch), addresses), number)
+        table.commit(geocode(batch, addresses), number)
 
-    return RunningJob(start(current.writeStream.outputMode("update").foreachBatch(store), folder, interval), table.read)
+    return RunningJob(store_batches(current, store, folder, interval), table.read)
 
 
 def set_aside_unlinked(records: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Keep the table `records` of those that have no URL and so belong to no listing."""
-    return _append(records.where("url_imovel IS NULL AND url IS NULL"), folder, "records", interval)
+    return keep_appending(records.where("url_imovel IS NULL AND url IS NULL"), folder, "records", interval)
 
 
 def score_new_listings(records: DataFrame, networks: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
@@ -45,11 +45,4 @@ def score_new_listings(records: DataFrame, networks: DataFrame, folder: str, int
         "prediction",
         f"CASE WHEN preco > 0 AND {is_positive('prediction')} THEN preco / prediction END AS price_ratio",
     )
-    return _append(scores, folder, "scores", interval)
-
-
-def _append(rows: DataFrame, folder: str, name: str, interval: str | None) -> RunningJob:
-    """Spark's own file sink is exactly-once for streams that only add rows."""
-    path = f"{folder}/{name}"
-    query = start(rows.writeStream.format("parquet").option("path", path), folder, interval)
-    return RunningJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return keep_appending(scores, folder, "scores", interval)

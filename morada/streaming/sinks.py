@@ -1,6 +1,10 @@
-"""Starting streams so that each batch is stored exactly once."""
+"""Starting streams so that each batch is stored exactly once.
 
-from collections.abc import Callable
+Every job records its progress in its own folder. With an `interval` such as "5 seconds" it keeps
+polling; without one it stops as soon as it has caught up.
+"""
+
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,22 +25,35 @@ class RunningJob(NamedTuple):
         return self.read()
 
 
-def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    """Start a stream that records its progress in the job's folder.
+def keep_appending(rows: DataFrame, folder: str, name: str, interval: str | None) -> RunningJob:
+    """Add every row of a stream to the table `name`, through Spark's own exactly-once file sink."""
+    path = f"{folder}/{name}"
+    query = _start(rows.writeStream.format("parquet").option("path", path), folder, interval)
+    return RunningJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
-    With an `interval` such as "5 seconds" it keeps polling. Without, it stops once it has caught up.
-    """
-    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", f"{folder}/checkpoint").start()
 
-
-def keep_current(changes: DataFrame, keys: list[str], folder: str, name: str, interval: str | None) -> RunningJob:
+def keep_current(changes: DataFrame, keys: Sequence[str], folder: str, name: str, interval: str | None) -> RunningJob:
     """Upsert the rows that each batch changes in a streaming aggregate into the table `name`."""
-    table = BatchTable(changes.sparkSession, f"{folder}/{name}", changes.schema.toNullable().toDDL(), keys)
+    table = BatchTable.like(changes, f"{folder}/{name}", keys)
+    return RunningJob(store_batches(changes, table.commit, folder, interval), table.read)
+
 
-    def store(batch: DataFrame, number: int) -> None:
-        if not table.commit(batch, number):
-            # A replayed batch is stored already, but must still run for Spark to save its state.
-            batch.write.format("noop").mode("overwrite").save()
+def store_batches(
+    changes: DataFrame, store: Callable[[DataFrame, int], object], folder: str, interval: str | None
+) -> StreamingQuery:
+    """Hand the new and changed rows of each batch, with its number, to a function that may ignore repeats."""
 
-    return RunningJob(start(changes.writeStream.outputMode("update").foreachBatch(store), folder, interval), table.read)
+    def run_batch(batch: DataFrame, number: int) -> None:
+        # Spark saves its state only by running the whole batch, even one that turns out to be stored already.
+        batch.persist().write.format("noop").mode("overwrite").save()
+        try:
+            store(batch, number)
+        finally:
+            batch.unpersist()
+
+    return _start(changes.writeStream.outputMode("update").foreachBatch(run_batch), folder, interval)
+
+
+def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return triggered.option("checkpointLocation", f"{folder}/checkpoint").start()

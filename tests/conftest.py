@@ -1,8 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from morada.cli import all_jobs
 from morada.session import build_session
 
 
@@ -37,3 +40,20 @@ def tiny_dir(data_root) -> str:
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """A job's result on a folder. One small job leaves most cores idle, so all that the module names run together."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(6)
+
+    def run(name, folder):
+        return all_jobs()[name](spark, folder).toArrow()
+
+    @cache
+    def started(folder):
+        return {name: pool.submit(run, name, folder) for name in dict.fromkeys(names)}
+
+    yield lambda name, folder: started(folder)[name].result()
+    pool.shutdown(cancel_futures=True)

@@ -8,10 +8,9 @@ import pytest
 from morada.cli import all_jobs
 from tests.support import assert_same_rows, run_sql
 
-JOBS = all_jobs()
 STATEMENTS = {
     name: statement
-    for name, job in JOBS.items()
+    for name, job in all_jobs().items()
     if find_spec(f"{job.__module__}_sql")
     and (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
@@ -19,8 +18,8 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_job_matches_its_statement(spark, data_root, tables, name):
+def test_job_matches_its_statement(result_of, data_root, tables, name):
     folder = data_root / tables
     if tables == "odd" and not folder.exists():
         pytest.skip("there is no copy of the tables with extra nulls and repeats")
-    assert_same_rows(JOBS[name](spark, str(folder)).toArrow(), run_sql(str(folder), STATEMENTS[name]))
+    assert_same_rows(result_of(name, str(folder)), run_sql(str(folder), STATEMENTS[name]))

@@ -7,10 +7,11 @@ import pytest
 
 from morada.models import tuning
 from morada.models.dataset import assign_split
+from morada.models.evaluation import score
 from morada.models.explanation import contributions
 from morada.models.linear import Linear
 from morada.models.price_model import PriceModel
-from morada.models.trees import Boosting, Forest
+from morada.models.trees import Boosting, Forest, TreeLearner
 from morada.plans import listings, studies, training
 from morada.plans.preparation_sql import MODELLING_ROWS
 from morada.plans.stages import modelling_rows, structure_dataset
@@ -72,10 +73,20 @@ def test_tree_search_refits_the_best_of_each_family(spark, data_dir, rows, out):
         assert best.test_mae < 0.8 * error_of_guessing_the_mean(rows)[market]
 
 
-def test_any_learner_can_be_cross_validated(spark, tiny_dir, dataset):
-    columns = ["transacao", "fold", "scored_rows"]
-    general = tuning.fold_scores(dataset.train, [Linear()])
-    assert tuples(general, *columns) == tuples(training.cross_validate(spark, tiny_dir), *columns)
+def test_a_prefix_of_a_boosted_ensemble_scores_like_a_smaller_fit(dataset):
+    fitting, held_out = (rows.where("transacao = 'venda'") for rows in (dataset.fitting, dataset.validation))
+    separately = TreeLearner.errors_by_size(Boosting(), fitting, held_out, [2, 4])
+    assert Boosting().errors_by_size(fitting, held_out, [2, 4]) == pytest.approx(separately)
+
+
+def test_any_learner_can_be_cross_validated(dataset):
+    columns, forest = ["transacao", "fold", "fit_rows", "scored_rows"], Forest(trees=3, max_depth=2)
+    scores = tuning.fold_scores(dataset, forest)
+    assert tuples(scores, *columns) == tuples(tuning.fold_scores(dataset, Linear()), *columns)
+    by_hand = score(forest.fit(dataset.fitting).predict(dataset.validation), ["transacao"])
+    assert dict(tuples(scores.where("fold = 0"), "transacao", "mae")) == pytest.approx(
+        dict(tuples(by_hand, "transacao", "mae"))
+    )
 
 
 def test_seeds_change_the_fit_but_not_its_quality(spark, data_dir, rows):
