@@ -122,16 +122,17 @@ def _by_id(networks: Sequence[Row]) -> dict[int, Network]:
 
 def _with_inputs(listings: DataFrame, networks: Sequence[Row], *further: str) -> DataFrame:
     """Pair each listing with its market's networks and scale its `features` for each. Missing values count as 0."""
+    used = [name for name in NUMERIC_COLUMNS if any(name in row.features for row in networks)]
     scalings = small_table(
         listings.sparkSession,
-        ({**row.asDict(), "sources": [NUMERIC_COLUMNS.index(name) for name in row.features]} for row in networks),
+        ({**row.asDict(), "sources": [used.index(name) for name in row.features]} for row in networks),
         """network_id bigint, transacao string, sources array<int>, means array<double>, scales array<double>,
         target_mean double, target_scale double""",
     ).selectExpr("transacao", "struct(*) AS _network")
-    values = listed(
-        finite_or(f"double({name})", "0D") if name in listings.columns else "0D" for name in NUMERIC_COLUMNS
+    values = listed(finite_or(f"double({name})", "0D") if name in listings.columns else "0D" for name in used)
+    paired = derive(listings, _values=f"CAST(array({values}) AS ARRAY<DOUBLE>)").join(
+        F.broadcast(scalings), "transacao"
     )
-    paired = derive(listings, _values=f"array({values})").join(F.broadcast(scalings), "transacao")
     scaled = "transform(_network.sources, (source, i) -> (_values[source] - _network.means[i]) / _network.scales[i])"
     return paired.selectExpr(*listings.columns, "_network.network_id", f"{scaled} AS features", *further)
 

@@ -89,3 +89,5 @@ class _PageReader(HTMLParser):
 
     def handle_comment(self, data: str) -> None:
         self.handle_startendtag("#comment", [])
+
+    handle_decl = handle_pi = unknown_decl = handle_comment

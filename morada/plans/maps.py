@@ -12,7 +12,7 @@ from morada.operators.joins import salted_join
 from morada.operators.layers import POLYGON_LAYERS, accepted_features
 from morada.operators.normalization import RENT
 from morada.session import output_folder
-from morada.sources.geojson import read_geojson, to_geojson, write_geojson
+from morada.sources.geojson import to_geojson, write_geojson
 from morada.sources.tables import read_table, write_table
 
 
@@ -33,10 +33,8 @@ def overlay_layers(
 
 def export_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export neighbourhoods and favelas to the folder `geojson`, one feature per line, and describe each."""
-    path = f"{output_folder(spark, out_dir)}/geojson"
     polygons = accepted_features(read_table(spark, data_dir, "geo_features"), POLYGON_LAYERS)
-    write_geojson(to_geojson(polygons, mapping.TOOLTIP_ATTRIBUTES), path)
-    return read_geojson(spark, path).selectExpr(
+    return write_geojson(to_geojson(polygons, mapping.TOOLTIP_ATTRIBUTES), output_folder(spark, out_dir)).selectExpr(
         "feature_id",
         "layer",
         "geometry_type",

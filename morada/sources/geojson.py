@@ -40,9 +40,11 @@ def to_geojson(features: DataFrame, properties: Mapping[str, Sequence[str]]) ->
     )
 
 
-def write_geojson(lines: DataFrame, path: str) -> None:
-    """Write the output of `to_geojson` as UTF-8 text, replacing an earlier export."""
-    lines.write.mode("overwrite").partitionBy("layer").text(path)
+def write_geojson(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the lines of `to_geojson` as UTF-8 text to `geojson` inside a folder, and return them as read back."""
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("layer").text(f"{folder}/geojson")
+    return read_geojson(lines.sparkSession, f"{folder}/geojson")
 
 
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:

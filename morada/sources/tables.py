@@ -44,6 +44,8 @@ SCHEMAS = {
     "refresh_log": "fonte string, linha string",
 }
 
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lives: a Parquet file or folder called `<name>.parquet`."""
@@ -70,8 +72,7 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> None:
     """Write a Parquet folder that gets its success marker last, so that `is_finished` can be trusted."""
-    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").options(**options)
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    df.write.options(**_WRITE_OPTIONS, **options).parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:

@@ -12,25 +12,25 @@ from morada.sources.tables import SCHEMAS, is_finished, read_table, table_path,
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_SPLIT_FILES_PER_BATCH = 8
+
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The rows of the files that appear in a folder, with the declared schema of an input table."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = REPLAY_BATCHES, min_tasks: int = 2
-) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a streaming job.
 
-    A table of many files is followed where it lies. One with too few for `min_tasks` files a batch
-    is first split up, unchanged and only once, into the `inbox` of the job's folder.
+    A table with enough files is followed where it lies. Any other is first split up, unchanged and
+    only once, into the `inbox` of the job's folder.
     """
-    stored, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if not is_finished(spark, f"{work_dir}/inbox") and len(stored.inputFiles()) < batches * min_tasks:
-        write_parquet(stored, f"{work_dir}/inbox", maxRecordsPerFile=math.ceil(stored.count() / (batches * min_tasks)))
-    if is_finished(spark, f"{work_dir}/inbox"):
-        folder = f"{work_dir}/inbox"
+    stored, folder, inbox = read_table(spark, data_dir, table), table_path(data_dir, table), f"{work_dir}/inbox"
+    if not is_finished(spark, inbox) and len(stored.inputFiles()) < batches:
+        write_parquet(stored, inbox, maxRecordsPerFile=math.ceil(stored.count() / (batches * _SPLIT_FILES_PER_BATCH)))
+    if is_finished(spark, inbox):
+        folder = inbox
     files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
     return arrivals(spark, folder, table, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from morada.functions.numbers import is_positive
+from morada.functions.sql import derive_once
 from morada.models.saved_networks import first_of_each_market, load_usable, price_listings
 from morada.operators.geocoding import geocode, known_addresses
 from morada.operators.latest import latest_with_totals
@@ -36,7 +37,7 @@ def set_aside_unlinked(records: DataFrame, folder: str, interval: str | None = N
 
 def score_new_listings(records: DataFrame, networks: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Keep the table `scores`: each arriving record with an area, priced by the first usable network of its market."""
-    measured = normalize(records).where("area > 0")
+    measured = derive_once(normalize(records), area="area").where("area > 0")
     scores = price_listings(measured, first_of_each_market(load_usable(networks))).selectExpr(
         "record_id",
         "url",

@@ -10,7 +10,7 @@ from morada.plans import crawl as crawl_jobs
 from morada.plans import streams
 from morada.sources.tables import read_table
 from morada.streaming import crawl, freshness, listings
-from morada.streaming.inputs import arrivals
+from morada.streaming.inputs import REPLAY_BATCHES, arrivals
 from tests import pages
 from tests.support import arrow_table, at, table, tuples
 
@@ -105,7 +105,7 @@ def test_replayed_pages_equal_batch_extraction_and_a_rerun_does_nothing(spark, d
     )
 
     files = sorted(Path(out, "details").rglob("*.parquet"))
-    assert len({file.parent for file in files}) == 3
+    assert len({file.parent for file in files}) == REPLAY_BATCHES
     assert tuples(streams.incremental_ingest(spark, data_dir, out)) == ingested
     assert sorted(Path(out, "details").rglob("*.parquet")) == files
 
