@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morada.functions.sql import derive, listed, literal
-from morada.operators.partitioning import shuffle_partitions
+from morada.session import fixed_partitions
 
 MAX_BROADCAST_ROWS = 100_000
 MIN_HOT_KEY_ROWS = 5_000
@@ -45,7 +45,7 @@ def salted_join(
 
 def _salts_of_hot_keys(facts: DataFrame, key_hash: str, spread_by: Sequence[str]) -> dict[int, int]:
     """Share out a fixed number of slots by frequency. A key is hot when it needs more than one."""
-    slots = SALTS_PER_PARTITION * shuffle_partitions(facts)
+    slots = SALTS_PER_PARTITION * fixed_partitions(facts.sparkSession)
     # Unlike `sample`, a filter is pushed down, so the keys of the other rows are never worked out.
     drawn = facts.where(f"xxhash64({listed(spread_by)}) > {literal((1 - 2 * HOT_KEY_SAMPLE) * 2**63)}")
     counts = drawn.selectExpr(f"{key_hash} AS key_hash").rollup("key_hash").count()

@@ -4,15 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of partitions that the frame's session shuffles into."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from morada.session import fixed_partitions
 
 
 def spread_evenly(df: DataFrame, unique_key: Sequence[str]) -> DataFrame:
     """Hash rows into a fixed number of partitions, which adaptive execution does not merge again."""
-    return df.repartition(shuffle_partitions(df), *unique_key)
+    return df.repartition(fixed_partitions(df.sparkSession), *unique_key)
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:

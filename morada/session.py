@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
 
 RECOMMENDED_SETTINGS = {
@@ -38,6 +39,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution will not merge them, as for streaming state.
+
+    On a cluster, which may grow, that is the session's setting. One process gains nothing from more than its cores.
+    """
+    partitions = int(spark.conf.get(PARTITIONS_SETTING))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -47,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
         folder = tempfile.mkdtemp(prefix="morada-")
     if context.getCheckpointDir() is None:

@@ -4,14 +4,18 @@ Every job records its progress in its own folder. With an `interval` such as "5
 polling; without one it stops as soon as it has caught up.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from morada.session import PARTITIONS_SETTING, fixed_partitions
 from morada.sources.batch_table import BatchTable
 
+_STARTING = threading.Lock()
+
 
 class RunningJob(NamedTuple):
     """A started stream, and a function that reads what it has stored so far."""
@@ -28,7 +32,7 @@ class RunningJob(NamedTuple):
 def keep_appending(rows: DataFrame, folder: str, name: str, interval: str | None) -> RunningJob:
     """Add every row of a stream to the table `name`, through Spark's own exactly-once file sink."""
     path = f"{folder}/{name}"
-    query = _start(rows.writeStream.format("parquet").option("path", path), folder, interval)
+    query = _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), folder, interval)
     return RunningJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
@@ -51,9 +55,17 @@ def store_batches(
         finally:
             batch.unpersist()
 
-    return _start(changes.writeStream.outputMode("update").foreachBatch(run_batch), folder, interval)
+    writer = changes.writeStream.outputMode("update").foreachBatch(run_batch)
+    return _start(changes.sparkSession, writer, folder, interval)
 
 
-def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+    """A stream copies the session's settings as it starts, so its number of partitions is set only for that moment."""
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", f"{folder}/checkpoint").start()
+    with _STARTING:
+        usual = spark.conf.get(PARTITIONS_SETTING)
+        spark.conf.set(PARTITIONS_SETTING, fixed_partitions(spark))
+        try:
+            return triggered.option("checkpointLocation", f"{folder}/checkpoint").start()
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)

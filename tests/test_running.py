@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from morada import cli
 from morada.models import neural, reduction
 from morada.operators import extraction, quarantine
-from morada.session import collect_at_most, materialize, output_folder, shared_folder
+from morada.session import collect_at_most, fixed_partitions, materialize, output_folder, shared_folder
 from morada.sources import shapefiles
 from tests.support import tuples
 
@@ -41,6 +41,13 @@ def test_a_local_session_gets_a_folder_of_its_own():
     assert Path(shared_folder(session_on("local[2]", None))).is_dir()
 
 
+@pytest.mark.parametrize(("master", "partitions"), [("yarn", 200), ("local[4]", 4)])
+def test_only_a_local_session_is_held_to_its_cores(master, partitions):
+    session = session_on(master, "200")
+    session.sparkContext.defaultParallelism = 4
+    assert fixed_partitions(session) == partitions
+
+
 def test_materialized_rows_are_never_computed_again(spark):
     stored = materialize(spark.range(50).selectExpr("reflect('java.lang.Math', 'random') AS draw"))
     assert tuples(stored) == tuples(stored.repartition(3))
