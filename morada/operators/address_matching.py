@@ -26,7 +26,8 @@ HALF_CONFIDENCE_NUMBER_GAP = 100
 _TOWN = ["town"]
 _NEIGHBOURHOOD = [*_TOWN, "neighbourhood"]
 _STREET = [*_NEIGHBOURHOOD, "street"]
-_MIDDLE = "struct(avg(longitude) AS x, avg(latitude) AS y)"
+# The median, because one answer that a geocoder put on another continent would drag a mean out of town.
+_MIDDLE = "struct(percentile_approx(longitude, 0.5) AS x, percentile_approx(latitude, 0.5) AS y)"
 
 
 def place_approximately(wanted: DataFrame, addresses: DataFrame) -> DataFrame:

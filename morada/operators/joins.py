@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morada.functions.sql import derive, listed, literal
+from morada.operators.partitioning import spread_evenly
 from morada.session import fixed_partitions
 
 MAX_BROADCAST_ROWS = 100_000
@@ -39,8 +40,9 @@ def salted_join(
     by_hash = listed(f"{literal(hashed)}, {count}" for hashed, count in hot.items())
     salts = f"if({key_hash} IN ({listed(map(literal, hot))}), map({by_hash})[{key_hash}], 1)"
     salted_facts = derive(facts, _salt=f"int(pmod(xxhash64({listed(spread_by)}), {salts}))")
-    salted_lookup = derive(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
-    return salted_facts.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
+    copies = derive(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
+    # The copies must also end up in different tasks if Spark chooses to broadcast the facts.
+    return salted_facts.join(spread_evenly(copies, [*keys, "_salt"]), [*keys, "_salt"], how).drop("_salt")
 
 
 def _salts_of_hot_keys(facts: DataFrame, key_hash: str, spread_by: Sequence[str]) -> dict[int, int]:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from morada.session import fixed_partitions
 
 
-def spread_evenly(df: DataFrame, unique_key: Sequence[str]) -> DataFrame:
+def spread_evenly(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash rows into a fixed number of partitions, which adaptive execution does not merge again."""
-    return df.repartition(fixed_partitions(df.sparkSession), *unique_key)
+    return df.repartition(fixed_partitions(df.sparkSession), *keys)
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:

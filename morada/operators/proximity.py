@@ -3,9 +3,9 @@
 Targets (points or short edges) are grouped into grid cells, and those into ever larger cells, each
 summarised by the box around its members. Places are grouped into blocks about a kilometre wide. A
 block is joined with one level of cells after the other, from the largest down, and drops every
-cell that is provably too far away. Only then are the places themselves joined, once, with the few
-targets left for their block. Cells crowded with targets are subdivided further and opened place by
-place, and those lying wholly within the radius are counted without being opened.
+cell that is provably too far away. Only then are the places themselves joined with the few targets
+left for their block. Where targets are crowded, cells and blocks are both subdivided further, and
+a cell that lies wholly within the radius is counted without being opened.
 
 Boxes are in Earth-centred metres, where straight-line distance orders places exactly as
 great-circle distance does. The grid only decides what is grouped with what, never a result.
@@ -13,6 +13,7 @@ great-circle distance does. The grid only decides what is grouped with what, nev
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -107,73 +108,70 @@ def _search(
     places: DataFrame, targets: DataFrame, layers: int, radius_m: float, limit_m: float, capacity: int
 ) -> DataFrame:
     """Pair each place with at least all targets within `radius_m`, and each layer's nearest within `limit_m`."""
-    levels = _group_into_cells(materialize(targets), capacity)
-    radius = chord_of_arc(literal(float(radius_m)))
-    places = derive(places, position=cartesian(*PLACE), block=_cell(BLOCK_LEVEL, *PLACE))
-    blocks = places.groupBy("block").agg(
-        *named(probe_low=_vector("min(position.{0})"), probe_high=_vector("max(position.{0})"))
-    )
-    blocks = derive(blocks, layer=f"explode(sequence(0, {layers - 1}))", reach=chord_of_arc(literal(float(limit_m))))
-    frontier = _open_cells(blocks.join(levels[0].cells.select("layer", "children"), "layer"), ["block"], radius)
-    for level in levels[1:]:
-        if level.number <= BLOCK_LEVEL:
-            frontier = _share_reach(frontier, ["block"], radius)
-            opened = frontier.join(level.cells.select(*_NODE_KEY, "children"), _NODE_KEY)
-            frontier = _open_cells(opened, ["block"], radius)
-    if levels[-1].number == BLOCK_LEVEL:
-        return salted_join(places, frontier, ["block"], PLACE, "inner")
-
-    frontier = materialize(frontier)
-    is_target = f"node.level = {_TARGET_LEVEL}"
-    direct = salted_join(places, frontier.where(is_target), ["block"], PLACE, "inner")
-    crowded = salted_join(places, frontier.where(f"NOT {is_target}"), ["block"], PLACE, "inner")
-    refined = _search_crowded_cells(crowded, [level for level in levels if level.number > BLOCK_LEVEL], radius)
-    return refined.unionByName(direct.select(*refined.columns))
-
-
-def _search_crowded_cells(frontier: DataFrame, levels: Sequence[_Level], radius: str) -> DataFrame:
-    """Carry on below the blocks, with each place as its own probe."""
-    pair = [*PLACE, "probe_low AS position", "layer", "node", "low", "high", "anchor", "copies"]
-    counted_whole = f"{_farthest('low', 'high')} < {radius} AND {_closest()} > reach"
-    settled = f"(node.level = {_TARGET_LEVEL} OR {counted_whole})"
-    frontier = derive(frontier, probe_low="position", probe_high="position")
-    frontier = derive(frontier, reach=f"least(reach, {_farthest('anchor', 'anchor')})").where(_in_range(radius))
-    found = []
+    top, *levels = _group_into_cells(materialize(targets), capacity)
+    radius, limit = (chord_of_arc(literal(float(metres))) for metres in (radius_m, limit_m))
+    places = derive(places, position=cartesian(*PLACE))
+    blocks = derive(_blocks(places, BLOCK_LEVEL), layer=f"explode(sequence(0, {layers - 1}))", reach=limit)
+    frontier = _open_cells(blocks.join(top.cells.select("layer", "children"), "layer"), radius)
+
+    pairs = []
     for level in levels:
-        frontier = materialize(_share_reach(frontier, PLACE, radius))
-        found.append(frontier.where(settled).selectExpr(*pair))
         cells = level.cells.select(*_NODE_KEY, "children")
-        opened = salted_join(frontier.where(f"NOT {settled}"), cells, _NODE_KEY, PLACE, "inner")
-        frontier = _open_cells(opened, PLACE, radius)
-    pairs = frontier.selectExpr(*pair)
-    for settled_pairs in found:
-        pairs = pairs.unionByName(settled_pairs)
-    return pairs
+        if level.number <= BLOCK_LEVEL:
+            frontier = _open_cells(_share_reach(frontier, radius).join(cells, _NODE_KEY), radius)
+            continue
+        frontier = materialize(frontier)
+        pairs.append(_pair_up(places, frontier.where(_is_settled(radius)), level.number - 1))
+        crowded = _subdivide_blocks(frontier.where(f"NOT {_is_settled(radius)}"), places, level.number)
+        opened = salted_join(materialize(_share_reach(crowded, radius)), cells, _NODE_KEY, ["block"], "inner")
+        frontier = _open_cells(derive(opened, children=f"if({_is_settled(radius)}, array({_ENTRY}), children)"), radius)
+    return reduce(DataFrame.unionByName, pairs, _pair_up(places, frontier, levels[-1].number))
+
+
+def _blocks(places: DataFrame, level: int) -> DataFrame:
+    """The cells of a grid that hold places, each with the box around them."""
+    return places.groupBy(*named(block=_cell(level, *PLACE))).agg(
+        *named(block_low=_vector("min(position.{0})"), block_high=_vector("max(position.{0})"))
+    )
+
+
+def _subdivide_blocks(frontier: DataFrame, places: DataFrame, level: int) -> DataFrame:
+    """Hand each block's cells on to its parts, whose smaller boxes give tighter bounds."""
+    parts = derive(_blocks(places, level), whole=_parent("block", level - 1))
+    inherited = frontier.drop("block_low", "block_high").withColumnRenamed("block", "whole")
+    handed_on = parts.join(inherited, "whole").drop("whole")
+    return derive(handed_on, reach=f"least(reach, {_farthest('anchor', 'anchor')})")
 
 
-def _open_cells(frontier: DataFrame, probe: Sequence[str], radius: str) -> DataFrame:
-    """Replace cells by those of their `children` that can still matter.
+def _pair_up(places: DataFrame, frontier: DataFrame, level: int) -> DataFrame:
+    """Give every place what is left for its block."""
+    pairs = salted_join(derive(places, block=_cell(level, *PLACE)), frontier, ["block"], PLACE, "inner")
+    return pairs.select(*PLACE, "position", "layer", "node", "low", "high", "anchor", "copies")
 
-    `reach` is a distance within which every place of the probe is sure to find a target. Each
-    child's anchor is a real target, so the closest anchor shortens it.
+
+def _open_cells(frontier: DataFrame, radius: str) -> DataFrame:
+    """Replace cells by those of their `children` that can still matter to the block.
+
+    `reach` is a distance within which every place of the block is sure to find a target. Each
+    child's anchor is a real target, so the anchor closest to the block's centre shortens it.
     """
     sized = derive(
         frontier,
-        **{f"centre_{axis}": f"(probe_low.{axis} + probe_high.{axis}) / 2" for axis in "xyz"},
-        extent=f"{_length('probe_high.{0} - probe_low.{0}')} / 2 + {literal(_ROUNDING_SLACK_M)}",
+        **{f"centre_{axis}": f"(block_low.{axis} + block_high.{axis}) / 2" for axis in "xyz"},
+        extent=f"{_length('block_high.{0} - block_low.{0}')} / 2 + {literal(_ROUNDING_SLACK_M)}",
     )
     to_anchors = f"transform(children.anchor, anchor -> {_length('anchor.{0} - centre_{0}')})"
     reach = f"if(reach > {radius}, least(reach, extent + array_min({to_anchors})), reach)"
     children = derive(sized, reach=reach).selectExpr(
-        *probe, "layer", "probe_low", "probe_high", "reach", "inline(children)"
+        "block", "layer", "block_low", "block_high", "reach", "inline(children)"
     )
     return children.where(_in_range(radius))
 
 
-def _share_reach(frontier: DataFrame, probe: Sequence[str], radius: str) -> DataFrame:
-    """Let a target found in one cell rule out the probe's other cells."""
-    shortest = f"min(reach) OVER (PARTITION BY {listed(probe)}, layer)"
-    return derive(spread_evenly(frontier, probe), reach=shortest).where(_in_range(radius))
+def _share_reach(frontier: DataFrame, radius: str) -> DataFrame:
+    """Let a target found in one cell rule out the block's other cells."""
+    shortest = "min(reach) OVER (PARTITION BY block, layer)"
+    return derive(spread_evenly(frontier, ["block"]), reach=shortest).where(_in_range(radius))
 
 
 def _group_into_cells(targets: DataFrame, capacity: int) -> list[_Level]:
@@ -193,7 +191,7 @@ def _group_into_cells(targets: DataFrame, capacity: int) -> list[_Level]:
         cells = levels[-1].cells
         at_top = number == 1 or (number <= BLOCK_LEVEL and cells.count() <= MAX_TOP_CELLS)
         number = 0 if at_top else number - 1
-        parent = _node(0, "0L", "0L") if at_top else _node(number, *(f"node.{a} DIV {SUBDIVISION}" for a in "xy"))
+        parent = _node(0, "0L", "0L") if at_top else _parent("node", number)
         children = f"collect_list({_ENTRY})"
         if number >= BLOCK_LEVEL:
             children = f"if(sum(targets) <= {capacity}, flatten(collect_list(children)), {children})"
@@ -220,18 +218,23 @@ def _summarise(members: DataFrame, cell: str, children: str) -> DataFrame:
     return materialize(summaries.withColumnRenamed("cell", "node"))
 
 
+def _is_settled(radius: str) -> str:
+    """True for a target, and for a cell that counts whole: all within the radius, none of it the nearest."""
+    return f"(node.level = {_TARGET_LEVEL} OR {_farthest('low', 'high')} < {radius} AND {_closest()} > reach)"
+
+
 def _in_range(radius: str) -> str:
     return f"{_closest()} <= greatest(reach, {radius})"
 
 
 def _closest() -> str:
-    """The least distance between the probe's box and the entry's."""
-    return _length("greatest(low.{0} - probe_high.{0}, probe_low.{0} - high.{0}, 0D)")
+    """The least distance between the block's box and the entry's."""
+    return _length("greatest(low.{0} - block_high.{0}, block_low.{0} - high.{0}, 0D)")
 
 
 def _farthest(low: str, high: str) -> str:
-    """The greatest distance between the probe's box and the box with these corners."""
-    return _length(f"greatest({high}.{{0}} - probe_low.{{0}}, probe_high.{{0}} - {low}.{{0}})")
+    """The greatest distance between the block's box and the box with these corners."""
+    return _length(f"greatest({high}.{{0}} - block_low.{{0}}, block_high.{{0}} - {low}.{{0}})")
 
 
 def _cell(level: int, longitude: str, latitude: str) -> str:
@@ -239,6 +242,10 @@ def _cell(level: int, longitude: str, latitude: str) -> str:
     return _node(level, f"floor(({longitude} + 180) / {size})", f"floor(({latitude} + 90) / {size})")
 
 
+def _parent(cell: str, level: int) -> str:
+    return _node(level, f"{cell}.x DIV {SUBDIVISION}", f"{cell}.y DIV {SUBDIVISION}")
+
+
 def _node(level: int, x: str, y: str) -> str:
     return f"struct({level} AS level, {x} AS x, {y} AS y)"
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -12,12 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from morada.cli import all_jobs
 from morada.models.features import STRUCTURE
 from morada.session import small_table
 from morada.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 
+# The DuckDB statement of every job that has one.
+STATEMENTS = {
+    name: statement
+    for name, job in all_jobs().items()
+    if find_spec(f"{job.__module__}_sql")
+    and (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+}
+
 
 def at(hours: float) -> datetime:
     """An instant some hours after noon UTC on 1 September 2024."""
@@ -82,6 +93,12 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def polygon(layer: str, *rings: Iterable, name: str | None = None) -> dict:
+    """A row of `geo_features` from rings of `(x, y)` pairs."""
+    vertices = [[{"x": x, "y": y} for x, y in ring] for ring in rings]
+    return {"layer": layer, "rings": vertices, "attributes": {"nome": name}}
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """Tuples as a frame."""
     names = StructType.fromDDL(schema).names

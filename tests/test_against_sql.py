@@ -1,19 +1,8 @@
 """Every job that has a DuckDB statement returns the same rows as that statement."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
-from morada.cli import all_jobs
-from tests.support import assert_same_rows, run_sql
-
-STATEMENTS = {
-    name: statement
-    for name, job in all_jobs().items()
-    if find_spec(f"{job.__module__}_sql")
-    and (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
-}
+from tests.support import STATEMENTS, assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -34,15 +34,15 @@ def test_geocoding_takes_the_newest_usable_answer(spark, tmp_path):
 def test_free_text_geocoding_falls_back_step_by_step(spark, tmp_path):
     known = {"Rua Azul, 100": 1.0, "Rua Azul, 200": 2.0, "Rua Azul, 600": 6.0, "Avenida Verde, 5": 7.0}
     gazetteer = [{"endereco": f"{a} - Centro, Porto - QB", "longitude": x, "latitude": -x} for a, x in known.items()]
-    gazetteer.append({"endereco": "Rua Azul, 150 - Vila, Porto - QB", "longitude": 9.0, "latitude": -9.0})
+    gazetteer.append({"endereco": "Rua Azul, 150 - Vila, Porto - QB", "longitude": 170.0, "latitude": 80.0})
     cases = {
         "Av. Verde, 5 - Centro, Porto - QB (fundos)": ("address", 7.0),
         "Rua Azul, 125 - Centro, Porto - QB": ("number", 1.25),
         "Rua Azull, 125 - Centro, Porto - QB": ("number", 1.25),
         "Rua Azul, 900 - Centro, Porto - QB": ("number", 6.0),
         "Rua Azul - Centro, Porto - QB": ("street", 3.0),
-        "Rua Roxa, 1 - Centro, Porto - QB": ("neighbourhood", 4.0),
-        "Praia, Porto - QB": ("town", 5.0),
+        "Rua Roxa, 1 - Centro, Porto - QB": ("neighbourhood", 2.0),
+        "Praia, Porto - QB": ("town", 6.0),
         "Rua Azul, 100 - Centro, Outra - QB": ("none", None),
     }
     data = write_inputs(

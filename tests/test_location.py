@@ -5,7 +5,7 @@ import pytest
 
 from morada.operators import proximity
 from morada.plans import location, location_sql
-from tests.support import INF, NAN, assert_same_rows, physical_plan, run_sql, tuples, write_inputs
+from tests.support import INF, NAN, assert_same_rows, physical_plan, polygon, run_sql, tuples, write_inputs
 
 
 def listings_at(places) -> list[dict]:
@@ -16,14 +16,6 @@ def services_at(layer: str, places) -> list[dict]:
     return [{"layer": layer, "point": {"x": x, "y": y}} for x, y in places]
 
 
-def polygon(layer: str, *rings, name: str | None = None) -> dict:
-    return {
-        "layer": layer,
-        "rings": [[{"x": x, "y": y} for x, y in ring] for ring in rings],
-        "attributes": {"nome": name},
-    }
-
-
 def star(draw, centre, radius, corners):
     angles = np.sort(draw.uniform(0, 2 * np.pi, corners))
     return centre + radius * draw.uniform(0.4, 1, (corners, 1)) * np.column_stack([np.cos(angles), np.sin(angles)])

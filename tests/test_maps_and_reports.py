@@ -10,8 +10,7 @@ import pytest
 from morada.plans import maps, reports
 from morada.plans.location_sql import REPROJECT_LAYERS
 from morada.plans.records_sql import TYPED_RECORDS
-from tests.support import at, physical_plan, run_sql, tuples, write_inputs
-from tests.test_location import polygon
+from tests.support import at, physical_plan, polygon, run_sql, tuples, write_inputs
 
 
 def test_geojson_closes_groups_and_turns_rings(spark, tmp_path):
