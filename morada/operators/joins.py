@@ -72,3 +72,29 @@ def join_summary(
     if rows.num_rows > MAX_BROADCAST_ROWS:
         return salted_join(facts, summary, keys, spread_by, how)
     return facts.join(F.broadcast(facts.sparkSession.createDataFrame(rows, summary.schema)), list(keys), how)
+
+
+def attach(
+    facts: DataFrame, stored: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join with a stored table, which is cheap to count: by broadcast if it is small, and otherwise salted."""
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(stored), list(keys), how)
+    return salted_join(facts, stored, keys, spread_by, how)
+
+
+def attach_counted(
+    facts: DataFrame, stored: DataFrame, keys: Sequence[str], spread_by: Sequence[str], rows: str
+) -> DataFrame:
+    """As `attach`, where the column `rows` tells how many facts have each key, so the facts are read only once."""
+    size, total = stored.selectExpr("count(*)", f"sum({rows})").first()
+    if size <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(stored), list(keys))
+    slots = SALTS_PER_PARTITION * fixed_partitions(facts.sparkSession)
+    salts = f"ceil({rows} / {literal(total / slots)})"
+    # Fewer keys than there are slots can fill more than one slot.
+    hot = stored.selectExpr(*keys, f"{salts} AS _salts").where("_salts > 1")
+    salt = f"pmod(xxhash64({listed(spread_by)}), coalesce(_salts, 1))"
+    salted_facts = derive(facts.join(F.broadcast(hot), list(keys), "left"), _salt=salt).drop("_salts")
+    copies = derive(stored, _salt=f"explode(sequence(0L, {salts} - 1))")
+    return salted_facts.join(copies, [*keys, "_salt"]).drop("_salt")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from morada.functions.geometry import GEOMETRY_TYPE
 from morada.functions.sql import quoted
-from morada.session import small_table
+from morada.session import output_folder, small_table
 from morada.sources.folders import exists
 
 SCHEMAS = {
@@ -70,6 +70,11 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
     return _read_back(df.sparkSession, path, df.schema, partition_by)
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared folder as Parquet, so that later steps read only the columns they need."""
+    return write_table(df, output_folder(df.sparkSession, None), "staged")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> None:
     """Write a Parquet folder that gets its success marker last, so that `is_finished` can be trusted."""
     df.write.options(**_WRITE_OPTIONS, **options).parquet(path, mode="overwrite", partitionBy=list(partition_by))
