@@ -1,7 +1,8 @@
 """Score texts for toxicity after restoring the words that their authors disguised.
 
-The classifier is a sparse logistic model on the character grams inside words. It asks only whether a
-gram occurs, and no gram lowers the score, so an insult is not diluted by a long text around it.
+The classifier is a logistic model on word stems and character runs. It asks only whether such a gram
+occurs, and no gram lowers the score, so an insult is not diluted by a long text around it. The more
+evidence the labels hold for a gram, the less its weight is penalised.
 """
 
 from dataclasses import dataclass
@@ -12,16 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morada.functions.sql import derive, literal, named
-from morada.llm.batches import map_slices, sorted_set, texts_of, window_hashes
+from morada.llm.batches import map_slices, run_starts, scramble, sorted_set, texts_of, window_hashes
 from morada.llm.char_cnn import sigmoid
 from morada.llm.deobfuscation import ORDER, Alphabet, Restorer, fit_restorer, restore_texts
 from morada.operators.joins import attach
 from morada.sources.tables import stage
 
-GRAM_CHARS, GRAM_BITS, FILTER_BITS = 5, 40, 20
+RUN_CHARS, STEM_CHARS = 5, range(3, 13)
+GRAM_BITS, FILTER_BITS = 40, 20
 MIN_EVIDENCE = 5.0
 PENALTY = 0.5
-MAX_UPDATES = 2000
+STEPS = 400
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_grams: int = 4096, max_
     marks = stage(labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(*named(toxic="max(toxic) = 1")))
     labelled = attach(docs.select("doc_id", "text"), marks, ["doc_id"], ["doc_id"])
     restored = stage(restore_texts(labelled.select("text", "toxic"), restorer))
-    grams = _telling_grams(restored, alphabet, max_grams)
+    grams, evidence = _telling_grams(restored, alphabet, max_grams)
 
     def features(piece: pa.RecordBatch) -> dict:
         rows, columns = _occurrences(texts_of(piece), alphabet, grams)
@@ -64,7 +66,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_grams: int = 4096, max_
     sample = examples.distinct().orderBy("draw").limit(max_examples).toArrow()
     held = sample["held"].combine_chunks()
     rows, columns = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
-    weights, bias = _fit_logistic(rows, columns, sample["toxic"].to_numpy(), len(grams))
+    weights, bias = _fit_logistic(rows, columns, sample["toxic"].to_numpy(), PENALTY * (MIN_EVIDENCE / evidence) ** 2)
     return ToxicityModel(restorer, grams[weights > 0], weights[weights > 0], bias)
 
 
@@ -82,14 +84,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _grams(texts: list[str], alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
-    """The text's number and the hash of every gram that lies within a word or takes in its edges."""
+    """The text's number and the hash of every gram: the beginnings of each word, and each short run inside it."""
     codes = alphabet.read(texts)
     letter = alphabet.is_letter(codes)
-    hashes = window_hashes((codes * letter).astype(np.uint64), GRAM_CHARS)
-    inner = [letter[offset : offset + len(hashes)] for offset in range(1, GRAM_CHARS - 1)]
-    places = np.flatnonzero(np.logical_and.reduce(inner))
+    codes = (codes * letter).astype(np.uint64)
+    runs = window_hashes(codes, RUN_CHARS)
+    places = [np.flatnonzero(np.logical_and.reduce([letter[n : n + len(runs)] for n in range(RUN_CHARS - 1)]))]
+    hashes = [runs[places[0]]]
+
+    reached = np.flatnonzero(letter & run_starts(letter))
+    stems = np.zeros(len(reached), np.uint64)
+    for length in range(1, STEM_CHARS.stop):
+        stems = scramble(stems + codes[reached])
+        if length in STEM_CHARS:
+            places.append(reached)
+            hashes.append(stems)
+        unfinished = np.flatnonzero(letter[reached])
+        stems, reached = stems[unfinished], reached[unfinished] + 1
     rows = np.repeat(np.arange(len(texts)), [len(text) + ORDER for text in texts])
-    return rows[places], (hashes[places] >> (64 - GRAM_BITS)).view(np.int64)
+    return rows[np.concatenate(places) - ORDER], (np.concatenate(hashes) >> (64 - GRAM_BITS)).view(np.int64)
 
 
 def _occurrences(texts: list[str], alphabet: Alphabet, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,11 +116,11 @@ def _occurrences(texts: list[str], alphabet: Alphabet, grams: np.ndarray) -> tup
     return np.divmod(sorted_set((rows << GRAM_BITS | columns)[grams[columns] == hashes]), 1 << GRAM_BITS)
 
 
-def _telling_grams(restored: DataFrame, alphabet: Alphabet, max_grams: int) -> np.ndarray:
-    """The grams that at least quadruple the odds of a toxic label, best first by log-likelihood ratio."""
+def _telling_grams(restored: DataFrame, alphabet: Alphabet, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the grams that at least quadruple the odds of a toxic label, those with the highest log-likelihood ratios."""
     toxic, clean = restored.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     if not toxic or not clean:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0)
 
     def count(piece: pa.RecordBatch) -> dict:
         rows, hashes = _grams(texts_of(piece), alphabet)
@@ -123,29 +136,26 @@ def _telling_grams(restored: DataFrame, alphabet: Alphabet, max_grams: int) -> n
     )
     telling = derive(counts.where(f"toxic / {toxic} >= 4 * clean / {clean}"), evidence=evidence)
     best = telling.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "gram").limit(max_grams)
-    return np.sort(best.toArrow()["gram"].to_numpy())
+    chosen = best.toArrow().sort_by("gram")
+    return chosen["gram"].to_numpy(), chosen["evidence"].to_numpy()
 
 
-def _fit_logistic(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, width: int) -> tuple[np.ndarray, float]:
-    """Weights that are not negative, under an L1 penalty, by greedy coordinate descent.
+def _fit_logistic(
+    rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, penalties: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Weights that are not negative, each under its own ridge penalty, by projected Adam steps.
 
-    One more clean example without any gram keeps the bias finite and cautious.
+    One more example without any gram, and mostly clean, keeps the bias finite and cautious.
     """
     labels = np.append(labels, 0.25)
-    order = np.argsort(columns, kind="stable")
-    holders = np.split(rows[order], np.searchsorted(columns[order], np.arange(1, width)))
-    weights, sums, bias = np.zeros(width), np.zeros(len(labels)), np.log(labels.mean() / (1 - labels.mean()))
-    for _ in range(MAX_UPDATES if width else 0):
-        chances = sigmoid(bias + sums)
-        bias += np.clip((labels - chances).sum() / (chances @ (1 - chances) + 1e-9), -1, 1)
-        chances = sigmoid(bias + sums)
-        pull = np.bincount(columns, (labels - chances)[rows], width) - PENALTY
-        pull[(weights == 0) & (pull < 0)] = 0
-        column = np.argmax(np.abs(pull))
-        if abs(pull[column]) < PENALTY / 5:
-            break
-        own = chances[holders[column]]
-        step = np.clip(pull[column] / (own @ (1 - own) + 1e-9), max(-1, -weights[column]), 1)
-        weights[column] += step
-        sums[holders[column]] += step
-    return weights, float(bias)
+    weights = np.append(np.zeros(len(penalties)), np.log(labels.mean() / (1 - labels.mean())))
+    mean, square = np.zeros((2, len(weights)))
+    for step in range(STEPS):
+        errors = sigmoid(weights[-1] + np.bincount(rows, weights[columns], len(labels))) - labels
+        slopes = np.bincount(columns, errors[rows], len(penalties)) + penalties * weights[:-1]
+        slopes = np.append(slopes, errors.sum())
+        mean += 0.1 * (slopes - mean)
+        square += 0.1 * (slopes**2 - square)
+        weights -= 0.1 * (1 - step / STEPS) * mean / (np.sqrt(square) + 1e-8)
+        weights[:-1] = weights[:-1].clip(min=0)
+    return weights[:-1], float(weights[-1])
