@@ -84,11 +84,14 @@ def attach(
 
 
 def attach_counted(
-    facts: DataFrame, stored: DataFrame, keys: Sequence[str], spread_by: Sequence[str], rows: str
+    facts: DataFrame, stored: DataFrame, keys: Sequence[str], spread_by: Sequence[str], rows: str, width: int = 1
 ) -> DataFrame:
-    """As `attach`, where the column `rows` tells how many facts have each key, so the facts are read only once."""
+    """As `attach`, where the column `rows` tells how many facts have each key, so the facts are read only once.
+
+    A stored row takes at most the room of `width` ordinary ones.
+    """
     size, total = stored.selectExpr("count(*)", f"sum({rows})").first()
-    if size <= MAX_BROADCAST_ROWS:
+    if size * width <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(stored), list(keys))
     slots = SALTS_PER_PARTITION * fixed_partitions(facts.sparkSession)
     salts = f"ceil({rows} / {literal(total / slots)})"
