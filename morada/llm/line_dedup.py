@@ -16,7 +16,7 @@ from morada.functions.sql import listed, named
 from morada.llm.batches import map_rows
 from morada.llm.corpus import KEY, KEY_SCHEMA, id_of, keyed
 from morada.llm.patience import align
-from morada.llm.units import Span, cut_documents, digest_halves, merge_spans, split_units
+from morada.llm.units import Span, cut_documents, digests, merge_spans, split_units
 from morada.operators.joins import attach_counted, salted_join
 from morada.sources.tables import stage
 
@@ -42,7 +42,8 @@ def remove_shared_blocks(docs: DataFrame, min_block_words: int = 10, carry: tupl
 
     def hash_lines(row: dict) -> dict:
         lines = split_units(row["text"] or "", "line")
-        return digest_halves(lines) | {"words": [line.words for line in lines]}
+        high, low = digests(lines).T.tolist()
+        return {"high": high, "low": low, "words": [len(line.words) for line in lines]}
 
     schema = f"{KEY_SCHEMA}, high array<bigint>, low array<bigint>, words array<int>"
     hashed = stage(map_rows(keyed(docs, "text"), hash_lines, schema))
@@ -107,7 +108,7 @@ def _rarest_lines(run: list[dict], min_words: int) -> Iterator[dict]:
 def _aligned_blocks(text: str, pages: list[dict], min_words: int) -> list[Span]:
     """Diff a text against each partner. Lines that the partner lacks are left out first, as they cannot match."""
     lines = split_units(text, "line")
-    hashes, positions = digest_halves(lines)["high"].tolist(), defaultdict(list)
+    hashes, positions = digests(lines)[:, 0].tolist(), defaultdict(list)
     for position, value in enumerate(hashes):
         positions[value].append(position)
 
@@ -119,7 +120,7 @@ def _aligned_blocks(text: str, pages: list[dict], min_words: int) -> list[Span]:
         matches = [(ours[i], theirs[j][0]) for i, j in align([hashes[position] for position in ours], their_hashes)]
         for block in _runs(matches, lambda match: match):
             shared = lines[block[0][0] : block[-1][0] + 1]
-            if sum(line.words for line in shared) >= min_words:
+            if sum(len(line.words) for line in shared) >= min_words:
                 spans.append(Span(shared[0].start, shared[-1].end, id_of(rank)))
     return merge_spans(text, spans)
 

@@ -5,32 +5,25 @@ therefore hashed as a second kind of unit. Winnowing (Schleimer et al., 2003) pi
 so every copy of a passage picks the same ones wherever it lies.
 """
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from morada.functions.sql import listed, named
-from morada.llm.batches import code_points, map_slices, run_starts, texts_of, window_hashes, word_hashes
+from morada.llm.batches import code_points, map_slices, run_starts, scramble, texts_of, window_hashes, word_hashes
 from morada.llm.corpus import KEY, KEY_SCHEMA, id_of, keyed
-from morada.llm.units import (
-    UNIT_PATTERNS,
-    Span,
-    Unit,
-    count_words,
-    cut_documents,
-    digest_halves,
-    merge_spans,
-    normal_words,
-    split_units,
-    unit_of,
-)
+from morada.llm.units import UNIT_PATTERNS, Span, count_words, cut_documents, digests, merge_spans, split_units
 from morada.operators.joins import attach_counted
 from morada.sources.tables import stage
 
 WINDOW_WORDS = 32
 CHOOSING_WORDS = 4
 
+_DIGEST_FACTORS = scramble(np.arange(1, 2 * WINDOW_WORDS + 1, dtype=np.uint64)).reshape(-1, 2) | 1
+
 
 def remove_repeated_units(
     docs: DataFrame,
@@ -55,11 +48,10 @@ def remove_repeated_units(
         raise ValueError(f"units are {' or '.join(UNIT_PATTERNS)}, and passages have at least {WINDOW_WORDS} words")
 
     def split(piece: pa.RecordBatch) -> dict:
-        found = [split_units(text, unit) + _windows(text, passage_words) for text in texts_of(piece)]
+        found = [_hashed_units(text, unit, passage_words) for text in texts_of(piece)]
         owners = np.repeat(np.arange(len(found)), list(map(len, found)))
-        units = [each for of_text in found for each in of_text]
-        places = {"start": [each.start for each in units], "stop": [each.end for each in units]}
-        return {name: piece[name].take(owners) for name in KEY} | places | digest_halves(units)
+        columns = dict(zip(("start", "stop", "high", "low"), np.concatenate(found).T.copy(), strict=True))
+        return {name: piece[name].take(owners) for name in KEY} | columns
 
     def long_stretches(text: str, repeats: list[dict]) -> list[Span]:
         spans = merge_spans(text, [Span(each["start"], each["stop"], id_of(each["origin"])) for each in repeats])
@@ -84,16 +76,24 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     return matched.where(f"struct({listed(KEY)}, start AS position) >= earliest")
 
 
-def _windows(text: str, passage_words: int | None) -> list[Unit]:
-    """For each run of `passage_words` words, the window in it whose first few words have the least hash."""
-    if passage_words is None or len(words := normal_words(text)) < passage_words:
-        return []
-    hashes = window_hashes(word_hashes(words), CHOOSING_WORDS)[: len(words) - WINDOW_WORDS + 1]
-    runs = sliding_window_view(hashes, passage_words - WINDOW_WORDS + 1)
+def _hashed_units(text: str, unit: str, passage_words: int | None) -> np.ndarray:
+    """A row of start, end and the two halves of the digest for each unit and each chosen window of a text."""
+    units = split_units(text, unit)
+    rows = np.hstack([np.array([each[:2] for each in units], np.int64).reshape(-1, 2), digests(units)])
+    words = list(chain.from_iterable(each.words for each in units))
+    if passage_words is None or len(words) < passage_words:
+        return rows
+    return np.vstack([rows, _windows(text, word_hashes(words), passage_words)])
+
+
+def _windows(text: str, words: np.ndarray, passage_words: int) -> np.ndarray:
+    """For each run of `passage_words` hashed words, the window in it whose first few words have the least hash."""
+    openings = window_hashes(words, CHOOSING_WORDS)[: len(words) - WINDOW_WORDS + 1]
+    runs = sliding_window_view(openings, passage_words - WINDOW_WORDS + 1)
     chosen = runs.argmin(axis=1) + np.arange(len(runs))
-    chosen = chosen[run_starts(chosen)]
+    windows = chosen[run_starts(chosen), None] + np.arange(WINDOW_WORDS)
     codes = code_points(f" {text} ")
     blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
     starts, ends = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T
-    places = zip(chosen.tolist(), starts[chosen].tolist(), ends[chosen + WINDOW_WORDS - 1].tolist(), strict=True)
-    return [unit_of(start, end, words[first : first + WINDOW_WORDS]) for first, start, end in places]
+    halves = (words[windows] @ _DIGEST_FACTORS).view(np.int64)
+    return np.column_stack([starts[windows[:, 0]], ends[windows[:, -1]], halves])

@@ -26,12 +26,11 @@ EDITED = """
 
 
 class Unit(NamedTuple):
-    """A stretch of a text in code points, end exclusive, with its number of words and 16-byte digest."""
+    """A stretch of a text in code points, end exclusive, with its normalised words."""
 
     start: int
     end: int
-    words: int
-    digest: bytes
+    words: list[bytes]
 
 
 class Span(NamedTuple):
@@ -47,21 +46,16 @@ def normal_words(text: str) -> list[bytes]:
     return unicodedata.normalize("NFC", text).casefold().encode().split()
 
 
-def unit_of(start: int, end: int, words: Sequence[bytes]) -> Unit:
-    """Units are equal when their normalised words are, however these are spaced."""
-    return Unit(start, end, len(words), xxhash.xxh3_128_digest(b" ".join(words)))
-
-
 def split_units(text: str, unit: str) -> list[Unit]:
     """The lines or paragraphs that hold a word."""
     found = UNIT_PATTERNS[unit].finditer(text)
-    return [unit_of(*match.span(), words) for match in found if (words := normal_words(match[0]))]
+    return [Unit(*match.span(), words) for match in found if (words := normal_words(match[0]))]
 
 
-def digest_halves(units: Sequence[Unit]) -> dict[str, np.ndarray]:
-    """The digests as two columns of numbers, which Spark groups faster than bytes."""
-    halves = np.frombuffer(b"".join(unit.digest for unit in units), np.int64)
-    return {"high": halves[::2].copy(), "low": halves[1::2].copy()}
+def digests(units: Sequence[Unit]) -> np.ndarray:
+    """A 128-bit digest of each unit's words, as two numbers, which Spark groups faster than bytes."""
+    joined = b"".join(xxhash.xxh3_128_digest(b" ".join(unit.words)) for unit in units)
+    return np.frombuffer(joined, np.int64).reshape(-1, 2)
 
 
 def count_words(text: str) -> int:
