@@ -17,7 +17,7 @@ from morada.llm.batches import map_rows
 from morada.llm.corpus import KEY, KEY_SCHEMA, id_of, keyed
 from morada.llm.patience import align
 from morada.llm.units import Span, cut_documents, digests, merge_spans, split_units
-from morada.operators.joins import attach_counted, salted_join
+from morada.operators.joins import attach_counted
 from morada.sources.tables import stage
 
 PAGE_LINES = 64
@@ -52,7 +52,9 @@ def remove_shared_blocks(docs: DataFrame, min_block_words: int = 10, carry: tupl
         lambda row: {"requests": _pages_to_compare(row["known"], min_block_words)},
         f"{KEY_SCHEMA}, {_REQUESTS}",
     )
-    pages = salted_join(stage(requests.selectExpr(*KEY, "inline(requests)")), _pages(hashed), PAGE, KEY, "inner")
+    requests = stage(requests.selectExpr(*KEY, "inline(requests)"))
+    wanted = stage(_pages(hashed).join(requests.groupBy(*PAGE).agg(*named(readers="count(*)")), list(PAGE)))
+    pages = attach_counted(requests, wanted, PAGE, KEY, "readers", width=PAGE_LINES // 8)
     evidence = pages.groupBy(*KEY).agg(*named(evidence=f"sort_array(collect_list(struct({listed(PAGE)}, high)))"))
     return cut_documents(docs, evidence, lambda text, pages: _aligned_blocks(text, pages, min_block_words), carry)
 
