@@ -22,6 +22,7 @@ def parse_page(html: str | None) -> Element:
         raise ValueError("no content")
     reader = _PageReader()
     reader.feed(html)
+    reader.drop_unfinished_markup()
     reader.close()
     reader.handle_endtag("#page")
     return reader.tree.close()
@@ -68,6 +69,13 @@ class _PageReader(HTMLParser):
         self._open_counts: Counter[str] = Counter()
         self.handle_starttag("#page", [])
 
+    def drop_unfinished_markup(self) -> None:
+        """Where a page is cut off, an open comment runs to the end and an open tag is lost. Neither becomes text."""
+        if self.rawdata.startswith("<") and not self.cdata_elem:
+            if self.rawdata.startswith(("<!", "<?")):
+                self.handle_comment("")
+            self.rawdata = ""
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tree.start(tag, {name: value or "" for name, value in attrs})
         if tag in _VOID_TAGS:
