@@ -4,8 +4,8 @@ Targets (points or short edges) are grouped into grid cells, and those into ever
 summarised by the box around its members. Places are grouped into blocks about a kilometre wide. A
 block is joined with one level of cells after the other, from the largest down, and drops every
 cell that is provably too far away. Only then are the places themselves joined with the few targets
-left for their block. Where targets are crowded, cells and blocks are both subdivided further, and
-a cell that lies wholly within the radius is counted without being opened.
+left for their block. A cell of any level that lies wholly within the radius is counted without being
+opened. Where targets are crowded, cells and blocks are both subdivided further.
 
 Boxes are in Earth-centred metres, where straight-line distance orders places exactly as
 great-circle distance does. The grid only decides what is grouped with what, never a result.
@@ -17,12 +17,13 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from morada.functions.geometry import arc_of_chord, boundary_edges, cartesian, chord_of_arc, on_earth
 from morada.functions.numbers import is_finite
 from morada.functions.sql import derive, listed, literal, literal_array, named
 from morada.operators.containment import PLACE
-from morada.operators.joins import salted_join
+from morada.operators.joins import MAX_BROADCAST_ROWS, salted_join
 from morada.operators.partitioning import spread_evenly
 from morada.session import materialize
 
@@ -43,10 +44,12 @@ _ENTRY = "struct(node, low, high, anchor, copies)"
 
 
 class _Level(NamedTuple):
-    """The occupied cells of one grid. Each lists as `children` its smaller cells or its targets."""
+    """The occupied cells of one grid. Each lists as `children` its smaller cells or targets, `entries` in all."""
 
     number: int
     cells: DataFrame
+    occupied: int
+    entries: int
 
 
 def nearby_points(
@@ -112,20 +115,17 @@ def _search(
     radius, limit = (chord_of_arc(literal(float(metres))) for metres in (radius_m, limit_m))
     places = derive(places, position=cartesian(*PLACE))
     blocks = derive(_blocks(places, BLOCK_LEVEL), layer=f"explode(sequence(0, {layers - 1}))", reach=limit)
-    frontier = _open_cells(blocks.join(top.cells.select("layer", "children"), "layer"), radius)
+    # The top level lists at most `MAX_TOP_CELLS`, or else the few cells of level 1.
+    frontier = _open_cells(blocks.join(F.broadcast(top.cells.select("layer", "children")), "layer"), radius)
 
     pairs = []
     for level in levels:
-        cells = level.cells.select(*_NODE_KEY, "children")
-        if level.number <= BLOCK_LEVEL:
-            frontier = _open_cells(_share_reach(frontier, radius).join(cells, _NODE_KEY), radius)
-            continue
-        frontier = materialize(frontier)
-        pairs.append(_pair_up(places, frontier.where(_is_settled(radius)), level.number - 1))
-        crowded = _subdivide_blocks(frontier.where(f"NOT {_is_settled(radius)}"), places, level.number)
-        opened = salted_join(materialize(_share_reach(crowded, radius)), cells, _NODE_KEY, ["block"], "inner")
-        frontier = _open_cells(derive(opened, children=f"if({_is_settled(radius)}, array({_ENTRY}), children)"), radius)
-    return reduce(DataFrame.unionByName, pairs, _pair_up(places, frontier, levels[-1].number))
+        if level.number > BLOCK_LEVEL:
+            frontier = materialize(frontier)
+            pairs.append(_pair_up(places, frontier.where(_is_settled(radius)), level.number - 1, radius))
+            frontier = _subdivide_blocks(frontier.where(f"NOT {_is_settled(radius)}"), places, level.number)
+        frontier = _open_cells(_with_children(_share_reach(frontier, radius), level, radius), radius)
+    return reduce(DataFrame.unionByName, pairs, _pair_up(places, frontier, levels[-1].number, radius))
 
 
 def _blocks(places: DataFrame, level: int) -> DataFrame:
@@ -143,9 +143,22 @@ def _subdivide_blocks(frontier: DataFrame, places: DataFrame, level: int) -> Dat
     return derive(handed_on, reach=f"least(reach, {_farthest('anchor', 'anchor')})")
 
 
-def _pair_up(places: DataFrame, frontier: DataFrame, level: int) -> DataFrame:
-    """Give every place what is left for its block."""
-    pairs = salted_join(derive(places, block=_cell(level, *PLACE)), frontier, ["block"], PLACE, "inner")
+def _with_children(frontier: DataFrame, level: _Level, radius: str) -> DataFrame:
+    """Look up what each cell holds; a settled one stands for itself. All blocks of a city ask for the same cells."""
+    cells = level.cells.select(*_NODE_KEY, "children")
+    if level.entries <= MAX_BROADCAST_ROWS:
+        found = frontier.join(F.broadcast(cells), _NODE_KEY, "left")
+    else:
+        found = salted_join(materialize(frontier), cells, _NODE_KEY, ["block"])
+    return derive(found, children=f"if(children IS NULL OR {_is_settled(radius)}, array({_ENTRY}), children)")
+
+
+def _pair_up(places: DataFrame, frontier: DataFrame, level: int, radius: str) -> DataFrame:
+    """Give every place what is left for its block. All that only adds to its count is summed into one entry first."""
+    merged = frontier.groupBy("block", "layer", *named(single=f"if({_only_counts(radius)}, NULL, node)"))
+    entries = merged.agg(*named(entry="first(struct(node, low, high, anchor))", copies="sum(copies)"))
+    entries = entries.select("block", "layer", "entry.*", "copies")
+    pairs = salted_join(derive(places, block=_cell(level, *PLACE)), entries, ["block"], PLACE, "inner")
     return pairs.select(*PLACE, "position", "layer", "node", "low", "high", "anchor", "copies")
 
 
@@ -186,16 +199,16 @@ def _group_into_cells(targets: DataFrame, capacity: int) -> list[_Level]:
     number = BLOCK_LEVEL
     while number < FINEST_LEVEL and _is_crowded(located, number, capacity):
         number += 1
-    levels = [_Level(number, _summarise(located, _cell(number, *PLACE), f"collect_list({_ENTRY})"))]
+    levels = [_summarise(number, located, _cell(number, *PLACE), f"collect_list({_ENTRY})")]
     while number > 0:
         cells = levels[-1].cells
-        at_top = number == 1 or (number <= BLOCK_LEVEL and cells.count() <= MAX_TOP_CELLS)
+        at_top = number == 1 or (number <= BLOCK_LEVEL and levels[-1].occupied <= MAX_TOP_CELLS)
         number = 0 if at_top else number - 1
         parent = _node(0, "0L", "0L") if at_top else _parent("node", number)
         children = f"collect_list({_ENTRY})"
         if number >= BLOCK_LEVEL:
             children = f"if(sum(targets) <= {capacity}, flatten(collect_list(children)), {children})"
-        levels.append(_Level(number, _summarise(cells, parent, children)))
+        levels.append(_summarise(number, cells, parent, children))
     return levels[::-1]
 
 
@@ -204,7 +217,7 @@ def _is_crowded(targets: DataFrame, level: int, capacity: int) -> bool:
     return not sizes.where(f"count > {capacity}").isEmpty()
 
 
-def _summarise(members: DataFrame, cell: str, children: str) -> DataFrame:
+def _summarise(number: int, members: DataFrame, cell: str, children: str) -> _Level:
     summaries = members.groupBy("layer", *named(cell=cell)).agg(
         *named(
             low=_vector("min(low.{0})"),
@@ -215,12 +228,18 @@ def _summarise(members: DataFrame, cell: str, children: str) -> DataFrame:
             children=children,
         )
     )
-    return materialize(summaries.withColumnRenamed("cell", "node"))
+    cells = materialize(summaries.withColumnRenamed("cell", "node"))
+    return _Level(number, cells, *cells.selectExpr("count(*)", "coalesce(sum(size(children)), 0)").first())
 
 
 def _is_settled(radius: str) -> str:
-    """True for a target, and for a cell that counts whole: all within the radius, none of it the nearest."""
-    return f"(node.level = {_TARGET_LEVEL} OR {_farthest('low', 'high')} < {radius} AND {_closest()} > reach)"
+    """True for what need not be opened: a target, or a cell that counts whole."""
+    return f"(node.level = {_TARGET_LEVEL} OR {_only_counts(radius)})"
+
+
+def _only_counts(radius: str) -> str:
+    """True for what lies within the radius of the whole block, and cannot hold the nearest target of any place."""
+    return f"({_farthest('low', 'high')} < {radius} AND {_closest()} > reach)"
 
 
 def _in_range(radius: str) -> str:
