@@ -11,7 +11,7 @@ from morada.functions.sql import derive, named
 from morada.operators.joins import join_summary
 from morada.operators.latest import latest
 from morada.operators.outliers import MARKET, fence_names, quartile_fences, within_fences
-from morada.session import materialize
+from morada.sources.tables import stage
 
 IS_LOCATED = on_earth()
 IS_PRICED = f"({is_positive('preco')} AND {is_positive('area')})"
@@ -53,6 +53,6 @@ class Screening:
 
 def screen(unique: DataFrame) -> Screening:
     """Store listings that are unique by URL, and find the fences of the complete ones among them."""
-    stored = materialize(unique)
+    stored = stage(unique)
     fences = quartile_fences(stored.where(IS_COMPLETE))
     return Screening(join_summary(stored, fences, MARKET, ["url"]).select(*unique.columns, *fence_names()))

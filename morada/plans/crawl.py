@@ -10,7 +10,8 @@ from morada.operators.latest import latest
 from morada.operators.normalization import normalize
 from morada.session import concurrently, materialize, output_folder
 from morada.sources.crawl_store import ERRORS_SUFFIX, read_crawl, write_crawl
-from morada.sources.tables import read_table, write_table
+from morada.sources.folders import exists
+from morada.sources.tables import read_table, table_path, write_table
 
 _FETCH = "fetch_id bigint, url_imovel string, transacao string, fetched_at timestamp"
 _LAST_FETCH = ["fetched_at", "fetch_id"]
@@ -64,7 +65,9 @@ def write_crawl_results(
 
     Every successful fetch is kept, and the last failure of each URL.
     """
-    stored = _store_and_load(spark, data_dir, output_folder(spark, out_dir), name)
+    out = output_folder(spark, out_dir)
+    _store(spark, data_dir, out, name)
+    stored = _load(spark, out, name)
     results = stored.results.selectExpr(
         "fetch_id", "url_imovel", "'result' AS outcome", "sha2(content, 256) AS content_sha256"
     )
@@ -75,8 +78,14 @@ def write_crawl_results(
 def scan_crawl_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "adverts"
 ) -> DataFrame:
-    """Store and load the advert crawl, and give each URL's number of stored pages and its last error."""
-    stored = _store_and_load(spark, data_dir, output_folder(spark, out_dir), name)
+    """Load a stored advert crawl, and give each URL's number of stored pages and its last error.
+
+    A crawl in `out_dir` is only read. Where there is none, the fetched pages are stored there first.
+    """
+    out = output_folder(spark, out_dir)
+    if not any(exists(spark, table_path(out, table)) for table in (name, name + ERRORS_SUFFIX)):
+        _store(spark, data_dir, out, name)
+    stored = _load(spark, out, name)
     pages = stored.results.groupBy("url_imovel").count()
     return pages.join(stored.errors, "url_imovel", "full").selectExpr(
         "url_imovel", "coalesce(count, 0) AS pages", "erro"
@@ -173,7 +182,11 @@ def pages_to_listings(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored
 
 
-def _store_and_load(spark: SparkSession, data_dir: str, out: str, name: str) -> quarantine.Outcomes:
+def _store(spark: SparkSession, data_dir: str, out: str, name: str) -> None:
     results, errors = extraction.split_failures(read_table(spark, data_dir, "detail_pages"))
-    write_crawl(quarantine.Outcomes(results.distinct(), latest(errors, ["url_imovel"], _LAST_FETCH)), out, name)
+    once = latest(results, ["fetch_id"], ["fetched_at"])
+    write_crawl(quarantine.Outcomes(once, latest(errors, ["url_imovel"], _LAST_FETCH)), out, name)
+
+
+def _load(spark: SparkSession, out: str, name: str) -> quarantine.Outcomes:
     return read_crawl(spark, out, name, f"{_FETCH}, content string", f"{_FETCH}, erro string")

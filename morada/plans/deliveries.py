@@ -13,7 +13,8 @@ from morada.operators.mapping import add_label, drop_withheld_attributes
 from morada.operators.normalization import RENT, normalize
 from morada.session import materialize, output_folder, small_table
 from morada.sources import json_dumps, price_csv, shapefiles
-from morada.sources.landing import read_deliveries
+from morada.sources.folders import exists
+from morada.sources.landing import delivery_folder, read_deliveries
 from morada.sources.tables import write_table
 
 
@@ -88,4 +89,6 @@ def ingest_geo_layers(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _house_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    if (folder := delivery_folder(spark, data_dir)) and exists(spark, f"{folder}/prices"):
+        return price_csv.parse_houses(price_csv.read_lines(spark, f"{folder}/prices"))
     return price_csv.parse_houses(price_csv.delivered_lines(read_deliveries(spark, data_dir, "prices")))

@@ -57,5 +57,5 @@ def enriched_dataset(spark: SparkSession, data_dir: str) -> Dataset:
 
 
 def _pruned(listings: DataFrame, extra_columns: Sequence[str]) -> DataFrame:
-    """Screening stores its rows, and Spark cannot prune columns across that, so it is done here."""
+    """Screening stores its rows, so columns that no later step reads are dropped before it."""
     return listings.select(*(name for name in listings.columns if name in _SCREENED_COLUMNS or name in extra_columns))

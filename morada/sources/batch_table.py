@@ -19,9 +19,10 @@ class BatchTable:
 
     A writer that stops therefore leaves the table as it was, and writing a batch again changes
     nothing. With `keys`, a batch holds just the rows that changed and readers get the newest row of
-    each key, so an upsert costs the size of the change rather than the size of the table. Every
-    `snapshot_every` batches the current rows are written out whole; readers skip all older folders,
-    which can then be expired by the storage's retention rules.
+    each key, so an upsert costs the size of the change rather than the size of the table. After
+    `snapshot_every` batches the current rows are written out whole. Without keys, that many folders
+    are merged into one instead, and so are that many merged ones, so a row is rewritten only a few
+    times. Readers skip the folders so replaced, which the storage's retention rules can then expire.
     """
 
     spark: SparkSession
@@ -42,30 +43,51 @@ class BatchTable:
 
     def commit(self, rows: DataFrame, batch: int) -> bool:
         """Store a batch unless it is already there, and say whether it was written."""
-        folder = f"{self.path}/{batch:012d}"
-        if is_finished(self.spark, f"{folder}-changes"):
-            return False
-        write_parquet(derive(rows, _batch=literal(batch)), f"{folder}-changes")
-        if self.keys and (batch + 1) % self.snapshot_every == 0:
-            write_parquet(derive(self.read(), _batch=literal(batch)), f"{folder}-snapshot")
-        return True
+        folder = f"{self.path}/{batch:012d}-changes"
+        is_new = not is_finished(self.spark, folder)
+        if is_new:
+            write_parquet(derive(rows, _batch=literal(batch)), folder)
+        if batch + 1 >= self.snapshot_every:
+            self._compact()
+        return is_new
 
     def read(self) -> DataFrame:
         """The table as of its last finished batch."""
-        paths = [f"{self.path}/{name}" for name in self._current_folders()]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*paths)
-        if self.keys and len(paths) > 1:
-            rows = latest(rows, self.keys, ["_batch"])
-        return rows.drop("_batch")
+        return self._rows(self._current_folders()).drop("_batch")
+
+    def _compact(self) -> None:
+        """Replace the newest folders by one while there are enough alike, which also makes up for a stop."""
+        while True:
+            current = self._current_folders()
+            newest, kind, *_ = current[0].split("-")
+            alike = [name for name in current if name.split("-")[1] == kind]
+            if kind == "snapshot" or len(alike) < max(self.snapshot_every, 2):
+                return
+            if self.keys:
+                write_parquet(self._rows(current), f"{self.path}/{newest}-snapshot")
+            else:
+                tier = 1 if kind == "changes" else int(kind.removeprefix("merged")) + 1
+                name = f"{newest}-merged{tier:02d}-{_first_batch(alike[-1]):012d}"
+                write_parquet(self._rows(alike).hint("rebalance"), f"{self.path}/{name}")
+
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, _batch bigint"
+        if not folders:
+            return small_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return latest(rows, self.keys, ["_batch"]) if self.keys and len(folders) > 1 else rows
 
     def _current_folders(self) -> list[str]:
-        """The finished folders from the newest back to the last snapshot."""
+        """The finished folders that no later one replaces, newest first. The others are not looked into."""
         current = []
-        for name in reversed(child_names(self.spark, self.path)):
-            if is_finished(self.spark, f"{self.path}/{name}"):
+        for name in reversed([name for name in child_names(self.spark, self.path) if name[:12].isdigit()]):
+            replaced = current and int(name.partition("-")[0]) >= _first_batch(current[-1])
+            if not replaced and is_finished(self.spark, f"{self.path}/{name}"):
                 current.append(name)
-                if name.endswith("-snapshot"):
-                    break
         return current
+
+
+def _first_batch(folder: str) -> int:
+    """The oldest batch that a folder covers. Its name begins with the newest."""
+    newest, kind, *oldest = folder.split("-")
+    return 0 if kind == "snapshot" else int((oldest or [newest])[0])

@@ -9,12 +9,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
+    # One joined text, because a call into the JVM for each child would take far longer than the listing.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)[1:-1]
+    return sorted(f",{joined}".split(f",{qualified(spark, folder)}/")[1:])
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -23,6 +23,7 @@ def parse_dumps(files: DataFrame) -> DataFrame:
         WHEN text IS NULL THEN 'not UTF-8'
         WHEN text = '' THEN 'empty file'
         WHEN NOT {_is_array_of_objects("text")} THEN 'not one complete JSON array of objects'
+        WHEN {_has_bare_infinity("text")} THEN 'an infinite number, which JSON does not have'
     END"""
     record = f"""struct(
         {_text("r.url_imovel")} AS url_imovel, {_text("r.url")} AS url,
@@ -55,6 +56,12 @@ def _is_array_of_objects(text: str) -> str:
     return f"(forall(array({parsed}), arrays -> {sound}) IS TRUE)"
 
 
+def _has_bare_infinity(text: str) -> str:
+    """The option that admits NaN also admits Infinity and INF. Outside its strings, JSON has no other capital I."""
+    outside_strings = rf"""regexp_replace({text}, r'"(?:[^"\\]++|\\.)*+"', '')"""
+    return f"((contains({text}, 'Inf') OR contains({text}, 'INF')) AND contains({outside_strings}, 'I'))"
+
+
 def _text(variant: str) -> str:
     """A JSON string; any other value counts as missing."""
     return f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN string({variant}) END"

@@ -1,5 +1,7 @@
 """Delivered files as rows of `(path, content)`, from a real folder or from the table that archives them."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from morada.functions.sql import literal
@@ -9,17 +11,30 @@ from morada.sources.tables import read_table, table_path
 
 
 def read_folder(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
-    """Every file below one subfolder, with its path relative to the root. Spark's scan passes over empty files."""
+    """Every file below one subfolder, with its path relative to the root."""
     if not exists(spark, f"{root}/{subfolder}"):
         return small_table(spark, [], "path string, content binary")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{subfolder}")
-    return files.selectExpr(f"substr(path, {len(qualified(spark, root)) + 2}) AS path", "content")
+    # Spark's scan passes over empty files, but the listing that it already holds has them.
+    listed = small_table(spark, ({"path": _as_scanned(file)} for file in files.inputFiles()), "path string")
+    empty = listed.join(files.select("path"), "path", "left_anti").selectExpr("path", "X'' AS content")
+    relative = f"substr(path, {len(qualified(spark, root)) + 2}) AS path"
+    return files.select("path", "content").union(empty).selectExpr(relative, "content")
+
+
+def delivery_folder(spark: SparkSession, data_dir: str) -> str | None:
+    """The folder `landing_files`, if it is there and no table has that name."""
+    folder = f"{data_dir}/landing_files"
+    return folder if not exists(spark, table_path(data_dir, "landing_files")) and exists(spark, folder) else None
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, subfolder: str) -> DataFrame:
     """The files delivered below `subfolder`: from the table `landing_files`, or else from a folder of that name."""
-    folder = f"{data_dir}/landing_files"
-    if not exists(spark, table_path(data_dir, "landing_files")) and exists(spark, folder):
+    if folder := delivery_folder(spark, data_dir):
         return read_folder(spark, folder, subfolder)
     archived = read_table(spark, data_dir, "landing_files")
     return archived.where(f"startswith(path, {literal(subfolder + '/')})").select("path", "content")
+
+
+def _as_scanned(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)

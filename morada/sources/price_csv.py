@@ -35,6 +35,9 @@ HOUSE_FIELDS = {
     "furnishingstatus": FURNISHING,
 }
 
+# Lines are read whole, so that a bad one can be set aside as it is.
+_NO_SEPARATOR = "\x1f\x1e\x1d"
+
 
 def delivered_lines(files: DataFrame) -> DataFrame:
     """The data lines of delivered files as `(path, line)`, without headers and blank lines."""
@@ -44,10 +47,11 @@ def delivered_lines(files: DataFrame) -> DataFrame:
     return lines.where("line_no > 0 AND line != ''").drop("line_no")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The same lines straight from CSV files of any size, which Spark splits among its tasks."""
-    whole_lines = spark.read.csv(path, schema="line string", header=True, sep="\x1f", quote="")
-    return whole_lines.selectExpr("_metadata.file_path AS path", "line")
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lines straight from a folder of CSV files of any size, which Spark splits among its tasks."""
+    reader = spark.read.options(header=True, sep=_NO_SEPARATOR, quote="", pathGlobFilter="*.csv")
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    return reader.csv(folder, "line string").selectExpr(f"concat('prices/', {name}) AS path", "line")
 
 
 def parse_houses(lines: DataFrame) -> DataFrame:

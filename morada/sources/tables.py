@@ -1,6 +1,7 @@
 """The input tables with their declared schemas, and Parquet output."""
 
-from collections.abc import Callable, Sequence
+import hashlib
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +29,10 @@ SCHEMAS = {
         elevador boolean, jardim boolean, quadra_esportiva boolean, academia boolean, finalidade string,
         tipo string, longitude double, latitude double""",
     "gazetteer": "endereco string, longitude double, latitude double, updated_at timestamp",
+    "street_gazetteer": "endereco string, longitude double, latitude double, updated_at timestamp",
+    "owner_records": """
+        record_id bigint, transacao string, scraped_at timestamp, url_imovel string, url string,
+        content map<string, string>, conteudo map<string, string>""",
     "geo_features": f"""
         feature_id bigint, layer string, srid int, point struct<x: double, y: double>, rings {GEOMETRY_TYPE},
         attributes map<string, string>""",
@@ -85,14 +90,42 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def resume_table(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """One stage of a long job: build and write the table unless an earlier run finished it."""
+def resume_table(spark: SparkSession, folder: str, name: str, recipe: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """One stage of a long job: build and write the table unless an earlier run finished it by the same recipe.
+
+    The recipe names all that the table depends on. It is stored inside the table, and so is replaced with it.
+    """
     path = table_path(folder, name)
-    if not is_finished(spark, path):
-        return write_table(build(), folder, name)
+    noted = f"{path}/_recipe-{hashlib.sha256(recipe.encode()).hexdigest()}"
+    if not (is_finished(spark, path) and is_finished(spark, noted)):
+        write_table(build(), folder, name)
+        write_parquet(small_table(spark, [{"recipe": recipe}], "recipe string"), noted)
     return spark.read.parquet(path)
 
 
+def input_stamp(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A text that changes whenever a file of these tables is added, removed, moved or rewritten. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([table_path(data_dir, name) for name in names])
+    count, digest = files.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"{count} files of {', '.join(names)} with the digest {digest}"
+
+
+def gather(parts: Iterable[tuple[Sequence[DataFrame], bool]]) -> Sequence[DataFrame]:
+    """The union, for each position, of a series of results that each say whether they are the last.
+
+    Each is stored before the next is asked for, so only one is held at a time. A lone result is left as it is.
+    """
+    folder = None
+    for frames, is_last in parts:
+        if is_last and folder is None:
+            return frames
+        folder = folder or output_folder(frames[0].sparkSession, None)
+        for position, frame in enumerate(frames):
+            frame.write.parquet(f"{folder}/{position}", mode="append")
+    return [_read_back(frame.sparkSession, f"{folder}/{n}", frame.schema, ()) for n, frame in enumerate(frames)]
+
+
 def _read_back(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
     """Restore the column order, and the empty texts that partition folders turn into nulls."""
     columns = [

@@ -55,6 +55,8 @@ DEFAULTS = {
         **dict.fromkeys(STRUCTURE.flags, False),
     },
     "gazetteer": {"updated_at": at(0)},
+    "street_gazetteer": {"updated_at": at(0)},
+    "owner_records": {"transacao": "aluguel", "scraped_at": at(0)},
     "geo_features": {"srid": 4326},
     "landing_files": {"modified_at": at(0)},
     "logged_predictions": {"model": "a", "transacao": "aluguel"},

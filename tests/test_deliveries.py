@@ -12,7 +12,7 @@ from morada.plans import deliveries
 from morada.plans.deliveries_sql import SCAN_TRAINING_CSV
 from morada.sources import json_dumps, price_csv
 from morada.sources.tables import read_table
-from tests.support import run_sql, table, tuples, write_inputs
+from tests.support import physical_plan, run_sql, table, tuples, write_inputs
 
 HEADER = ",".join(price_csv.HOUSE_FIELDS)
 HOUSE = "100,50,3,1,2,yes,no,no,no,yes,1,no,furnished"
@@ -163,9 +163,17 @@ def test_a_real_folder_gives_the_same_rows_as_its_archive(spark, data_dir, tmp_p
         file = Path(folder, "landing_files", path)
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(content)
-    for job in (deliveries.load_json_listings, deliveries.scan_training_csv, deliveries.ingest_geo_layers):
+    jobs = "scan_json_records", "load_json_listings", "scan_training_csv", "ingest_geo_layers"
+    for job in (getattr(deliveries, name) for name in jobs):
         assert tuples(job(spark, str(folder))) == tuples(job(spark, data_dir))
+    assert "FileScan csv" in physical_plan(deliveries.scan_training_csv(spark, str(folder)))
 
-    split_by_spark = price_csv.parse_houses(price_csv.read_lines(spark, f"{folder}/landing_files/prices"))
-    houses = deliveries.scan_training_csv(spark, data_dir)
-    assert tuples(price_csv.valid_houses(split_by_spark).drop("path")) == tuples(houses.drop("path"))
+
+def test_empty_dumps_and_infinite_numbers_are_reported_from_a_folder(spark, tmp_path):
+    bad = ["", *(f'[{{"a": {token}}}]' for token in ("Infinity", "-Infinity", "+INF", "-INF"))]
+    folder = tmp_path / "landing_files" / "dumps" / "venda"
+    folder.mkdir(parents=True)
+    for number, text in enumerate([*bad, r'[{"Infinity": "\" INF", "b": NaN}]']):
+        (folder / f"{number} + 5%.json").write_text(text)
+    expected = [(f"dumps/venda/{number} + 5%.json", number == len(bad)) for number in range(len(bad) + 1)]
+    assert tuples(deliveries.scan_json_records(spark, str(tmp_path)), "path", "valid") == expected
