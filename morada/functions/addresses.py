@@ -5,23 +5,35 @@ import unicodedata
 
 from morada.functions.sql import listed, literal, null_if_empty
 
-# Abbreviated kinds of street, as they look in an address key.
-STREET_ABBREVIATIONS = {
+# Abbreviated kinds of street and neighbourhood, and titles, as they look in an address key.
+ABBREVIATIONS = {
     "al": "alameda",
     "av": "avenida",
+    "cel": "coronel",
+    "dr": "doutor",
+    "dra": "doutora",
+    "eng": "engenheiro",
     "est": "estrada",
     "estr": "estrada",
+    "jd": "jardim",
+    "pc": "praca",
     "pca": "praca",
+    "pq": "parque",
+    "prof": "professor",
+    "profa": "professora",
     "r": "rua",
     "rod": "rodovia",
+    "sta": "santa",
+    "sto": "santo",
     "trav": "travessa",
     "tv": "travessa",
+    "vl": "vila",
 }
 
 _LAST_DECOMPOSABLE = 0x2FA1D
-# "street, number - neighbourhood, town - state", of which only the neighbourhood and the town are required.
-_HOUSE_NUMBER = r"(?:, ?| (?=[^-,]* - ))(?:n\D? ?)?([0-9]{1,5})\b(?! d[aeo] )[^-]*"
-_ADDRESS = rf"\A(?:([^,]+?)(?:{_HOUSE_NUMBER}|,[^-]*)? - )?([^,]+), ?([^,]+?)(?: ?[-/,] ?[a-z][a-z])?\z"
+# What says nothing about the position: notes in brackets, flats and blocks, "no number", and a final state.
+_REMARKS = r" ?\([^()]*\)|\b(?:ap|apt|apto|bl|bloco|casa|sala|loja)\.? ?[0-9]+\w?\b|\bs/n\w?\b|(?: ?[-/,] ?)[a-z]{2}(?= ?\(|\z)"
+_HOUSE_NUMBER = r"(?:n\D?\.? ?)?([0-9]{1,5})[a-z]?"
 
 
 def address_key(address: str) -> str:
@@ -36,25 +48,33 @@ def address_key(address: str) -> str:
     return null_if_empty(rf"trim(if({address} RLIKE r'\A[\x00-\xFF]*+\z', {latin}, {other}))")
 
 
-def without_remarks(key: str) -> str:
-    """An address key less any notes in brackets."""
-    return f"trim(regexp_replace({key}, r' ?\\([^()]*\\)', ''))"
+def address_pieces(key: str) -> str:
+    """The texts between an address key's commas and dashes, without remarks and with abbreviations spelt out."""
+    plain = rf"regexp_replace(regexp_replace({key}, r'{_REMARKS}', ''), r'(?<=[0-9])\.(?=[0-9]{{3}})', '')"
+    abbreviations = listed(literal(word) for pair in ABBREVIATIONS.items() for word in pair)
+    full = f"coalesce(map({abbreviations})[trim(TRAILING '.' FROM word)], word)"
+    spelt_out = f"array_join(transform(split(trim(piece), ' +'), word -> {full}), ' ')"
+    return f"array_remove(transform(split({plain}, ',| - '), piece -> {spelt_out}), '')"
 
 
-def address_parts(key: str) -> dict[str, str]:
-    """The `street`, `number`, `neighbourhood` and `town` of an address key, each null if it is not given."""
-    street, number, neighbourhood, town = (
-        f"nullif(regexp_extract({key}, r'{_ADDRESS}', {n}), '')" for n in (1, 2, 3, 4)
-    )
-    return {"street": street, "number": f"int({number})", "neighbourhood": neighbourhood, "town": town}
+def address_parts(pieces: str) -> dict[str, str]:
+    """The `town`, the `neighbourhood` and the `readings` of street and number among the `address_pieces`.
 
-
-def spelled_out(street: str) -> str:
-    """A street with its abbreviated kind in full: `av. central` as `avenida central`."""
-    kind = f"substring_index({street}, ' ', 1)"
-    abbreviations = listed(literal(word) for pair in STREET_ABBREVIATIONS.items() for word in pair)
-    full = f"map({abbreviations})[trim(TRAILING '.' FROM {kind})]"
-    return f"coalesce(concat({full}, substr({street}, length({kind}) + 1)), {street})"
+    The last name is the town, the one before it the neighbourhood and the first the street. A name that
+    fills two of these places is offered for both. A number that ends the street may be part of its name,
+    so it is read both ways.
+    """
+    number = rf"int(nullif(regexp_extract(get({pieces}, 1), r'\A{_HOUSE_NUMBER}\b', 1), ''))"
+    names = rf"filter({pieces}, (piece, i) -> i = 0 OR piece NOT RLIKE r'\A{_HOUSE_NUMBER}\b')"
+    street = f"get({pieces}, 0)"
+    bare, last_number = (rf"nullif(regexp_extract({street}, r'\A(.+?) {_HOUSE_NUMBER}\z', {n}), '')" for n in (1, 2))
+    return {
+        "town": f"try_element_at({names}, -1)",
+        "neighbourhood": f"try_element_at({names}, -2)",
+        "readings": f"""array(
+            struct({street} AS street, {number} AS number),
+            struct(if({number} IS NULL, {bare}, NULL) AS street, int({last_number}) AS number))""",
+    }
 
 
 @functools.cache

@@ -7,25 +7,30 @@ An address gets the most precise of these answers that the gazetteer supports:
 - `street`: the middle of its street, if it has no number;
 - `neighbourhood`, then `town`: the middle of the known addresses there.
 
-Streets are looked up within their neighbourhood and may be misspelt by one letter. Every step is an
-equi-join with a table that has one row per key, so addresses are never compared pair by pair.
+Town, neighbourhood and street may each be misspelt, and the neighbourhood may be wrong or missing. Names
+meet by equi-joins on their spelling variants, so addresses are never compared pair by pair.
 """
 
 from pyspark.sql import DataFrame
 
-from morada.functions.addresses import address_parts, spelled_out, without_remarks
+from morada.functions.addresses import address_parts, address_pieces
 from morada.functions.sql import derive, listed, literal, named
-from morada.operators.joins import salted_join
+from morada.operators.joins import attach
 from morada.operators.latest import latest
 from morada.session import concurrently, materialize
 
 # How far each kind of answer can be trusted. A misspelt street and a distant house number lower it.
 CONFIDENCE = {"address": 1.0, "number": 0.9, "street": 0.6, "neighbourhood": 0.4, "town": 0.15}
 HALF_CONFIDENCE_NUMBER_GAP = 100
+TOWN_WIDE_DISCOUNT = 0.9
+MIN_LIKENESS = 0.75
+# A known house this close to the number outweighs the neighbourhood that an address names.
+NEXT_DOOR_GAP = 10
 
 _TOWN = ["town"]
 _NEIGHBOURHOOD = [*_TOWN, "neighbourhood"]
 _STREET = [*_NEIGHBOURHOOD, "street"]
+_WHOLE_TOWN = "''"
 # The median, because one answer that a geocoder put on another continent would drag a mean out of town.
 _MIDDLE = "struct(percentile_approx(longitude, 0.5) AS x, percentile_approx(latitude, 0.5) AS y)"
 
@@ -36,30 +41,80 @@ def place_approximately(wanted: DataFrame, addresses: DataFrame) -> DataFrame:
     Adds `match_level`, `matched_place`, `longitude`, `latitude` and a `confidence` from 0 to 1. An
     address in no known town gets the level `none` and no coordinates.
     """
-    queries, known = concurrently(wanted.sparkSession, [lambda: _parsed(wanted), lambda: _parsed(addresses)])
+    queries, known = concurrently(wanted.sparkSession, [lambda: _parsed(wanted), lambda: _known(addresses)])
+    queries = _corrected(_corrected(_with_implied_town(queries, known), known, _TOWN), known, _NEIGHBOURHOOD)
     placed = queries.join(_place_on_streets(queries, known.where("street IS NOT NULL")), "address_key", "left")
     for level, area in (("neighbourhood", _NEIGHBOURHOOD), ("town", _TOWN)):
-        middles = known.groupBy(*area).agg(*named(middle=_MIDDLE))
         answer = _answer(literal(level), area, "middle.x", "middle.y", literal(CONFIDENCE[level]))
-        placed = salted_join(
-            placed, middles.selectExpr(*area, f"{answer} AS in_{level}"), area, ["address_key"], sample=queries
-        )
+        middles = known.groupBy(*area).agg(*named(middle=_MIDDLE)).selectExpr(*area, f"{answer} AS in_{level}")
+        placed = attach(placed, materialize(middles), area, ["address_key"], "left")
     unplaced = _answer("'none'", [], "double(NULL)", "double(NULL)", "0D")
     best = derive(placed, best=f"coalesce(on_street, in_neighbourhood, in_town, {unplaced})")
     return best.select(*wanted.columns, "best.*")
 
 
 def _parsed(addresses: DataFrame) -> DataFrame:
-    parts = derive(derive(addresses, plain=without_remarks("address_key")), **address_parts("plain"))
-    return materialize(derive(parts, street=spelled_out("street")).drop("plain"))
+    return materialize(derive(derive(addresses, pieces=address_pieces("address_key")), **address_parts("pieces")))
+
+
+def _known(addresses: DataFrame) -> DataFrame:
+    """A known address names its town. Of two names, the first is a street if it has a number, or else a neighbourhood."""
+    read = derive(_parsed(addresses), it="if(readings[1].street IS NULL, readings[0], readings[1])")
+    return read.where("size(pieces) > 1 AND town != pieces[0]").selectExpr(
+        "town",
+        "if(neighbourhood = pieces[0] AND it.number IS NOT NULL, NULL, neighbourhood) AS neighbourhood",
+        "if(neighbourhood = pieces[0] AND it.number IS NULL, NULL, it.street) AS street",
+        "it.number",
+        "longitude",
+        "latitude",
+    )
+
+
+def _with_implied_town(queries: DataFrame, known: DataFrame) -> DataFrame:
+    """A street alone is looked for in the one town that has it, if there is just one."""
+    homes = known.groupBy("street").agg(*named(home="min(town)", other="max(town)")).where("home = other")
+    homes = materialize(homes.selectExpr("street AS alone", "home"))
+    alone = derive(queries, alone="if(town = get(pieces, 0), coalesce(readings[1].street, town), NULL)")
+    return derive(attach(alone, homes, ["alone"], ["address_key"], "left"), town="coalesce(home, town)")
+
+
+def _corrected(queries: DataFrame, known: DataFrame, area: list[str]) -> DataFrame:
+    """Replace the last name of `area` by the most alike that is known there, or by null."""
+    best = latest(_alike_names(queries, known, area), area, ["likeness", "count", "known"]).select(*area, "known")
+    matched = attach(queries, materialize(best), area, ["address_key"], "left")
+    return materialize(matched.drop(area[-1]).withColumnRenamed("known", area[-1]))
+
+
+def _alike_names(queries: DataFrame, known: DataFrame, area: list[str]) -> DataFrame:
+    """Pair the last name of `area` with every `known` name there that is much like it, and give their `likeness`.
+
+    Two names one slip apart have a variant in common, if the variants of a name are the name itself and
+    the name with any one letter left out. Variants of what follows the first word forgive a slip in that
+    word as well. Two letters that changed places count as one slip.
+    """
+    *within, name = area
+    forms = f"array({name}, substr({name}, instr({name}, ' ') + 1))"
+    shortened = "transform(sequence(0, length(form)), i -> xxhash64(concat(left(form, i), substr(form, i + 2))))"
+    variants = f"explode(array_distinct(flatten(transform({forms}, form -> {shortened}))))"
+    asked = derive(queries.select(*area).distinct(), variant=variants)
+    index = derive(known.groupBy(*area).count(), variant=variants).withColumnRenamed(name, "known")
+    swapped = f"{name} != known AND sort_array(split({name}, '')) = sort_array(split(known, ''))"
+    likeness = f"1 - (levenshtein({name}, known) - int({swapped})) / greatest(length({name}), length(known))"
+    pairs = asked.join(index, [*within, "variant"]).drop("variant").distinct()
+    return derive(pairs, likeness=likeness).where(f"likeness >= {MIN_LIKENESS}")
 
 
 def _place_on_streets(queries: DataFrame, known: DataFrame) -> DataFrame:
-    """The answer `on_street` for every query whose street, or one much like it, is known."""
-    asked = materialize(_match_streets(queries.where("street IS NOT NULL"), known))
-    houses = known.groupBy(*_STREET, "number").agg(
-        *named(house="struct(number, avg(longitude) AS x, avg(latitude) AS y)")
-    )
+    """The answer `on_street` for every query whose street, or one much like it, is known in its town.
+
+    Each such street is tried twice: its part in the query's neighbourhood, and all of it.
+    """
+    street_of_town, scopes = [*_TOWN, "street"], f"explode(array_compact(array(neighbourhood, {_WHOLE_TOWN})))"
+    read = queries.selectExpr("address_key", *_NEIGHBOURHOOD, "inline(readings)").dropna(subset=street_of_town)
+    asked = attach(read, materialize(_alike_names(read, known, street_of_town)), street_of_town, ["address_key"])
+    asked = materialize(derive(derive(asked, street="known"), neighbourhood=scopes))
+    houses = derive(known, neighbourhood=scopes).groupBy(*_STREET, "number")
+    houses = houses.agg(*named(house="struct(number, avg(longitude) AS x, avg(latitude) AS y)"))
     # One row per street and number, so a street has at most 100,000 rows however many adverts name it.
     numbers = houses.unionByName(asked.select(*_STREET, "number"), allowMissingColumns=True)
     numbers = numbers.groupBy(*_STREET, "number").agg(*named(house="max(house)"))
@@ -75,7 +130,7 @@ def _place_on_streets(queries: DataFrame, known: DataFrame) -> DataFrame:
     slot = [*_STREET, "slot"]
     asked, around = (derive(rows, slot="coalesce(number, -1)") for rows in (asked, around))
     near = derive(
-        salted_join(asked, around.drop("number"), slot, ["address_key"]),
+        attach(asked, materialize(around.drop("number").where("middle_x IS NOT NULL")), slot, ["address_key"]),
         gap="least(number - below.number, above.number - number)",
         share="try_divide(number - below.number, above.number - below.number)",
     )
@@ -83,32 +138,17 @@ def _place_on_streets(queries: DataFrame, known: DataFrame) -> DataFrame:
     exact, close, vague = (literal(CONFIDENCE[level]) for level in ("address", "number", "street"))
     by_gap = f"{vague} + ({close} - {vague}) / (1 + gap / {HALF_CONFIDENCE_NUMBER_GAP})"
     level = "CASE WHEN gap = 0 THEN 'address' WHEN gap > 0 THEN 'number' ELSE 'street' END"
-    confidence = f"likeness * CASE WHEN gap = 0 THEN {exact} WHEN gap > 0 THEN {by_gap} ELSE {vague} END"
-    return near.selectExpr("address_key", f"{_answer(level, _STREET, x, y, confidence)} AS on_street")
-
-
-def _match_streets(queries: DataFrame, known: DataFrame) -> DataFrame:
-    """Replace each query's street by the most alike in its neighbourhood, and add their `likeness`.
-
-    Two names one slip apart have a variant in common, if the variants of a name are the name itself
-    and the name with any one letter left out. Each variant stands for just one known street: the one
-    spelt exactly so, or else the one with the most addresses.
-    """
-    shortened = "xxhash64(concat(left(street, i), substr(street, i + 2)))"
-    variants = f"explode(transform(sequence(0, length(street)), i -> {shortened}))"
-    variant = [*_NEIGHBOURHOOD, "variant"]
-    streets = derive(known.groupBy(*_STREET).count(), variant=variants)
-    index = latest(streets, variant, ["variant = xxhash64(street)", "count", "street"])
-    candidates = salted_join(
-        derive(queries, variant=variants), index.withColumnRenamed("street", "known"), variant, ["address_key"], "inner"
-    )
-    alike = derive(candidates, likeness="1 - levenshtein(street, known, 2) / greatest(length(street), length(known))")
-    best = latest(alike.where("likeness BETWEEN 0.75 AND 1"), ["address_key"], ["likeness", "count", "known"])
-    return best.selectExpr("address_key", *_NEIGHBOURHOOD, "known AS street", "number", "likeness")
+    local = f"neighbourhood != {_WHOLE_TOWN}"
+    confidence = f"""likeness * if({local}, 1D, {literal(TOWN_WIDE_DISCOUNT)})
+        * CASE WHEN gap = 0 THEN {exact} WHEN gap > 0 THEN {by_gap} ELSE {vague} END"""
+    next_door = f"(gap <= {NEXT_DOOR_GAP}) IS TRUE"
+    fits_locally = f"{local} AND (number IS NULL OR share IS NOT NULL OR {next_door})"
+    best = latest(near, ["address_key"], ["likeness", fits_locally, next_door, local, "count", "street", "number"])
+    return best.selectExpr("address_key", f"{_answer(level, _STREET, x, y, confidence)} AS on_street")
 
 
 def _answer(level: str, area: list[str], x: str, y: str, confidence: str) -> str:
-    place = f"concat_ws(', ', {listed(reversed(area))})" if area else "string(NULL)"
+    place = f"array_join(array_remove(array({listed(reversed(area))}), {_WHOLE_TOWN}), ', ')" if area else "string(NULL)"
     return f"""struct(
         {level} AS match_level, {place} AS matched_place,
         {x} AS longitude, {y} AS latitude, {confidence} AS confidence)"""

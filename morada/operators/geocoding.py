@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame
 from morada.functions.addresses import address_key
 from morada.functions.geometry import on_earth
 from morada.functions.sql import derive, derive_once, named
+from morada.operators.address_matching import place_approximately
 from morada.operators.joins import salted_join
 from morada.operators.latest import latest
+from morada.sources.tables import stage
 
 
 def with_address_key(df: DataFrame) -> DataFrame:
@@ -30,6 +32,19 @@ def geocode(listings: DataFrame, addresses: DataFrame, row_id: str = "record_id"
     return located.select(*listings.columns, "longitude", "latitude")
 
 
+def geocode_with_fallback(listings: DataFrame, addresses: DataFrame, row_id: str = "url") -> DataFrame:
+    """As `geocode`, but place unknown addresses by their best partial match. Adds `match_level` and `confidence`.
+
+    A known address is `exact`, with confidence 1. One that cannot be placed, or is blank, is `none`, with 0.
+    """
+    keyed, addresses = stage(with_address_key(listings)), stage(addresses)
+    wanted = keyed.select("address_key").dropna().distinct().join(addresses, "address_key", "left_anti")
+    exact = derive(addresses, match_level="'exact'", confidence="1D")
+    answers = exact.unionByName(place_approximately(wanted, addresses).drop("matched_place"))
+    located = salted_join(keyed, answers, ["address_key"], [row_id]).fillna({"match_level": "none", "confidence": 0.0})
+    return located.select(*listings.columns, "longitude", "latitude", "match_level", "confidence")
+
+
 def unknown_addresses(listings: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Each address that the gazetteer cannot place, with its number of records and whether it was asked before."""
     addresses = with_address_key(listings).where("address_key IS NOT NULL").groupBy("address_key")

@@ -1,21 +1,24 @@
 """Building and maintaining the clean, geocoded listing table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from morada.functions.sql import derive, named
 from morada.operators import cleaning, outliers
 from morada.operators.address_matching import place_approximately
 from morada.operators.cleaning import IS_PRICED, current_listings
 from morada.operators.duplicates import group_repeated_adverts
-from morada.operators.geocoding import geocode, known_addresses, unknown_addresses
-from morada.operators.latest import latest_with_totals
+from morada.operators.geocoding import geocode, geocode_with_fallback, known_addresses, unknown_addresses
+from morada.operators.joins import join_summary
+from morada.operators.latest import latest, latest_with_totals
 from morada.operators.merging import listing_changes
 from morada.operators.normalization import conform, normalize
 from morada.plans.stages import screen_records
 from morada.session import concurrently, output_folder
 from morada.sources.batch_table import BatchTable
-from morada.sources.tables import read_table, write_table
+from morada.sources.tables import read_table, stage, write_table
 
 
 def build_located_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,6 +38,35 @@ def build_located_listings(spark: SparkSession, data_dir: str, out_dir: str | No
     return stored
 
 
+def build_listings_with_fallback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the clean listing table from agents' and owners' adverts, placing unknown addresses approximately.
+
+    Only exactly placed listings set the fences, so the fallback never changes which of those stay. Writes
+    the placed `listings` by market, the `unplaced_listings`, and `funnel` with each market's counts.
+    """
+    out = output_folder(spark, out_dir)
+    scraped, owned = (normalize(read_table(spark, data_dir, name)) for name in ("detail_records", "owner_records"))
+    records = derive(scraped, by_owner="false").unionByName(derive(owned, by_owner="true"))
+    unique = latest(records.where("url IS NOT NULL"), ["url"], ["scraped_at", "record_id", "by_owner"]).drop("by_owner")
+    gazetteers = read_table(spark, data_dir, "gazetteer").unionByName(read_table(spark, data_dir, "street_gazetteer"))
+    located = stage(geocode_with_fallback(unique.where(IS_PRICED), known_addresses(gazetteers)))
+
+    fences = outliers.quartile_fences(located.where("match_level = 'exact'"))
+    fenced = join_summary(located, fences, outliers.MARKET, ["url"])
+    clean = fenced.where(f"{outliers.within_fences()} IS NOT FALSE").select(*located.columns)
+    placed, unplaced = clean.where("match_level != 'none'"), clean.where("match_level = 'none'")
+    counts = named(
+        clean_rows="count(*)",
+        fallback_rows="count_if(match_level NOT IN ('exact', 'none'))",
+        unplaced_rows="count_if(match_level = 'none')",
+    )
+    before = records.groupBy("transacao").agg(*named(raw_rows="count(*)"))
+    funnel = before.join(clean.groupBy("transacao").agg(*counts), "transacao", "left").fillna(0)
+    tables = [(placed, out, "listings", ["transacao"]), (unplaced, out, "unplaced_listings"), (funnel, out, "funnel")]
+    placed, unplaced, _ = concurrently(spark, (partial(write_table, *table) for table in tables))
+    return placed.unionByName(unplaced)
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each market how many raw records survive each cleaning stage."""
     return screen_records(spark, data_dir, extra_columns=()).funnel(read_table(spark, data_dir, "detail_records"))
