@@ -98,12 +98,13 @@ def card_health(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_details(pages: DataFrame) -> DataFrame:
+def extract_details(pages: DataFrame, copy_key: str | None = None) -> DataFrame:
     """Replace the HTML in `content` by the advert's record, a map from key to text.
 
     A row has either a record or a message in `erro`: that of its fetch, or why its page is unreadable.
+    With `copy_key`, copies that meet in a task are dropped before they are parsed.
     """
-    parsed = attempt_each(_blank_failed(pages), _read_details, "content", "map<string, string>")
+    parsed = attempt_each(_blank_failed(pages), _read_details, "content", "map<string, string>", copy_key=copy_key)
     return derive(parsed, content="result", erro="coalesce(erro, failure)").select(*pages.columns)
 
 

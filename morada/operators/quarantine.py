@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,17 +21,26 @@ class Outcomes(NamedTuple):
     errors: DataFrame
 
 
-def attempt_each(items: DataFrame, task: Callable, column: str, result_type: str, args: Sequence = ()) -> DataFrame:
+def first_of_each(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
+    """One row for each value of a numeric key."""
+    return batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+
+def attempt_each(
+    items: DataFrame, task: Callable, column: str, result_type: str, args: Sequence = (), copy_key: str | None = None
+) -> DataFrame:
     """Replace a column by `result`, the value of `task(*args, item)`, and `failure`, its message if it raised.
 
     Items cross into Python in Arrow batches and do not cross back. Select only the columns that are
     needed beforehand, since Spark cannot prune or filter through this step. Works on streams too.
+    Of the items in a batch that agree on `copy_key`, only one is kept.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def attempt_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = first_of_each(batch, copy_key) if copy_key else batch
             outcomes = [_attempt(task, *args, item) for item in batch[column].to_pylist()]
             results, failures = _as_arrays(outcomes, arrow_type)
             yield batch.append_column("result", results).append_column("failure", failures).drop_columns([column])

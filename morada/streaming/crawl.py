@@ -16,7 +16,7 @@ def ingest_detail_pages(pages: DataFrame, folder: str, interval: str | None = No
 
     The job reads back as both tables together, where each row has either `content` or `erro`.
     """
-    fetches = first_deliveries(extract_details(pages), "fetch_id")
+    fetches = extract_details(pages, copy_key="fetch_id").dropDuplicates(["fetch_id"])
     results = BatchTable.like(split_failures(fetches).results, f"{folder}/details")
     errors = BatchTable.like(split_failures(fetches).errors, f"{folder}/details{ERRORS_SUFFIX}")
 

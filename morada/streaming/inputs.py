@@ -2,11 +2,15 @@
 
 import math
 from collections.abc import Iterator
+from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from morada.functions.sql import listed, literal
+from morada.operators.quarantine import first_of_each
+from morada.session import small_table
+from morada.sources.folders import is_file
 from morada.sources.tables import SCHEMAS, is_finished, read_table, table_path, write_parquet
 
 REPLAY_BATCHES = 3
@@ -21,18 +25,28 @@ def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a streaming job.
+    """A stored table as a stream of several batches. A later run on the same folder sees the files added since.
 
-    A table with enough files is followed where it lies. Any other is first split up, unchanged and
-    only once, into the `inbox` of the job's folder.
+    The table is always followed where it lies. A stream cannot divide a file among batches, though. So
+    if a job's first run finds fewer files than batches, those few are cut up into its `inbox`, and are
+    from then on read from there instead.
     """
-    stored, folder, inbox = read_table(spark, data_dir, table), table_path(data_dir, table), f"{work_dir}/inbox"
-    if not is_finished(spark, inbox) and len(stored.inputFiles()) < batches:
-        write_parquet(stored, inbox, maxRecordsPerFile=math.ceil(stored.count() / (batches * _SPLIT_FILES_PER_BATCH)))
-    if is_finished(spark, inbox):
-        folder = inbox
-    files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    return arrivals(spark, folder, table, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+    folder, inbox, cut_up = table_path(data_dir, table), f"{work_dir}/inbox", table_path(work_dir, "cut_up")
+    files, reader = read_table(spark, data_dir, table).inputFiles(), spark.read.schema(SCHEMAS[table])
+    if not is_finished(spark, cut_up):
+        whole = files if len(files) < batches else []
+        if whole:
+            stored = reader.parquet(*map(unquote, whole))
+            write_parquet(stored, inbox, maxRecordsPerFile=math.ceil(stored.count() / batches / _SPLIT_FILES_PER_BATCH))
+        write_parquet(small_table(spark, ({"name": file.rpartition("/")[2]} for file in whole), "name string"), cut_up)
+
+    # A stream follows only folders and patterns, so a table that is a single file is named by a pattern.
+    place = f"{folder[:-1]}[{folder[-1]}]" if is_file(spark, folder) else folder
+    stream = arrivals(spark, place, table, min(math.ceil(len(files) / batches) or 1, MAX_FILES_PER_BATCH))
+    if names := [row.name for row in spark.read.schema("name string").parquet(cut_up).collect()]:
+        later = stream.where(f"_metadata.file_name NOT IN ({listed(map(literal, names))})")
+        return later.union(arrivals(spark, inbox, table, _SPLIT_FILES_PER_BATCH))
+    return stream
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -43,7 +57,6 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """
 
     def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+        return (first_of_each(batch, key) for batch in batches)
 
     return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([key])

@@ -124,3 +124,38 @@ def test_records_without_a_url_are_set_aside(spark, data_dir, out):
     streams.stream_latest_listings(spark, data_dir, out)
     unlinked = read_table(spark, data_dir, "detail_records").where("coalesce(url_imovel, url) IS NULL")
     assert tuples(spark.read.parquet(f"{out}/unlinked/records"), "record_id") == tuples(unlinked, "record_id")
+
+
+def test_a_restart_scores_each_record_once(spark, tiny_dir, run_with_crashes):
+    networks = read_table(spark, tiny_dir, "saved_networks")
+    first, second = ({"record_id": n, "url_imovel": "/a", "content": {"floorSize": "50"}} for n in (1, 2))
+    scores = run_with_crashes(
+        "detail_records", lambda records, folder: listings.score_new_listings(records, networks, folder), [first], [second]
+    )
+    assert tuples(scores, "record_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "row"),
+    [
+        (streams.incremental_ingest, "detail_pages", lambda n: {"fetch_id": n}),
+        (streams.stream_crawl_health, "detail_pages", lambda n: {"fetch_id": n, "transacao": str(n)}),
+        (streams.stream_new_listing_urls, "result_pages", lambda n: {"content": pages.result_page(pages.card(f"/{n}"))}),
+        (streams.stream_latest_listings, "detail_records", lambda n: {"record_id": n, "url": f"/{n}"}),
+        (streams.stream_score_listings, "detail_records", lambda n: {"record_id": n, "content": {"floorSize": "50"}}),
+        (streams.data_freshness, "refresh_log", lambda n: {"fonte": str(n)}),
+    ],
+)
+def test_a_rerun_sees_the_files_added_to_a_table_of_one(spark, tiny_dir, tmp_path, out, job, name, row):
+    for static in ("gazetteer", "saved_networks"):
+        pq.write_table(pq.read_table(f"{tiny_dir}/{static}.parquet"), tmp_path / f"{static}.parquet")
+    (folder := tmp_path / f"{name}.parquet").mkdir()
+    pq.write_table(arrow_table(name, [row(0)]), folder / "first file.parquet")
+    assert job(spark, str(tmp_path), out).count() == 1
+
+    finished = list(Path(out).rglob("*-changes/part-*"))
+    for number in (1, 2):
+        pq.write_table(arrow_table(name, [row(number)]), folder / f"{number}.parquet")
+    resumed = tuples(job(spark, str(tmp_path), out))
+    assert len(resumed) == 3 and resumed == tuples(job(spark, str(tmp_path)))
+    assert finished and all(file.exists() for file in finished)
