@@ -1,6 +1,5 @@
 """What all model families have in common."""
 
-import math
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -8,8 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from morada.functions.sql import named
 from morada.session import collect_at_most
 
-MAX_MARKETS = 64
-MAX_SHARD_ROWS = 250_000
+# Fitted models are held in memory, so `Dataset.in_groups` goes through any number of markets this many at a time.
+MARKETS_PER_GROUP = 16
 
 
 class Regressor(Protocol):
@@ -32,14 +31,6 @@ class Learner(Protocol):
 
 
 def summarise_markets(rows: DataFrame, /, **aggregates: str) -> list[Row]:
-    """One collected row of aggregates per market, in order of their names."""
+    """One collected row of aggregates per market of a group, in order of their names."""
     summary = rows.groupBy("transacao").agg(*named(**aggregates))
-    return sorted(collect_at_most(summary, MAX_MARKETS, "markets"), key=lambda market: market.transacao)
-
-
-def shard_count(rows: int, unsplit_rows: int) -> int:
-    """Into how many parts to split training rows: both their number and their size grow, the size up to a limit.
-
-    It depends on nothing but the rows, so that a seed gives the same model on any cluster.
-    """
-    return max(math.ceil(math.sqrt(rows / unsplit_rows)), math.ceil(rows / MAX_SHARD_ROWS))
+    return sorted(collect_at_most(summary, MARKETS_PER_GROUP, "markets"), key=lambda market: market.transacao)

@@ -1,5 +1,6 @@
 """The modelling table: clean listings with a repeatable hold-out split, folds and input vectors."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from morada.functions.sql import derive
 from morada.models.features import STRUCTURE, Inputs, Preparation
 from morada.session import materialize
+from morada.sources.tables import gather
 
 SPLIT_SEED = 42
 TEST_ONE_IN = 5
@@ -32,19 +34,33 @@ def assign_split(
 
 @dataclass(frozen=True)
 class Dataset:
-    """Stored rows with `features`, and the preparation that made them from the training rows alone."""
+    """Stored rows with `features`, and the preparation that made them from the training rows alone.
+
+    A part of a dataset also knows the number of its `group` of markets, and whether that is the last.
+    """
 
     preparation: Preparation
     rows: DataFrame
+    group: int = 0
+    is_last: bool = True
 
     @classmethod
     def of(cls, listings: DataFrame, inputs: Inputs = STRUCTURE) -> Self:
         """Prepare listings that have been through `assign_split`. They are read more than once."""
         preparation = Preparation.fit(listings.where("split = 'train'"), inputs)
-        labels = [name for name in ("listing_id", "tipo") if name in listings.columns]
+        labels = [name for name in ("listing_id", "tipo", "bairro_id") if name in listings.columns]
         rows = preparation.assemble(listings).select(*labels, "url", "transacao", "split", "fold", "preco", "features")
         return cls(preparation, materialize(rows))
 
+    def groups(self) -> Iterator[Self]:
+        """The dataset in parts of a few markets each. Without any market there is one empty part."""
+        for number, (condition, is_last, preparation) in enumerate(self.preparation.groups()):
+            yield Dataset(preparation, self.rows.where(condition), number, is_last)
+
+    def in_groups(self, study: Callable[[Self], DataFrame]) -> DataFrame:
+        """The results of a study on all markets, with the models of only one group in memory at a time."""
+        return gather(([study(part)], part.is_last) for part in self.groups())[0]
+
     @property
     def train(self) -> DataFrame:
         """The rows that models may learn from."""

@@ -107,10 +107,15 @@ def correlations(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     count = len(columns) * (len(columns) - 1) // 2
     paired = values.selectExpr("transacao", f"stack({count}, {pairs}) AS (column_a, column_b, a, b)")
+    # Dividing by the largest size changes no coefficient, and keeps squares from overflowing or vanishing.
+    pair = ["transacao", "column_a", "column_b"]
+    sizes = paired.groupBy(*pair).agg(*named(**{f"{x}_size": f"pow(2, ceil(log2(max(abs({x})))) - 1)" for x in "ab"}))
+    sized = join_summary(paired, sizes, pair, ["a", "b"])
+    scaled = derive(sized, **{x: f"coalesce(try_divide({x}, {x}_size), {x})" for x in "ab"})
     pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    both_vary = f"{metrics.varies('a')} AND {metrics.varies('b')}"
-    return paired.groupBy("transacao", "column_a", "column_b").agg(
-        *named(n="count(a)", correlation=f"CASE WHEN {both_vary} THEN greatest(-1D, least(1D, {pearson})) END")
+    defined = f"{metrics.varies('a')} AND {metrics.varies('b')} AND {is_finite(pearson)}"
+    return scaled.groupBy(*pair).agg(
+        *named(n="count(a)", correlation=f"CASE WHEN {defined} THEN greatest(-1D, least(1D, {pearson})) END")
     )
 
 

@@ -37,7 +37,7 @@ def shuffle_importance(
         "transacao", "seat", "preco", "features AS own", "prediction AS unshuffled"
     )
     donors = seated.where("repeat > 0").selectExpr("transacao", "seat", "repeat", "features AS donated")
-    pairs = _attach_layout(originals.join(donors, ["transacao", "seat"]), preparation)
+    pairs = preparation.with_layout(originals.join(donors, ["transacao", "seat"]))
     shuffled = derive(
         derive(pairs, moved=f"explode(sequence(0, {len(columns) - 1}))"),
         features="transform(own, (value, i) -> if(sources[i] = moved, donated[i], value))",
@@ -66,7 +66,7 @@ def contributions(
     columns, walks = dataset.preparation.inputs.columns, 2 * order_pairs
     last = len(columns)
     rows = use_all_cores(rows.select("listing_id", "transacao", "url", "features"))
-    rows = _attach_layout(rows, dataset.preparation, _typical_listings(dataset))
+    rows = dataset.preparation.with_layout(rows).join(F.broadcast(_typical_listings(dataset)), "transacao")
     drawn = f"transform(sequence(0, {last - 1}), source -> struct(xxhash64(url, walk DIV 2, source, {seed}), source))"
     ordered = derive(derive(rows, walk=f"explode(sequence(0, {walks - 1}))"), route=f"sort_array({drawn}).source")
     ordered = derive(ordered, route="if(walk % 2 = 0, route, reverse(route))")
@@ -100,25 +100,13 @@ def contributions(
     )
 
 
-def _typical_listings(dataset: Dataset) -> dict[str, list[float]]:
-    """Each market's vector of mean numbers, majority flags and commonest categories."""
-    inputs, typical = dataset.preparation.inputs, {}
+def _typical_listings(dataset: Dataset) -> DataFrame:
+    """Each market's `typical` vector of mean numbers, majority flags and commonest categories."""
+    inputs, layouts, typical = dataset.preparation.inputs, dataset.preparation.feature_sources(), []
     for (market,), moments in gather_moments(dataset.train, ["transacao"]).items():
-        means, sources = moments.mean[:-1], np.array(dataset.preparation.feature_sources(market))
+        means, sources = moments.mean[:-1], np.array(layouts[market])
         vector = np.where(sources < len(inputs.numeric), means, means.round())
         for source in set(sources[len(inputs.numeric) + len(inputs.flags) :]):
             vector[np.argmax(np.where(sources == source, means, -1))] = 1.0
-        typical[market] = vector.tolist()
-    return typical
-
-
-def _attach_layout(
-    rows: DataFrame, preparation: Preparation, typical: Mapping[str, list[float]] | None = None
-) -> DataFrame:
-    """Add `sources`, the input column behind each position of the vector, and the market's `typical` vector."""
-    layouts = (
-        {"transacao": market, "sources": preparation.feature_sources(market), "typical": (typical or {}).get(market)}
-        for market in preparation.markets
-    )
-    table = small_table(rows.sparkSession, layouts, "transacao string, sources array<int>, typical array<double>")
-    return rows.join(F.broadcast(table), "transacao")
+        typical.append({"transacao": market, "typical": vector.tolist()})
+    return small_table(dataset.rows.sparkSession, typical, "transacao string, typical array<double>")

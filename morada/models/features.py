@@ -1,20 +1,22 @@
 """Model inputs: standardised numbers, flags and category indicators, learned per market from training rows."""
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morada.functions.metrics import centre_and_scale
-from morada.functions.sql import derive, listed
-from morada.models.base import MAX_MARKETS, summarise_markets
+from morada.functions.sql import derive, listed, literal, literal_array, named
+from morada.models.base import MARKETS_PER_GROUP
 from morada.operators.enrichment import COUNT_COLUMNS, DISTANCE_COLUMNS
-from morada.session import collect_at_most, concurrently, small_table
+from morada.operators.joins import MAX_BROADCAST_ROWS, salted_join
+from morada.session import bounded_groups, materialize
 from morada.sources.tables import table_path, write_table
 
-MAX_CATEGORIES = 4096
+# A linear fit holds the square of a market's number of inputs, so that is what fills a group of markets.
+CROSS_PRODUCTS_PER_GROUP = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -47,39 +49,33 @@ def add_log_distances(enriched: DataFrame) -> DataFrame:
     return derive(enriched, **{f"log_{name}": f"log1p({name})" for name in DISTANCE_COLUMNS})
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """One market's mean and scale for each numeric input, and sorted categories for each categorical one."""
-
-    means: list[float]
-    scales: list[float]
-    categories: list[list[str]]
-
-
 @dataclass(frozen=True)
 class Preparation:
-    """Fitted input preparation. Applying it is a projection; listings of other markets are left out."""
+    """Fitted input preparation. Listings of other markets are left out when it is applied.
+
+    `table` has a row per market, with the `means` and `scales` of the numeric inputs and the sorted
+    `categories` of the categorical ones. `values` is how many of those it holds at most.
+    """
 
     inputs: Inputs
-    markets: Mapping[str, Encoding]
+    table: DataFrame
+    values: int
 
     @classmethod
     def fit(cls, train: DataFrame, inputs: Inputs = STRUCTURE) -> Self:
         """Learn the statistics and categories. A missing number counts as 0, here and later."""
         moments = [centre_and_scale(_filled(column)) for column in inputs.numeric]
-        means, scales = (f"array({listed(pair[side] for pair in moments)})" for side in (0, 1))
-        cells = train.selectExpr("transacao", f"posexplode(array({listed(inputs.categorical)})) AS (input, category)")
-        markets, seen = concurrently(
-            train.sparkSession,
-            [
-                lambda: summarise_markets(train, means=means, scales=scales),
-                lambda: collect_at_most(cells.dropna().distinct(), MAX_CATEGORIES, "categories"),
-            ],
-        )
-        encodings = {m.transacao: Encoding(m.means, m.scales, [[] for _ in inputs.categorical]) for m in markets}
-        for market, position, category in sorted(seen):
-            encodings[market].categories[position].append(category)
-        return cls(inputs, encodings)
+        means, scales = (f"CAST(array({listed(pair[side] for pair in moments)}) AS ARRAY<DOUBLE>)" for side in (0, 1))
+        seen = listed(f"sort_array(collect_set({column}))" for column in inputs.categorical)
+        learned = named(means=means, scales=scales, categories=f"CAST(array({seen}) AS ARRAY<ARRAY<STRING>>)")
+        return cls._measured(inputs, materialize(train.groupBy("transacao").agg(*learned)))
+
+    def groups(self) -> Iterator[tuple[str, bool, Self]]:
+        """Each group of markets whose models fit into memory: its filter, whether it is the last, and its share."""
+        widths = self.table.selectExpr("transacao", f"pow({_values(self.inputs)}, 2)")
+        for first, last, is_last in bounded_groups(widths, MARKETS_PER_GROUP, CROSS_PRODUCTS_PER_GROUP):
+            condition = f"transacao BETWEEN {literal(first)} AND {literal(last)}"
+            yield condition, is_last, replace(self, table=self.table.where(condition))
 
     def standardize(self, listings: DataFrame) -> DataFrame:
         """Replace each numeric input by its distance from the mean, in deviations."""
@@ -105,29 +101,36 @@ class Preparation:
         vector = f"concat({listed([f'array({listed(fixed)})', *indicators])})"
         return derive(self._attach(listings), features=vector).select(*listings.columns, "features")
 
-    def feature_names(self, market: str) -> list[str]:
-        """A name for each position of the market's vectors, such as `area` or `tipo=casa`."""
-        encoded = zip(self.inputs.categorical, self.markets[market].categories, strict=True)
-        return [
-            *self.inputs.numeric,
-            *self.inputs.flags,
-            *(f"{c}={value}" for c, values in encoded for value in values),
-        ]
+    def with_layout(self, rows: DataFrame) -> DataFrame:
+        """Add what each position of the market's vectors holds.
 
-    def feature_sources(self, market: str) -> list[int]:
-        """For each position of the market's vectors, which of `inputs.columns` it comes from."""
-        return [self.inputs.columns.index(name.partition("=")[0]) for name in self.feature_names(market)]
+        `names` are such as `area` or `tipo=casa`, and `sources` are positions in `inputs.columns`.
+        """
+        names = [f"CAST({literal_array(self.inputs.numeric + self.inputs.flags)} AS ARRAY<STRING>)"]
+        names += [f"transform(categories[{i}], it -> '{c}=' || it)" for i, c in enumerate(self.inputs.categorical)]
+        source = f"int(array_position({literal_array(self.inputs.columns)}, split_part(name, '=', 1))) - 1"
+        layouts = self.table.selectExpr("transacao", f"concat({listed(names)}) AS names")
+        return self._join(rows, derive(layouts, sources=f"transform(names, name -> {source})"))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def feature_sources(self) -> dict[str, list[int]]:
+        """The `sources` of each market of a group."""
+        return dict(self.with_layout(self.table.select("transacao")).select("transacao", "sources").collect())
+
+    def save(self, folder: str) -> None:
         """Write the table `preparation`, with one row per market."""
-        write_table(self._table(spark).coalesce(1), folder, "preparation")
+        inputs = {kind: f"CAST({literal_array(names)} AS ARRAY<STRING>)" for kind, names in asdict(self.inputs).items()}
+        write_table(derive(self.table, **inputs), folder, "preparation")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
-        rows = collect_at_most(spark.read.parquet(table_path(folder, "preparation")), MAX_MARKETS, "markets")
-        inputs = Inputs(*map(tuple, (rows[0].numeric, rows[0].flags, rows[0].categorical))) if rows else Inputs()
-        return cls(inputs, {row.transacao: Encoding(row.means, row.scales, row.categories) for row in rows})
+        table = spark.read.parquet(table_path(folder, "preparation"))
+        inputs = Inputs(*map(tuple, table.select("numeric", "flags", "categorical").first() or ()))
+        return cls._measured(inputs, table.select("transacao", "means", "scales", "categories"))
+
+    @classmethod
+    def _measured(cls, inputs: Inputs, table: DataFrame) -> Self:
+        return cls(inputs, table, table.selectExpr(f"coalesce(sum({_values(inputs)}), 0)").first()[0])
 
     def _standardized(self) -> dict[str, str]:
         return {
@@ -135,21 +138,17 @@ class Preparation:
         }
 
     def _attach(self, listings: DataFrame) -> DataFrame:
-        encodings = self._table(listings.sparkSession).selectExpr(
-            "transacao", "means AS _means", "scales AS _scales", "categories AS _categories"
-        )
-        return listings.join(F.broadcast(encodings), "transacao")
-
-    def _table(self, spark: SparkSession) -> DataFrame:
-        return small_table(
-            spark,
-            (
-                {"transacao": market, **asdict(self.inputs), **asdict(encoding)}
-                for market, encoding in self.markets.items()
-            ),
-            """transacao string, numeric array<string>, flags array<string>, categorical array<string>,
-            means array<double>, scales array<double>, categories array<array<string>>""",
-        )
+        hidden = "means AS _means", "scales AS _scales", "categories AS _categories"
+        return self._join(listings, self.table.selectExpr("transacao", *hidden))
+
+    def _join(self, rows: DataFrame, per_market: DataFrame) -> DataFrame:
+        if self.values <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(per_market), "transacao")
+        return salted_join(rows, per_market, ["transacao"], rows.columns, "inner")
+
+
+def _values(inputs: Inputs) -> str:
+    return f"{1 + len(inputs.columns)} + size(flatten(categories))"
 
 
 def _filled(column: str) -> str:

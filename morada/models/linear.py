@@ -1,7 +1,6 @@
-"""Least squares and ridge regression from one pass over the rows.
+"""Least squares and ridge regression from each group's means and centred cross-products.
 
-The pass gathers each group's means and centred cross-products. These can be merged, so every fold,
-penalty and subset of inputs is then solved exactly without reading the rows again.
+These can be merged, so every fold, penalty and subset of inputs is solved exactly without reading the rows again.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -14,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from morada.functions.sql import derive
-from morada.models.base import MAX_MARKETS
-from morada.models.reduction import Summary, as_matrix, reduce_partitions, split_batch
+from morada.functions.sql import derive, named
+from morada.models.base import MARKETS_PER_GROUP
+from morada.models.vectors import as_matrix, split_batch, split_table
 from morada.session import collect_at_most, small_table
 from morada.sources.tables import table_path, write_table
 
@@ -62,22 +61,36 @@ class Moments(NamedTuple):
 
 
 def gather_moments(rows: DataFrame, keys: Sequence[str], target: str = "preco") -> dict[tuple, Moments]:
-    """The moments of `features` and the target for each of a few groups."""
+    """The moments of `features` and the target for each of a few groups.
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Summary]]:
-        for batch in batches:
-            for key, part in split_batch(batch, keys):
-                values = np.column_stack([as_matrix(part["features"]), part[target].to_numpy()])
-                centred = values - values.mean(axis=0)
-                yield key, (
-                    len(values), values.mean(axis=0), centred.T @ centred, values.min(axis=0), values.max(axis=0)
-                )
-
-    merged = reduce_partitions(rows.select(*keys, "features", target), summarise, _pool)
-    return {key: Moments(*summary) for key, summary in merged.items()}
-
-
-def _pool(left: Summary, right: Summary) -> Summary:
+    Tasks multiply their rows as matrices and Spark sums the products. Columns far from zero are centred
+    first, for precision. The others are not, so that the products of indicators stay mostly zero.
+    """
+    vectors = rows.selectExpr(*keys, f"array_append(features, {target}) AS vector")
+    columns = vectors.selectExpr(*keys, "posexplode(vector) AS (i, x)").groupBy(*keys, "i")
+    described = columns.agg(*named(rows="count(*)", mean="avg(x)", lowest="min(x)", highest="max(x)"))
+    moments, origins = {}, {}
+    for key, part in split_table(described.toArrow().sort_by("i"), keys):
+        count, mean, lowest, highest = (part[name].to_numpy() for name in ("rows", "mean", "lowest", "highest"))
+        origins[key] = np.where((lowest > 0) | (highest < 0), mean, 0)
+        scatter = -count[0] * np.outer(mean - origins[key], mean - origins[key])
+        moments[key] = Moments(int(count[0]), mean, scatter, lowest, highest)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, part in (group for batch in batches for group in split_batch(batch, keys)):
+            values = as_matrix(part["vector"]) - origins[key]
+            products = (values.T @ values).ravel()
+            cells = np.flatnonzero(products)
+            labels = {name: part[name].take(0 * cells) for name in keys}
+            yield pa.record_batch({**labels, "cell": cells, "product": products[cells]})
+
+    products = vectors.mapInArrow(multiply, rows.selectExpr(*keys, "0L AS cell", "0D AS product").schema.toNullable())
+    for key, part in split_table(products.groupBy(*keys, "cell").agg(*named(product="sum(product)")).toArrow(), keys):
+        moments[key].scatter.flat[part["cell"].to_numpy()] += part["product"].to_numpy()
+    return moments
+
+
+def _pool(left: tuple, right: tuple) -> tuple:
     """The moments of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
     (m, mean_m, scatter_m, low_m, high_m), (n, mean_n, scatter_n, low_n, high_n) = left, right
     shift = mean_n - mean_m
@@ -138,7 +151,7 @@ class LinearModels:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
-        rows = collect_at_most(spark.read.parquet(table_path(folder, cls.TABLE)), MAX_MARKETS, "markets")
+        rows = collect_at_most(spark.read.parquet(table_path(folder, cls.TABLE)), MARKETS_PER_GROUP, "markets")
         return cls({row.transacao: Line(row.intercept, row.weights) for row in rows})
 
 
@@ -153,6 +166,6 @@ class Linear:
             raise ValueError(f"alpha must not be negative, but is {self.alpha}")
 
     def fit(self, rows: DataFrame) -> LinearModels:
-        """Fit all markets in one pass."""
+        """Fit all markets together."""
         by_market = gather_moments(rows, ["transacao"])
         return LinearModels({market: moments.solve(self.alpha) for (market,), moments in by_market.items()})

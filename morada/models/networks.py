@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from morada.models.backprop import as_layers, forward
-from morada.models.base import MAX_MARKETS
-from morada.models.reduction import as_matrix
+from morada.models.base import MARKETS_PER_GROUP
+from morada.models.vectors import as_matrix
 from morada.session import collect_at_most, small_table
 from morada.sources.tables import table_path, write_table
 
@@ -88,5 +88,5 @@ class NetworkModels:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
-        rows = collect_at_most(spark.read.parquet(table_path(folder, cls.TABLE)), MAX_MARKETS, "markets")
+        rows = collect_at_most(spark.read.parquet(table_path(folder, cls.TABLE)), MARKETS_PER_GROUP, "markets")
         return cls({row.transacao: Network.from_row(row) for row in rows})

@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from morada.functions.sql import derive
 from morada.models.base import Learner, Regressor
 from morada.models.dataset import Dataset
 from morada.models.features import Preparation
@@ -15,7 +16,8 @@ from morada.models.networks import NetworkModels
 from morada.models.neural import Neural
 from morada.models.trees import Boosting, Forest, TreeModels
 from morada.session import concurrently, small_table
-from morada.sources.tables import table_path, write_table
+from morada.sources.folders import child_names
+from morada.sources.tables import gather, is_finished, table_path, write_table
 
 MODEL_FAMILIES: dict[str, Learner] = {
     "linear": Linear(),
@@ -25,59 +27,71 @@ MODEL_FAMILIES: dict[str, Learner] = {
     "network": Neural(),
 }
 
+_KIND = "kind string, groups int"
 _REGRESSOR_TYPES = {kind.TABLE: kind for kind in (LinearModels, TreeModels, NetworkModels)}
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """Everything needed to go from listing columns to a price, for each market."""
+    """Everything needed to go from listing columns to a price, for each market.
+
+    It holds the first group of markets. Those of any further `groups` are read from `folder` as they are needed.
+    """
 
     preparation: Preparation
     regressor: Regressor
-
-    @classmethod
-    def fit(cls, dataset: Dataset, learner: Learner) -> Self:
-        """Fit on the training rows of a dataset."""
-        return cls(dataset.preparation, learner.fit(dataset.train))
+    folder: str | None = None
+    groups: int = 1
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        """Add `prediction` to listings that have the model's input columns."""
-        return self.regressor.predict(self.preparation.assemble(listings)).select(*listings.columns, "prediction")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the preparation, the fitted models and a note of their kind into a folder."""
-        kind = small_table(spark, [{"kind": self.regressor.TABLE}], "kind string")
-        concurrently(
-            spark,
-            [
-                lambda: self.preparation.save(spark, folder),
-                lambda: self.regressor.save(spark, folder),
-                lambda: write_table(kind, folder, "kind"),
-            ],
-        )
+        """Add `prediction` to listings that have the model's input columns. Other markets are left out."""
+
+        def price(group: int) -> DataFrame:
+            model = PriceModel.load(listings.sparkSession, self.folder, group) if group else self
+            if not model.regressor.markets:
+                return derive(listings.where("false"), prediction="0D")
+            return model.regressor.predict(model.preparation.assemble(listings)).select(*listings.columns, "prediction")
+
+        return gather(([price(group)], group == self.groups - 1) for group in range(self.groups))[0]
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Read what `save` wrote."""
-        kind = spark.read.parquet(table_path(folder, "kind")).first().kind
-        return cls(Preparation.load(spark, folder), _REGRESSOR_TYPES[kind].load(spark, folder))
-
-
-def save_models(
-    spark: SparkSession, folder: str, preparation: Preparation, regressors: Mapping[str, Regressor]
-) -> None:
-    """Save each regressor with the preparation as the price model `<folder>/models/<name>`."""
-    models = {name: PriceModel(preparation, regressor) for name, regressor in regressors.items()}
-    concurrently(spark, (partial(model.save, spark, f"{folder}/models/{name}") for name, model in models.items()))
-
-
-def named_weights(spark: SparkSession, model: PriceModel) -> DataFrame:
-    """The intercept and the weight of each input of a linear model, as `transacao`, `term` and `weight`."""
-    terms = [
-        {"transacao": market, "term": term, "weight": weight}
-        for market, line in model.regressor.markets.items()
-        for term, weight in zip(
-            ["intercept", *model.preparation.feature_names(market)], [line.intercept, *line.weights], strict=True
-        )
-    ]
-    return small_table(spark, terms, "transacao string, term string, weight double")
+    def load(cls, spark: SparkSession, folder: str, group: int = 0) -> Self:
+        """Read what `save_models` wrote."""
+        kind, groups = spark.read.schema(_KIND).parquet(table_path(folder, "kind")).first()
+        own = _group_folder(folder, group)
+        return cls(Preparation.load(spark, own), _REGRESSOR_TYPES[kind].load(spark, own), folder, groups or 1)
+
+
+def save_models(folder: str, dataset: Dataset, regressors: Mapping[str, Regressor]) -> None:
+    """Save each regressor with the dataset's preparation in the price model `<folder>/models/<name>`.
+
+    A model is complete once its table `kind` is there, which follows its last group of markets.
+    """
+    spark = dataset.rows.sparkSession
+
+    def save(name: str) -> None:
+        root, regressor = f"{folder}/models/{name}", regressors[name]
+        own = _group_folder(root, dataset.group)
+        concurrently(spark, [partial(dataset.preparation.save, own), partial(regressor.save, spark, own)])
+        if dataset.is_last:
+            write_table(small_table(spark, [{"kind": regressor.TABLE, "groups": dataset.group + 1}], _KIND), root, "kind")
+
+    concurrently(spark, (partial(save, name) for name in regressors))
+
+
+def saved_models(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the complete price models below `<folder>/models`."""
+    names = child_names(spark, f"{folder}/models")
+    return [name for name in names if is_finished(spark, table_path(f"{folder}/models/{name}", "kind"))]
+
+
+def named_weights(preparation: Preparation, lines: LinearModels) -> DataFrame:
+    """The intercept and the weight of each input of linear models, as `transacao`, `term` and `weight`."""
+    rows = ({"transacao": market, "weights": [line.intercept, *line.weights]} for market, line in lines.markets.items())
+    table = small_table(preparation.table.sparkSession, rows, "transacao string, weights array<double>")
+    terms = "inline(arrays_zip(array_prepend(names, 'intercept'), weights)) AS (term, weight)"
+    return preparation.with_layout(table).selectExpr("transacao", terms)
+
+
+def _group_folder(folder: str, group: int) -> str:
+    return f"{folder}/group-{group}" if group else folder

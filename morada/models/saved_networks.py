@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from morada.functions.numbers import finite_or, is_positive
-from morada.functions.sql import derive, listed, literal, literal_array
+from morada.functions.sql import derive, listed, literal, literal_array, named
 from morada.models.backprop import ACTIVATIONS, as_layers, backward, penalised
 from morada.models.networks import Network, network_price
 from morada.models.neural import decayed_rate
-from morada.models.reduction import Summary, as_matrix, reduce_partitions, split_batch
-from morada.session import materialize, small_table
-from morada.sources.tables import SCHEMAS
+from morada.models.vectors import as_matrix, split_batch, split_table
+from morada.operators.latest import latest
+from morada.session import bounded_groups, materialize, small_table
+from morada.sources.tables import SCHEMAS, gather
 
-MAX_TOTAL_WEIGHTS = 10_000_000
+# Every task gets a copy of the networks that it runs, so they are loaded in groups of at most this size.
+NETWORKS_PER_GROUP = 1024
+WEIGHTS_PER_GROUP = 2_000_000
 
 # The listing columns that a stored network may name as its inputs.
 NUMERIC_COLUMNS = (
@@ -34,8 +37,8 @@ class FineTuned(NamedTuple):
     curves: DataFrame
 
 
-def load_usable(saved: DataFrame) -> list[Row]:
-    """The stored networks that can be run, by id. Every task gets a copy, so their total size is checked first."""
+def usable_networks(saved: DataFrame) -> DataFrame:
+    """The stored networks that can be run."""
 
     def numbers(array: str, length: str) -> str:
         return f"(array_size({array}) = {length} AND forall({array}, number -> number IS NOT NULL))"
@@ -45,7 +48,7 @@ def load_usable(saved: DataFrame) -> list[Row]:
         return f"""array_size({layer}.kernel) = {inputs} AND {units} > 0 AND {numbers(f"{layer}.bias", units)}
             AND forall({layer}.kernel, weights -> {numbers("weights", units)})"""
 
-    usable = saved.where(
+    return saved.where(
         f"""activation IN ({listed(map(literal, ACTIVATIONS))})
         AND size(features) > 0 AND forall(features, name -> array_contains({literal_array(NUMERIC_COLUMNS)}, name))
         AND {numbers("means", "size(features)")} AND {numbers("scales", "size(features)")}
@@ -53,41 +56,51 @@ def load_usable(saved: DataFrame) -> list[Row]:
         AND size(layers) > 0 AND 1 = aggregate(
             layers, size(features), (inputs, layer) -> if({sound("layer", "inputs")}, size(layer.bias), -1))"""
     )
-    weights = usable.selectExpr("inline(layers)").selectExpr("sum(size(kernel) * size(bias))").first()[0] or 0
-    if weights > MAX_TOTAL_WEIGHTS:
-        raise ValueError(f"the networks hold {weights} weights; pass at most {MAX_TOTAL_WEIGHTS} at a time")
-    return sorted(usable.collect(), key=lambda row: row.network_id)
 
 
-def first_of_each_market(networks: Sequence[Row]) -> list[Row]:
+def first_of_each_market(networks: DataFrame) -> DataFrame:
     """The network with the lowest id in each market."""
-    return list({row.transacao: row for row in sorted(networks, key=lambda row: -row.network_id)}.values())
+    return latest(networks, ["transacao"], ["~network_id"])
 
 
-def price_listings(listings: DataFrame, networks: Sequence[Row]) -> DataFrame:
-    """One row per listing and network of its market, with `network_id` and `prediction`. Works on streams too.
+def price_listings(listings: DataFrame, networks: DataFrame) -> DataFrame:
+    """One row per listing and usable network of its market, with `network_id` and `prediction`.
 
     A listing without a positive area gets no price.
     """
-    priced = _with_inputs(listings, networks).withColumn("prediction", network_price(_by_id(networks), "network_id"))
-    return derive(priced, prediction=f"CASE WHEN {is_positive('area')} THEN prediction END").drop("features")
+
+    def price(group: Sequence[Row]) -> DataFrame:
+        priced = _with_inputs(listings, group).withColumn("prediction", network_price(_by_id(group), "network_id"))
+        return derive(priced, prediction=f"CASE WHEN {is_positive('area')} THEN prediction END").drop("features")
+
+    return gather(([price(group)], is_last) for group, is_last in _groups(networks))[0]
 
 
 def fine_tune(
-    train: DataFrame, networks: Sequence[Row], epochs: int = 20, lr: float = 0.01, penalty: float = 0.01
+    train: DataFrame, networks: DataFrame, epochs: int = 20, lr: float = 0.01, penalty: float = 0.01
 ) -> FineTuned:
-    """Take one step of exact gradient descent per epoch, on all training rows of each network's market.
+    """Take one step of exact gradient descent per epoch, on all training rows of each usable network's market."""
+    return FineTuned(*gather((_tune(train, group, epochs, lr, penalty), last) for group, last in _groups(networks)))
 
-    One pass over the rows serves all networks: it scores the step before and gives the next gradient.
-    """
+
+def _groups(networks: DataFrame) -> Iterator[tuple[list[Row], bool]]:
+    sizes = networks.selectExpr("network_id", "size(flatten(flatten(layers.kernel)))")
+    for first, last, is_last in bounded_groups(sizes, NETWORKS_PER_GROUP, WEIGHTS_PER_GROUP):
+        yield networks.where(f"network_id BETWEEN {literal(first)} AND {literal(last)}").collect(), is_last
+
+
+def _tune(train: DataFrame, networks: Sequence[Row], epochs: int, lr: float, penalty: float) -> FineTuned:
+    """One pass over the rows serves all these networks: it scores the step before and gives the next gradient."""
     target = "(preco - _network.target_mean) / _network.target_scale AS target"
     rows = materialize(_with_inputs(train, networks, target).select("network_id", "features", "target")).persist()
     current, curves = _by_id(networks), []
     for epoch in range(epochs + 1):
-        sums = reduce_partitions(rows, partial(_errors_and_gradients, current))
-        current = {network_id: current[network_id] for (network_id,) in sums}
-        for (network_id,), (size, squared, absolute, gradient) in sums.items():
-            network = current[network_id]
+        terms = rows.mapInArrow(partial(_errors_and_gradients, current), "network_id bigint, place bigint, term double")
+        summed = terms.groupBy("network_id", "place").agg(*named(total="sum(term)")).toArrow().sort_by("place")
+        sums = {key: part["total"].to_numpy() for (key,), part in split_table(summed, ["network_id"])}
+        current = {network_id: current[network_id] for network_id in sums}
+        for network_id, totals in sums.items():
+            network, (size, squared, absolute), gradient = current[network_id], totals[:3], totals[3:]
             hidden = network.parameters[penalised(network.widths)]
             if epoch > 0:
                 curves.append(
@@ -137,9 +150,8 @@ def _with_inputs(listings: DataFrame, networks: Sequence[Row], *further: str) ->
     return paired.selectExpr(*listings.columns, "_network.network_id", f"{scaled} AS features", *further)
 
 
-def _errors_and_gradients(
-    networks: Mapping[int, Network], batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[tuple, Summary]]:
+def _errors_and_gradients(networks: Mapping[int, Network], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Terms to be summed by place: the number of rows, their squared and absolute errors, and then the gradient."""
     for batch in batches:
         for key, rows in split_batch(batch, ["network_id"]):
             network = networks[key[0]]
@@ -148,4 +160,6 @@ def _errors_and_gradients(
             errors = backward(
                 layers, network.activation, as_matrix(rows["features"]), rows["target"].to_numpy(), gradients
             )
-            yield key, (len(rows), errors @ errors, np.abs(errors).sum(), gradient * len(rows))
+            terms = np.append([len(rows), errors @ errors, np.abs(errors).sum()], gradient * len(rows))
+            places = np.arange(len(terms))
+            yield pa.record_batch({"network_id": np.full_like(places, key[0]), "place": places, "term": terms})

@@ -1,5 +1,6 @@
 """Random forests and gradient-boosted trees, fitted by Spark ML."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from morada.functions.metrics import mae
 from morada.functions.sql import derive, literal
-from morada.models.base import MAX_MARKETS, shard_count, summarise_markets
+from morada.models.base import MARKETS_PER_GROUP, summarise_markets
 from morada.session import collect_at_most, concurrently, shared_folder, small_table
 from morada.sources.tables import table_path, write_table
 
-_UNSPLIT_ROWS = 4000
+_ROWS_PER_TASK = 20_000
 _MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 
 
@@ -48,7 +49,7 @@ class TreeModels:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
-        index = collect_at_most(spark.read.parquet(table_path(folder, cls.TABLE)), MAX_MARKETS, "markets")
+        index = collect_at_most(spark.read.parquet(table_path(folder, cls.TABLE)), MARKETS_PER_GROUP, "markets")
         return cls({row.transacao: _MODEL_TYPES[row.model_type].load(f"{folder}/{row.subfolder}") for row in index})
 
 
@@ -82,7 +83,7 @@ class TreeLearner(ABC):
     def _fit_market(self, rows: DataFrame, market: str, size: int) -> RandomForestRegressionModel | GBTRegressionModel:
         """Spark ML draws its samples by partition and position, so both are made to depend on the rows alone."""
         vectors = _market_vectors(rows, market).select("url", "vector", "preco")
-        arranged = vectors.repartition(shard_count(size, _UNSPLIT_ROWS), "url").sortWithinPartitions("url")
+        arranged = vectors.repartition(math.ceil(size / _ROWS_PER_TASK), "url").sortWithinPartitions("url")
         estimator = self._estimator().setParams(
             featuresCol="vector",
             labelCol="preco",
@@ -102,6 +103,15 @@ class Forest(TreeLearner):
     max_depth: int = 8
     input_share: float = 0.5
 
+    def errors_by_size(self, fitting: DataFrame, held_out: DataFrame, sizes: Sequence[int]) -> list[float]:
+        """The trees are independent, so the first ones of the largest forest are a forest of each smaller size."""
+        [(market, model)] = replace(self, trees=max(sizes)).fit(fitting).markets.items()
+        votes = _market_vectors(held_out, market).select("vector", "preco")
+        for number, tree in enumerate(model.trees):
+            votes = tree.setFeaturesCol("vector").setPredictionCol(f"tree_{number}").transform(votes)
+        means = (f"({' + '.join(f'tree_{number}' for number in range(size))}) / {size}" for size in sizes)
+        return list(votes.selectExpr(*(mae("preco", mean) for mean in means)).first())
+
     def _estimator(self) -> RandomForestRegressor:
         return RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy=str(float(self.input_share)))
 

@@ -1,22 +1,22 @@
 """Outliers by quartile fences: values beyond Q1 - k * (Q3 - Q1) and Q3 + k * (Q3 - Q1) of their market."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from morada.functions.numbers import is_positive
 from morada.functions.sql import derive, listed, literal, named
 from morada.operators.joins import join_summary
+from morada.operators.latest import latest
 from morada.operators.quantiles import Quantile, exact_quantiles, has_large_groups
-from morada.session import collect_at_most, small_table
+from morada.session import materialize
 
 MARKET = ("transacao",)
 FENCED_COLUMNS = ("preco", "area")
 FENCE_WIDTH = 1.5
-MAX_TRIMMED_GROUPS = 10_000
 
 
 class Trimmed(NamedTuple):
@@ -75,28 +75,25 @@ def trim_until_stable(
     extremes = {f"{column}_{end}": f"{end}({column})" for column in columns for end in ("min", "max")}
     removes_some = " OR ".join(f"{c}_min < {c}_low OR {c}_max > {c}_high" for c in columns)
 
-    def inside(fences: Iterable[dict]) -> DataFrame:
-        bounds = small_table(listings.sparkSession, fences, schema).select(*by, *limits)
-        return listings.join(F.broadcast(bounds), list(by)).where(within_limits).select(*listings.columns)
+    def inside(fences: DataFrame) -> DataFrame:
+        bounded = join_summary(listings, fences.select(*by, *limits), by, columns, "inner")
+        return bounded.where(within_limits).select(*listings.columns)
 
-    remaining, history, final, narrow = listings, [], {}, True
+    remaining, rounds, narrow = listings, [], True
     for round_no in count(1):
         narrow = narrow and has_large_groups(remaining, by, columns)
         measured = quartile_fences(remaining, columns, by, k, narrow, rows_in="count(*)", **extremes)
-        measured = derive(measured, round_no=literal(round_no), unstable=removes_some, **tightened)
-        schema = measured.schema.toNullable().toDDL()
-        fences = [row.asDict() for row in collect_at_most(measured, MAX_TRIMMED_GROUPS, "groups to trim")]
-        history += fences
-        final |= {tuple(group[key] for key in by): group for group in fences}
-        if not any(group["unstable"] for group in fences):
+        rounds.append(materialize(derive(measured, round_no=literal(round_no), unstable=removes_some, **tightened)))
+        if rounds[-1].where("unstable").isEmpty():
             break
-        remaining = inside(group for group in fences if group["unstable"])
+        remaining = inside(rounds[-1].where("unstable"))
 
+    history = reduce(DataFrame.unionByName, rounds)
     rows_out = f"lead(rows_in, 1, 0) OVER (PARTITION BY {listed(by)} ORDER BY round_no)"
-    report = small_table(listings.sparkSession, history, schema).selectExpr(
+    report = history.selectExpr(
         *by, "round_no", "rows_in", f"if(unstable, rows_in - {rows_out}, 0) AS removed", *fence_names(columns)
     )
-    return Trimmed(inside(final.values()), report)
+    return Trimmed(inside(latest(history, by, ["round_no"])), report)
 
 
 def approximate_fences(

@@ -1,13 +1,12 @@
 """Preparing listings for the price models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from morada.models.dataset import SPLIT_SEED, TEST_ONE_IN, assign_split
 from morada.models.evaluation import correlations
 from morada.models.features import STRUCTURE, Inputs, Preparation
 from morada.plans.stages import modelling_rows, screen_stored
-from morada.session import concurrently, output_folder, small_table
+from morada.session import concurrently, output_folder
 from morada.sources.tables import read_table, write_table
 
 
@@ -59,12 +58,7 @@ def assemble_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     labelled = preparation.assemble(rows).selectExpr(
         "listing_id", "transacao", "split", "fold", "features", "preco AS label"
     )
-    names = small_table(
-        spark,
-        ({"transacao": market, "names": preparation.feature_names(market)} for market in preparation.markets),
-        "transacao string, names array<string>",
-    )
-    vectors = write_table(labelled, out, "vectors", ["transacao"]).join(F.broadcast(names), "transacao")
+    vectors = preparation.with_layout(write_table(labelled, out, "vectors", ["transacao"]))
     return vectors.selectExpr("*", "posexplode(features) AS (position, value)").selectExpr(
         "listing_id", "transacao", "split", "bigint(position) AS position", "names[position] AS feature", "value"
     )
@@ -79,5 +73,5 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_and_save(spark: SparkSession, data_dir: str, out: str, inputs: Inputs) -> tuple[DataFrame, Preparation]:
     rows = modelling_rows(spark, data_dir, inputs.columns)
     preparation = Preparation.fit(rows.where("split = 'train'"), inputs)
-    preparation.save(spark, out)
+    preparation.save(out)
     return rows, preparation

@@ -17,8 +17,9 @@ from morada.models.tuning import refit_winners
 from morada.operators.enrichment import add_location_features
 from morada.plans.stages import enriched_dataset, screen_records, structure_dataset
 from morada.session import output_folder
-from morada.sources.tables import read_table, resume_table, write_table
+from morada.sources.tables import input_stamp, read_table, resume_table, write_table
 
+_STUDY_TABLES = ("detail_records", "gazetteer", "geo_features")
 _NONLINEAR_FAMILIES = {name: MODEL_FAMILIES[name] for name in ("forest", "boosted", "network")}
 
 
@@ -28,9 +29,11 @@ def price_study(
     """Run the whole study from raw records, and price the held-out listings with each market's best model family.
 
     The stages write `funnel` and `clean_listings`, `enriched_listings`, `validation_scores`, and the
-    winning `models/` and `predictions`. Run again on the same `out_dir`, it skips the finished ones.
+    winning `models/` and `predictions`. Run again on the same `out_dir`, it skips the stages that it
+    finished with the same input files and families.
     """
-    out = output_folder(spark, out_dir)
+    out, inputs = output_folder(spark, out_dir), input_stamp(spark, data_dir, _STUDY_TABLES)
+    settings = f"{inputs}, fitted by {sorted(families.items())}"
 
     def clean() -> DataFrame:
         screening = screen_records(spark, data_dir)
@@ -38,26 +41,26 @@ def price_study(
         return assign_split(screening.clean())
 
     def enrich() -> DataFrame:
-        listings = resume_table(spark, out, "clean_listings", clean)
+        listings = resume_table(spark, out, "clean_listings", inputs, clean)
         return add_location_features(listings, read_table(spark, data_dir, "geo_features"), "record_id")
 
     @cache
     def dataset() -> Dataset:
-        return Dataset.of(
-            add_log_distances(resume_table(spark, out, "enriched_listings", enrich)), STRUCTURE + LOCATION
-        )
+        enriched = resume_table(spark, out, "enriched_listings", inputs, enrich)
+        return Dataset.of(add_log_distances(enriched), STRUCTURE + LOCATION)
 
-    def validate() -> DataFrame:
-        predictions = predict_with_each(dataset().validation, fit_all(dataset().fitting, families))
+    def validate(part: Dataset) -> DataFrame:
+        predictions = predict_with_each(part.validation, fit_all(part.fitting, families))
         return mark_best(score(predictions, ["transacao", "model"]), ["transacao"], "mae", ["model"])
 
-    def predict() -> DataFrame:
-        best = resume_table(spark, out, "validation_scores", validate).where("is_best")
-        winners = refit_winners(dataset().train, dict(best.select("transacao", "model").collect()), families)
-        save_models(spark, out, dataset().preparation, winners)
-        return predict_with_each(dataset().test, winners).select("url", "transacao", "preco", "model", "prediction")
+    def predict(part: Dataset) -> DataFrame:
+        scores = resume_table(spark, out, "validation_scores", settings, lambda: dataset().in_groups(validate))
+        best = scores.where("is_best").join(part.preparation.table, "transacao", "left_semi")
+        winners = refit_winners(part.train, dict(best.select("transacao", "model").collect()), families)
+        save_models(out, part, winners)
+        return predict_with_each(part.test, winners).select("url", "transacao", "preco", "model", "prediction")
 
-    return resume_table(spark, out, "predictions", predict)
+    return resume_table(spark, out, "predictions", settings, lambda: dataset().in_groups(predict))
 
 
 def benchmark_price_models(
@@ -68,11 +71,13 @@ def benchmark_price_models(
     Writes the `models/`, their test `predictions` and the `comparison`.
     """
     out, dataset = output_folder(spark, out_dir), enriched_dataset(spark, data_dir)
-    fitted = fit_all(dataset.train, families)
-    save_models(spark, out, dataset.preparation, fitted)
-    predictions = predict_with_each(dataset.test, fitted).select(
-        "listing_id", "transacao", "model", "preco", "prediction"
-    )
+
+    def predict(part: Dataset) -> DataFrame:
+        fitted = fit_all(part.train, families)
+        save_models(out, part, fitted)
+        return predict_with_each(part.test, fitted).select("listing_id", "transacao", "model", "preco", "prediction")
+
+    predictions = dataset.in_groups(predict)
     scores = score(write_table(predictions, out, "predictions"), ["transacao", "model"], "test_rows")
     sized = scores.join(dataset.train.groupBy("transacao").count(), "transacao").selectExpr(
         "transacao", "model", "count AS train_rows", "test_rows", "mae", "rmse", "r2", "mape"
@@ -88,25 +93,31 @@ def training_consistency(
 ) -> DataFrame:
     """Show how much the test error of forests, boosted trees and networks depends on the random seed."""
     dataset = structure_dataset(spark, data_dir)
-    return score_across_seeds(dataset.train, dataset.test, families, seeds).drop("rmse", "mape")
+    scores = dataset.in_groups(lambda part: score_across_seeds(part.train, part.test, families, seeds))
+    return scores.drop("rmse", "mape")
 
 
 def location_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test what location adds, by fitting least squares on a property's attributes, its surroundings, and both."""
-    dataset = enriched_dataset(spark, data_dir)
-    columns, lines = dataset.preparation.inputs.columns, []
-    for (market,), moments in gather_moments(dataset.train, ["transacao"]).items():
-        for name, inputs in {"structure": STRUCTURE, "location": LOCATION, "both": STRUCTURE + LOCATION}.items():
-            used = [columns[source] in inputs.columns for source in dataset.preparation.feature_sources(market)]
-            lines.append(({"transacao": market, "feature_set": name}, moments.solve(using=used)))
-    predictions = apply_lines(dataset.test, lines, "transacao string, feature_set string", ["transacao"])
+
+    def predict(part: Dataset) -> DataFrame:
+        columns, sources, lines = part.preparation.inputs.columns, part.preparation.feature_sources(), []
+        for (market,), moments in gather_moments(part.train, ["transacao"]).items():
+            for name, inputs in {"structure": STRUCTURE, "location": LOCATION, "both": STRUCTURE + LOCATION}.items():
+                used = [columns[source] in inputs.columns for source in sources[market]]
+                lines.append(({"transacao": market, "feature_set": name}, moments.solve(using=used)))
+        return apply_lines(part.test, lines, "transacao string, feature_set string", ["transacao"]).drop("features")
+
+    predictions = enriched_dataset(spark, data_dir).in_groups(predict)
     return score(predictions, ["transacao", "feature_set"], "test_rows").drop("mape")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, family: str = "linear", repeats: int = 5) -> DataFrame:
     """Measure how much held-out R² a model loses when each input is shuffled."""
     learner, dataset = MODEL_FAMILIES[family], structure_dataset(spark, data_dir)
-    return shuffle_importance(dataset.test, dataset.preparation, learner.fit(dataset.train), repeats)
+    return dataset.in_groups(
+        lambda part: shuffle_importance(part.test, part.preparation, learner.fit(part.train), repeats)
+    )
 
 
 def explain_predictions(
@@ -114,13 +125,13 @@ def explain_predictions(
 ) -> DataFrame:
     """Split every held-out estimate of the tree and network models into one contribution per input, in reais."""
     dataset = enriched_dataset(spark, data_dir)
-    return contributions(dataset.test, dataset, fit_all(dataset.train, families), order_pairs)
+    return dataset.in_groups(lambda part: contributions(part.test, part, fit_all(part.train, families), order_pairs))
 
 
 def best_value_listings(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Rank, per market and property type, the listings priced furthest below the ridge model's estimate."""
     dataset = structure_dataset(spark, data_dir)
-    priced = Linear(alpha=1.0).fit(dataset.train).predict(dataset.rows)
+    priced = dataset.in_groups(lambda part: Linear(alpha=1.0).fit(part.train).predict(part.rows).drop("features"))
     bargains = derive(
         priced.where("tipo IS NOT NULL AND prediction > preco"), discount="(prediction - preco) / prediction"
     )

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -89,6 +90,22 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def bounded_groups(sizes: DataFrame, max_keys: int, max_size: float) -> Iterator[tuple[object, object, bool]]:
+    """Cut a table of keys and their sizes into ranges: the first key, the last, and whether no range follows.
+
+    A range keeps both limits, unless one key alone is larger. Only the current range is ever collected.
+    A table without rows gives one range of nulls.
+    """
+    key, remaining = sizes.columns[0], sizes
+    while True:
+        ahead = remaining.orderBy(key).limit(max_keys + 1).collect() or [(None, 0)]
+        fitting = max(1, sum(total <= max_size for total in accumulate(size for _, size in ahead[:max_keys])))
+        yield ahead[0][0], ahead[fitting - 1][0], fitting == len(ahead)
+        if fitting == len(ahead):
+            return
+        remaining = sizes.where(sizes[key] > ahead[fitting - 1][0])
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A frame of fitted parameters or scores. Spark knows its exact size and scans it without Python."""
     columns = StructType.fromDDL(schema)

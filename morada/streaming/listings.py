@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from morada.functions.numbers import is_positive
-from morada.functions.sql import derive_once
-from morada.models.saved_networks import first_of_each_market, load_usable, price_listings
+from morada.models.saved_networks import first_of_each_market, price_listings, usable_networks
 from morada.operators.geocoding import geocode, known_addresses
 from morada.operators.latest import latest_with_totals
 from morada.operators.normalization import normalize
@@ -37,13 +36,13 @@ def set_aside_unlinked(records: DataFrame, folder: str, interval: str | None = N
 
 def score_new_listings(records: DataFrame, networks: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Keep the table `scores`: each arriving record with an area, priced by the first usable network of its market."""
-    measured = derive_once(normalize(records), area="area").where("area > 0")
-    scores = price_listings(measured, first_of_each_market(load_usable(networks))).selectExpr(
-        "record_id",
-        "url",
-        "network_id",
-        "preco",
-        "prediction",
-        f"CASE WHEN preco > 0 AND {is_positive('prediction')} THEN preco / prediction END AS price_ratio",
-    )
-    return keep_appending(scores, folder, "scores", interval)
+    chosen = materialize(first_of_each_market(usable_networks(networks)))
+    schema = "record_id bigint, url string, network_id bigint, preco double, prediction double, price_ratio double"
+    table = BatchTable(records.sparkSession, f"{folder}/scores", schema)
+    ratio = f"CASE WHEN preco > 0 AND {is_positive('prediction')} THEN preco / prediction END AS price_ratio"
+
+    def store(batch: DataFrame, number: int) -> None:
+        priced = price_listings(batch.where("area > 0"), chosen)
+        table.commit(priced.selectExpr("record_id", "url", "network_id", "preco", "prediction", ratio), number)
+
+    return RunningJob(store_batches(normalize(records), store, folder, interval), table.read)

@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from morada.models import reduction
 from morada.models.features import LOCATION, STRUCTURE, Inputs, Preparation
 from morada.models.linear import Linear, gather_moments
 from morada.models.price_model import PriceModel
@@ -157,9 +156,10 @@ def test_preparation_learns_from_training_rows_only(spark, out):
         [("a", 4, 6.0, 0.1, "é"), ("a", 5, None, 1.1, "new"), ("b", 6, 3.0, 0.1, "Z"), ("c", 7, 1.0, 1.0, "Z")],
     )
     fitted = Preparation.fit(train, Inputs(numeric=("size", "fixed"), categorical=("kind",)))
-    fitted.save(spark, out)
-    assert Preparation.load(spark, out) == fitted
-    assert fitted.feature_names("a") == ["size", "fixed", "kind=Z", "kind=é"]
+    fitted.save(out)
+    loaded = Preparation.load(spark, out)
+    assert (loaded.inputs, tuples(loaded.table)) == (fitted.inputs, tuples(fitted.table))
+    assert tuples(fitted.with_layout(new), "id", "names")[0] == (4, ["size", "fixed", "kind=Z", "kind=é"])
     assert tuples(fitted.assemble(new), "id", "features") == [(4, [2, 0, 0, 1]), (5, [-1, 1, 0, 0]), (6, [2, 0])]
 
 
@@ -170,8 +170,7 @@ def test_saved_preparation_rebuilds_the_stored_vectors(spark, tiny_dir, out):
     assert tuples(rebuilt, "listing_id", "features", "preco") == tuples(stored, "listing_id", "features", "label")
 
 
-def test_moments_merge_through_a_tree_despite_constant_and_collinear_inputs(spark, monkeypatch):
-    monkeypatch.setattr(reduction, "FAN_IN", 3)
+def test_moments_merge_across_tasks_despite_constant_and_collinear_inputs(spark):
     rows = spark.range(0, 500, 1, 11).selectExpr(
         "array(1e9 + id, 0.1D, id % 2, 1 - id % 2) AS features", "3D * id + id % 2 AS preco"
     )

@@ -6,10 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from morada.models import backprop, tuning
+from morada.models import backprop, neural, tuning
 from morada.models.neural import Neural, decayed_rate, train_networks
 from morada.models.price_model import PriceModel
-from morada.models.saved_networks import load_usable
+from morada.models.saved_networks import usable_networks
 from morada.plans import streams, training
 from morada.plans.preparation_sql import MODELLING_ROWS
 from morada.plans.records_sql import NORMALIZE_LISTINGS
@@ -123,6 +123,23 @@ def test_search_covers_the_grid_and_saves_the_winner(spark, tiny_dir, out):
         assert tried.mae.min() == pytest.approx((rows.prediction - rows.preco).abs().mean())
 
 
+def test_the_best_of_the_whole_grid_beats_the_mean(dataset):
+    rent = replace(dataset, rows=dataset.rows.where("transacao = 'aluguel'"))
+    fitting, validation = (np.array(tuples(rows, "preco")) for rows in (rent.fitting, rent.validation))
+    [(best,)] = tuples(tuning.search_networks(rent, Neural()).ranking.where("is_best"), "mae")
+    assert len(fitting) >= 500 and best < 0.8 * np.abs(validation - fitting.mean()).mean()
+
+
+def test_averaging_over_a_hundred_shards_still_beats_the_mean(spark):
+    inputs = ", ".join(f"xxhash64(id, {n}) / 5e18" for n in range(4))
+    rows = spark.range(102 * neural.SHARD_ROWS).selectExpr("id", "string(id) AS url", f"array({inputs}) AS features")
+    price = "exp(7 + features[0] / 2) + 300 * features[1] * features[2] + xxhash64(id) / 5e16"
+    rows = rows.selectExpr("*", "'venda' AS transacao", f"{price} AS preco")
+    priced = Neural().fit(rows.where("id >= 2000")).predict(rows.where("id < 2000"))
+    prices, predictions = np.array(tuples(priced, "preco", "prediction")).T
+    assert np.abs(predictions - prices).mean() < 0.4 * np.abs(prices - prices.mean()).mean()
+
+
 def test_a_diverging_trial_does_not_stop_the_search(dataset):
     search = tuning.search_networks(dataset, Neural(optimizer="sgd", epochs=3), {"lr": (1e9, 0.01)})
     outcomes = search.ranking.selectExpr("trial_no", "mae IS NULL", "is_best").distinct()
@@ -179,7 +196,7 @@ def test_unusable_networks_are_skipped(spark, tmp_path):
         {"layers": [hidden, {**output, "bias": [None]}]},
     ]
     networks = [*(good | fault for fault in faults), good]
-    assert [row.network_id for row in load_usable(table(spark, "saved_networks", networks))] == [len(networks)]
+    assert tuples(usable_networks(table(spark, "saved_networks", networks)), "network_id") == [(len(networks),)]
     listings = [{"area": 5.0}, {"area": NAN}, {"area": 5.0, "transacao": "venda"}]
     priced = training.batch_predict(spark, write_inputs(tmp_path, saved_networks=networks, located_listings=listings))
     assert tuples(priced, "listing_id", "prediction") == [(1, 55.0), (2, None)]

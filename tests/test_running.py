@@ -9,7 +9,7 @@ import pytest
 from pyspark import cloudpickle
 
 from morada import cli
-from morada.models import neural, reduction
+from morada.models import neural, vectors
 from morada.operators import extraction, quarantine
 from morada.session import collect_at_most, fixed_partitions, materialize, output_folder, shared_folder
 from morada.sources import shapefiles
@@ -65,7 +65,7 @@ def test_task_code_loads_where_the_package_is_not_installed():
         quarantine._as_arrays,
         shapefiles._decode_set,
         neural._train_shard,
-        reduction._pack,
+        vectors.split_batch,
     ]
     load = "import pickle, sys; sys.modules['morada'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), check=True)

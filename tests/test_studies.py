@@ -116,7 +116,7 @@ def test_contributions_of_a_linear_model_are_weight_times_input(dataset):
     assert dict(tuples(explained, "listing_id", "contribution")) == pytest.approx(expected)
 
 
-def test_study_prices_held_out_listings_and_resumes_after_a_stop(spark, data_dir, out):
+def test_study_prices_held_out_listings_and_resumes_only_the_same_study(spark, data_dir, tiny_dir, out):
     clean = assign_split(listings.build_located_listings(spark, data_dir)).toArrow().to_pandas()
     priced = studies.price_study(spark, data_dir, out).toArrow()
     validation = spark.read.parquet(f"{out}/validation_scores.parquet").toArrow().to_pandas().set_index("model")
@@ -127,4 +127,9 @@ def test_study_prices_held_out_listings_and_resumes_after_a_stop(spark, data_dir
         assert (test.prediction - test.preco).abs().mean() < 0.8 * error_of_guessing_the_mean(clean)[market]
 
     Path(out, "predictions.parquet", "_SUCCESS").unlink()
-    assert_same_rows(studies.price_study(spark, f"{out}/no-raw-tables-here", out).toArrow(), priced)
+    earlier_stages = {file for file in Path(out).glob("*.parquet/part-*") if "predictions" not in file.parent.name}
+    assert_same_rows(studies.price_study(spark, data_dir, out).toArrow(), priced)
+    assert earlier_stages and all(file.exists() for file in earlier_stages)
+
+    assert tuples(studies.price_study(spark, data_dir, out, {"plain": Linear()}).select("model").distinct()) == [("plain",)]
+    assert 0 < studies.price_study(spark, tiny_dir, out, {"plain": Linear()}).count() < priced.num_rows / 2
