@@ -26,8 +26,10 @@ DISGUISES = {
 
 
 @pytest.fixture(scope="module")
-def model(spark, data_dir):
-    return fit_toxicity(read_documents(spark, data_dir), read_labels(spark, data_dir))
+def model(spark, data_root):
+    """Fitted on enough labels that every insult is sometimes the only one in its text."""
+    folder = str(data_root / "sf0.1")
+    return fit_toxicity(read_documents(spark, folder), read_labels(spark, folder))
 
 
 def test_disguises_are_undone_and_scored(model):
