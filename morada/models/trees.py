@@ -18,6 +18,8 @@ from morada.session import collect_at_most, concurrently, shared_folder, small_t
 from morada.sources.tables import table_path, write_table
 
 _ROWS_PER_TASK = 20_000
+# A sample of fewer rows can come out empty, and Spark ML then grows a tree that predicts 0.
+_MIN_ROWS_TO_SAMPLE = 25
 _MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 
 
@@ -77,14 +79,14 @@ class TreeLearner(ABC):
         return [fit.predict(held_out).selectExpr(mae("preco", "prediction")).first()[0] for fit in fits]
 
     @abstractmethod
-    def _estimator(self) -> RandomForestRegressor | GBTRegressor:
+    def _estimator(self, sampled: bool) -> RandomForestRegressor | GBTRegressor:
         """The Spark ML estimator, with the settings of its own kind."""
 
     def _fit_market(self, rows: DataFrame, market: str, size: int) -> RandomForestRegressionModel | GBTRegressionModel:
         """Spark ML draws its samples by partition and position, so both are made to depend on the rows alone."""
         vectors = _market_vectors(rows, market).select("url", "vector", "preco")
         arranged = vectors.repartition(math.ceil(size / _ROWS_PER_TASK), "url").sortWithinPartitions("url")
-        estimator = self._estimator().setParams(
+        estimator = self._estimator(size >= _MIN_ROWS_TO_SAMPLE).setParams(
             featuresCol="vector",
             labelCol="preco",
             maxDepth=self.max_depth,
@@ -112,8 +114,9 @@ class Forest(TreeLearner):
         means = (f"({' + '.join(f'tree_{number}' for number in range(size))}) / {size}" for size in sizes)
         return list(votes.selectExpr(*(mae("preco", mean) for mean in means)).first())
 
-    def _estimator(self) -> RandomForestRegressor:
-        return RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy=str(float(self.input_share)))
+    def _estimator(self, sampled: bool) -> RandomForestRegressor:
+        share = str(float(self.input_share))
+        return RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy=share, bootstrap=sampled)
 
 
 @dataclass(frozen=True)
@@ -131,10 +134,9 @@ class Boosting(TreeLearner):
         errors = model.evaluateEachIteration(_market_vectors(held_out, market), "absolute")
         return [errors[size - 1] for size in sizes]
 
-    def _estimator(self) -> GBTRegressor:
-        return GBTRegressor(
-            maxIter=self.trees, stepSize=self.learning_rate, subsamplingRate=self.row_share, lossType="squared"
-        )
+    def _estimator(self, sampled: bool) -> GBTRegressor:
+        share = self.row_share if sampled else 1.0
+        return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate, subsamplingRate=share, lossType="squared")
 
 
 def _market_vectors(rows: DataFrame, market: str) -> DataFrame:
