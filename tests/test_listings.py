@@ -150,3 +150,39 @@ def test_funnel_ends_at_the_built_table(spark, data_dir, out):
     built = listings.build_located_listings(spark, data_dir, out)
     funnel = spark.read.parquet(f"{out}/funnel.parquet")
     assert tuples(funnel, "transacao", "clean_rows") == tuples(built.groupBy("transacao").count())
+
+
+def test_an_appended_table_is_merged_in_tiers_and_makes_up_for_a_stop(spark, out):
+    stored = BatchTable(spark, out, "n int", snapshot_every=2)
+    for batch in range(5):
+        stored.commit(frame(spark, "n int", [(batch,)]), batch)
+        if batch == 1:
+            next(Path(out).glob("*-merged01-*/_SUCCESS")).unlink()
+            assert not stored.commit(frame(spark, "n int", [(99,)]), 1) and any(Path(out).glob("*-merged01-*/_SUCCESS"))
+    assert (stored.next_batch(), tuples(stored.read())) == (5, [(n,) for n in range(5)])
+    assert {Path(file).parent.name[11:21] for file in stored.read().inputFiles()} == {"3-merged02", "4-changes"}
+
+
+def test_the_fallback_takes_the_closest_street_however_the_address_is_typed(spark, tmp_path, out):
+    known = {"Rua Marca, 10": 1.0, "Rua Amara, 10": 2.0, "Rua Amara, 12": 2.0, "Rua Doutor Azul, 1100": 3.0}
+    gazetteer = [{"endereco": f"{a} - Centro, Porto - QB", "longitude": x, "latitude": x} for a, x in known.items()]
+    cases = {
+        "RUA MARCA, 10 - Centro, Porto - QB": ("exact", 1.0),
+        "Rua Marta, 10 - Centro, Porto - QB": ("address", 1.0),
+        "Rua Doutor Azul, 1100, Centro, Porto - QB": ("address", 3.0),
+        "Rua Doutor Azul, 1100, Porto - QB": ("address", 3.0),
+        "Rua Doutor Azul, 1100 - Centor, Porto - QB": ("address", 3.0),
+        "R. Dr. Azul, nº 1.100, apto 302, Praia, Portto/QB": ("address", 3.0),
+        "Rua Doutor Azul 1100": ("address", 3.0),
+        "a combinar": ("none", None),
+        None: ("none", None),
+    }
+    payload = {"preco": "9", "floorSize": "5"}
+    owned = [{"url": f"/{n}", "content": payload | {"endereco": text}} for n, text in enumerate(cases)]
+    scraped = [{"url": "/0", "content": payload}, {"url": "/dear", "content": payload | {"preco": "90"}}]
+    data = write_inputs(
+        tmp_path, gazetteer=gazetteer[:1], street_gazetteer=gazetteer[1:], detail_records=scraped, owner_records=owned
+    )
+    built = listings.build_listings_with_fallback(spark, data, out)
+    assert [row[1:] for row in tuples(built, "url", "match_level", "longitude")] == list(cases.values())
+    assert tuples(spark.read.parquet(f"{out}/funnel.parquet")) == [("aluguel", 11, 9, 6, 2)]

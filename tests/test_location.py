@@ -135,3 +135,16 @@ def test_rejected_features_get_a_reason(spark, tmp_path, out):
 def test_spatial_joins_are_equi_joins_in_the_jvm(spark, tiny_dir, job):
     plan = physical_plan(job(spark, tiny_dir))
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoop", "Python", "Arrow"))
+
+
+def test_a_wide_radius_counts_whole_cells_instead_of_pairing_with_their_services(spark, tmp_path, monkeypatch):
+    places, schools = np.random.default_rng(0).normal([-43.2, -22.9], 0.2, (2, 1000, 2))
+    data = write_inputs(tmp_path, geo_features=services_at("escolas", schools), located_listings=listings_at(places))
+    search, pairs = proximity._search, []
+    monkeypatch.setattr(proximity, "_search", lambda *arguments: pairs.append(search(*arguments)) or pairs[-1])
+    counts = [count for _, count in tuples(location.services_within_radius(spark, data, 50_000), "listing_id", "escolas")]
+
+    (x, y), (sx, sy) = np.radians(places).T[:, :, None], np.radians(schools).T
+    haversines = np.sin((y - sy) / 2) ** 2 + np.cos(y) * np.cos(sy) * np.sin((x - sx) / 2) ** 2
+    assert counts == (2 * 6_371_008.8 * np.arcsin(haversines**0.5) <= 50_000).sum(axis=1).tolist()
+    assert pairs[0].count() < sum(counts) / 20
