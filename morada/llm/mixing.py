@@ -35,6 +35,19 @@ class Mix:
     documents: DataFrame
     quotas: DataFrame
     spans: DataFrame
+    stretches: DataFrame
+    seed: int
+
+    def repeat_whole(self, docs: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The `columns` of each row of the planned table as often as it is taken, rounded to whole texts.
+
+        That number changes at only a few places of a source's ring, which `stretches` lists. Every row can
+        work out its own place, so no text is shuffled.
+        """
+        rows = keyed(docs.where(docs["text"].rlike(WORD)), f"{group_key('source')} AS source_key", *columns)
+        placed = _with_ring_places(attach(rows, stage(self.stretches), ["source_key"], KEY), self.seed)
+        times = "array_max(filter(stretches, it -> struct(arc, draw) BETWEEN it.low AND it.high).times)"
+        return derive(placed, _copy=f"explode(array_repeat(0, {times}))").select(*columns)
 
 
 def mix_sources(
@@ -66,9 +79,9 @@ def mix_sources(
     allotted = derive(won, allotted=f"least(coalesce(blocks, 0) * {block_tokens}, supply)")
 
     selected = _select_blocks(sizes, stage(allotted.drop("source", "blocks")), block_tokens, max_repeats, seed)
-    taken = "aggregate(passes, 0L, (words, pass) -> words + pass.stop - pass.start) AS taken"
-    documents = selected.selectExpr(*KEY, "doc_id", "source", "size", "source_size", "target", taken)
-    return Mix(documents, quotas.drop("source_key"), _spans(selected, seats, block_tokens))
+    selected = derive(selected, taken="aggregate(passes, 0L, (words, pass) -> words + pass.stop - pass.start)")
+    documents = selected.select(*KEY, "doc_id", "source", "size", "source_size", "target", "taken")
+    return Mix(documents, quotas.drop("source_key"), _spans(selected, seats, block_tokens), _stretches(selected), seed)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -129,13 +142,17 @@ def _select_blocks(sizes: DataFrame, sources: DataFrame, block_tokens: int, max_
     origin = f"ring_offset - {first_block} * {block_tokens} + lap * source_size"
     visit = f"struct({origin} AS origin, greatest({origin}, 0) AS start, least({origin} + size, allotted) AS stop)"
     passes = f"filter(transform(sequence(0, {max_repeats}), lap -> {visit}), pass -> pass.start < pass.stop)"
-    return derive(_with_ring_offsets(rows, seed), passes=passes)
+    wraps = f"ring_offset + size / 2 < {first_block} * {block_tokens}"
+    return derive(_with_ring_offsets(_with_ring_places(rows, seed)), passes=passes, wraps=wraps)
 
 
-def _with_ring_offsets(rows: DataFrame, seed: int) -> DataFrame:
-    """A running sum in two levels: a source of n rows has √n arcs of about √n rows, so no window holds all of it."""
+def _with_ring_places(rows: DataFrame, seed: int) -> DataFrame:
     drawn = derive(rows, draw=f"xxhash64({literal(seed)}, {listed(KEY)})")
-    drawn = derive(drawn, arc="pmod(draw, ceil(sqrt(source_rows)))")
+    return derive(drawn, arc="pmod(draw, ceil(sqrt(source_rows)))")
+
+
+def _with_ring_offsets(drawn: DataFrame) -> DataFrame:
+    """A running sum in two levels: a source of n rows has √n arcs of about √n rows, so no window holds all of it."""
     arcs = drawn.groupBy("source_key", "arc").agg(*named(size="sum(size)"))
     before_arc = f"sum(size) OVER (PARTITION BY source_key ORDER BY arc {_EARLIER_ROWS}) AS before_arc"
     within_arc = f"sum(size) OVER (PARTITION BY source_key, arc ORDER BY draw, {listed(KEY)} {_EARLIER_ROWS})"
@@ -143,6 +160,14 @@ def _with_ring_offsets(rows: DataFrame, seed: int) -> DataFrame:
     return derive(placed, ring_offset=f"coalesce(before_arc, 0) + coalesce({within_arc}, 0)")
 
 
+def _stretches(selected: DataFrame) -> DataFrame:
+    """Per source, the runs of its ring that are taken equally often, before and after its first block."""
+    runs = derive(selected.where("size > 0"), times="int(round(taken / size))")
+    ends = named(low="min(struct(arc, draw))", high="max(struct(arc, draw))")
+    runs = runs.groupBy("source_key", "source_rows", "wraps", "times").agg(*ends)
+    return runs.groupBy("source_key", "source_rows").agg(*named(stretches="collect_list(struct(low, high, times))"))
+
+
 def _spans(selected: DataFrame, seats: DataFrame, block_tokens: int) -> DataFrame:
     passes = selected.selectExpr(*KEY, "doc_id", "source_key", "inline(passes)")
     pieces = derive(passes, turn=f"explode(sequence(start div {block_tokens}, (stop - 1) div {block_tokens}))")

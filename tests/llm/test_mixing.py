@@ -68,6 +68,12 @@ def test_spans_fill_the_blocks_with_what_is_taken(mix):
     assert not any(taken.values())
 
 
+def test_whole_documents_come_as_often_as_they_are_taken(spark, mix):
+    planned = tuples(mix.documents.where("size > 0"), "doc_id", "taken", "size")
+    expected = [(doc_id,) for doc_id, taken, size in planned for _ in range(int(taken / size + 0.5))]
+    assert tuples(mix.repeat_whole(documents(spark, ROWS), ["doc_id"])) == expected
+
+
 def test_only_the_seed_changes_the_selection(spark, mix):
     chosen = tuples(mix.documents, "doc_id", "taken")
     assert tuples(plan(spark, ROWS[::-1]).documents, "doc_id", "taken") == chosen
