@@ -7,7 +7,7 @@ texts, null ids, languages and sources, repeated rows and empty tables are treat
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morada.functions.sql import derive, named
+from morada.functions.sql import derive
 from morada.llm.corpus import KEY, WORD, group_key, keyed, read_documents, read_labels
 from morada.llm.jobs import SOURCE_WEIGHTS
 from morada.llm.line_dedup import remove_shared_blocks
@@ -48,11 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row as often as the mix takes it. Texts stay whole, so the few that it takes in part are rounded."""
-    keys, source_key = [*KEY, "source_key"], group_key("source")
-    taken = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents.where("size > 0")
-    times = derive(taken, source_key=source_key).groupBy(*keys).agg(*named(times="int(round(sum(taken) / sum(size)))"))
-    chosen = attach(keyed(docs, *COLUMNS, f"{source_key} AS source_key"), stage(times.where("times > 0")), keys, KEY)
-    return derive(chosen, repeat="explode(sequence(1, times))").select(*COLUMNS)
+    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).repeat_whole(docs, COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
