@@ -59,13 +59,13 @@ def remove_repeated_units(
 
     units = map_slices(keyed(docs, "text"), split, f"{KEY_SCHEMA}, start int, stop int, high bigint, low bigint")
     evidence = named(evidence="sort_array(collect_set(struct(start, stop, earliest.doc_rank AS origin)))")
-    return cut_documents(docs, _later_occurrences(units).groupBy(*KEY).agg(*evidence), long_stretches, carry)
+    return cut_documents(docs, _later_occurrences(stage(units)).groupBy(*KEY).agg(*evidence), long_stretches, carry)
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """The units that begin after the end of their `earliest` occurrence.
 
-    Most units are unique. Counting half the digest first rules them out without storing them.
+    Most units are unique. Counting half the digest rules them out before anything is sorted.
     """
     place = [*KEY, "start"]
     common = stage(units.groupBy("high").agg(*named(occurrences="count(*)")).where("occurrences > 1"))
