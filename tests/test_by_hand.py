@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from morada.models.evaluation import correlations
-from morada.plans import crawl, listings, model_logs, preparation
-from tests.support import INF, NAN, at, frame, tuples, write_inputs
+from morada.plans import crawl, listings, maps, model_logs, preparation, reports
+from tests.support import INF, NAN, at, frame, polygon, tuples, write_inputs
+
+COMPLETE = {"preco": 10.0, "area": 5.0, "longitude": 1.0, "latitude": 1.0}
 
 
 def test_a_stored_crawl_keeps_every_page_and_the_last_error_and_is_scanned_unchanged(spark, tmp_path, out):
@@ -72,3 +74,99 @@ def test_models_are_ranked_on_the_listings_that_all_priced(spark, tmp_path):
 def test_correlation_keeps_its_sign_at_any_magnitude(spark, unit):
     rows = frame(spark, "transacao string, preco double, iptu double", [("a", n, (9 - n) * unit) for n in (1.0, 2.0, 5.0)])
     assert tuples(correlations(rows, ["preco", "iptu"]), "n", "correlation") == [(3, pytest.approx(-1))]
+
+
+def test_located_listings_need_both_coordinates_and_a_scan_keeps_its_market(spark, tmp_path):
+    rows = [COMPLETE | {"url": "/a"}, {"url": "/b", "longitude": 2.0}, COMPLETE | {"transacao": "venda"}]
+    data = write_inputs(tmp_path, located_listings=[*rows, rows[2] | {"latitude": NAN}])
+    assert tuples(maps.scan_located_listings(spark, data)) == [(1, "/a", 1.0, 1.0), (2, "/b", 2.0, None)]
+    assert tuples(maps.filter_located(spark, data), "listing_id", "label") == [(1, "/a"), (3, None)]
+
+
+def test_a_cell_is_long_from_twelve_code_points(spark, tmp_path):
+    rows = [{"url": "🏠" * 11, "endereco": " " * 12}, {"tipo": "e\u0301" * 6}]
+    assert tuples(reports.long_cells(spark, write_inputs(tmp_path, located_listings=rows))) == [
+        (1, "endereco", " " * 12, "markdown"),
+        (2, "tipo", "e\u0301" * 6, "markdown"),
+    ]
+
+
+def test_regions_are_numbered_by_code_point(spark, tmp_path):
+    rows = [{"layer": "bairros", "attributes": {"regiao_adm": name}} for name in ("a", "Z", None, "Á", "a")]
+    data = write_inputs(tmp_path, geo_features=[*rows, {"layer": "favelas", "attributes": {"regiao_adm": "A"}}])
+    classes = maps.region_classes(spark, data)
+    assert tuples(classes, "feature_id", "color_class") == [(1, 1), (2, 0), (3, None), (4, 2), (5, 1)]
+
+
+def test_tiles_at_the_middle_and_the_western_edge_of_the_map(spark, tmp_path):
+    places = [(0.001, -0.001), (0.003, -0.003), (-180.0, 0.001), (180.0, 0.0), (0.0, 86.0)]
+    data = write_inputs(tmp_path, located_listings=[{"longitude": x, "latitude": y} for x, y in places])
+    assert tuples(maps.map_tile_counts(spark, data), "zoom", "tile_x", "tile_y", "listings", "longitude") == [
+        tile
+        for zoom, half in {12: 2048, 13: 4096, 14: 8192, 15: 16384, 16: 32768}.items()
+        for tile in [(zoom, 0, half - 1, 1, -180.0), (zoom, half, half, 2, pytest.approx(0.002))]
+    ]
+
+
+def test_the_median_rate_is_taken_over_each_records_own(spark, tmp_path):
+    records = [{"content": {"preco": p, "floorSize": a}} for p, a in [("100", "10"), ("600", "20"), ("0", "5")]]
+    summary = reports.price_per_m2_summary(spark, write_inputs(tmp_path, detail_records=records))
+    assert tuples(summary.drop("finalidade")) == [("aluguel", "nao_identificado", 2, 350.0, 15.0, 20.0)]
+
+
+def test_overlapping_neighbourhoods_leave_everything_to_the_lower_id(spark, tmp_path):
+    square = polygon("bairros", [(0.9, 0.9), (0.9, 1.1), (1.1, 1.1), (1.1, 0.9), (0.9, 0.9)], name="Centro")
+    schools = [{"layer": "escolas", "point": {"x": x, "y": 1.0}} for x in (1.0, 5.0)]
+    rows = [COMPLETE | {"url": "/a"}, COMPLETE | {"url": "/b", "transacao": "venda", "preco": 2400.0}]
+    data = write_inputs(tmp_path, located_listings=rows, geo_features=[square, square, *schools])
+    assert tuples(reports.neighbourhood_profile(spark, data)) == [
+        (1, "Centro", 0, 1, 0, 1, 1, 2.0, 480.0, 0.05),
+        (2, "Centro", 0, 0, 0, 0, 0, None, None, None),
+    ]
+
+
+def test_a_price_on_the_fence_stays_in_the_training_set(spark, tmp_path):
+    # The quartiles are 20 and 40, so the upper fence is 70.
+    prices = {"aluguel": [10.0, 20.0, 30.0, 40.0, 70.0], "venda": [10.0, 20.0, 30.0, 40.0, 71.0, NAN]}
+    rows = [COMPLETE | {"url": f"/{m}/{p}", "transacao": m, "preco": p} for m in prices for p in prices[m]]
+    data = write_inputs(tmp_path, located_listings=[*rows, rows[0], COMPLETE])
+    kept = tuples(preparation.prepare_training_set(spark, data), "listing_id")
+    assert kept == [(n,) for n in (2, 3, 4, 5, 6, 7, 8, 9, 12)]
+
+
+def test_a_category_of_test_rows_alone_gets_no_indicator(spark, tmp_path):
+    rows = [COMPLETE | {"url": "/a", "tipo": "casa"}, COMPLETE | {"url": "/e", "tipo": "apartamento"}]
+    assert tuples(preparation.one_hot_encode(spark, write_inputs(tmp_path, located_listings=rows))) == [
+        (1, "finalidade", 0, "residencial", 1),
+        (1, "tipo", 0, "casa", 1),
+        (2, "finalidade", 0, "residencial", 1),
+        (2, "tipo", 0, "casa", 0),
+    ]
+
+
+def test_errors_of_four_bedrooms_and_more_are_one_segment(spark, tmp_path):
+    guesses = [(1, 100.0, 110.0), (2, 100.0, 70.0), (3, 100.0, INF), (9, 100.0, 100.0)]
+    logged = [dict(zip(("listing_id", "y_true", "y_pred"), row, strict=True)) for row in [*guesses, guesses[0]]]
+    data = write_inputs(tmp_path, logged_predictions=logged, located_listings=[{"quartos": 4}, {"quartos": 7}, {}])
+    assert tuples(model_logs.error_by_segment(spark, data)) == [
+        ("aluguel", "a", "nao_identificado", "4+", 2, -10.0, 20.0, pytest.approx(20), pytest.approx(20))
+    ]
+
+
+def test_only_unlogged_trials_are_pending(spark, tmp_path):
+    logged = {1: [0, *range(2, 242), 999], 2: range(243)}
+    trials = [{"run_id": run, "trial_no": n, "mae": NAN} for run in logged for n in logged[run]]
+    assert tuples(model_logs.pending_trials(spark, write_inputs(tmp_path, tuning_trials=trials))) == [
+        (1, 1, 0.001, 1, 32, "relu", 0.3),
+        (1, 242, 0.1, 3, 128, "sigmoid", 0.5),
+    ]
+
+
+def test_effects_count_divergence_and_average_only_finite_scores(spark, tmp_path):
+    scores = [(0.001, 2.0, 0.25), (0.001, 1.0, 0.75), (0.1, NAN, -INF)]
+    trials = [{"run_id": 1, "trial_no": n, "lr": lr, "mae": mae, "r2": r2} for n, (lr, mae, r2) in enumerate(scores)]
+    effects = model_logs.hyperparameter_effects(spark, write_inputs(tmp_path, tuning_trials=trials * 2))
+    assert tuples(effects.where("axis = 'lr'").drop("transacao", "axis")) == [
+        ("0.001", 2, 0, 0.5, 0.25, 1),
+        ("0.1", 1, 1, None, None, 0),
+    ]
