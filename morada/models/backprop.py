@@ -60,10 +60,12 @@ def backward(
     targets: np.ndarray,
     gradients: Layers,
     dropout_masks: Sequence[np.ndarray] = (),
+    input_gradient: np.ndarray | None = None,
 ) -> np.ndarray:
     """Write the gradient of the mean squared error into `gradients`, and return each row's error.
 
-    Dropout masks, if given, multiply the outputs of the second and later hidden layers.
+    Dropout masks, if given, multiply the outputs of the second and later hidden layers. `input_gradient`,
+    if given, receives the gradient with respect to the inputs.
     """
     activate, slope_at = ACTIVATIONS[activation]
     signals, slopes = [inputs], []
@@ -85,6 +87,8 @@ def backward(
             kernel = layers[depth][0].mT
             blame = blame * kernel if blame.shape[-1] == 1 else blame @ kernel
             blame *= slopes[depth - 1]
+    if input_gradient is not None:
+        np.matmul(blame, layers[0][0].mT, out=input_gradient)
     return errors[..., 0]
 
 

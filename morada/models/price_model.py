@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from morada.functions.sql import derive
 from morada.models.base import Learner, Regressor
 from morada.models.dataset import Dataset
+from morada.models.embedding import EmbeddingModels
 from morada.models.features import Preparation
 from morada.models.linear import Linear, LinearModels
 from morada.models.networks import NetworkModels
@@ -28,7 +29,7 @@ MODEL_FAMILIES: dict[str, Learner] = {
 }
 
 _KIND = "kind string, groups int"
-_REGRESSOR_TYPES = {kind.TABLE: kind for kind in (LinearModels, TreeModels, NetworkModels)}
+_REGRESSOR_TYPES = {kind.TABLE: kind for kind in (LinearModels, TreeModels, NetworkModels, EmbeddingModels)}
 
 
 @dataclass(frozen=True)

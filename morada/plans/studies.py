@@ -1,23 +1,26 @@
-"""Questions that take several models, or look inside one."""
+"""Questions that take several models, look inside one, or judge asking prices."""
 
 from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morada.functions.sql import derive
+from morada.functions.sql import derive, named
 from morada.models.base import Learner
 from morada.models.dataset import Dataset, assign_split
+from morada.models.embedding import Embedding
 from morada.models.evaluation import fit_all, mark_best, predict_with_each, score, score_across_seeds
 from morada.models.explanation import contributions, shuffle_importance
-from morada.models.features import LOCATION, STRUCTURE, add_log_distances
+from morada.models.features import LOCATION, STRUCTURE, Inputs, add_log_distances
 from morada.models.linear import Linear, apply_lines, gather_moments
 from morada.models.price_model import MODEL_FAMILIES, save_models
 from morada.models.tuning import refit_winners
+from morada.operators.comparables import ALIKE, add_comparables
 from morada.operators.enrichment import add_location_features
-from morada.plans.stages import enriched_dataset, screen_records, structure_dataset
+from morada.operators.joins import join_summary
+from morada.plans.stages import enriched_dataset, modelling_rows, screen_records, structure_dataset
 from morada.session import output_folder
-from morada.sources.tables import input_stamp, read_table, resume_table, write_table
+from morada.sources.tables import gather, input_stamp, read_table, resume_table, stage, write_table
 
 _STUDY_TABLES = ("detail_records", "gazetteer", "geo_features")
 _NONLINEAR_FAMILIES = {name: MODEL_FAMILIES[name] for name in ("forest", "boosted", "network")}
@@ -99,19 +102,37 @@ def training_consistency(
 
 def location_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test what location adds, by fitting least squares on a property's attributes, its surroundings, and both."""
-
-    def predict(part: Dataset) -> DataFrame:
-        columns, sources, lines = part.preparation.inputs.columns, part.preparation.feature_sources(), []
-        for (market,), moments in gather_moments(part.train, ["transacao"]).items():
-            for name, inputs in {"structure": STRUCTURE, "location": LOCATION, "both": STRUCTURE + LOCATION}.items():
-                used = [columns[source] in inputs.columns for source in sources[market]]
-                lines.append(({"transacao": market, "feature_set": name}, moments.solve(using=used)))
-        return apply_lines(part.test, lines, "transacao string, feature_set string", ["transacao"]).drop("features")
-
-    predictions = enriched_dataset(spark, data_dir).in_groups(predict)
+    feature_sets = {"structure": STRUCTURE, "location": LOCATION, "both": STRUCTURE + LOCATION}
+    predictions = enriched_dataset(spark, data_dir).in_groups(lambda part: _price_by_lines(part, feature_sets))
     return score(predictions, ["transacao", "feature_set"], "test_rows").drop("mape")
 
 
+def embedding_price_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings: float
+) -> DataFrame:
+    """Test whether a network that learns a vector per neighbourhood prices better than linear regression.
+
+    Gives each held-out listing's `prediction`, with its market's `mae` and the `linear_mae` of least squares
+    on the property's own attributes. Takes any `settings` of `Embedding`, and writes `models/embedding`
+    and the `neighbourhood_vectors`.
+    """
+    learner, out = Embedding(**settings), output_folder(spark, out_dir)
+
+    def study(part: Dataset) -> tuple[DataFrame, DataFrame, DataFrame]:
+        models = learner.fit(part.train)
+        save_models(out, part, {"embedding": models})
+        priced = stage(models.predict(part.test).select("listing_id", "transacao", "bairro_id", "preco", "prediction"))
+        errors, linear_errors = (
+            rows.groupBy("transacao").agg(*named(**{name: "avg(abs(prediction - preco))"}))
+            for name, rows in {"mae": priced, "linear_mae": _price_by_lines(part, {"structure": STRUCTURE})}.items()
+        )
+        return priced, errors.join(linear_errors, "transacao"), models.vectors
+
+    priced, errors, vectors = gather((study(part), part.is_last) for part in enriched_dataset(spark, data_dir).groups())
+    write_table(vectors, out, "neighbourhood_vectors")
+    return join_summary(priced, errors, ["transacao"], ["listing_id"]).select(*priced.columns, "mae", "linear_mae")
+
+
 def permutation_importance(spark: SparkSession, data_dir: str, family: str = "linear", repeats: int = 5) -> DataFrame:
     """Measure how much held-out R² a model loses when each input is shuffled."""
     learner, dataset = MODEL_FAMILIES[family], structure_dataset(spark, data_dir)
@@ -142,3 +163,40 @@ def best_value_listings(spark: SparkSession, data_dir: str, top: int = 20) -> Da
     return ranked.where(f"place <= {int(top)}").selectExpr(
         "transacao", "tipo", "bigint(place) AS place", "listing_id", "url", "preco", "prediction", "discount"
     )
+
+
+def comparable_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10, radius_m: float = 1000.0
+) -> DataFrame:
+    """Judge every clean listing's price against the nearest adverts of its market, type and number of bedrooms.
+
+    `estimate` is its area times their median price per square metre, and `price_ratio` its price over that;
+    both are null without comparables. Writes the `comparables` of each listing with their rank and distance.
+    """
+    found = add_comparables(modelling_rows(spark, data_dir, ALIKE), count, radius_m)
+    found = stage(found.select("listing_id", "transacao", "preco", "area", "comparables"))
+    ranked = found.selectExpr("listing_id", "posexplode(comparables) AS (position, it)").selectExpr(
+        "listing_id", "position + 1L AS rank", "it.comparable_id", "it.distance_m", "it.area_gap", "it.preco_m2"
+    )
+    write_table(ranked, output_folder(spark, out_dir), "comparables")
+    median = "get(rates, int((size(rates) - 1) / 2)) / 2 + get(rates, int(size(rates) / 2)) / 2"
+    valued = derive(derive(found, rates="sort_array(comparables.preco_m2)"), estimate=f"area * ({median})")
+    return valued.selectExpr(
+        "listing_id",
+        "transacao",
+        "preco",
+        "bigint(size(rates)) AS comparables",
+        "get(comparables, 0).comparable_id AS closest_id",
+        "estimate",
+        "try_divide(preco, estimate) AS price_ratio",
+    )
+
+
+def _price_by_lines(part: Dataset, feature_sets: Mapping[str, Inputs]) -> DataFrame:
+    """The held-out rows, priced once per `feature_set` by least squares on those inputs alone."""
+    columns, sources, lines = part.preparation.inputs.columns, part.preparation.feature_sources(), []
+    for (market,), moments in gather_moments(part.train, ["transacao"]).items():
+        for name, inputs in feature_sets.items():
+            used = [columns[source] in inputs.columns for source in sources[market]]
+            lines.append(({"transacao": market, "feature_set": name}, moments.solve(using=used)))
+    return apply_lines(part.test, lines, "transacao string, feature_set string", ["transacao"]).drop("features")
