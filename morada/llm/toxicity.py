@@ -41,16 +41,18 @@ class ToxicityModel:
         return sigmoid(self.bias + np.bincount(rows, self.weights[columns], len(texts)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_grams: int = 4096, max_examples: int = 20_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_grams: int = 4096, max_examples: int = 20_000, max_labels: int = 100_000
+) -> ToxicityModel:
     """Count the language model over all texts, and learn from those that `labels` marks as `toxic` 0 or 1.
 
-    All labelled texts choose the `max_grams` most telling grams. Their weights are fitted on at most
-    `max_examples` of those texts, drawn by hash. Null labels and ids are ignored, and a document is toxic
-    if any of its labels says so. Without toxic examples, every text scores below one half.
+    At most `max_labels` labelled documents choose the `max_grams` most telling grams, whose weights are
+    fitted on at most `max_examples` of them; both samples are drawn by hash. Null labels and ids are ignored,
+    and a document is toxic if any of its labels says so. Without toxic examples, every text scores below one half.
     """
     restorer = fit_restorer(docs)
     alphabet = restorer.alphabet
-    marks = stage(labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(*named(toxic="max(toxic) = 1")))
+    marks = sample_labels(docs, labels, max_labels)
     labelled = attach(docs.select("doc_id", "text"), marks, ["doc_id"], ["doc_id"])
     restored = stage(restore_texts(labelled.select("text", "toxic"), restorer))
     grams, evidence = _telling_grams(restored, alphabet, max_grams)
@@ -83,6 +85,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), score, "doc_id bigint, score double")
 
 
+def sample_labels(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """The `doc_id` and `toxic` of up to `size` labelled documents, drawn by id so that no text is shuffled."""
+    marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(*named(toxic="max(toxic) = 1"))
+    marks = stage(marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # About twice the sample passes the filter, so the task that takes the first draws stays small.
+    drawn = derive(marks, draw=f"pmod(xxhash64(doc_id), {max(marks.count(), 1)})").where(f"draw < {2 * size}")
+    return stage(drawn.orderBy("draw", "doc_id").limit(size).drop("draw"))
+
+
 def _grams(texts: list[str], alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
     """The text's number and the hash of every gram: the beginnings of each word, and each short run inside it."""
     codes = alphabet.read(texts)

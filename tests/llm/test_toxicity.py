@@ -9,7 +9,7 @@ import pytest
 
 from morada.llm import deobfuscation, jobs
 from morada.llm.corpus import read_documents, read_labels
-from morada.llm.toxicity import fit_toxicity, score_toxicity
+from morada.llm.toxicity import fit_toxicity, sample_labels, score_toxicity
 from tests.llm.support import by_id, documents, labels, stored
 from tests.support import tuples
 
@@ -82,6 +82,15 @@ def test_nothing_is_toxic_without_toxic_examples(spark, rows):
     assert len(scored) == len(rows) and all(0 < score < 0.5 for _, score in scored)
 
 
+def test_the_label_sample_is_bounded_repeatable_and_of_present_documents(spark):
+    docs = documents(spark, [(n, "a") for n in range(200)] * 2)
+    marks = labels(spark, [(n, 1, n % 2) for n in range(2000)])
+    everything, drawn = tuples(sample_labels(docs, marks, 200)), tuples(sample_labels(docs, marks, 50))
+    assert everything == [(n, n % 2 == 1) for n in range(200)]
+    assert len(drawn) == 50 and set(drawn) < set(everything)
+    assert tuples(sample_labels(docs, marks.repartition(3), 50)) == drawn
+
+
 def test_job_is_right_on_held_out_labels_and_never_reads_them(spark, corpus_dir, monkeypatch):
     scored = by_id(jobs.toxicity_scores(spark, corpus_dir))
     assert all(row["held_out"] == (zlib.crc32(str(n).encode()) % 5 == 0) for n, row in scored.items())
