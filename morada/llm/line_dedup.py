@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from morada.functions.sql import listed, named
 from morada.llm.batches import map_rows
 from morada.llm.corpus import KEY, KEY_SCHEMA, id_of, keyed
-from morada.llm.patience import align
+from morada.llm.patience import align_with_moves
 from morada.llm.units import Span, cut_documents, digests, merge_spans, split_units
 from morada.operators.joins import attach_counted
 from morada.sources.tables import stage
@@ -29,8 +29,8 @@ def remove_shared_blocks(docs: DataFrame, min_block_words: int = 10, carry: tupl
     """Delete from each document the blocks that patience diff aligns with a document of lower doc_id.
 
     A block is a run of lines that follow one another in both documents and hold `min_block_words` or
-    more; blank lines, case and spacing do not count. As in any diff, of two blocks that changed places
-    only one is aligned. A document is not compared with itself.
+    more; blank lines, case and spacing do not count. A block that changed places or comes again is found
+    too, if one of its lines is unique in the partner. A document is not compared with itself.
 
     Each row gives `doc_id`, the remaining `text`, the `removed` spans in code points of the original,
     `removed_chars`, `removed_words` and the columns in `carry`; others are ignored. Null and blank texts
@@ -119,7 +119,8 @@ def _aligned_blocks(text: str, pages: list[dict], min_words: int) -> list[Span]:
         theirs = [line for page in its_pages for line in enumerate(page["high"], page["page"] * PAGE_LINES)]
         their_hashes = [value for _, value in theirs]
         ours = sorted(position for value in set(their_hashes) for position in positions.get(value, ()))
-        matches = [(ours[i], theirs[j][0]) for i, j in align([hashes[position] for position in ours], their_hashes)]
+        aligned = align_with_moves([hashes[position] for position in ours], their_hashes)
+        matches = [(ours[i], theirs[j][0]) for i, j in aligned]
         for block in _runs(matches, lambda match: match):
             shared = lines[block[0][0] : block[-1][0] + 1]
             if sum(len(line.words) for line in shared) >= min_words:

@@ -33,6 +33,22 @@ def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]
     return sorted(matches)
 
 
+def align_with_moves(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]:
+    """As `align`, plus the blocks of `a` that changed places or come again. The pairs ascend in `a` only.
+
+    Each such block is grown in both directions from an unmatched item that occurs once in `b`.
+    """
+    partners, in_b = dict(align(a, b)), _unique_positions(b, 0, len(b))
+    for seed, item in enumerate(a):
+        if seed in partners or item not in in_b:
+            continue
+        for i, j, step in ((seed, in_b[item], 1), (seed - 1, in_b[item] - 1, -1)):
+            while 0 <= i < len(a) and 0 <= j < len(b) and i not in partners and a[i] == b[j]:
+                partners[i] = j
+                i, j = i + step, j + step
+    return sorted(partners.items())
+
+
 def _unique_positions(items: Sequence[Hashable], start: int, stop: int) -> dict[Hashable, int]:
     positions = {}
     for position in range(start, stop):

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from morada.llm import jobs
 from morada.llm.line_dedup import remove_shared_blocks
-from morada.llm.patience import align
+from morada.llm.patience import align, align_with_moves
 from morada.operators import joins
 from tests.llm.support import by_id, documents, prose, stored
 from tests.support import tuples
@@ -42,6 +42,20 @@ def test_a_unique_line_outweighs_many_common_ones():
     assert align("xaxU", "xU") == [(2, 0), (3, 1)]
 
 
+@settings(database=None)
+@given(st.text("abcdef"), st.text("abcdef"))
+def test_moves_extend_the_alignment_to_every_item_that_is_unique_in_the_partner(a, b):
+    matches = align_with_moves(a, b)
+    assert set(align(a, b)) <= set(matches) and all(a[i] == b[j] for i, j in matches)
+    assert {i for i, item in enumerate(a) if b.count(item) == 1} <= {i for i, _ in matches}
+
+
+def test_swapped_and_doubled_blocks_go_too(spark):
+    rows = [(1, lines(1, 2, 3, 4, 5, 6)), (2, lines(4, 5, 6, 20, 1, 2, 3)), (3, lines(2, 3, 4, 30, 2, 3, 4))]
+    edited = remove_shared_blocks(documents(spark, rows))
+    assert tuples(edited, "doc_id", "text") == [rows[0], (2, lines(20)), (3, lines(30))]
+
+
 def test_only_blocks_in_the_same_order_go(spark):
     rows = [
         (1, lines(99)),
