@@ -41,9 +41,12 @@ def drop_shared_blocks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that of its first document, even if the row is repeated."""
-    dropped = stage(find_near_duplicates(docs).where("NOT kept").select(*KEY))
-    firsts = attach(keyed(docs, *COLUMNS), dropped, KEY, KEY, "left_anti")
-    return latest(firsts, KEY, ["lang", "source", "n_chars"]).select(*COLUMNS)
+    verdicts = find_near_duplicates(docs).groupBy(*KEY, "kept").count()
+    exceptions, rows = stage(verdicts.where("NOT kept OR count > 1")), keyed(docs, *COLUMNS)
+    single = attach(rows, exceptions.select(*KEY), KEY, KEY, "left_anti")
+    # Choosing among repeated rows sorts their texts, which all other rows are spared.
+    repeated = attach(rows, exceptions.where("kept").select(*KEY), KEY, KEY, "left_semi")
+    return single.unionByName(latest(repeated, KEY, ["lang", "source", "n_chars"])).select(*COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
