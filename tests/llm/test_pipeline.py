@@ -2,8 +2,11 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from morada.llm.pieces import decode_pieces
+from morada.operators import joins
 from morada.sources.tables import write_table
 from tests.llm.support import documents, labels, prose
 from tests.support import tuples
@@ -41,6 +44,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, out):
     assert tuples(decode_pieces(encoded)) == tuples(mixed, "doc_id", "text")
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_one_row_stays_of_each_group_whatever_is_repeated(spark, out, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    text = prose(1, 100)
+    rows = [(1, text, "en", "a"), (1, text, "en", "b"), *[(2, f"{text} more", "en", "a")] * 2, (3, prose(3, 100))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, [*rows, (4, None), (4, None), (5, None)]), out)
+    assert tuples(kept, "doc_id", "source") == [(1, "b"), (3, None), (4, None), (5, None)]
+
+
 def test_an_empty_table_with_clashing_columns_passes_every_stage(spark, out):
     write_table(labels(spark, []), out, "labels")
     for name, apply in corpus_pipeline.STAGES:
