@@ -6,32 +6,32 @@ from morada.functions.numbers import is_positive
 from morada.models.saved_networks import first_of_each_market, price_listings, usable_networks
 from morada.operators.geocoding import geocode, known_addresses
 from morada.operators.latest import latest_with_totals
-from morada.operators.normalization import normalize
+from morada.operators.normalization import RECORD_URL, normalize
 from morada.session import materialize
 from morada.sources.batch_table import BatchTable
-from morada.streaming.sinks import RunningJob, keep_appending, store_batches
+from morada.streaming.sinks import RunningJob, store_batches
 
 
 def follow_listings(records: DataFrame, gazetteer: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Keep the table `listings`: the latest typed record of every URL, with coordinates and its number of `scrapes`.
 
-    Only the listings that a batch touches are geocoded and written.
+    Only the listings that a batch touches are geocoded and written. Records without a URL belong to no
+    listing, and go unchanged to the table `unlinked`. One stream writes both, so they advance together.
     """
     typed = normalize(records).where("url IS NOT NULL").dropDuplicates(["record_id"])
     current = latest_with_totals(typed, ["url"], ["scraped_at", "record_id"], scrapes="count(*)")
+    without_url = records.where(f"{RECORD_URL} IS NULL").selectExpr("struct(*) AS record")
     schema = f"{typed.schema.toNullable().toDDL()}, longitude double, latitude double, scrapes bigint"
-    table = BatchTable(records.sparkSession, f"{folder}/listings", schema, ["url"])
+    listings = BatchTable(records.sparkSession, f"{folder}/listings", schema, ["url"])
+    unlinked = BatchTable.like(records, f"{folder}/unlinked")
     addresses = materialize(known_addresses(gazetteer))
 
     def store(batch: DataFrame, number: int) -> None:
-        table.commit(geocode(batch, addresses), number)
+        listings.commit(geocode(batch.where("record IS NULL").drop("record"), addresses), number)
+        unlinked.commit(batch.where("record IS NOT NULL").select("record.*"), number)
 
-    return RunningJob(store_batches(current, store, folder, interval), table.read)
-
-
-def set_aside_unlinked(records: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
-    """Keep the table `records` of those that have no URL and so belong to no listing."""
-    return keep_appending(records.where("url_imovel IS NULL AND url IS NULL"), folder, "records", interval)
+    changes = current.unionByName(without_url, allowMissingColumns=True)
+    return RunningJob(store_batches(changes, store, folder, interval), listings.read)
 
 
 def score_new_listings(records: DataFrame, networks: DataFrame, folder: str, interval: str | None = None) -> RunningJob:

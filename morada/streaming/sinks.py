@@ -29,13 +29,6 @@ class RunningJob(NamedTuple):
         return self.read()
 
 
-def keep_appending(rows: DataFrame, folder: str, name: str, interval: str | None) -> RunningJob:
-    """Add every row of a stream to the table `name`, through Spark's own exactly-once file sink."""
-    path = f"{folder}/{name}"
-    query = _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), folder, interval)
-    return RunningJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
-
-
 def keep_current(changes: DataFrame, keys: Sequence[str], folder: str, name: str, interval: str | None) -> RunningJob:
     """Upsert the rows that each batch changes in a streaming aggregate into the table `name`."""
     table = BatchTable.like(changes, f"{folder}/{name}", keys)

@@ -73,6 +73,19 @@ def test_an_older_record_is_counted_but_does_not_overwrite(spark, run_with_crash
     assert tuples(stored, "record_id", "preco", "longitude", "scrapes") == [(1, None, 1.0, 2)]
 
 
+def test_a_replayed_batch_sets_each_record_aside_once(spark, run_with_crashes, tmp_path):
+    gazetteer = table(spark, "gazetteer", [])
+    first, second = ({"record_id": n, "url_imovel": None, "url": None, "content": {"preco": str(n)}} for n in (1, 2))
+    stored = run_with_crashes(
+        "detail_records",
+        lambda records, folder: listings.follow_listings(records, gazetteer, folder),
+        [first],
+        [second, {"record_id": 3, "url": "/a"}],
+    )
+    unlinked = spark.read.parquet(f"{tmp_path}/job/unlinked/*").selectExpr("record_id", "content['preco']")
+    assert tuples(unlinked) == [(1, "1"), (2, "2")] and tuples(stored, "record_id") == [(3,)]
+
+
 def test_banner_keeps_the_latest_time_not_the_last_line(run_with_crashes):
     newer, older = ({"fonte": "a", "linha": f"2024-11-0{day} 14:03:09.9-03:00"} for day in (5, 4))
     banners = run_with_crashes("refresh_log", freshness.follow_refresh_log, [newer], [older, {"fonte": "b"}])
@@ -123,7 +136,7 @@ def test_replayed_queue_holds_the_first_sighting_of_every_card(spark, data_dir):
 def test_records_without_a_url_are_set_aside(spark, data_dir, out):
     streams.stream_latest_listings(spark, data_dir, out)
     unlinked = read_table(spark, data_dir, "detail_records").where("coalesce(url_imovel, url) IS NULL")
-    assert tuples(spark.read.parquet(f"{out}/unlinked/records"), "record_id") == tuples(unlinked, "record_id")
+    assert tuples(spark.read.parquet(f"{out}/unlinked/*"), "record_id") == tuples(unlinked, "record_id")
 
 
 def test_a_restart_scores_each_record_once(spark, tiny_dir, run_with_crashes):
