@@ -86,6 +86,13 @@ def saved_models(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if is_finished(spark, table_path(f"{folder}/models/{name}", "kind"))]
 
 
+def families_to_fit(spark: SparkSession, folder: str) -> dict[str, Learner]:
+    """All families if the folder has no complete model, and otherwise those whose saving was cut short."""
+    begun, saved = child_names(spark, f"{folder}/models"), saved_models(spark, folder)
+    wanted = set(begun) - set(saved) if saved else MODEL_FAMILIES
+    return {name: learner for name, learner in MODEL_FAMILIES.items() if name in wanted}
+
+
 def named_weights(preparation: Preparation, lines: LinearModels) -> DataFrame:
     """The intercept and the weight of each input of linear models, as `transacao`, `term` and `weight`."""
     rows = ({"transacao": market, "weights": [line.intercept, *line.weights]} for market, line in lines.markets.items())

@@ -52,6 +52,16 @@ def test_saved_models_of_every_family_price_across_groups_and_stay_unchanged(spa
         assert priced[*key] == pytest.approx(prediction)
 
 
+def test_a_model_whose_saving_was_cut_short_is_fitted_and_the_others_are_kept(spark, tmp_path, out):
+    data = write_inputs(tmp_path, located_listings=listings_of(1), geo_features=[])
+    training.linear_regression(spark, data, out)
+    files = sorted(Path(out, "models", "linear").rglob("*"))
+    Path(out, "models", "ridge").mkdir()
+    priced = training.price_with_saved_models(spark, data, out)
+    assert tuples(priced.groupBy("model").count()) == [("linear", 30), ("ridge", 30)]
+    assert sorted(Path(out, "models", "linear").rglob("*")) == files
+
+
 def test_five_thousand_categories_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(features, "MAX_BROADCAST_ROWS", 1000)
     rows = spark.range(5000).selectExpr("id", "'venda' AS transacao", "lpad(id, 4, '0') AS tipo")
