@@ -34,6 +34,7 @@ FINEST_LEVEL = 17
 MAX_TOP_CELLS = 256
 MAX_POINTS_PER_CELL = 256
 MAX_EDGES_PER_CELL = 4096
+EDGES_PER_STRETCH = 8
 
 # Over this many degrees, a chord stays within a centimetre of the edge that it stands for.
 _EDGE_PIECE_DEGREES = 0.005
@@ -66,7 +67,8 @@ def nearby_points(
     targets = spots.selectExpr(
         "layer", f"{_node(_TARGET_LEVEL, 'id', '0L')} AS node", "anchor AS low", "anchor AS high", "anchor", "copies"
     )
-    pairs = _search(places, targets, len(layers), radius_m, math.inf if nearest else 0.0, MAX_POINTS_PER_CELL)
+    limit_m = math.inf if nearest else 0.0
+    pairs = _search(places, materialize(targets), len(layers), radius_m, limit_m, MAX_POINTS_PER_CELL)
     findings = {}
     for number, layer in enumerate(layers):
         chord = f"if(layer = {number}, chord, NULL)"
@@ -78,40 +80,81 @@ def nearby_points(
 
 def boundary_distances(places: DataFrame, polygons: DataFrame, limit_m: float) -> DataFrame:
     """The `distance_m` from each distinct place to the closest point of any polygon's boundary, if within the limit."""
-    pairs = _search(places, _edge_pieces(polygons), 1, 0.0, limit_m, MAX_EDGES_PER_CELL)
+    pairs = _pieces_near(places, materialize(_stretches(polygons)), limit_m)
     # A piece runs from its anchor to the opposite corner of its box.
-    along, offset = "(low.{0} + high.{0} - 2 * anchor.{0})", "(position.{0} - anchor.{0})"
-    projection = f"try_divide({_total(f'{offset} * {along}')}, {_total(f'{along} * {along}')})"
-    pairs = derive(pairs, share=f"least(greatest({projection}, 0D), 1D)")
-    closest = pairs.groupBy(*PLACE).agg(*named(chord=f"min({_length(f'{offset} - share * {along}')})"))
+    to_piece = _to_segment("position", "(low.{0} + high.{0} - 2 * anchor.{0})")
+    closest = pairs.groupBy(*PLACE).agg(*named(chord=f"min({to_piece})"))
     distances = closest.selectExpr(*PLACE, f"{arc_of_chord('chord')} AS distance_m")
     return distances.where(f"distance_m <= {literal(limit_m)}")
 
 
-def _edge_pieces(polygons: DataFrame) -> DataFrame:
-    edges = polygons.selectExpr(f"inline({boundary_edges('geometry')})")
-    edges = edges.where(f"{on_earth('x1', 'y1')} AND {on_earth('x2', 'y2')}").distinct()
+def _pieces_near(places: DataFrame, stretches: DataFrame, limit_m: float) -> DataFrame:
+    """Pair each place with the pieces of only those stretches that can hold its closest point."""
+    capacity = math.ceil(MAX_EDGES_PER_CELL / EDGES_PER_STRETCH)
+    bounds = _search(places, stretches.drop("pieces", "tip", "bulge"), 1, 0.0, limit_m, capacity).selectExpr(
+        *PLACE,
+        "node",
+        f"{_length('greatest(low.{0} - position.{0}, position.{0} - high.{0}, 0D)')} AS to_box",
+        f"{_length('position.{0} - anchor.{0}')} AS to_anchor",
+    )
+    in_range = bounds.where(f"to_box <= {chord_of_arc(literal(float(limit_m)))}")
+    near = derive(in_range, reach=f"min(to_anchor) OVER (PARTITION BY {listed(PLACE)})").where("to_box <= reach")
+    near = materialize(derive(near.select(*PLACE, "node", "reach"), position=cartesian(*PLACE)))
+    found = salted_join(near, stretches.select("node", "anchor", "tip", "bulge", "pieces"), ["node"], PLACE, "inner")
+    # The box around a slanting stretch is mostly empty, so its line gives a much tighter bound.
+    opened = found.where(f"{_to_segment('position')} <= reach + bulge + {literal(_ROUNDING_SLACK_M)}")
+    return opened.selectExpr(*PLACE, "position", "inline(pieces)")
+
+
+def _stretches(polygons: DataFrame) -> DataFrame:
+    """Boundaries as targets: a few consecutive edges, or a part of a long one, with their straight `pieces`.
+
+    No piece is further than `bulge` from the line between the stretch's `anchor` and `tip`.
+    """
+    numbers = f"sequence(0, int(size(edges) div {EDGES_PER_STRETCH}))"
+    runs = f"transform({numbers}, run -> slice(edges, run * {EDGES_PER_STRETCH} + 1, {EDGES_PER_STRETCH}))"
+    edges = polygons.selectExpr(f"{boundary_edges('geometry')} AS edges").selectExpr(f"explode({runs}) AS edges")
+    edges = edges.distinct().selectExpr("xxhash64(edges) AS run", "inline(edges)")
+    edges = edges.where(f"{on_earth('x1', 'y1')} AND {on_earth('x2', 'y2')}")
     edges = derive(edges, pieces=f"1 + floor(greatest(abs(x2 - x1), abs(y2 - y1)) / {literal(_EDGE_PIECE_DEGREES)})")
     start, end = (
         cartesian(f"x1 + (x2 - x1) * {step} / pieces", f"y1 + (y2 - y1) * {step} / pieces")
         for step in ("(piece - 1)", "piece")
     )
     pieces = derive(derive(edges, piece="explode(sequence(1L, pieces))"), anchor=start, tip=end)
-    return pieces.selectExpr(
-        "0 AS layer",
-        f"{_node(_TARGET_LEVEL, 'xxhash64(x1, y1, x2, y2)', 'piece')} AS node",
-        f"{_vector('least(anchor.{0}, tip.{0})')} AS low",
-        f"{_vector('greatest(anchor.{0}, tip.{0})')} AS high",
-        "anchor",
-        "1L AS copies",
+    boxed = derive(
+        pieces,
+        layer="0",
+        node=_node(_TARGET_LEVEL, "run", f"piece div {EDGES_PER_STRETCH}"),
+        low=_vector("least(anchor.{0}, tip.{0})"),
+        high=_vector("greatest(anchor.{0}, tip.{0})"),
+    )
+    stretches = boxed.groupBy(*_NODE_KEY).agg(
+        *named(
+            low=_vector("min(low.{0})"),
+            high=_vector("max(high.{0})"),
+            anchor="min(least(anchor, tip))",
+            tip="max(greatest(anchor, tip))",
+            corners="flatten(collect_list(array(anchor, tip)))",
+            copies="1L",
+            pieces="collect_list(struct(low, high, anchor))",
+        )
     )
+    return derive(stretches, bulge=f"array_max(transform(corners, it -> {_to_segment('it')}))").drop("corners")
+
+
+def _to_segment(point: str, along: str = "(tip.{0} - anchor.{0})") -> str:
+    """The distance from a point to the segment that starts at `anchor`."""
+    offset = f"({point}.{{0}} - anchor.{{0}})"
+    projection = f"try_divide({_total(f'{offset} * {along}')}, {_total(f'{along} * {along}')})"
+    return _length(f"{offset} - least(greatest({projection}, 0D), 1D) * {along}")
 
 
 def _search(
     places: DataFrame, targets: DataFrame, layers: int, radius_m: float, limit_m: float, capacity: int
 ) -> DataFrame:
     """Pair each place with at least all targets within `radius_m`, and each layer's nearest within `limit_m`."""
-    top, *levels = _group_into_cells(materialize(targets), capacity)
+    top, *levels = _group_into_cells(targets, capacity)
     radius, limit = (chord_of_arc(literal(float(metres))) for metres in (radius_m, limit_m))
     places = derive(places, position=cartesian(*PLACE))
     blocks = derive(_blocks(places, BLOCK_LEVEL), layer=f"explode(sequence(0, {layers - 1}))", reach=limit)

@@ -108,6 +108,17 @@ def test_favela_distance_reaches_the_middle_of_long_edges_and_into_holes(spark,
     ]
 
 
+def test_a_place_meets_few_edges_of_a_finely_drawn_boundary(spark, tmp_path, monkeypatch):
+    angles = np.linspace(0, 2 * np.pi, 2000, endpoint=False)
+    circle = np.column_stack([np.cos(angles), np.sin(angles)])
+    favela, places = polygon("favelas", 0.005 + 0.002 * circle), 0.005 + 0.003 * circle[::20]
+    data = write_inputs(tmp_path, geo_features=[favela], located_listings=listings_at(places))
+    pair, pairs = proximity._pieces_near, []
+    monkeypatch.setattr(proximity, "_pieces_near", lambda *arguments: pairs.append(pair(*arguments)) or pairs[-1])
+    assert tuples(location.favela_distance(spark, data), "distance_m") == [(pytest.approx(111.195, abs=0.02),)] * 100
+    assert pairs[0].count() < len(places) * len(circle) / 50
+
+
 def test_radius_is_a_parameter(spark, tmp_path):
     stations = services_at("metro", [(0.0, 0.0), (0.0, 0.005), (0.0, 0.3), (180.0, 0.0)])
     data = write_inputs(tmp_path, geo_features=stations, located_listings=listings_at([(0.0, 0.0)]))
