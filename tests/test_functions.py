@@ -118,18 +118,20 @@ def test_address_key_equals_unicode_decomposition(spark):
 
 
 def test_address_parts(spark):
-    parts = addresses.address_parts(addresses.without_remarks("x"))
-    parts["street"] = addresses.spelled_out(parts["street"])
+    parts = addresses.address_parts(addresses.address_pieces("x"))
+    both_ways = [("avenida beira-mar 1500", None), ("avenida beira-mar", 1500)]
     cases = {
-        "rua 7 de maio, 12 - centro, porto belo - qb": ("rua 7 de maio", 12, "centro", "porto belo"),
-        "av. beira-mar 1500 ap 3 - vila nova, porto (portao azul)": ("avenida beira-mar", 1500, "vila nova", "porto"),
-        "rua 7 de maio - centro, porto - qb": ("rua 7 de maio", None, "centro", "porto"),
-        "r alta, s/n - centro, porto/qb": ("rua alta", None, "centro", "porto"),
-        "centro, porto belo - qb": (None, None, "centro", "porto belo"),
-        "sem endereco": (None, None, None, None),
+        "rua 7 de maio, 12 - centro, porto belo - qb": ([("rua 7 de maio", 12)], "centro", "porto belo"),
+        "av. beira-mar 1500 ap 3 - vila nova, porto (portao azul)": (both_ways, "vila nova", "porto"),
+        "rua 7 de maio - centro, porto - qb": ([("rua 7 de maio", None)], "centro", "porto"),
+        "r alta, s/n - centro, porto/qb": ([("rua alta", None)], "centro", "porto"),
+        "centro, porto belo - qb": ([("centro", None)], "centro", "porto belo"),
+        "sem endereco": ([("sem endereco", None)], None, "sem endereco"),
     }
-    found = evaluate(spark, f"struct({', '.join(parts.values())})", cases)
-    assert [tuple(address.values()) for address in found] == list(cases.values())
+    found = evaluate(spark, f"struct({', '.join(f'{part} AS {name}' for name, part in parts.items())})", cases)
+    for address, expected in zip(found, cases.values(), strict=True):
+        readings = [(reading["street"], reading["number"]) for reading in address["readings"] if reading["street"]]
+        assert (readings, address["neighbourhood"], address["town"]) == expected
 
 
 def test_log_lines_need_a_real_time_and_an_offset(spark):
