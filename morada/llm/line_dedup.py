@@ -4,15 +4,21 @@ In every stretch of known lines that is long enough to matter, the line that is
 names the document where it first occurs. A document thus has fewer partners than lines, however
 many copies there are, and no line is too common to count. Partners travel as pages of line hashes,
 never as text.
+
+A line's first holder may lack the lines around it. The shortest stretches that make a block are
+therefore digested whole as well, and each is anchored in its own first holder. Every line of a
+shared block lies in such a stretch, so no block is missed whichever partners the lines name.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 
-from morada.functions.sql import listed, named
+from morada.functions.sql import derive, listed, named
 from morada.llm.batches import map_rows
 from morada.llm.corpus import KEY, KEY_SCHEMA, id_of, keyed
 from morada.llm.patience import align_with_moves
@@ -23,14 +29,18 @@ from morada.sources.tables import stage
 PAGE_LINES = 64
 PAGE = ("partner_rank", "partner_version", "page")
 _REQUESTS = "requests array<struct<partner_rank: bigint, partner_version: bigint, page: int>>"
+_ANCHORS = "anchors array<struct<line: int, last: int, partner_rank: bigint>>"
+_HASHED = f"""
+    {KEY_SCHEMA}, n_lines int, high array<bigint>, low array<bigint>, line array<int>, last array<int>,
+    words array<int>"""
 
 
 def remove_shared_blocks(docs: DataFrame, min_block_words: int = 10, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Delete from each document the blocks that patience diff aligns with a document of lower doc_id.
+    """Delete from each document every block that it shares with a document of lower doc_id.
 
     A block is a run of lines that follow one another in both documents and hold `min_block_words` or
     more; blank lines, case and spacing do not count. A block that changed places or comes again is found
-    too, if one of its lines is unique in the partner. A document is not compared with itself.
+    too. A document is not compared with itself.
 
     Each row gives `doc_id`, the remaining `text`, the `removed` spans in code points of the original,
     `removed_chars`, `removed_words` and the columns in `carry`; others are ignored. Null and blank texts
@@ -40,41 +50,73 @@ def remove_shared_blocks(docs: DataFrame, min_block_words: int = 10, carry: tupl
     if min_block_words < 1:
         raise ValueError("a block has at least one word")
 
-    def hash_lines(row: dict) -> dict:
-        lines = split_units(row["text"] or "", "line")
-        high, low = digests(lines).T.tolist()
-        return {"high": high, "low": low, "words": [len(line.words) for line in lines]}
-
-    schema = f"{KEY_SCHEMA}, high array<bigint>, low array<bigint>, words array<int>"
-    hashed = stage(map_rows(keyed(docs, "text"), hash_lines, schema))
-    requests = map_rows(
-        _known_lines(hashed),
-        lambda row: {"requests": _pages_to_compare(row["known"], min_block_words)},
-        f"{KEY_SCHEMA}, {_REQUESTS}",
-    )
-    requests = stage(requests.selectExpr(*KEY, "inline(requests)"))
+    def plan(row: dict) -> dict:
+        lines = [each for each in row["known"] if each["line"] == each["last"]]
+        blocks = [each for each in row["known"] if each["words"] >= min_block_words]
+        return {"requests": _pages_to_compare(lines, min_block_words), "anchors": _anchors(blocks)}
+
+    hashed = stage(map_rows(keyed(docs, "text"), lambda row: _hashed(row["text"] or "", min_block_words), _HASHED))
+    planned = stage(map_rows(_known_stretches(hashed), plan, f"{KEY_SCHEMA}, {_REQUESTS}, {_ANCHORS}"))
+    requests = planned.selectExpr(*KEY, "inline(requests)")
     wanted = stage(_pages(hashed).join(requests.groupBy(*PAGE).agg(*named(readers="count(*)")), list(PAGE)))
     pages = attach_counted(requests, wanted, PAGE, KEY, "readers", width=PAGE_LINES // 8)
-    evidence = pages.groupBy(*KEY).agg(*named(evidence=f"sort_array(collect_list(struct({listed(PAGE)}, high)))"))
-    return cut_documents(docs, evidence, lambda text, pages: _aligned_blocks(text, pages, min_block_words), carry)
+    pages = pages.groupBy(*KEY).agg(*named(pages=f"sort_array(collect_list(struct({listed(PAGE)}, high)))"))
+    evidence = pages.join(planned, list(KEY)).selectExpr(*KEY, "struct(pages, anchors) AS evidence")
+    return cut_documents(
+        docs, evidence, lambda text, found: _aligned_blocks(text, **found, min_words=min_block_words), carry
+    )
+
 
+def _hashed(text: str, min_words: int) -> dict:
+    """The digest, first and last line and number of words of each line, and then of each shortest longer block.
 
-def _known_lines(hashed: DataFrame) -> DataFrame:
-    """For each document, its lines that first occur in another one, with that place and their frequency."""
-    lines = hashed.selectExpr(*KEY, "size(words) AS n_lines", "posexplode(arrays_zip(high, low, words)) AS (line, it)")
-    lines = lines.select(*KEY, "n_lines", "line", "it.*")
+    Shortest blocks are taken in both directions, as short lines at the end of a block begin none inside it.
+    """
+    lines = split_units(text, "line")
+    hashes, words, end = digests(lines), [len(line.words) for line in lines], len(lines) - 1
+    backward = ((end - last, end - first) for first, last in _shortest_stretches(words[::-1], min_words))
+    blocks = sorted((first, last) for first, last in {*_shortest_stretches(words, min_words), *backward} if first < last)
+    joined = b"".join(xxhash.xxh3_128_digest(hashes[first : last + 1].tobytes()) for first, last in blocks)
+    high, low = np.frombuffer(hashes.tobytes() + joined, np.int64).reshape(-1, 2).T.tolist()
+    return {
+        "n_lines": len(lines),
+        "high": high,
+        "low": low,
+        "line": [*range(len(lines)), *(first for first, _ in blocks)],
+        "last": [*range(len(lines)), *(last for _, last in blocks)],
+        "words": words + [sum(words[first : last + 1]) for first, last in blocks],
+    }
+
+
+def _known_stretches(hashed: DataFrame) -> DataFrame:
+    """For each document, its lines and blocks that first occur in another one, with that place and their frequency."""
+    stretches = hashed.selectExpr(*KEY, "n_lines", "inline(arrays_zip(high, low, line, last, words))")
     summary = named(origin=f"min(struct({listed(KEY)}, line, n_lines))", occurrences="count(*)")
-    origins = stage(lines.groupBy("high", "low").agg(*summary).where("occurrences > 1"))
-    known = attach_counted(lines, origins, ["high", "low"], [*KEY, "line"], "occurrences")
+    origins = stage(stretches.groupBy("high", "low").agg(*summary).where("occurrences > 1"))
+    known = attach_counted(stretches, origins, ["high", "low"], [*KEY, "line"], "occurrences")
     elsewhere = known.where(" OR ".join(f"origin.{name} != {name}" for name in KEY))
-    return elsewhere.groupBy(*KEY).agg(*named(known="sort_array(collect_set(struct(line, words, occurrences, origin)))"))
+    gathered = named(known="sort_array(collect_set(struct(line, last, words, occurrences, origin)))")
+    return elsewhere.groupBy(*KEY).agg(*gathered)
+
+
+def _anchors(blocks: list[dict]) -> list[tuple[int, int, int]]:
+    """The first and last line and the earliest partner of each chain of ordered blocks that touch or overlap."""
+    anchors = []
+    for block in blocks:
+        first, last, rank = block["line"], block["last"], block["origin"]["doc_rank"]
+        if anchors and first <= anchors[-1][1] + 1:
+            first, last_before, rank_before = anchors.pop()
+            last, rank = max(last, last_before), min(rank, rank_before)
+        anchors.append((first, last, rank))
+    return anchors
 
 
 def _pages(hashed: DataFrame) -> DataFrame:
     """Half of each digest is enough to compare the lines of two documents."""
     numbers = f"sequence(0, int((size(high) - 1) div {PAGE_LINES}))"
     pages = f"transform({numbers}, page -> slice(high, page * {PAGE_LINES} + 1, {PAGE_LINES}))"
-    return hashed.selectExpr(
+    lines = derive(hashed, high="slice(high, 1, n_lines)")
+    return lines.selectExpr(
         "doc_rank AS partner_rank", "doc_version AS partner_version", f"posexplode({pages}) AS (page, high)"
     ).dropDuplicates(list(PAGE))
 
@@ -98,23 +140,29 @@ def _pages_to_compare(known: list[dict], min_words: int) -> list[tuple[int, int,
 
 def _rarest_lines(run: list[dict], min_words: int) -> Iterator[dict]:
     """The rarest line of the shortest stretch with `min_words` that begins at each line."""
+    for first, last in _shortest_stretches([line["words"] for line in run], min_words):
+        yield min(run[first : last + 1], key=lambda candidate: candidate["occurrences"])
+
+
+def _shortest_stretches(sizes: Sequence[int], min_words: int) -> Iterator[tuple[int, int]]:
+    """The first and last line of the shortest stretch with `min_words` that begins at each line."""
     stop = words = 0
-    for start, line in enumerate(run):
-        while stop < len(run) and words < min_words:
-            words, stop = words + run[stop]["words"], stop + 1
+    for start, size in enumerate(sizes):
+        while stop < len(sizes) and words < min_words:
+            words, stop = words + sizes[stop], stop + 1
         if words >= min_words:
-            yield min(run[start:stop], key=lambda candidate: candidate["occurrences"])
-        words -= line["words"]
+            yield start, stop - 1
+        words -= size
 
 
-def _aligned_blocks(text: str, pages: list[dict], min_words: int) -> list[Span]:
-    """Diff a text against each partner. Lines that the partner lacks are left out first, as they cannot match."""
+def _aligned_blocks(text: str, pages: list[dict], anchors: list[dict], min_words: int) -> list[Span]:
+    """Join the anchored blocks with a diff against each partner, which leaves out the lines that the partner lacks."""
     lines = split_units(text, "line")
     hashes, positions = digests(lines)[:, 0].tolist(), defaultdict(list)
     for position, value in enumerate(hashes):
         positions[value].append(position)
 
-    spans = []
+    spans = [Span(lines[each["line"]].start, lines[each["last"]].end, id_of(each["partner_rank"])) for each in anchors]
     for (rank, _), its_pages in groupby(pages, lambda page: (page["partner_rank"], page["partner_version"])):
         theirs = [line for page in its_pages for line in enumerate(page["high"], page["page"] * PAGE_LINES)]
         their_hashes = [value for _, value in theirs]

@@ -1,6 +1,7 @@
 """Patience diff, and removing the blocks that it aligns."""
 
-from itertools import pairwise
+import random
+from itertools import combinations, pairwise
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,6 +72,26 @@ def test_only_blocks_in_the_same_order_go(spark):
     assert edited[6]["text"].split() == ["THIS", "IS", "LINE", "40"]
 
 
+def test_a_block_goes_although_the_first_holders_of_its_lines_lack_it(spark):
+    long = f"{prose(1, 12)}\n"
+    firsts = [lines(1), lines(2), lines(3), long, lines(1, 2, 3), long + lines(1)]
+    edited = remove_shared_blocks(documents(spark, enumerate([*firsts, lines(1, 2, 3, 9), long + lines(1, 8)])))
+    assert tuples(edited, "doc_id", "text") == list(enumerate([*firsts[:5], lines(1), lines(9), lines(8)]))
+
+
+def test_exactly_the_blocks_of_a_brute_force_search_go(spark):
+    draw, pool = random.Random(0), [f"{prose(n, size)}\n" for n, size in enumerate((1, 2, 3, 4, 5, 6, 9, 12))]
+    texts = [draw.choices(pool, k=draw.randint(0, 12)) for _ in range(300)]
+    edited, holders = by_id(remove_shared_blocks(documents(spark, enumerate(map("".join, texts))))), {}
+    for n, own in enumerate(texts):
+        shared = set()
+        for start, stop in combinations(range(len(own) + 1), 2):
+            block = "".join(own[start:stop])
+            if len(block.split()) >= 10 and holders.setdefault(block, n) < n:
+                shared.update(range(start, stop))
+        assert edited[n]["text"] == "".join(line for at, line in enumerate(own) if at not in shared)
+
+
 def test_odd_rows_long_texts_and_thousands_of_copies(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     long, copied = lines(*range(100, 30_100)), f"{prose(1, 12)}\n{lines(7)}"
