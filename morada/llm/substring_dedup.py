@@ -1,10 +1,13 @@
 """Remove repeated passages by hashing lines or paragraphs and keeping only the earliest of each.
 
-A passage pasted into the middle of a line shares no whole line with its origin. Windows of words are
-therefore hashed as a second kind of unit. Winnowing (Schleimer et al., 2003) picks them by content,
-so every copy of a passage picks the same ones wherever it lies.
+A passage pasted into the middle of a line shares no whole line with its origin, so every window of
+words that occurs earlier goes too. Few windows need a row of their own. Winnowing (Schleimer et al.,
+2003) picks a seed in each by content, and neighbours with one seed form a segment, a second kind of
+unit. A segment that occurs earlier goes whole. Equal windows have equal seeds, so of the other
+segments only those that share a seed are compared window by window, which finds where a repeat ends.
 """
 
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -13,31 +16,41 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from morada.functions.sql import listed, named
-from morada.llm.batches import code_points, map_slices, run_starts, scramble, texts_of, window_hashes, word_hashes
+from morada.llm.batches import GOLDEN, code_points, map_slices, run_starts, scramble, word_hashes
 from morada.llm.corpus import KEY, KEY_SCHEMA, id_of, keyed
-from morada.llm.units import UNIT_PATTERNS, Span, count_words, cut_documents, digests, merge_spans, split_units
+from morada.llm.units import (
+    UNIT_PATTERNS,
+    Span,
+    count_words,
+    cut_documents,
+    digests,
+    merge_spans,
+    normal_words,
+    split_units,
+)
 from morada.operators.joins import attach_counted
 from morada.sources.tables import stage
 
 WINDOW_WORDS = 32
-CHOOSING_WORDS = 4
+SEED_WORDS = 14
 
-_DIGEST_FACTORS = scramble(np.arange(1, 2 * WINDOW_WORDS + 1, dtype=np.uint64)).reshape(-1, 2) | 1
+_PLACE = (*KEY, "start")
+_INVERSE = pow(GOLDEN, -1, 2**64)
 
 
 def remove_repeated_units(
     docs: DataFrame,
     unit: str = "line",
     min_words: int = 1,
-    passage_words: int | None = 50,
+    passage_words: int | None = WINDOW_WORDS,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Remove every `unit` ("line" or "paragraph") that occurs earlier, by doc_id and then by position.
 
     Units are compared without regard to case, spacing or the encoding of accents. Any repeat of
-    `passage_words` or more is caught even inside a unit, short of at most `passage_words - WINDOW_WORDS`
-    words at each end; None compares whole units only. Neighbouring repeats form one stretch, and a
-    stretch of fewer than `min_words` stays, as does a repeat that overlaps its own first occurrence.
+    `passage_words` or more goes from its first word to its last, even inside a unit; None compares
+    whole units only. Neighbouring repeats form one stretch, and a stretch of fewer than `min_words`
+    stays, as does a repeat that overlaps its own first occurrence.
 
     Each row gives `doc_id`, the remaining `text`, the `removed` spans in code points of the original,
     `removed_chars`, `removed_words` and the columns in `carry`; others are ignored. Null and blank texts
@@ -47,53 +60,96 @@ def remove_repeated_units(
     if unit not in UNIT_PATTERNS or (passage_words is not None and passage_words < WINDOW_WORDS):
         raise ValueError(f"units are {' or '.join(UNIT_PATTERNS)}, and passages have at least {WINDOW_WORDS} words")
 
+    def long_stretches(text: str, repeats: list[dict]) -> list[Span]:
+        spans = merge_spans(text, [Span(each["start"], each["stop"], id_of(each["origin"])) for each in repeats])
+        return [span for span in spans if count_words(text[span.start : span.end]) >= min_words]
+
+    units = _staged_units(keyed(docs, "text"), lambda row: _hashed_units(row["text"] or "", unit, passage_words))
+    compared = _compare_with_earliest(units)
+    if passage_words is not None:
+        compared = stage(compared)
+        undecided = _sharing_high(compared.where("NOT later")).groupBy(*KEY)
+        texts = keyed(docs, "text").join(undecided.agg(*named(segments="collect_set(array(start, stop))")), list(KEY))
+        windows = _staged_units(texts, lambda row: _windows(row["text"], row["segments"], passage_words))
+        compared = compared.unionByName(_compare_with_earliest(windows))
+    evidence = named(evidence="sort_array(collect_set(struct(start, stop, origin)))")
+    return cut_documents(docs, compared.where("later").groupBy(*KEY).agg(*evidence), long_stretches, carry)
+
+
+def _staged_units(texts: DataFrame, hash_row: Callable[[dict], np.ndarray]) -> DataFrame:
+    """A row for each start, end and two halves of a digest that `hash_row` finds in a document."""
+
     def split(piece: pa.RecordBatch) -> dict:
-        found = [_hashed_units(text, unit, passage_words) for text in texts_of(piece)]
+        found = list(map(hash_row, piece.to_pylist()))
         owners = np.repeat(np.arange(len(found)), list(map(len, found)))
         columns = dict(zip(("start", "stop", "high", "low"), np.concatenate(found).T.copy(), strict=True))
         return {name: piece[name].take(owners) for name in KEY} | columns
 
-    def long_stretches(text: str, repeats: list[dict]) -> list[Span]:
-        spans = merge_spans(text, [Span(each["start"], each["stop"], id_of(each["origin"])) for each in repeats])
-        return [span for span in spans if count_words(text[span.start : span.end]) >= min_words]
-
-    units = map_slices(keyed(docs, "text"), split, f"{KEY_SCHEMA}, start int, stop int, high bigint, low bigint")
-    evidence = named(evidence="sort_array(collect_set(struct(start, stop, earliest.doc_rank AS origin)))")
-    return cut_documents(docs, _later_occurrences(stage(units)).groupBy(*KEY).agg(*evidence), long_stretches, carry)
+    return stage(map_slices(texts, split, f"{KEY_SCHEMA}, start int, stop int, high bigint, low bigint"))
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """The units that begin after the end of their `earliest` occurrence.
+def _compare_with_earliest(units: DataFrame) -> DataFrame:
+    """The units that may repeat, the document of their `origin`, and whether they begin `later` than that one ends.
 
     Most units are unique. Counting half the digest rules them out before anything is sorted.
     """
-    place = [*KEY, "start"]
-    common = stage(units.groupBy("high").agg(*named(occurrences="count(*)")).where("occurrences > 1"))
-    suspects = stage(attach_counted(units, common, ["high"], place, "occurrences").drop("occurrences"))
+    suspects = stage(_sharing_high(units))
     summary = named(earliest=f"min(struct({listed(KEY)}, stop AS position))", occurrences="count(*)")
     earliest = stage(suspects.groupBy("high", "low").agg(*summary))
-    matched = attach_counted(suspects, earliest, ["high", "low"], place, "occurrences")
-    return matched.where(f"struct({listed(KEY)}, start AS position) >= earliest")
+    matched = attach_counted(suspects, earliest, ["high", "low"], _PLACE, "occurrences")
+    later = f"struct({listed(KEY)}, start AS position) >= earliest"
+    return matched.selectExpr(*_PLACE, "stop", "high", "earliest.doc_rank AS origin", f"{later} AS later")
+
+
+def _sharing_high(units: DataFrame) -> DataFrame:
+    """The units that have the first half of their digest in common with another."""
+    common = stage(units.groupBy("high").agg(*named(occurrences="count(*)")).where("occurrences > 1"))
+    return attach_counted(units, common, ["high"], _PLACE, "occurrences").drop("occurrences")
 
 
 def _hashed_units(text: str, unit: str, passage_words: int | None) -> np.ndarray:
-    """A row of start, end and the two halves of the digest for each unit and each chosen window of a text."""
+    """A row of start, end and the two halves of the digest for each unit and each segment of a text."""
     units = split_units(text, unit)
     rows = np.hstack([np.array([each[:2] for each in units], np.int64).reshape(-1, 2), digests(units)])
     words = list(chain.from_iterable(each.words for each in units))
     if passage_words is None or len(words) < passage_words:
         return rows
-    return np.vstack([rows, _windows(text, word_hashes(words), passage_words)])
-
-
-def _windows(text: str, words: np.ndarray, passage_words: int) -> np.ndarray:
-    """For each run of `passage_words` hashed words, the window in it whose first few words have the least hash."""
-    openings = window_hashes(words, CHOOSING_WORDS)[: len(words) - WINDOW_WORDS + 1]
-    runs = sliding_window_view(openings, passage_words - WINDOW_WORDS + 1)
-    chosen = runs.argmin(axis=1) + np.arange(len(runs))
-    windows = chosen[run_starts(chosen), None] + np.arange(WINDOW_WORDS)
+    return np.vstack([rows, _segments(text, word_hashes(words), passage_words)])
+
+
+def _segments(text: str, words: np.ndarray, width: int) -> np.ndarray:
+    """The runs of windows that share their seed of least hash. The digest is that hash and one of all the words."""
+    hash_of = _stretch_hasher(words)
+    seeds = hash_of(slice(None, -SEED_WORDS), slice(SEED_WORDS, None))
+    choices = sliding_window_view(seeds, width - SEED_WORDS + 1)
+    chosen = choices.argmin(axis=1) + np.arange(len(choices))
+    firsts = np.flatnonzero(run_starts(chosen))
+    stops = np.append(firsts[1:], len(chosen)) + width - 1
+    starts, ends = _word_bounds(text)
+    return np.column_stack([starts[firsts], ends[stops - 1], seeds[chosen[firsts]], hash_of(firsts, stops)])
+
+
+def _windows(text: str, segments: list[list[int]], width: int) -> np.ndarray:
+    """Every window of `width` words inside the segments, which are given by their start and end."""
+    spans = np.array(segments)
+    offset = spans.min()
+    text = text[offset : spans.max()]
+    words, (starts, ends) = word_hashes(normal_words(text)), _word_bounds(text) + offset
+    firsts = np.concatenate([np.arange(first, stop - width + 1) for first, stop in starts.searchsorted(spans).tolist()])
+    halves = [_stretch_hasher(hashes)(firsts, firsts + width) for hashes in (words, scramble(words))]
+    return np.column_stack([starts[firsts], ends[firsts + width - 1], *halves])
+
+
+def _stretch_hasher(words: np.ndarray) -> Callable[[np.ndarray | slice, np.ndarray | slice], np.ndarray]:
+    """A function that hashes the words from each first to each stop, by the prefix sums of a polynomial."""
+    powers, inverses = (np.full(len(words) + 1, base, np.uint64).cumprod() for base in (GOLDEN, _INVERSE))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers[:-1], out=sums[1:])
+    return lambda firsts, stops: scramble((sums[stops] - sums[firsts]) * inverses[firsts]).view(np.int64)
+
+
+def _word_bounds(text: str) -> np.ndarray:
+    """The starts and the ends of the words, in code points."""
     codes = code_points(f" {text} ")
     blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
-    starts, ends = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T
-    halves = (words[windows] @ _DIGEST_FACTORS).view(np.int64)
-    return np.column_stack([starts[windows[:, 0]], ends[windows[:, -1]], halves])
+    return np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T

@@ -1,5 +1,7 @@
 """Removing repeated lines, paragraphs and passages."""
 
+import random
+
 import pytest
 
 from morada.llm import jobs
@@ -63,6 +65,31 @@ def test_passages_inside_lines_are_cut_from_all_but_the_first_document(spark):
         assert n < 12 or edited[n]["removed_words"] >= max(32, len(passage.split()) - 36)
 
 
+def test_passages_inside_lines_go_from_their_first_word_to_their_last(spark):
+    passages = [prose(1000 + size, size) for size in range(31, 71)]
+    parts = [(prose(n, 25), passages[n % 40], prose(n + 500, 25)) for n in range(80)]
+    edited = by_id(remove_repeated_units(documents(spark, enumerate(map(" ".join, parts))), min_words=32))
+    for n, (before, passage, after) in enumerate(parts):
+        assert edited[n]["text"] == " ".join([before, "" if n > 40 else passage, after])
+
+
+def test_exactly_the_windows_of_a_brute_force_search_go(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    draw, sources = random.Random(0), [prose(size, size).split() * (200 // size) for size in (1, 3, 20, 33, 40, 200)]
+    texts = [[f"own{n}"] for n in range(120)]
+    for words in texts:
+        for source in draw.choices(sources, [1, 1, 1, 1, 1, 5], k=3):
+            words += source[draw.randrange(150) :][: draw.randint(10, 100)]
+    rows = list(enumerate(map(" ".join, texts)))
+    edited, first_ends = by_id(remove_repeated_units(documents(spark, rows + rows[::7]))), {}
+    for n, words in enumerate(texts):
+        repeated = set()
+        for start in range(len(words) - 31):
+            if first_ends.setdefault(tuple(words[start : start + 32]), (n, start + 32)) <= (n, start):
+                repeated.update(range(start, start + 32))
+        assert edited[n]["text"].split() == [word for at, word in enumerate(words) if at not in repeated]
+
+
 def test_job_leaves_no_long_repeat_untouched_and_cuts_nothing_new(spark, tiny_dir):
     edited, seen, lines = by_id(jobs.without_repeated_passages(spark, tiny_dir)), {}, set()
     for row in sorted(stored(tiny_dir, "documents"), key=lambda row: row["doc_id"]):
