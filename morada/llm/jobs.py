@@ -44,7 +44,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str, min_words: int = WINDOW_WORDS) -> DataFrame:
-    """Cut out of every text the passages that occur earlier in the corpus. Shorter repeats, such as headings, stay."""
+    """Cut out the passages and whole texts that occur earlier in the corpus. Short repeats, such as headings, stay."""
     return remove_repeated_units(use_all_cores(read_documents(spark, data_dir)), min_words=min_words)
 
 

@@ -50,7 +50,7 @@ def remove_repeated_units(
     Units are compared without regard to case, spacing or the encoding of accents. Any repeat of
     `passage_words` or more goes from its first word to its last, even inside a unit; None compares
     whole units only. Neighbouring repeats form one stretch, and a stretch of fewer than `min_words`
-    stays, as does a repeat that overlaps its own first occurrence.
+    stays unless it is the whole text. A repeat that overlaps its own first occurrence stays too.
 
     Each row gives `doc_id`, the remaining `text`, the `removed` spans in code points of the original,
     `removed_chars`, `removed_words` and the columns in `carry`; others are ignored. Null and blank texts
@@ -62,6 +62,8 @@ def remove_repeated_units(
 
     def long_stretches(text: str, repeats: list[dict]) -> list[Span]:
         spans = merge_spans(text, [Span(each["start"], each["stop"], id_of(each["origin"])) for each in repeats])
+        if not (text[: spans[0].start] + text[spans[0].end :]).encode().strip():
+            return spans
         return [span for span in spans if count_words(text[span.start : span.end]) >= min_words]
 
     units = _staged_units(keyed(docs, "text"), lambda row: _hashed_units(row["text"] or "", unit, passage_words))

@@ -105,6 +105,14 @@ def test_job_leaves_no_long_repeat_untouched_and_cuts_nothing_new(spark, tiny_di
         lines |= set(own)
 
 
+def test_job_empties_short_copies_but_keeps_short_repeats_beside_new_text(spark, tmp_path):
+    short = f"{prose(1, 4)}\n{prose(2, 25)}"
+    rows = [(1, short), (2, short), (3, f"\n{short.upper()}\n\n"), (4, f"{short}\nnew end"), (5, f"new start\n{short}")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    edited = jobs.without_repeated_passages(spark, str(tmp_path))
+    assert tuples(edited, "doc_id", "text") == [rows[0], (2, ""), (3, "\n\n"), *rows[3:]]
+
+
 def test_an_empty_table_and_an_unknown_unit(spark):
     assert remove_repeated_units(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="line or paragraph"):
