@@ -58,6 +58,16 @@ class OrderedGroups:
         )
         return self._finish(scanned, name, "coalesce(_carried, 0L) + _inside - 1")
 
+    def with_offset(self, size: str, name: str) -> Self:
+        """Add the sum of `size` over the rows before each row of its group."""
+        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        scanned = self._scan(
+            inside=f"sum({size}) OVER ({self._rows_of_segment()} {earlier})",
+            summary=f"sum({size})",
+            carried=f"sum(_summary) OVER ({self._segments_of_group()} {earlier})",
+        )
+        return self._finish(scanned, name, "coalesce(_carried, 0L) + coalesce(_inside, 0L)")
+
     def _scan(self, inside: str, summary: str, carried: str) -> DataFrame:
         piece = [*self.keys, "_segment"]
         summaries = self.segments.groupBy(*piece).agg(*named(_summary=summary))
