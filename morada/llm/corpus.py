@@ -7,6 +7,8 @@ from morada.sources.tables import table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
+BENCHMARK = "item_id bigint, text string"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -26,6 +28,16 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LABELS).parquet(table_path(data_dir, "labels"))
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of an evaluation set."""
+    return spark.read.schema(BENCHMARK).parquet(table_path(data_dir, "benchmark"))
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chats, with one row for each turn."""
+    return spark.read.schema(CONVERSATIONS).parquet(table_path(data_dir, "conversations"))
+
+
 def keyed(docs: DataFrame, *expressions: str) -> DataFrame:
     """The key of each row and the given expressions. Other columns are left behind, so their names cannot clash."""
     key = f"coalesce(doc_id, {literal(NO_ID)}) AS doc_rank", "xxhash64(text) AS doc_version"

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from morada.llm import mixing
-from morada.llm.corpus import read_documents, read_labels
+from morada.llm.corpus import read_benchmark, read_documents, read_labels
 from morada.llm.exact_dedup import find_exact_duplicates
 from morada.llm.line_dedup import remove_shared_blocks
 from morada.llm.near_dedup import find_near_duplicates
 from morada.llm.pieces import encode_pieces
 from morada.llm.quality import judge_quality
+from morada.llm.search import search
+from morada.llm.sharding import assign_shards, write_shards
 from morada.llm.substring_dedup import WINDOW_WORDS, remove_repeated_units
 from morada.llm.toxicity import fit_toxicity, score_toxicity
 from morada.operators.partitioning import use_all_cores
+from morada.sources.tables import table_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -62,3 +65,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles are at least 75% alike, and keep the first of each group."""
     grouped = find_near_duplicates(use_all_cores(read_documents(spark, data_dir)))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, to see where the corpus comes closest to the benchmark."""
+    return search(use_all_cores(read_documents(spark, data_dir)), read_benchmark(spark, data_dir), top)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = 8) -> DataFrame:
+    """Put the documents into shards of nearly equal bytes, equal texts together. `out_dir` gets them as `shards`.
+
+    The `law` of the balance is always bytes. Another number of shards deals all anew, so there is no `grown_shard`.
+    """
+    docs = read_documents(spark, data_dir)
+    assigned = assign_shards(docs, shards)
+    if out_dir:
+        write_shards(docs, assigned, table_path(out_dir, "shards"))
+    return assigned.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")

@@ -17,7 +17,8 @@ SYLLABLES = ("an", "be", "co", "di", "en", "fa", "go", "hu", "in", "ja", "ke", "
 # Names that the operators give to columns of their own.
 CLASHING = (
     "doc_rank doc_version size words lines found start stop high low node root hash key bucket evidence carried kept "
-    "score ids target taken stratum occurrences _salt removed findings toxic quality weight draw"
+    "score ids target taken stratum occurrences _salt removed findings toxic quality weight draw item term document "
+    "rank length shard slot part block members conversation piece copies seen cost audit"
 ).split()
 
 
@@ -54,7 +55,8 @@ def stored(data_dir: str, name: str) -> list[dict]:
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """A statement's result in DuckDB, over the documents of a folder."""
+    """A statement's result in DuckDB, over the documents and the benchmark of a folder."""
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
