@@ -5,6 +5,7 @@ words that occurs earlier goes too. Few windows need a row of their own. Winnowi
 2003) picks a seed in each by content, and neighbours with one seed form a segment, a second kind of
 unit. A segment that occurs earlier goes whole. Equal windows have equal seeds, so of the other
 segments only those that share a seed are compared window by window, which finds where a repeat ends.
+They meet in a task, so their windows travel and come back as runs. Of equal texts only the first is hashed.
 """
 
 from collections.abc import Callable
@@ -15,8 +16,8 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from morada.functions.sql import listed, named
-from morada.llm.batches import GOLDEN, code_points, map_slices, run_starts, scramble, word_hashes
+from morada.functions.sql import derive, listed, named
+from morada.llm.batches import GOLDEN, code_points, map_rows, map_slices, run_starts, scramble, texts_of, word_hashes
 from morada.llm.corpus import KEY, KEY_SCHEMA, id_of, keyed
 from morada.llm.units import (
     UNIT_PATTERNS,
@@ -28,13 +29,16 @@ from morada.llm.units import (
     normal_words,
     split_units,
 )
-from morada.operators.joins import attach_counted
+from morada.operators.joins import attach, attach_counted
 from morada.sources.tables import stage
 
 WINDOW_WORDS = 32
 SEED_WORDS = 14
+SEGMENTS_PER_TASK = 2048
 
 _PLACE = (*KEY, "start")
+_RUNS = """runs array<struct<
+    seed: bigint, holders: bigint, starts: array<int>, stops: array<int>, digests: array<bigint>>>"""
 _INVERSE = pow(GOLDEN, -1, 2**64)
 
 
@@ -61,28 +65,46 @@ def remove_repeated_units(
         raise ValueError(f"units are {' or '.join(UNIT_PATTERNS)}, and passages have at least {WINDOW_WORDS} words")
 
     def long_stretches(text: str, repeats: list[dict]) -> list[Span]:
+        if repeats[0]["start"] is None:
+            return merge_spans(text, [Span(*each[:2], id_of(repeats[0]["origin"])) for each in split_units(text, unit)])
         spans = merge_spans(text, [Span(each["start"], each["stop"], id_of(each["origin"])) for each in repeats])
         if not (text[: spans[0].start] + text[spans[0].end :]).encode().strip():
             return spans
         return [span for span in spans if count_words(text[span.start : span.end]) >= min_words]
 
-    units = _staged_units(keyed(docs, "text"), lambda row: _hashed_units(row["text"] or "", unit, passage_words))
-    compared = _compare_with_earliest(units)
+    texts, copies = keyed(docs, "text"), _later_copies(docs)
+    originals = attach(texts, copies.select(*KEY), KEY, KEY, "left_anti")
+    compared = stage(_compare_with_earliest(_staged_units(originals, unit, passage_words)))
+    repeats = compared.where("later").select(*_PLACE, "stop", "origin")
     if passage_words is not None:
-        compared = stage(compared)
-        undecided = _sharing_high(compared.where("NOT later")).groupBy(*KEY)
-        texts = keyed(docs, "text").join(undecided.agg(*named(segments="collect_set(array(start, stop))")), list(KEY))
-        windows = _staged_units(texts, lambda row: _windows(row["text"], row["segments"], passage_words))
-        compared = compared.unionByName(_compare_with_earliest(windows))
-    evidence = named(evidence="sort_array(collect_set(struct(start, stop, origin)))")
-    return cut_documents(docs, compared.where("later").groupBy(*KEY).agg(*evidence), long_stretches, carry)
+        runs = _runs_of_windows(texts, _sharing_high(compared.where("NOT later")), passage_words)
+        repeats = repeats.unionByName(stage(_repeated_windows(runs)))
+    evidence = repeats.groupBy(*KEY).agg(*named(evidence="sort_array(collect_set(struct(start, stop, origin)))"))
+    return cut_documents(docs, evidence.unionByName(_whole_repeats(copies, repeats)), long_stretches, carry)
 
 
-def _staged_units(texts: DataFrame, hash_row: Callable[[dict], np.ndarray]) -> DataFrame:
-    """A row for each start, end and two halves of a digest that `hash_row` finds in a document."""
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """The key of each document whose very text an earlier one has, and the rank of that `original`."""
+    text = ["doc_version", "checksum"]
+    rows = stage(keyed(docs.where("text IS NOT NULL"), "xxhash64(1, text) AS checksum"))
+    classes = rows.groupBy(*text).agg(*named(original="min(doc_rank)", members="count(*)")).where("members > 1")
+    members = attach_counted(rows, stage(classes), text, KEY, "members")
+    return stage(members.where("doc_rank > original").select(*KEY, "original").distinct())
+
+
+def _whole_repeats(copies: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The evidence against a copy has no bounds. Its origin is the earliest document that holds any of the text."""
+    sources = repeats.groupBy(*named(original="doc_rank"), "doc_version").agg(*named(origin="min(origin)"))
+    traced = attach(copies, stage(sources), ["original", "doc_version"], KEY, "left")
+    whole = "struct(int(NULL) AS start, int(NULL) AS stop, least(original, origin) AS origin)"
+    return traced.selectExpr(*KEY, f"array({whole}) AS evidence")
+
+
+def _staged_units(texts: DataFrame, unit: str, passage_words: int | None) -> DataFrame:
+    """A row with the start, end and two halves of the digest for each unit and segment of a document."""
 
     def split(piece: pa.RecordBatch) -> dict:
-        found = list(map(hash_row, piece.to_pylist()))
+        found = [_hashed_units(text, unit, passage_words) for text in texts_of(piece)]
         owners = np.repeat(np.arange(len(found)), list(map(len, found)))
         columns = dict(zip(("start", "stop", "high", "low"), np.concatenate(found).T.copy(), strict=True))
         return {name: piece[name].take(owners) for name in KEY} | columns
@@ -95,7 +117,7 @@ def _compare_with_earliest(units: DataFrame) -> DataFrame:
 
     Most units are unique. Counting half the digest rules them out before anything is sorted.
     """
-    suspects = stage(_sharing_high(units))
+    suspects = stage(_sharing_high(units).drop("holders"))
     summary = named(earliest=f"min(struct({listed(KEY)}, stop AS position))", occurrences="count(*)")
     earliest = stage(suspects.groupBy("high", "low").agg(*summary))
     matched = attach_counted(suspects, earliest, ["high", "low"], _PLACE, "occurrences")
@@ -104,9 +126,65 @@ def _compare_with_earliest(units: DataFrame) -> DataFrame:
 
 
 def _sharing_high(units: DataFrame) -> DataFrame:
-    """The units that have the first half of their digest in common with another."""
-    common = stage(units.groupBy("high").agg(*named(occurrences="count(*)")).where("occurrences > 1"))
-    return attach_counted(units, common, ["high"], _PLACE, "occurrences").drop("occurrences")
+    """The units that have the first half of their digest in common with another, and the number of its `holders`."""
+    common = stage(units.groupBy("high").agg(*named(holders="count(*)")).where("holders > 1"))
+    return attach_counted(units, common, ["high"], _PLACE, "holders")
+
+
+def _runs_of_windows(texts: DataFrame, segments: DataFrame, width: int) -> DataFrame:
+    """Each segment with the bounds and digests of its windows, and the `part` of its seed's holders that it is in."""
+    wanted = segments.groupBy(*KEY).agg(*named(segments="collect_set(array(start, stop, high, holders))"))
+    hashed = map_rows(
+        texts.join(wanted, list(KEY)),
+        lambda row: {"runs": _windows(row["text"], np.array(row["segments"]), width)},
+        f"{KEY_SCHEMA}, {_RUNS}",
+    )
+    part = f"pmod(xxhash64({listed(KEY)}, starts[0]), ceil(holders / {SEGMENTS_PER_TASK}))"
+    return stage(derive(hashed.selectExpr(*KEY, "inline(runs)"), part=part))
+
+
+def _repeated_windows(runs: DataFrame) -> DataFrame:
+    """The stretches of windows that occur earlier, with the document of their `origin`.
+
+    Where a seed's holders are split into parts, each part reports its distinct windows, and is given the
+    earliest occurrence of those that another part has first. That costs a row per part, not per holder.
+    """
+    window = ["seed", "digest"]
+    split = runs.where(f"holders > {SEGMENTS_PER_TASK}").selectExpr(
+        *KEY, "seed", "part", "inline(arrays_zip(starts, stops, digests)) AS (start, stop, digest)"
+    )
+    local = stage(split.groupBy(*window, "part").agg(*named(own=f"min(struct({listed(KEY)}, stop, start))")))
+    shared = local.groupBy(*window).agg(*named(earliest="min(own)", parts="count(*)")).where("parts > 1")
+    guests = attach_counted(local, stage(shared), window, ["part"], "parts").where("earliest < own")
+    guests = derive(
+        guests.select(*window, "part", "earliest.*"), starts="array(start)", stops="array(stop)", digests="array(digest)"
+    )
+    members = [*KEY, "starts", "stops", "digests"]
+    meetings = runs.select("seed", "part", *members).union(guests.select("seed", "part", *members))
+    gathered = meetings.groupBy("seed", "part").agg(*named(runs=f"collect_list(struct({listed(members)}))"))
+    return map_slices(gathered.select("runs"), _later_stretches, f"{KEY_SCHEMA}, start int, stop int, origin bigint")
+
+
+def _later_stretches(piece: pa.RecordBatch) -> dict:
+    """Compare the windows of the runs in each row, and join the neighbours that begin after their first occurrence."""
+    runs = piece["runs"].flatten()
+    run = np.repeat(np.arange(len(runs)), runs.field("starts").value_lengths())
+    meeting = np.repeat(np.arange(len(piece)), piece["runs"].value_lengths())[run]
+    rank, version = (runs.field(name).to_numpy()[run] for name in KEY)
+    start, stop, digest = (runs.field(name).flatten().to_numpy() for name in ("starts", "stops", "digests"))
+
+    order, earliest = np.lexsort((stop, version, rank, digest, meeting)), np.empty_like(run)
+    is_new = run_starts(meeting[order]) | run_starts(digest[order])
+    earliest[order] = order[is_new][np.cumsum(is_new) - 1]
+    later = np.flatnonzero((rank != rank[earliest]) | (version != version[earliest]) | (start >= stop[earliest]))
+    firsts = np.flatnonzero(run_starts(run[later]) | run_starts(later - np.arange(len(later))))
+    return {
+        "doc_rank": rank[later[firsts]],
+        "doc_version": version[later[firsts]],
+        "start": start[later[firsts]],
+        "stop": np.maximum.reduceat(stop[later], firsts),
+        "origin": np.minimum.reduceat(rank[earliest[later]], firsts),
+    }
 
 
 def _hashed_units(text: str, unit: str, passage_words: int | None) -> np.ndarray:
@@ -131,15 +209,14 @@ def _segments(text: str, words: np.ndarray, width: int) -> np.ndarray:
     return np.column_stack([starts[firsts], ends[stops - 1], seeds[chosen[firsts]], hash_of(firsts, stops)])
 
 
-def _windows(text: str, segments: list[list[int]], width: int) -> np.ndarray:
-    """Every window of `width` words inside the segments, which are given by their start and end."""
-    spans = np.array(segments)
-    offset = spans.min()
-    text = text[offset : spans.max()]
-    words, (starts, ends) = word_hashes(normal_words(text)), _word_bounds(text) + offset
-    firsts = np.concatenate([np.arange(first, stop - width + 1) for first, stop in starts.searchsorted(spans).tolist()])
-    halves = [_stretch_hasher(hashes)(firsts, firsts + width) for hashes in (words, scramble(words))]
-    return np.column_stack([starts[firsts], ends[firsts + width - 1], *halves])
+def _windows(text: str, segments: np.ndarray, width: int) -> list[tuple]:
+    """The run of windows of `width` words in each segment, which is given by its start, end, seed and holders."""
+    offset = segments[:, 0].min()
+    text = text[offset : segments[:, 1].max()]
+    starts, ends = (_word_bounds(text) + offset).astype(np.int32)
+    hashes = _stretch_hasher(word_hashes(normal_words(text)))(slice(None, -width), slice(width, None))
+    spans = np.column_stack([starts.searchsorted(segments[:, :2]) - (0, width - 1), segments[:, 2:]]).tolist()
+    return [(*seed, starts[a:b], ends[width - 1 :][a:b], hashes[a:b]) for a, b, *seed in spans if a < b]
 
 
 def _stretch_hasher(words: np.ndarray) -> Callable[[np.ndarray | slice, np.ndarray | slice], np.ndarray]:

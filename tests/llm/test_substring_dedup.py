@@ -1,10 +1,11 @@
 """Removing repeated lines, paragraphs and passages."""
 
 import random
+import re
 
 import pytest
 
-from morada.llm import jobs
+from morada.llm import jobs, substring_dedup
 from morada.llm.corpus import read_documents
 from morada.llm.substring_dedup import remove_repeated_units
 from morada.operators import joins
@@ -73,7 +74,9 @@ def test_passages_inside_lines_go_from_their_first_word_to_their_last(spark):
         assert edited[n]["text"] == " ".join([before, "" if n > 40 else passage, after])
 
 
-def test_exactly_the_windows_of_a_brute_force_search_go(spark, monkeypatch):
+@pytest.mark.parametrize("segments_per_task", [3, substring_dedup.SEGMENTS_PER_TASK])
+def test_exactly_the_windows_of_a_brute_force_search_go(spark, monkeypatch, segments_per_task):
+    monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_TASK", segments_per_task)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     draw, sources = random.Random(0), [prose(size, size).split() * (200 // size) for size in (1, 3, 20, 33, 40, 200)]
     texts = [[f"own{n}"] for n in range(120)]
@@ -105,6 +108,39 @@ def test_job_leaves_no_long_repeat_untouched_and_cuts_nothing_new(spark, tiny_di
         lines |= set(own)
 
 
+def test_job_cuts_exactly_the_spans_of_a_plain_scan(spark, corpus_dir):
+    edited, first_ends = by_id(jobs.without_repeated_passages(spark, corpus_dir)), {}
+    for row in sorted(stored(corpus_dir, "documents"), key=lambda row: row["doc_id"]):
+        text, stretches = row["text"] or "", []
+        words = list(re.finditer(r"\S+", text, re.ASCII))
+        units = [(*line.span(), "line") for line in re.finditer(r"[^\n]+\n?", text) if line[0].strip()]
+        units += [(first.start(), last.end(), "window") for first, last in zip(words, words[31:], strict=False)]
+        for start, end, kind in sorted(units):
+            content = kind, *text[start:end].casefold().split()
+            if first_ends.setdefault(content, (row["doc_id"], end)) <= (row["doc_id"], start):
+                if stretches and not text[stretches[-1][1] : start].strip():
+                    start, end = stretches[-1][0], max(end, stretches.pop()[1])
+                stretches.append((start, end))
+        long = [(start, end) for start, end in stretches if len(text[start:end].split()) >= min(32, len(words))]
+        assert [(span["start"], span["end"]) for span in edited[row["doc_id"]]["removed"]] == long
+
+
+def test_a_copy_costs_a_few_rows_and_a_near_copy_no_row_per_window(spark, monkeypatch):
+    sizes, store = [], substring_dedup.stage
+
+    def counted(df):
+        sizes.append((table := store(df)).count())
+        return table
+
+    monkeypatch.setattr(substring_dedup, "stage", counted)
+    words = prose(0, 200).split()
+    near = [" ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]]) for n in range(3000)]
+    for texts, rows_per_text in (([" ".join(words)] * 3000, 1), (near, 25)):
+        sizes.clear()
+        edited = remove_repeated_units(documents(spark, enumerate(texts)))
+        assert edited.where("removed_words >= 135").count() == 2999 and max(sizes) <= rows_per_text * len(texts)
+
+
 def test_job_empties_short_copies_but_keeps_short_repeats_beside_new_text(spark, tmp_path):
     short = f"{prose(1, 4)}\n{prose(2, 25)}"
     rows = [(1, short), (2, short), (3, f"\n{short.upper()}\n\n"), (4, f"{short}\nnew end"), (5, f"new start\n{short}")]
