@@ -6,8 +6,8 @@ many copies there are, and no line is too common to count. Partners travel as pa
 never as text.
 
 A line's first holder may lack the lines around it. The shortest stretches that make a block are
-therefore digested whole as well, and each is anchored in its own first holder. Every line of a
-shared block lies in such a stretch, so no block is missed whichever partners the lines name.
+therefore digested whole as well, and each names its own first holder as a partner, with a lead: a place
+where the diff starts afresh if repeated lines led it elsewhere. Only what the diff aligns is deleted.
 """
 
 from collections import defaultdict
@@ -29,7 +29,7 @@ from morada.sources.tables import stage
 PAGE_LINES = 64
 PAGE = ("partner_rank", "partner_version", "page")
 _REQUESTS = "requests array<struct<partner_rank: bigint, partner_version: bigint, page: int>>"
-_ANCHORS = "anchors array<struct<line: int, last: int, partner_rank: bigint>>"
+_LEADS = "leads array<struct<partner_rank: bigint, partner_version: bigint, shift: int, line: int, last: int>>"
 _HASHED = f"""
     {KEY_SCHEMA}, n_lines int, high array<bigint>, low array<bigint>, line array<int>, last array<int>,
     words array<int>"""
@@ -52,16 +52,16 @@ def remove_shared_blocks(docs: DataFrame, min_block_words: int = 10, carry: tupl
 
     def plan(row: dict) -> dict:
         lines = [each for each in row["known"] if each["line"] == each["last"]]
-        blocks = [each for each in row["known"] if each["words"] >= min_block_words]
-        return {"requests": _pages_to_compare(lines, min_block_words), "anchors": _anchors(blocks)}
+        leads = _leads([each for each in row["known"] if each["words"] >= min_block_words])
+        return {"requests": _pages_to_compare(lines, leads, min_block_words), "leads": leads}
 
     hashed = stage(map_rows(keyed(docs, "text"), lambda row: _hashed(row["text"] or "", min_block_words), _HASHED))
-    planned = stage(map_rows(_known_stretches(hashed), plan, f"{KEY_SCHEMA}, {_REQUESTS}, {_ANCHORS}"))
+    planned = stage(map_rows(_known_stretches(hashed), plan, f"{KEY_SCHEMA}, {_REQUESTS}, {_LEADS}"))
     requests = planned.selectExpr(*KEY, "inline(requests)")
     wanted = stage(_pages(hashed).join(requests.groupBy(*PAGE).agg(*named(readers="count(*)")), list(PAGE)))
     pages = attach_counted(requests, wanted, PAGE, KEY, "readers", width=PAGE_LINES // 8)
     pages = pages.groupBy(*KEY).agg(*named(pages=f"sort_array(collect_list(struct({listed(PAGE)}, high)))"))
-    evidence = pages.join(planned, list(KEY)).selectExpr(*KEY, "struct(pages, anchors) AS evidence")
+    evidence = pages.join(planned, list(KEY)).selectExpr(*KEY, "struct(pages, leads) AS evidence")
     return cut_documents(
         docs, evidence, lambda text, found: _aligned_blocks(text, **found, min_words=min_block_words), carry
     )
@@ -99,16 +99,16 @@ def _known_stretches(hashed: DataFrame) -> DataFrame:
     return elsewhere.groupBy(*KEY).agg(*gathered)
 
 
-def _anchors(blocks: list[dict]) -> list[tuple[int, int, int]]:
-    """The first and last line and the earliest partner of each chain of ordered blocks that touch or overlap."""
-    anchors = []
+def _leads(blocks: list[dict]) -> list[tuple[int, ...]]:
+    """The partner, the shift to its lines, and the first and last line of each chain of blocks that it holds too."""
+    leads = []
     for block in blocks:
-        first, last, rank = block["line"], block["last"], block["origin"]["doc_rank"]
-        if anchors and first <= anchors[-1][1] + 1:
-            first, last_before, rank_before = anchors.pop()
-            last, rank = max(last, last_before), min(rank, rank_before)
-        anchors.append((first, last, rank))
-    return anchors
+        origin, first, last = block["origin"], block["line"], block["last"]
+        diagonal = origin["doc_rank"], origin["doc_version"], origin["line"] - first
+        if leads and leads[-1][:3] == diagonal and first <= leads[-1][4] + 1:
+            first, last = leads[-1][3], max(last, leads.pop()[4])
+        leads.append((*diagonal, first, last))
+    return leads
 
 
 def _pages(hashed: DataFrame) -> DataFrame:
@@ -121,9 +121,9 @@ def _pages(hashed: DataFrame) -> DataFrame:
     ).dropDuplicates(list(PAGE))
 
 
-def _pages_to_compare(known: list[dict], min_words: int) -> list[tuple[int, int, int]]:
-    """The pages of earlier documents that a block through one of the rarest lines could reach."""
-    reaches = set()
+def _pages_to_compare(known: list[dict], leads: list[tuple], min_words: int) -> list[tuple[int, int, int]]:
+    """The pages of earlier documents that a lead points to, or that a block through a rarest line could reach."""
+    reaches = {(rank, version, *((line + shift) // PAGE_LINES for line in ends)) for rank, version, shift, *ends in leads}
     for run in _runs(known, lambda line: [line["line"]]):
         for line in _rarest_lines(run, min_words):
             origin = line["origin"]
@@ -155,27 +155,38 @@ def _shortest_stretches(sizes: Sequence[int], min_words: int) -> Iterator[tuple[
         words -= size
 
 
-def _aligned_blocks(text: str, pages: list[dict], anchors: list[dict], min_words: int) -> list[Span]:
-    """Join the anchored blocks with a diff against each partner, which leaves out the lines that the partner lacks."""
+def _aligned_blocks(text: str, pages: list[dict], leads: list[dict], min_words: int) -> list[Span]:
+    """Diff against each partner, without the lines that it lacks, and again at each lead that this leaves over."""
     lines = split_units(text, "line")
-    hashes, positions = digests(lines)[:, 0].tolist(), defaultdict(list)
+    hashes, positions, leads_to = digests(lines)[:, 0].tolist(), defaultdict(list), defaultdict(list)
     for position, value in enumerate(hashes):
         positions[value].append(position)
-
-    spans = [Span(lines[each["line"]].start, lines[each["last"]].end, id_of(each["partner_rank"])) for each in anchors]
-    for (rank, _), its_pages in groupby(pages, lambda page: (page["partner_rank"], page["partner_version"])):
-        theirs = [line for page in its_pages for line in enumerate(page["high"], page["page"] * PAGE_LINES)]
-        their_hashes = [value for _, value in theirs]
-        ours = sorted(position for value in set(their_hashes) for position in positions.get(value, ()))
-        aligned = align_with_moves([hashes[position] for position in ours], their_hashes)
-        matches = [(ours[i], theirs[j][0]) for i, j in aligned]
-        for block in _runs(matches, lambda match: match):
-            shared = lines[block[0][0] : block[-1][0] + 1]
-            if sum(len(line.words) for line in shared) >= min_words:
-                spans.append(Span(shared[0].start, shared[-1].end, id_of(rank)))
+    for lead in leads:
+        leads_to[_partner(lead)].append((range(lead["line"], lead["last"] + 1), lead["shift"]))
+
+    def common_blocks(ours: Sequence[int], theirs: dict[int, int]) -> Iterator[range]:
+        their_lines, aligned = list(theirs), align_with_moves([hashes[line] for line in ours], list(theirs.values()))
+        for block in _runs([(ours[i], their_lines[j]) for i, j in aligned], lambda match: match):
+            if sum(len(lines[line].words) for line, _ in block) >= min_words:
+                yield range(block[0][0], block[-1][0] + 1)
+
+    spans = []
+    for partner, its_pages in groupby(pages, _partner):
+        theirs = dict(line for page in its_pages for line in enumerate(page["high"], page["page"] * PAGE_LINES))
+        shared = sorted(position for value in set(theirs.values()) for position in positions.get(value, ()))
+        blocks = list(common_blocks(shared, theirs))
+        covered = set().union(*blocks)
+        for ours, shift in leads_to[partner]:
+            if not covered.issuperset(ours):
+                blocks += common_blocks(ours, {line + shift: theirs[line + shift] for line in ours})
+        spans += [Span(lines[block[0]].start, lines[block[-1]].end, id_of(partner[0])) for block in blocks]
     return merge_spans(text, spans)
 
 
+def _partner(row: dict) -> tuple[int, int]:
+    return row["partner_rank"], row["partner_version"]
+
+
 def _runs(items: list, numbers: Callable) -> Iterator[list]:
     """Split a list wherever one of an item's numbers is not one more than in the item before."""
     for _, run in groupby(enumerate(items), lambda entry: [number - entry[0] for number in numbers(entry[1])]):

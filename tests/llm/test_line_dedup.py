@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from morada.llm import jobs
+from morada.llm import jobs, line_dedup
 from morada.llm.line_dedup import remove_shared_blocks
 from morada.llm.patience import align, align_with_moves
 from morada.operators import joins
@@ -92,6 +92,12 @@ def test_exactly_the_blocks_of_a_brute_force_search_go(spark):
         assert edited[n]["text"] == "".join(line for at, line in enumerate(own) if at not in shared)
 
 
+def test_nothing_goes_that_the_diff_does_not_align(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "align_with_moves", lambda ours, theirs: [])
+    rows = [(1, lines(1, 2, 3)), (2, lines(1, 2, 3)), (3, prose(1, 40)), (4, prose(1, 40))]
+    assert tuples(remove_shared_blocks(documents(spark, rows)), "doc_id", "text") == rows
+
+
 def test_odd_rows_long_texts_and_thousands_of_copies(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     long, copied = lines(*range(100, 30_100)), f"{prose(1, 12)}\n{lines(7)}"
