@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 19
 GOLDEN = 0x9E3779B97F4A7C15
+_MIXING_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,11 +69,18 @@ def from_code_points(codes: np.ndarray) -> str:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    for shift, multiplier in _MIXING_ROUNDS:
+        values = (values ^ (values >> shift)) * np.uint64(multiplier)
     return values ^ (values >> 31)
 
 
+def scramble_one(value: int) -> int:
+    """As `scramble`, for a plain integer."""
+    for shift, multiplier in _MIXING_ROUNDS:
+        value = (value ^ (value >> shift)) * multiplier & 0xFFFF_FFFF_FFFF_FFFF
+    return value ^ (value >> 31)
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from morada.llm.batches import GOLDEN, code_points, from_code_points, map_slices, scramble, texts_of
+from morada.llm.batches import GOLDEN, code_points, from_code_points, map_slices, scramble, scramble_one, texts_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -47,6 +47,11 @@ class Vocabulary:
         """An id that is no piece and merges with nothing."""
         return len(self.spellings)
 
+    @property
+    def pair_table(self) -> dict[int, int]:
+        """The piece that each pair forms, to look up one pair at a time."""
+        return dict(zip(self.pairs.tolist(), self.pair_pieces[:-1].tolist(), strict=True))
+
     def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair forms, or `boundary`."""
         return self.pair_pieces[self.pairs.get_indexer(left * (self.boundary + 1) + right)]
@@ -219,16 +224,30 @@ class _Segmentation:
             agendas[offset, words[inside]] = self._propose(before) * width + offset
 
     def _merge_by_heap(self, start: int, length: int, ranks: np.ndarray) -> None:
-        """The same order of merges, for a word so long that scanning its agenda at every step would be slow."""
-        agenda = sorted(zip(ranks[start : start + length].tolist(), range(start, start + length), strict=True))
-        while agenda[0][0] < NEVER:
+        """The same order of merges, for a word so long that scanning its agenda at every step would be slow.
+
+        One merge at a time is far quicker on plain integers than on arrays, so the word is copied into lists.
+        """
+        vocabulary, word = self.vocabulary, slice(start, start + length)
+        joined, ranks_of = vocabulary.pair_table, memoryview(vocabulary.ranks)
+        symbols, sites, proposed, ranks = (each[word].tolist() for each in (self.symbols, self.sites, self.proposed, ranks))
+        previous, following, width = list(range(-1, length)), list(range(1, length + 1)), vocabulary.boundary + 1
+        agenda = sorted((rank, place) for place, rank in enumerate(ranks) if rank < NEVER)
+        while agenda:
             rank, left = heapq.heappop(agenda)
-            if ranks[left] == rank:
-                ranks[self._merge(left)] = NEVER
-                changed = np.array([self.previous[left], left])
-                ranks[changed] = self._propose(changed)
-                for place in changed[ranks[changed] < NEVER].tolist():
-                    heapq.heappush(agenda, (int(ranks[place]), place))
+            if ranks[left] != rank:
+                continue
+            right = following[left]
+            symbols[left], symbols[right], ranks[right] = proposed[left], -1, NEVER
+            following[left] = following[right]
+            previous[following[left]] = left
+            for place in (previous[left], left) if left else (left,):
+                ranks[place], after = NEVER, following[place]
+                piece = proposed[place] = joined.get(symbols[place] * width + symbols[after]) if after < length else None
+                if piece is not None and scramble_one(sites[place] ^ piece) >> 1 >= self.skip_below:
+                    ranks[place] = ranks_of[piece]
+                    heapq.heappush(agenda, (ranks[place], place))
+        self.symbols[word] = symbols
 
     def _propose(self, left: np.ndarray) -> np.ndarray:
         """The rank of merging each symbol with the next; `NEVER` if they form no piece or the hash skips it."""
@@ -237,7 +256,7 @@ class _Segmentation:
         ranks[scramble(self.sites[left] ^ pieces.view(np.uint64)) >> 1 < self.skip_below] = NEVER
         return ranks
 
-    def _merge(self, left: np.ndarray | int) -> np.ndarray | int:
+    def _merge(self, left: np.ndarray) -> np.ndarray:
         """Join each symbol with the next, and return the places that fell empty."""
         right = self.following[left]
         self.symbols[left], self.symbols[right] = self.proposed[left], -1
