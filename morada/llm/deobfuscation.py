@@ -6,6 +6,7 @@ counted over the corpus, and the channel's costs. Most characters have one readi
 row fix the model's state, so the stretches between them are decoded independently and side by side.
 """
 
+import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -43,6 +44,7 @@ LOOK_ALIKE_COST, SPACING_COST, JOINER_COST, STRETCH_COST, DOUBLING_COST = 2.5, 0
 
 ORDER, BITS = 4, 5
 SMOOTHING = 8.0
+LONG_STRETCH = 256
 STATE_BITS = BITS * (ORDER - 1)
 # The model's symbols besides the letters a to z, which are 1 to 26 whatever their accents.
 _SPACE, _OTHER_LETTER, _DIGIT, _SIGN = 0, 27, 28, 29
@@ -98,7 +100,10 @@ class Restorer:
         choices = np.flatnonzero(replaceable | np.isfinite(skip_costs))
         starts = choices[np.diff(choices, prepend=-ORDER) >= ORDER]
         stops = choices[np.diff(choices, append=len(codes) + ORDER) >= ORDER] + ORDER
-        self._viterbi(codes, replaceable, skip_costs, starts, stops)
+        long = stops - starts > LONG_STRETCH
+        self._viterbi(codes, replaceable, skip_costs, starts[~long], stops[~long])
+        for stretch in map(slice, starts[long], stops[long]):
+            self._viterbi_alone(codes, replaceable, skip_costs, stretch)
         return from_code_points(codes[codes != _NOTHING]).split(_BETWEEN_TEXTS)[1:-1]
 
     def _lattice(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,9 +139,7 @@ class Restorer:
         self, codes: np.ndarray, replaceable: np.ndarray, skip_costs: np.ndarray, starts: np.ndarray, stops: np.ndarray
     ) -> None:
         """Write the best reading of each stretch into `codes`. The live paths of all stretches advance together."""
-        stretch, cost, state = np.arange(len(starts)), np.zeros(len(starts)), np.zeros(len(starts), np.int64)
-        for back in range(ORDER - 1, 0, -1):
-            state = state << BITS | self.alphabet.symbols_of(codes[starts - back])
+        stretch, cost, state = np.arange(len(starts)), np.zeros(len(starts)), self._states_before(codes, starts)
         trail = []
         while stretch.size:
             place = starts[stretch] + len(trail)
@@ -162,6 +165,44 @@ class Restorer:
             codes[place[chosen]] = reading[chosen]
             chosen = parent[chosen]
 
+    def _viterbi_alone(self, codes: np.ndarray, replaceable: np.ndarray, skip_costs: np.ndarray, stretch: slice) -> None:
+        """The same reading for one long stretch, whose few live paths would not repay an array operation per step.
+
+        A path is its cost and its trail, a pair of its last reading and the trail before.
+        """
+        columns = [column[stretch].tolist() for column in (codes, replaceable, skip_costs)]
+        choices = {position: self._readings(*position) for position in set(zip(*columns, strict=True))}
+        costs, forget = memoryview(self.costs), (1 << STATE_BITS) - 1
+        paths = {int(self._states_before(codes, np.array(stretch.start))): (0.0, None)}
+        for position in zip(*columns, strict=True):
+            ahead, readings = {}, choices[position]
+            for state in sorted(paths):
+                paid, trail = paths[state]
+                for reading, symbol, channel in readings:
+                    if reading == _NOTHING:
+                        reached, cost = state, paid + channel
+                    else:
+                        gram = state << BITS | symbol
+                        reached, cost = gram & forget, paid + channel + costs[gram]
+                    if reached not in ahead or cost < ahead[reached][0]:
+                        ahead[reached] = cost, (reading, trail)
+            paths = ahead
+        [(_, trail)] = paths.values()
+        for place in reversed(range(stretch.start, stretch.stop)):
+            codes[place], trail = trail
+
+    def _readings(self, code: int, is_replaceable: bool, skip_cost: float) -> list[tuple[int, int, float]]:
+        """What a character can stand for, with that one's symbol and the channel's cost."""
+        letters = self.alphabet.resembles[:, code].tolist() if is_replaceable else []
+        options = [(code, 0.0), *((letter, LOOK_ALIKE_COST) for letter in letters if letter), (_NOTHING, skip_cost)]
+        return [(reading, int(self.alphabet.symbols_of(reading)), cost) for reading, cost in options if cost < math.inf]
+
+    def _states_before(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        state = np.zeros_like(starts)
+        for back in range(ORDER - 1, 0, -1):
+            state = state << BITS | self.alphabet.symbols_of(codes[starts - back])
+        return state
+
 
 def fit_restorer(docs: DataFrame) -> Restorer:
     """Count the character grams of all texts. Tasks sum their own counts, of which there are 2 ** 20 at most."""

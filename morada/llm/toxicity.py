@@ -2,15 +2,16 @@
 
 The classifier is a logistic model on word stems and character runs. It asks only whether such a gram
 occurs, and no gram lowers the score, so an insult is not diluted by a long text around it. The more
-evidence the labels hold for a gram, the less its weight is penalised.
+evidence the labels hold for a gram, the less its weight is penalised. Every gram with enough evidence is
+hashed into a weight vector of fixed width, so the model's size is bounded however many there are.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from morada.functions.sql import derive, literal, named
 from morada.llm.batches import map_slices, run_starts, scramble, sorted_set, texts_of, window_hashes
@@ -20,18 +21,27 @@ from morada.operators.joins import attach
 from morada.sources.tables import stage
 
 RUN_CHARS, STEM_CHARS = 5, range(3, 13)
-GRAM_BITS, FILTER_BITS = 40, 20
+GRAM_BITS, SLOT_BITS = 40, 20
+# The first bits of a gram's hash choose its slot. Each of these further six choose one of the slot's 64 marks.
+MARK_SHIFTS = (0, 6, 12)
 MIN_EVIDENCE = 5.0
 PENALTY = 0.5
 STEPS = 400
 
 
+class GramTable(NamedTuple):
+    """The ascending slots that hold a telling gram, and in each the marks that tell its grams from chance visitors."""
+
+    slots: np.ndarray
+    marks: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The restorer, and the weight of each gram, by ascending hash."""
+    """The restorer, and the weight of each slot."""
 
     restorer: Restorer
-    grams: np.ndarray
+    grams: GramTable
     weights: np.ndarray
     bias: float
 
@@ -42,11 +52,11 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_grams: int = 4096, max_examples: int = 20_000, max_labels: int = 100_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_labels: int = 100_000
 ) -> ToxicityModel:
     """Count the language model over all texts, and learn from those that `labels` marks as `toxic` 0 or 1.
 
-    At most `max_labels` labelled documents choose the `max_grams` most telling grams, whose weights are
+    At most `max_labels` labelled documents show which grams are telling, and the weights of all those are
     fitted on at most `max_examples` of them; both samples are drawn by hash. Null labels and ids are ignored,
     and a document is toxic if any of its labels says so. Without toxic examples, every text scores below one half.
     """
@@ -55,7 +65,7 @@ def fit_toxicity(
     marks = sample_labels(docs, labels, max_labels)
     labelled = attach(docs.select("doc_id", "text"), marks, ["doc_id"], ["doc_id"])
     restored = stage(restore_texts(labelled.select("text", "toxic"), restorer))
-    grams, evidence = _telling_grams(restored, alphabet, max_grams)
+    grams, evidence = _telling_grams(restored, alphabet)
 
     def features(piece: pa.RecordBatch) -> dict:
         rows, columns = _occurrences(texts_of(piece), alphabet, grams)
@@ -69,7 +79,7 @@ def fit_toxicity(
     held = sample["held"].combine_chunks()
     rows, columns = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
     weights, bias = _fit_logistic(rows, columns, sample["toxic"].to_numpy(), PENALTY * (MIN_EVIDENCE / evidence) ** 2)
-    return ToxicityModel(restorer, grams[weights > 0], weights[weights > 0], bias)
+    return ToxicityModel(restorer, GramTable(*(column[weights > 0] for column in grams)), weights[weights > 0], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -116,22 +126,22 @@ def _grams(texts: list[str], alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray
     return rows[np.concatenate(places) - ORDER], (np.concatenate(hashes) >> (64 - GRAM_BITS)).view(np.int64)
 
 
-def _occurrences(texts: list[str], alphabet: Alphabet, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct pairs of a text's number and the position in `grams` of a gram that it holds."""
+def _occurrences(texts: list[str], alphabet: Alphabet, grams: GramTable) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct pairs of a text's number and the position in `grams` of a telling gram that it holds."""
     rows, hashes = _grams(texts, alphabet)
-    possible = np.zeros(1 << FILTER_BITS, bool)
-    possible[grams >> (GRAM_BITS - FILTER_BITS)] = True
-    likely = np.flatnonzero(possible[hashes >> (GRAM_BITS - FILTER_BITS)])
-    rows, hashes = rows[likely], hashes[likely]
-    columns = np.searchsorted(grams, hashes).clip(max=len(grams) - 1)
-    return np.divmod(sorted_set((rows << GRAM_BITS | columns)[grams[columns] == hashes]), 1 << GRAM_BITS)
+    filled, slots = np.zeros(1 << SLOT_BITS, bool), hashes >> (GRAM_BITS - SLOT_BITS)
+    filled[grams.slots] = True
+    likely = np.flatnonzero(filled[slots])
+    rows, hashes, columns = rows[likely], hashes[likely], np.searchsorted(grams.slots, slots[likely])
+    marked = np.logical_and.reduce([grams.marks[columns] >> (hashes >> shift & 63) & 1 for shift in MARK_SHIFTS])
+    return np.divmod(sorted_set((rows << GRAM_BITS | columns)[marked]), 1 << GRAM_BITS)
 
 
-def _telling_grams(restored: DataFrame, alphabet: Alphabet, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of the grams that at least quadruple the odds of a toxic label, those with the highest log-likelihood ratios."""
+def _telling_grams(restored: DataFrame, alphabet: Alphabet) -> tuple[GramTable, np.ndarray]:
+    """The grams that clearly at least quadruple the odds of a toxic label, and each slot's log-likelihood ratio."""
     toxic, clean = restored.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     if not toxic or not clean:
-        return np.empty(0, np.int64), np.empty(0)
+        return GramTable(*np.empty((2, 0), np.int64)), np.empty(0)
 
     def count(piece: pa.RecordBatch) -> dict:
         rows, hashes = _grams(texts_of(piece), alphabet)
@@ -146,9 +156,10 @@ def _telling_grams(restored: DataFrame, alphabet: Alphabet, max_grams: int) -> t
         for side, total in (("toxic", toxic), ("clean", clean))
     )
     telling = derive(counts.where(f"toxic / {toxic} >= 4 * clean / {clean}"), evidence=evidence)
-    best = telling.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "gram").limit(max_grams)
-    chosen = best.toArrow().sort_by("gram")
-    return chosen["gram"].to_numpy(), chosen["evidence"].to_numpy()
+    marks = " | ".join(f"shiftleft(1L, int(shiftright(gram, {shift}) & 63))" for shift in MARK_SHIFTS)
+    slots = telling.where(f"evidence >= {MIN_EVIDENCE}").groupBy(*named(slot=f"gram >> {GRAM_BITS - SLOT_BITS}"))
+    filled = slots.agg(*named(marks=f"bit_or({marks})", evidence="max(evidence)")).toArrow().sort_by("slot")
+    return GramTable(filled["slot"].to_numpy(), filled["marks"].to_numpy()), filled["evidence"].to_numpy()
 
 
 def _fit_logistic(

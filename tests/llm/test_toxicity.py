@@ -1,17 +1,20 @@
 """Restoring disguised words and scoring toxicity. The insults and their disguises are made up for the test."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pytest
 
-from morada.llm import deobfuscation, jobs
+from morada.llm import deobfuscation, jobs, toxicity
 from morada.llm.corpus import read_documents, read_labels
 from morada.llm.toxicity import fit_toxicity, sample_labels, score_toxicity
-from tests.llm.support import by_id, documents, labels, stored
-from tests.support import tuples
+from tests.llm.support import by_id, documents, labels, prose, stored
+from tests.support import frame, tuples
 
 DISGUISES = {
     "1d10t": "idiot",
@@ -68,6 +71,43 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert costs[restored] == pytest.approx(min(costs.values()), abs=1e-3)
 
 
+def test_a_long_stretch_is_read_as_it_would_be_beside_others(model, monkeypatch):
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices("tteh1!30ras", k=400)), *("".join(draw.choices("tteh1!30 .", k=60)) for _ in range(200))]
+    readings = []
+    for limit in (0, 10**6):
+        monkeypatch.setattr(deobfuscation, "LONG_STRETCH", limit)
+        readings.append(model.restorer.restore(texts))
+    assert readings[0] == readings[1] != texts
+
+
+def test_every_telling_gram_counts_and_scores_equal_a_plain_model(spark):
+    def grams(text: str) -> set:
+        words = [f"{word} " for word in re.findall(r"[^\W\d_]+", text)]
+        stems = {("stem", word[:size]) for word in words for size in range(3, min(len(word), 12) + 1)}
+        return stems | {("run", word[at : at + 5]) for word in words for at in range(len(word) - 4)}
+
+    rude = prose(-1, 2500).split()
+    texts = [f"{prose(n + 2, 30)} {' '.join(rude[n % 5 :: 5]) * (n % 4 == 0)}" for n in range(200)]
+    docs, toxic = documents(spark, enumerate(texts)), np.arange(200) % 4 == 0
+    fitted = fit_toxicity(docs, labels(spark, [(n, 1, int(n % 4 == 0)) for n in range(200)]))
+
+    held, evidence = list(map(grams, fitted.restorer.restore(texts))), {}
+    everywhere = Counter(gram for own in held for gram in own)
+    for gram, bad in Counter(gram for own in held[::4] for gram in own).items():
+        good = everywhere[gram] - bad
+        ratio = sum(n * math.log(max(n, 1) / (bad + good) / share) for n, share in ((bad, 0.25), (good, 0.75)))
+        if bad / 50 >= 4 * good / 150 and ratio >= toxicity.MIN_EVIDENCE:
+            evidence[gram] = ratio
+    restored = frame(spark, "text string, toxic boolean", zip(fitted.restorer.restore(texts), toxic.tolist(), strict=True))
+    table, _ = toxicity._telling_grams(restored, fitted.restorer.alphabet)
+    assert 5000 < 0.99 * len(evidence) < len(table.slots) <= len(evidence)
+    present = np.array([[gram in own for gram in evidence] for own in held])
+    penalties = toxicity.PENALTY * (toxicity.MIN_EVIDENCE / np.array(list(evidence.values()))) ** 2
+    weights, bias = toxicity._fit_logistic(*np.nonzero(present), toxic, penalties)
+    assert fitted.score(texts) == pytest.approx(1 / (1 + np.exp(-bias - present @ weights)), abs=1e-3)
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     long = "that was the thing and " * 60_000
     rows = [(None, "the"), (1, None), (2, ""), (3, long), *[(4, long + "you stup1d clown")] * 2]
