@@ -1,7 +1,7 @@
 """The streaming jobs, run over the stored tables until they have caught up.
 
-Run again on the same `out_dir`, each carries on where it stopped. To follow a folder of arriving
-files for good, give `morada.streaming.inputs.arrivals` and an interval to the jobs in `morada.streaming`.
+Run again on the same `out_dir`, each carries on where it stopped. To follow a folder for good, give
+`arrivals` or `tail_logs` of `morada.streaming.inputs` and an interval to the jobs in `morada.streaming`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from morada.session import output_folder
 from morada.sources.tables import read_table
 from morada.streaming import crawl, freshness, listings
-from morada.streaming.inputs import replay
+from morada.streaming.inputs import refresh_lines, replay
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,6 +54,18 @@ def stream_score_listings(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def data_freshness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Follow the refresh log and keep each source's "last updated" banner current."""
+    """Follow the refresh log and keep each source's "last updated" banner current.
+
+    The log is the table `refresh_log` or else a folder of that name, with a text file `<fonte>.log` for each source.
+    """
+    out = output_folder(spark, out_dir)
+    return freshness.follow_refresh_log(refresh_lines(spark, data_dir, out), out).result()
+
+
+def stream_refresh_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow the refresh log and keep each source's `history` of refreshes, with the gaps between them.
+
+    The log is that of `data_freshness`. A file that was replaced or shortened adds all its lines to the history so far.
+    """
     out = output_folder(spark, out_dir)
-    return freshness.follow_refresh_log(replay(spark, data_dir, "refresh_log", out), out).result()
+    return freshness.keep_refresh_history(refresh_lines(spark, data_dir, out), out).result()

@@ -14,13 +14,18 @@ STREAM_LATEST_LISTINGS = f"""
 SELECT * FROM ({geocoded(CURRENT_SCRAPED)})
 JOIN (SELECT coalesce(url_imovel, url) AS url, count(*) AS scrapes FROM detail_records GROUP BY 1) USING (url)"""
 
-DATA_FRESHNESS = rf"""
-WITH lines AS (
-    SELECT fonte, regexp_replace(linha, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g') AS line FROM refresh_log),
-newest AS (
-    SELECT fonte, max(try_strptime(replace(line, 'Z', '+00:00'), '%Y-%m-%d %H:%M:%S.%f%z'))
-        FILTER (regexp_full_match(line, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{{1,6}}(Z|[+-]\d\d:?\d\d)')) AS updated_at
-    FROM lines GROUP BY 1)
+_LOGGED = rf"""
+SELECT fonte, CASE WHEN regexp_full_match(line, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{{1,6}}(Z|[+-]\d\d:?\d\d)')
+    THEN try_strptime(replace(line, 'Z', '+00:00'), '%Y-%m-%d %H:%M:%S.%f%z') END AS instant
+FROM (SELECT fonte, regexp_replace(linha, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g') AS line FROM refresh_log)"""
+
+STREAM_REFRESH_HISTORY = f"""
+SELECT fonte, instant AS refreshed_at, count(*) AS lines,
+    (epoch_us(instant) - lag(epoch_us(instant)) OVER (PARTITION BY fonte ORDER BY instant)) / 1e6 AS gap_seconds
+FROM ({_LOGGED}) WHERE instant IS NOT NULL GROUP BY 1, 2"""
+
+DATA_FRESHNESS = f"""
+WITH newest AS (SELECT fonte, max(instant) AS updated_at FROM ({_LOGGED}) GROUP BY 1)
 SELECT fonte, updated_at, coalesce(
     strftime(clock, 'Última atualização: %d de ') || {MONTH_NAMES}[month(clock)] || strftime(clock, ' de %Y, %H:%M:%S'),
     'Não atualizado ainda') AS banner

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as pages, records and log lines arrive.
 
 Crawl rows can be days late and none may be dropped, so there are no watermarks: state is one small
-entry per key, kept in Spark's state store. Every job resumes from its checkpoint after a stop.
+entry per key or range of keys, kept in Spark's state store. Every job resumes from its checkpoint after a stop.
 """

@@ -1,13 +1,16 @@
 """Following a running crawl."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from morada.functions.dates import local_date
 from morada.functions.sql import derive, named
 from morada.operators.extraction import LINK_FIELDS, extract_cards, extract_details, split_failures
+from morada.session import concurrently
 from morada.sources.batch_table import BatchTable
 from morada.sources.crawl_store import ERRORS_SUFFIX
-from morada.streaming.inputs import first_deliveries
+from morada.streaming.deliveries import countable_deliveries, first_deliveries
 from morada.streaming.sinks import RunningJob, keep_current, store_batches
 
 
@@ -16,14 +19,13 @@ def ingest_detail_pages(pages: DataFrame, folder: str, interval: str | None = No
 
     The job reads back as both tables together, where each row has either `content` or `erro`.
     """
-    fetches = extract_details(pages, copy_key="fetch_id").dropDuplicates(["fetch_id"])
+    fetches = first_deliveries(extract_details(pages, copy_key="fetch_id"), "fetch_id")
     results = BatchTable.like(split_failures(fetches).results, f"{folder}/details")
     errors = BatchTable.like(split_failures(fetches).errors, f"{folder}/details{ERRORS_SUFFIX}")
 
     def store(batch: DataFrame, number: int) -> None:
-        outcomes = split_failures(batch)
-        results.commit(outcomes.results, number)
-        errors.commit(outcomes.errors, number)
+        parts = zip((results, errors), split_failures(batch), strict=True)
+        concurrently(batch.sparkSession, (partial(table.commit, rows, number) for table, rows in parts))
 
     query = store_batches(fetches, store, folder, interval)
     return RunningJob(query, lambda: results.read().unionByName(errors.read(), allowMissingColumns=True))
@@ -52,7 +54,7 @@ def watch_fetches(pages: DataFrame, folder: str, interval: str | None = None) ->
         "erro IS NOT NULL AS failed",
         "erro IS NULL AND coalesce(content, '') = '' AS empty",
     )
-    daily = first_deliveries(outcomes, "fetch_id").groupBy("transacao", *named(day=local_date("fetched_at")))
+    daily = countable_deliveries(outcomes, "fetch_id").groupBy("transacao", *named(day=local_date("fetched_at")))
     counts = daily.agg(
         *named(fetches="count(*)", failed="count_if(failed)", empty_pages="count_if(empty)", last="max(fetched_at)")
     )

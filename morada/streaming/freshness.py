@@ -1,10 +1,16 @@
-"""The "last updated" banner of each data source."""
+"""The "last updated" banner of each data source, and the history of its refreshes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from morada.functions.dates import freshness_banner, parse_log_instant
-from morada.functions.sql import derive, named
-from morada.streaming.sinks import RunningJob, keep_current
+from morada.functions.sql import derive, listed, named
+from morada.operators.joins import join_summary
+from morada.operators.sequences import OrderedGroups
+from morada.sources.batch_table import BatchTable
+from morada.streaming.sinks import RunningJob, keep_current, store_batches
+
+_REFRESH = ["fonte", "refreshed_at"]
+_HISTORY = "fonte string, refreshed_at timestamp, lines bigint, gap_seconds double"
 
 
 def banners(log: DataFrame) -> DataFrame:
@@ -16,3 +22,39 @@ def banners(log: DataFrame) -> DataFrame:
 def follow_refresh_log(log: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Keep the table `banners` current."""
     return keep_current(banners(log), ["fonte"], folder, "banners", interval)
+
+
+def keep_refresh_history(log: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
+    """Keep the table `history`: each source's valid instants, their numbers of `lines`, and the gaps before them.
+
+    The table is the job's only state. A batch writes just the rows that it changes, and is written only once.
+    """
+    instants = log.selectExpr("fonte", f"{parse_log_instant('linha')} AS refreshed_at").dropna()
+
+    def history(spark: SparkSession) -> BatchTable:
+        return BatchTable(spark, f"{folder}/history", _HISTORY, _REFRESH)
+
+    def store(batch: DataFrame, number: int) -> None:
+        table = history(batch.sparkSession)
+        table.commit(history_changes(table.read(), batch), number)
+
+    return RunningJob(store_batches(instants, store, folder, interval), history(log.sparkSession).read)
+
+
+def history_changes(history: DataFrame, instants: DataFrame) -> DataFrame:
+    """The rows of a history that further lines add or alter. A late line also shortens the gap that follows it.
+
+    Of a source's past before its earliest new line, only the last instant is sorted again.
+    """
+    since = instants.groupBy("fonte").agg(*named(since="min(refreshed_at)"))
+    touched = join_summary(history, since, ["fonte"], ["refreshed_at"], "inner")
+    last_before = named(row=f"max(struct({listed(history.columns)}))")
+    before = touched.where("refreshed_at < since").groupBy("fonte").agg(*last_before).select("row.*")
+    stored = before.union(touched.where("refreshed_at >= since").select(*history.columns))
+
+    merged = stored.unionByName(instants, allowMissingColumns=True).groupBy(*_REFRESH)
+    merged = merged.agg(*named(lines="sum(coalesce(lines, 1))", stored="max(struct(lines, gap_seconds))"))
+    ordered = OrderedGroups.of(merged, ["fonte"], ["refreshed_at"]).with_previous("refreshed_at", "previous").rows()
+    gap = "(unix_micros(refreshed_at) - unix_micros(previous)) / 1e6"
+    gaps = derive(ordered, gap_seconds=f"coalesce({gap}, stored.gap_seconds)")
+    return gaps.where("struct(lines, gap_seconds) != stored").select(*history.columns)

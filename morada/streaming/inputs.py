@@ -1,62 +1,59 @@
-"""Streams of arriving Parquet files."""
+"""Streams of arriving Parquet files, of stored tables and of text logs."""
 
-import math
-from collections.abc import Iterator
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from morada.functions.sql import listed, literal
-from morada.operators.quarantine import first_of_each
-from morada.session import small_table
-from morada.sources.folders import is_file
-from morada.sources.tables import SCHEMAS, is_finished, read_table, table_path, write_parquet
+from morada.sources.folders import exists, is_file, qualified
+from morada.sources.ranges import can_open
+from morada.sources.tables import SCHEMAS, table_path
+from morada.streaming.changing_files import ChangingFiles
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-
-_SPLIT_FILES_PER_BATCH = 8
+LOG_SUFFIX = ".log"
 
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The rows of the files that appear in a folder, with the declared schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The rows of the files that appear in a folder and never change, with the declared columns of an input table."""
+    stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return stream.select(*StructType.fromDDL(SCHEMAS[table]).names)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches. A later run on the same folder sees the files added since.
+    """A stored table as it is now, in several batches of row ranges, however many files it has.
 
-    The table is always followed where it lies. A stream cannot divide a file among batches, though. So
-    if a job's first run finds fewer files than batches, those few are cut up into its `inbox`, and are
-    from then on read from there instead.
+    A later run with the same `work_dir` gets the files that were added or rewritten since. On a file system that
+    only Spark can open, batches hold whole files and a rewritten file is not noticed.
     """
-    folder, inbox, cut_up = table_path(data_dir, table), f"{work_dir}/inbox", table_path(work_dir, "cut_up")
-    files, reader = read_table(spark, data_dir, table).inputFiles(), spark.read.schema(SCHEMAS[table])
-    if not is_finished(spark, cut_up):
-        whole = files if len(files) < batches else []
-        if whole:
-            stored = reader.parquet(*map(unquote, whole))
-            write_parquet(stored, inbox, maxRecordsPerFile=math.ceil(stored.count() / batches / _SPLIT_FILES_PER_BATCH))
-        write_parquet(small_table(spark, ({"name": file.rpartition("/")[2]} for file in whole), "name string"), cut_up)
-
-    # A stream follows only folders and patterns, so a table that is a single file is named by a pattern.
-    place = f"{folder[:-1]}[{folder[-1]}]" if is_file(spark, folder) else folder
-    stream = arrivals(spark, place, table, min(math.ceil(len(files) / batches) or 1, MAX_FILES_PER_BATCH))
-    if names := [row.name for row in spark.read.schema("name string").parquet(cut_up).collect()]:
-        later = stream.where(f"_metadata.file_name NOT IN ({listed(map(literal, names))})")
-        return later.union(arrivals(spark, inbox, table, _SPLIT_FILES_PER_BATCH))
-    return stream
-
-
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Pass each value of a numeric key once, however often or late its row is delivered again.
-
-    Spark's stateful deduplication sends every copy of a row to the same task. Copies that meet in a
-    task are therefore dropped before the shuffle.
+    root, ledger = (qualified(spark, path) for path in (table_path(data_dir, table), f"{work_dir}/ledger"))
+    if can_open(root) and can_open(ledger):
+        return _changing_files(spark, SCHEMAS[table], root=root, ledger=ledger, format="parquet", batches=batches)
+    # Spark follows only folders and patterns, so a table that is a single file is named by a pattern.
+    return arrivals(spark, f"{root[:-1]}[{root[-1]}]" if is_file(spark, root) else root, table)
+
+
+def tail_logs(spark: SparkSession, folder: str, work_dir: str, keep_polling: bool = False) -> DataFrame:
+    """Each complete `linha` of the text logs `<fonte>.log` in and below a folder, as they are appended to.
+
+    A log that was shortened, or whose first or last read bytes changed, is read from its start again. Without
+    `keep_polling`, what is written after the stream has begun is left for a later run with the same `work_dir`.
     """
+    places = {"root": qualified(spark, folder), "ledger": qualified(spark, f"{work_dir}/ledger")}
+    options = {"format": "lines", "pattern": f"*{LOG_SUFFIX}", "once": not keep_polling}
+    lines = _changing_files(spark, "file string, line string", **places, **options)
+    return lines.selectExpr(f"left(file, length(file) - {len(LOG_SUFFIX)}) AS fonte", "line AS linha")
+
+
+def refresh_lines(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """The lines of the table `refresh_log` or, without one, of the text logs in a folder of that name."""
+    if exists(spark, table_path(data_dir, "refresh_log")):
+        return replay(spark, data_dir, "refresh_log", work_dir)
+    return tail_logs(spark, f"{data_dir}/refresh_log", work_dir)
 
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (first_of_each(batch, key) for batch in batches)
 
-    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([key])
+def _changing_files(spark: SparkSession, schema: str, root: str, **options: object) -> DataFrame:
+    if not exists(spark, root):
+        raise FileNotFoundError(root)
+    spark.dataSource.register(ChangingFiles)
+    defaults = {"pattern": "*", "batches": 1, "once": True, "tasks": spark.sparkContext.defaultParallelism}
+    return spark.readStream.format(ChangingFiles.name()).schema(schema).options(root=root, **defaults | options).load()

@@ -23,7 +23,7 @@ def follow_listings(records: DataFrame, gazetteer: DataFrame, folder: str, inter
     without_url = records.where(f"{RECORD_URL} IS NULL").selectExpr("struct(*) AS record")
     schema = f"{typed.schema.toNullable().toDDL()}, longitude double, latitude double, scrapes bigint"
     listings = BatchTable(records.sparkSession, f"{folder}/listings", schema, ["url"])
-    unlinked = BatchTable.like(records, f"{folder}/unlinked")
+    unlinked = BatchTable.like(records, f"{folder}/unlinked", ["record_id"])
     addresses = materialize(known_addresses(gazetteer))
 
     def store(batch: DataFrame, number: int) -> None:
@@ -38,7 +38,7 @@ def score_new_listings(records: DataFrame, networks: DataFrame, folder: str, int
     """Keep the table `scores`: each arriving record with an area, priced by the first usable network of its market."""
     chosen = materialize(first_of_each_market(usable_networks(networks)))
     schema = "record_id bigint, url string, network_id bigint, preco double, prediction double, price_ratio double"
-    table = BatchTable(records.sparkSession, f"{folder}/scores", schema)
+    table = BatchTable(records.sparkSession, f"{folder}/scores", schema, ["record_id"])
     ratio = f"CASE WHEN preco > 0 AND {is_positive('prediction')} THEN preco / prediction END AS price_ratio"
 
     def store(batch: DataFrame, number: int) -> None:

@@ -1,7 +1,7 @@
 """Starting streams so that each batch is stored exactly once.
 
-Every job records its progress in its own folder. With an `interval` such as "5 seconds" it keeps
-polling; without one it stops as soon as it has caught up.
+Every job records its progress in its own folder. It polls at an `interval` such as "5 seconds", or
+without one as often as it can, until it is stopped or asked for its `result`.
 """
 
 import threading
@@ -24,8 +24,11 @@ class RunningJob(NamedTuple):
     read: Callable[[], DataFrame]
 
     def result(self) -> DataFrame:
-        """Wait until the stream has caught up and stopped, then read its output."""
-        self.query.awaitTermination()
+        """Wait until the stream has caught up, stop it and read its output."""
+        try:
+            self.query.processAllAvailable()
+        finally:
+            self.query.stop()
         return self.read()
 
 
@@ -54,7 +57,7 @@ def store_batches(
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """A stream copies the session's settings as it starts, so its number of partitions is set only for that moment."""
-    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    triggered = writer.trigger(processingTime=interval) if interval else writer
     with _STARTING:
         usual = spark.conf.get(PARTITIONS_SETTING)
         spark.conf.set(PARTITIONS_SETTING, fixed_partitions(spark))

@@ -44,6 +44,17 @@ def test_ingest_stores_each_fetch_once(run_with_crashes):
     ]
 
 
+def test_ingest_remembers_a_range_of_fetches_in_one_row_of_state(spark, tmp_path, out):
+    numbers = [-(2**63), *range(-5000, 45_000), 2**63 - 1]
+    for name, delivered in (("first", numbers[::2]), ("second", numbers + numbers[:9000])):
+        rows = [{"fetch_id": number, "fetched_at": at(1e-9)} for number in delivered]
+        pq.write_table(arrow_table("detail_pages", rows), tmp_path / f"{name}.parquet")
+        job = crawl.ingest_detail_pages(arrivals(spark, f"{tmp_path}/*.parquet", "detail_pages"), out)
+        stored = job.result()
+    assert tuples(stored, "fetch_id", "fetched_at") == [(number, at(1e-9)) for number in numbers]
+    assert job.query.lastProgress.stateOperators[0].numRowsTotal == 9
+
+
 def test_a_late_page_corrects_the_queue(run_with_crashes):
     first = {"fetch_id": 1, "content": pages.result_page(pages.card("/a", "new"), pages.card("/b"))}
     late = {"fetch_id": 2, "pagina": 7, "fetched_at": at(-500), "content": pages.result_page(pages.card("/a", "old"))}
@@ -159,16 +170,18 @@ def test_a_restart_scores_each_record_once(spark, tiny_dir, run_with_crashes):
         (streams.data_freshness, "refresh_log", lambda n: {"fonte": str(n)}),
     ],
 )
-def test_a_rerun_sees_the_files_added_to_a_table_of_one(spark, tiny_dir, tmp_path, out, job, name, row):
+def test_a_rerun_sees_added_and_rewritten_files(spark, tiny_dir, tmp_path, out, job, name, row):
     for static in ("gazetteer", "saved_networks"):
         pq.write_table(pq.read_table(f"{tiny_dir}/{static}.parquet"), tmp_path / f"{static}.parquet")
     (folder := tmp_path / f"{name}.parquet").mkdir()
-    pq.write_table(arrow_table(name, [row(0)]), folder / "first file.parquet")
+    (folder / "day=0").mkdir()
+    pq.write_table(arrow_table(name, [row(0)]), folder / "day=0" / "a file.parquet")
     assert job(spark, str(tmp_path), out).count() == 1
 
     finished = list(Path(out).rglob("*-changes/part-*"))
-    for number in (1, 2):
-        pq.write_table(arrow_table(name, [row(number)]), folder / f"{number}.parquet")
+    (folder / "day=1").mkdir()
+    for day, numbers in enumerate([(0, 1), (2,)]):
+        pq.write_table(arrow_table(name, map(row, numbers)), folder / f"day={day}" / "a file.parquet")
     resumed = tuples(job(spark, str(tmp_path), out))
     assert len(resumed) == 3 and resumed == tuples(job(spark, str(tmp_path)))
     assert finished and all(file.exists() for file in finished)
