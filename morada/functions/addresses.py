@@ -48,6 +48,11 @@ def address_key(address: str) -> str:
     return null_if_empty(rf"trim(if({address} RLIKE r'\A[\x00-\xFF]*+\z', {latin}, {other}))")
 
 
+def street_of(key: str) -> str:
+    """An address key without the house number before its neighbourhood; null if nothing is left."""
+    return null_if_empty(rf"regexp_replace({key}, r'(?s)\A(.*?), [0-9]+(?= - )', '$1')")
+
+
 def address_pieces(key: str) -> str:
     """The texts between an address key's commas and dashes, without remarks and with abbreviations spelt out."""
     plain = rf"regexp_replace(regexp_replace({key}, r'{_REMARKS}', ''), r'(?<=[0-9])\.(?=[0-9]{{3}})', '')"

@@ -17,7 +17,7 @@ class Regressor(Protocol):
     TABLE: ClassVar[str]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction` to rows with `transacao` and `features`. Markets without a model are left out."""
+        """Add `prediction` to rows with `transacao` and an input vector. Markets without a model are left out."""
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the models into a folder."""
@@ -27,7 +27,7 @@ class Learner(Protocol):
     """A model family with its settings."""
 
     def fit(self, rows: DataFrame) -> Regressor:
-        """Fit one model per market on rows with `transacao`, a unique `url`, `features` and the target `preco`."""
+        """Fit one model per market on rows with `transacao`, a unique `url`, an input vector and `preco`."""
 
 
 def summarise_markets(rows: DataFrame, /, **aggregates: str) -> list[Row]:

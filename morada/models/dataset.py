@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from morada.functions.sql import derive
 from morada.models.features import STRUCTURE, Inputs, Preparation
+from morada.models.vectors import COMPACT, with_features
 from morada.session import materialize
 from morada.sources.tables import gather
 
@@ -17,6 +18,11 @@ FOLDS = 5
 VALIDATION_FOLD = 0
 
 
+def repeatable_draw(key: str, seed: int = SPLIT_SEED) -> str:
+    """A number of 32 random bits that depends on a text alone, and that any system with MD5 can work out."""
+    return f"bigint(conv(left(md5(concat('{seed}:', {key})), 8), 16, 10))"
+
+
 def assign_split(
     listings: DataFrame, key: str = "url", seed: int = SPLIT_SEED, test_one_in: int = TEST_ONE_IN, folds: int = FOLDS
 ) -> DataFrame:
@@ -24,7 +30,9 @@ def assign_split(
 
     Both follow from a hash of the key, so an advert stays on its side however the table grows or is partitioned.
     """
-    draw = f"bigint(conv(left(md5(concat('{seed}:', {key})), 8), 16, 10))"
+    if folds < 2:
+        raise ValueError(f"there must be at least two folds, but there are {folds}")
+    draw = repeatable_draw(key, seed)
     return derive(
         listings,
         split=f"if({draw} % {test_one_in} = 0, 'test', 'train')",
@@ -34,7 +42,7 @@ def assign_split(
 
 @dataclass(frozen=True)
 class Dataset:
-    """Stored rows with `features`, and the preparation that made them from the training rows alone.
+    """Stored rows with their input vectors, and the preparation that made them from the training rows alone.
 
     A part of a dataset also knows the number of its `group` of markets, and whether that is the last.
     """
@@ -49,8 +57,8 @@ class Dataset:
         """Prepare listings that have been through `assign_split`. They are read more than once."""
         preparation = Preparation.fit(listings.where("split = 'train'"), inputs)
         labels = [name for name in ("listing_id", "tipo", "bairro_id") if name in listings.columns]
-        rows = preparation.assemble(listings).select(*labels, "url", "transacao", "split", "fold", "preco", "features")
-        return cls(preparation, materialize(rows))
+        rows = preparation.assemble(listings).select(*labels, "url", "transacao", "split", "fold", "preco", *COMPACT)
+        return cls(preparation, with_features(materialize(rows)))
 
     def groups(self) -> Iterator[Self]:
         """The dataset in parts of a few markets each. Without any market there is one empty part."""

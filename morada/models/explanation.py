@@ -15,7 +15,7 @@ from morada.models.base import Regressor
 from morada.models.dataset import Dataset
 from morada.models.evaluation import predict_with_each
 from morada.models.features import Preparation
-from morada.models.linear import gather_moments
+from morada.models.vectors import split_table
 from morada.operators.partitioning import use_all_cores
 from morada.operators.sequences import OrderedGroups
 from morada.session import small_table
@@ -37,7 +37,7 @@ def shuffle_importance(
         "transacao", "seat", "preco", "features AS own", "prediction AS unshuffled"
     )
     donors = seated.where("repeat > 0").selectExpr("transacao", "seat", "repeat", "features AS donated")
-    pairs = preparation.with_layout(originals.join(donors, ["transacao", "seat"]))
+    pairs = preparation.with_sources(originals.join(donors, ["transacao", "seat"]))
     shuffled = derive(
         derive(pairs, moved=f"explode(sequence(0, {len(columns) - 1}))"),
         features="transform(own, (value, i) -> if(sources[i] = moved, donated[i], value))",
@@ -66,7 +66,7 @@ def contributions(
     columns, walks = dataset.preparation.inputs.columns, 2 * order_pairs
     last = len(columns)
     rows = use_all_cores(rows.select("listing_id", "transacao", "url", "features"))
-    rows = dataset.preparation.with_layout(rows).join(F.broadcast(_typical_listings(dataset)), "transacao")
+    rows = dataset.preparation.with_sources(rows).join(F.broadcast(_typical_listings(dataset)), "transacao")
     drawn = f"transform(sequence(0, {last - 1}), source -> struct(xxhash64(url, walk DIV 2, source, {seed}), source))"
     ordered = derive(derive(rows, walk=f"explode(sequence(0, {walks - 1}))"), route=f"sort_array({drawn}).source")
     ordered = derive(ordered, route="if(walk % 2 = 0, route, reverse(route))")
@@ -103,8 +103,10 @@ def contributions(
 def _typical_listings(dataset: Dataset) -> DataFrame:
     """Each market's `typical` vector of mean numbers, majority flags and commonest categories."""
     inputs, layouts, typical = dataset.preparation.inputs, dataset.preparation.feature_sources(), []
-    for (market,), moments in gather_moments(dataset.train, ["transacao"]).items():
-        means, sources = moments.mean[:-1], np.array(layouts[market])
+    entries = dataset.train.selectExpr("transacao", "posexplode(features) AS (position, value)")
+    averaged = entries.groupBy("transacao", "position").agg(*named(mean="avg(value)")).toArrow().sort_by("position")
+    for (market,), own in split_table(averaged, ["transacao"]):
+        means, sources = own["mean"].to_numpy(), np.array(layouts[market])
         vector = np.where(sources < len(inputs.numeric), means, means.round())
         for source in set(sources[len(inputs.numeric) + len(inputs.flags) :]):
             vector[np.argmax(np.where(sources == source, means, -1))] = 1.0

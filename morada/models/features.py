@@ -1,7 +1,13 @@
-"""Model inputs: standardised numbers, flags and category indicators, learned per market from training rows."""
+"""Model inputs: standardised numbers, flags and category indicators, learned per market from training rows.
+
+The categories are a table, so there can be any number of them. An input with more than `NARROW_CATEGORIES` in
+a market is wide there. Its indicators come last in the vector, and a listing carries only the position of the
+one that is set.
+"""
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +16,19 @@ from pyspark.sql import functions as F
 from morada.functions.metrics import centre_and_scale
 from morada.functions.sql import derive, listed, literal, literal_array, named
 from morada.models.base import MARKETS_PER_GROUP
+from morada.models.vectors import COMPACT, with_features
 from morada.operators.enrichment import COUNT_COLUMNS, DISTANCE_COLUMNS
 from morada.operators.joins import MAX_BROADCAST_ROWS, salted_join
-from morada.session import bounded_groups, materialize
+from morada.operators.sequences import OrderedGroups
+from morada.session import bounded_groups, concurrently, materialize
 from morada.sources.tables import table_path, write_table
 
-# A linear fit holds the square of a market's number of inputs, so that is what fills a group of markets.
+NARROW_CATEGORIES = 64
+# A linear fit holds the square of a market's number of narrow inputs, so that is what fills a group of markets.
 CROSS_PRODUCTS_PER_GROUP = 1_000_000
 
+_DICTIONARY = "transacao string, input int, category string, position bigint"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -29,7 +40,7 @@ class Inputs:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        """All of them, in the order of the input vector."""
+        """All of them."""
         return self.numeric + self.flags + self.categorical
 
     def __add__(self, other: Self) -> Self:
@@ -49,106 +60,160 @@ def add_log_distances(enriched: DataFrame) -> DataFrame:
     return derive(enriched, **{f"log_{name}": f"log1p({name})" for name in DISTANCE_COLUMNS})
 
 
+def market_groups(narrow_widths: DataFrame) -> Iterator[tuple[str, bool]]:
+    """Group markets, given their numbers of narrow inputs, so that their models fit into memory.
+
+    Each group comes as a filter, and whether it is the last.
+    """
+    sizes = narrow_widths.toDF("transacao", "width").selectExpr("transacao", "pow(width + 1, 2)")
+    for first, last, is_last in bounded_groups(sizes, MARKETS_PER_GROUP, CROSS_PRODUCTS_PER_GROUP):
+        yield f"transacao BETWEEN {literal(first)} AND {literal(last)}", is_last
+
+
 @dataclass(frozen=True)
 class Preparation:
     """Fitted input preparation. Listings of other markets are left out when it is applied.
 
-    `table` has a row per market, with the `means` and `scales` of the numeric inputs and the sorted
-    `categories` of the categorical ones. `values` is how many of those it holds at most.
+    `table` has a row per market, with the `means` and `scales` of the numeric inputs and the `sizes` of the
+    categorical ones. `dictionary` has a row per market, categorical `input` and `category`, with its `position`
+    among those of the input in code-point order. `values` is how many numbers and categories both hold at most.
     """
 
     inputs: Inputs
     table: DataFrame
+    dictionary: DataFrame
     values: int
 
     @classmethod
     def fit(cls, train: DataFrame, inputs: Inputs = STRUCTURE) -> Self:
         """Learn the statistics and categories. A missing number counts as 0, here and later."""
         moments = [centre_and_scale(_filled(column)) for column in inputs.numeric]
-        means, scales = (f"CAST(array({listed(pair[side] for pair in moments)}) AS ARRAY<DOUBLE>)" for side in (0, 1))
-        seen = listed(f"sort_array(collect_set({column}))" for column in inputs.categorical)
-        learned = named(means=means, scales=scales, categories=f"CAST(array({seen}) AS ARRAY<ARRAY<STRING>>)")
-        return cls._measured(inputs, materialize(train.groupBy("transacao").agg(*learned)))
+        means, scales = (_array([pair[side] for pair in moments], "DOUBLE") for side in (0, 1))
+        sizes = _array([f"count(DISTINCT {column})" for column in inputs.categorical], "INT")
+        held = _array([f"string({column})" for column in inputs.categorical], "STRING")
+        seen = train.selectExpr("transacao", f"posexplode({held}) AS (input, category)").dropna().distinct()
+        learned = train.groupBy("transacao").agg(*named(means=means, scales=scales, sizes=sizes))
+        table, seen = concurrently(train.sparkSession, [partial(materialize, learned), partial(materialize, seen)])
+
+        values = _count_values(inputs, table)
+        if values <= MAX_BROADCAST_ROWS:
+            place = "row_number() OVER (PARTITION BY transacao, input ORDER BY category) - 1L"
+            return cls(inputs, table, derive(seen.coalesce(1), position=place), values)
+        numbered = OrderedGroups.of(seen, ["transacao", "input"], ["category"]).with_position("position")
+        return cls(inputs, table, materialize(numbered.rows()), values)
 
     def groups(self) -> Iterator[tuple[str, bool, Self]]:
         """Each group of markets whose models fit into memory: its filter, whether it is the last, and its share."""
-        widths = self.table.selectExpr("transacao", f"pow({_values(self.inputs)}, 2)")
-        for first, last, is_last in bounded_groups(widths, MARKETS_PER_GROUP, CROSS_PRODUCTS_PER_GROUP):
-            condition = f"transacao BETWEEN {literal(first)} AND {literal(last)}"
-            yield condition, is_last, replace(self, table=self.table.where(condition))
+        for condition, is_last in market_groups(self._markets().select("transacao", "_narrow_width")):
+            share = replace(self, table=self.table.where(condition), dictionary=self.dictionary.where(condition))
+            yield condition, is_last, share
 
     def standardize(self, listings: DataFrame) -> DataFrame:
         """Replace each numeric input by its distance from the mean, in deviations."""
-        return derive(self._attach(listings), **self._standardized()).select(*listings.columns)
+        return derive(self._join(listings, self._markets()), **self._standardized()).select(*listings.columns)
 
     def indicators(self, listings: DataFrame, row_id: str) -> DataFrame:
         """One row per listing, categorical input and known category, whose `value` says if the listing has it."""
-        indicators = [
-            f"""transform(_categories[{i}], (category, position) -> struct(
-                '{column}' AS column_name, bigint(position) AS position, category,
-                bigint(category <=> {column}) AS value))"""
-            for i, column in enumerate(self.inputs.categorical)
-        ]
-        return self._attach(listings).selectExpr(row_id, f"inline(concat({listed(indicators)}))")
+        held = _array([f"string({column})" for column in self.inputs.categorical], "STRING")
+        own = listings.selectExpr(row_id, "transacao", f"posexplode({held}) AS (input, own)")
+        return self._join(own, self.dictionary, ["transacao", "input"]).selectExpr(
+            row_id,
+            f"{literal_array(self.inputs.categorical)}[input] AS column_name",
+            "position",
+            "category",
+            "bigint(category <=> own) AS value",
+        )
 
     def assemble(self, listings: DataFrame) -> DataFrame:
-        """Add the input vector `features`. A null or unseen category sets none of its indicators."""
-        fixed = [*self._standardized().values(), *map(_filled, self.inputs.flags)]
-        indicators = [
-            f"transform(_categories[{i}], category -> double(category <=> {column}))"
-            for i, column in enumerate(self.inputs.categorical)
-        ]
-        vector = f"concat({listed([f'array({listed(fixed)})', *indicators])})"
-        return derive(self._attach(listings), features=vector).select(*listings.columns, "features")
+        """Add the input vector, in the `COMPACT` columns and as `features`. A null or unseen category sets nothing."""
+        rows, inputs = self._join(listings, self._markets()), range(len(self.inputs.categorical))
+        for i, column in enumerate(self.inputs.categorical):
+            known = self.dictionary.where(f"input = {i}")
+            known = known.selectExpr("transacao", "category AS _category", f"int(position) AS _position_{i}")
+            rows = self._join(derive(rows, _category=f"string({column})"), known, ["transacao", "_category"], "left")
+
+        fixed = _array([*self._standardized().values(), *map(_filled, self.inputs.flags)], "DOUBLE")
+        zeros = (f"array_repeat(0, if(_sizes[{i}] > {NARROW_CATEGORIES}, 0, _sizes[{i}]))" for i in inputs)
+        indicators = (f"transform({each}, (zero, at) -> double(at <=> _position_{i}))" for i, each in enumerate(zeros))
+        wide = (f"if(_sizes[{i}] > {NARROW_CATEGORIES}, array(_starts[{i}] + _position_{i}), array())" for i in inputs)
+        parts = {"narrow": [fixed, *indicators], "wide": [_array([], "INT"), *wide]}
+        compact = derive(rows, width="_width", **{name: f"concat({listed(arrays)})" for name, arrays in parts.items()})
+        return with_features(compact.select(*listings.columns, *COMPACT))
+
+    def layout(self) -> DataFrame:
+        """The `feature` at each `position` of each market's vectors, such as `area` or `tipo=casa`."""
+        fixed = _array(list(map(literal, self.inputs.numeric + self.inputs.flags)), "STRING")
+        names = _array(list(map(literal, self.inputs.categorical)), "STRING")
+        indicators = self._join(self.dictionary, self._markets()).selectExpr(
+            "transacao", "int(_starts[input] + position) AS position", f"{names}[input] || '=' || category AS feature"
+        )
+        return self.table.selectExpr("transacao", f"posexplode({fixed}) AS (position, feature)").union(indicators)
 
     def with_layout(self, rows: DataFrame) -> DataFrame:
-        """Add what each position of the market's vectors holds.
+        """Repeat each row for every `position` and `feature` of its market."""
+        return self._join(rows, self.layout())
 
-        `names` are such as `area` or `tipo=casa`, and `sources` are positions in `inputs.columns`.
-        """
-        names = [f"CAST({literal_array(self.inputs.numeric + self.inputs.flags)} AS ARRAY<STRING>)"]
-        names += [f"transform(categories[{i}], it -> '{c}=' || it)" for i, c in enumerate(self.inputs.categorical)]
-        source = f"int(array_position({literal_array(self.inputs.columns)}, split_part(name, '=', 1))) - 1"
-        layouts = self.table.selectExpr("transacao", f"concat({listed(names)}) AS names")
-        return self._join(rows, derive(layouts, sources=f"transform(names, name -> {source})"))
+    def with_sources(self, rows: DataFrame) -> DataFrame:
+        """Add `sources`: for each position of the market's `features`, that of its column in `inputs.columns`."""
+        fixed, inputs = len(self.inputs.numeric + self.inputs.flags), range(len(self.inputs.categorical))
+        owners = (f"if(at - _starts[{i}] BETWEEN 0 AND _sizes[{i}] - 1, {fixed + i}, NULL)" for i in inputs)
+        sources = f"transform(array_repeat(0, _width), (zero, at) -> coalesce({listed([*owners, 'at'])})) AS sources"
+        return self._join(rows, self._markets().selectExpr("transacao", sources))
 
     def feature_sources(self) -> dict[str, list[int]]:
         """The `sources` of each market of a group."""
-        return dict(self.with_layout(self.table.select("transacao")).select("transacao", "sources").collect())
+        return dict(self.with_sources(self.table.select("transacao")).collect())
 
     def save(self, folder: str) -> None:
-        """Write the table `preparation`, with one row per market."""
-        inputs = {kind: f"CAST({literal_array(names)} AS ARRAY<STRING>)" for kind, names in asdict(self.inputs).items()}
-        write_table(derive(self.table, **inputs), folder, "preparation")
+        """Write the tables `preparation`, with one row per market, and `categories`."""
+        inputs = {kind: _array(list(map(literal, names)), "STRING") for kind, names in asdict(self.inputs).items()}
+        tables = {"preparation": derive(self.table, **inputs), "categories": self.dictionary}
+        concurrently(self.table.sparkSession, (partial(write_table, df, folder, name) for name, df in tables.items()))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
         table = spark.read.parquet(table_path(folder, "preparation"))
         inputs = Inputs(*map(tuple, table.select("numeric", "flags", "categorical").first() or ()))
-        return cls._measured(inputs, table.select("transacao", "means", "scales", "categories"))
-
-    @classmethod
-    def _measured(cls, inputs: Inputs, table: DataFrame) -> Self:
-        return cls(inputs, table, table.selectExpr(f"coalesce(sum({_values(inputs)}), 0)").first()[0])
+        dictionary = spark.read.schema(_DICTIONARY).parquet(table_path(folder, "categories"))
+        table = table.select("transacao", "means", "scales", "sizes")
+        return cls(inputs, table, dictionary, _count_values(inputs, table))
 
     def _standardized(self) -> dict[str, str]:
         return {
             column: f"({_filled(column)} - _means[{i}]) / _scales[{i}]" for i, column in enumerate(self.inputs.numeric)
         }
 
-    def _attach(self, listings: DataFrame) -> DataFrame:
-        hidden = "means AS _means", "scales AS _scales", "categories AS _categories"
-        return self._join(listings, self.table.selectExpr("transacao", *hidden))
+    def _markets(self) -> DataFrame:
+        """The table under hidden names, with the two widths and the position where each categorical input starts."""
+        fixed, inputs = str(len(self.inputs.numeric + self.inputs.flags)), range(len(self.inputs.categorical))
+        narrow = [f"if(sizes[{i}] > {NARROW_CATEGORIES}, 0, sizes[{i}])" for i in inputs]
+        wide = [f"if(sizes[{i}] > {NARROW_CATEGORIES}, sizes[{i}], 0)" for i in inputs]
+
+        def total(*sizes: str) -> str:
+            return " + ".join([fixed, *sizes])
 
-    def _join(self, rows: DataFrame, per_market: DataFrame) -> DataFrame:
+        starts = [f"if({wide[i]} > 0, {total(*narrow, *wide[:i])}, {total(*narrow[:i])})" for i in inputs]
+        hidden = {f"_{name}": name for name in ("means", "scales", "sizes")}
+        shape = {"_starts": _array(starts, "INT"), "_narrow_width": total(*narrow), "_width": total(*narrow, *wide)}
+        return self.table.select("transacao", *named(**hidden, **shape))
+
+    def _join(
+        self, rows: DataFrame, learned: DataFrame, keys: list[str] | None = None, how: str = "inner"
+    ) -> DataFrame:
+        keys = keys or ["transacao"]
         if self.values <= MAX_BROADCAST_ROWS:
-            return rows.join(F.broadcast(per_market), "transacao")
-        return salted_join(rows, per_market, ["transacao"], rows.columns, "inner")
+            return rows.join(F.broadcast(learned), keys, how)
+        return salted_join(rows, learned, keys, [name for name, kind in rows.dtypes if "map<" not in kind], how)
+
+
+def _count_values(inputs: Inputs, table: DataFrame) -> int:
+    per_market = f"aggregate(sizes, {1 + len(inputs.columns)}L, (total, size) -> total + size)"
+    return table.coalesce(1).selectExpr(f"coalesce(sum({per_market}), 0)").first()[0]
 
 
-def _values(inputs: Inputs) -> str:
-    return f"{1 + len(inputs.columns)} + size(flatten(categories))"
+def _array(items: list[str], kind: str) -> str:
+    return f"CAST(array({listed(items)}) AS ARRAY<{kind}>)"
 
 
 def _filled(column: str) -> str:

@@ -1,165 +1,111 @@
-"""Least squares and ridge regression from each group's means and centred cross-products.
+"""Linear price models: least squares and ridge regression, of the price or of its logarithm."""
 
-These can be merged, so every fold, penalty and subset of inputs is solved exactly without reading the rows again.
-"""
-
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import ClassVar, NamedTuple, Self
+from typing import ClassVar, Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from morada.functions.sql import derive, named
+from morada.functions.sql import derive
 from morada.models.base import MARKETS_PER_GROUP
-from morada.models.vectors import as_matrix, split_batch, split_table
+from morada.models.least_squares import Problem, Solution, Sums, WideWeights
+from morada.models.moments import Line
+from morada.models.vectors import dot
+from morada.operators.joins import attach
 from morada.session import collect_at_most, small_table
 from morada.sources.tables import table_path, write_table
 
-_COLLINEAR_BELOW = 1e-11
-
-
-class Line(NamedTuple):
-    """A fitted linear model."""
-
-    intercept: float
-    weights: list[float]
-
-
-class Moments(NamedTuple):
-    """All that a linear fit needs to know about some rows. The target comes last, after the inputs."""
+_STORED = "line int, transacao string, intercept double, weights array<double>, wide_inputs int, log_price boolean"
+_WIDE_TABLE = "wide_weights"
 
-    rows: int
-    mean: np.ndarray
-    scatter: np.ndarray
-    lowest: np.ndarray
-    highest: np.ndarray
 
-    def solve(self, alpha: float = 0.0, standardized: int = 0, using: Sequence[bool] | bool = True) -> Line:
-        """Minimise the summed squared error plus `alpha` times the squared weights; the intercept is free.
+def apply_lines(
+    rows: DataFrame,
+    solution: Solution,
+    labels: Sequence[Mapping],
+    schema: str,
+    on: Sequence[str],
+    log_price: bool = False,
+) -> DataFrame:
+    """Give each row a `prediction` from every line whose `labels`, of this `schema`, match it `on` some columns.
 
-        The first `standardized` inputs are penalised as if they had been standardised on these very
-        rows. Constant inputs, and those switched off in `using`, get weight 0.
-        """
-        active = np.flatnonzero((self.lowest < self.highest)[:-1] & np.asarray(using))
-        norms = np.sqrt(np.diag(self.scatter)[active])
-        correlations = self.scatter[np.ix_(active, active)] / np.outer(norms, norms)
-        penalties = alpha * np.where(active < standardized, 1 / self.rows, 1 / norms**2)
-        system, pull = correlations + np.diag(penalties), self.scatter[active, -1] / norms
-        weights = np.zeros(len(self.mean) - 1)
-        weights[active] = np.linalg.lstsq(system, pull, rcond=None if alpha else _COLLINEAR_BELOW)[0] / norms
-        return Line(float(self.mean[-1] - self.mean[:-1] @ weights), weights.tolist())
-
-    def r2(self, line: Line) -> float | None:
-        """The share of the target's variance that a line fitted on these rows explains; None if there is none."""
-        residual = np.append(line.weights, -1.0)
-        varies = self.lowest[-1] < self.highest[-1]
-        return float(1 - residual @ self.scatter @ residual / self.scatter[-1, -1]) if varies else None
-
-
-def gather_moments(rows: DataFrame, keys: Sequence[str], target: str = "preco") -> dict[tuple, Moments]:
-    """The moments of `features` and the target for each of a few groups.
-
-    Tasks multiply their rows as matrices and Spark sums the products. Columns far from zero are centred
-    first, for precision. The others are not, so that the products of indicators stay mostly zero.
-    """
-    vectors = rows.selectExpr(*keys, f"array_append(features, {target}) AS vector")
-    columns = vectors.selectExpr(*keys, "posexplode(vector) AS (i, x)").groupBy(*keys, "i")
-    described = columns.agg(*named(rows="count(*)", mean="avg(x)", lowest="min(x)", highest="max(x)"))
-    moments, origins = {}, {}
-    for key, part in split_table(described.toArrow().sort_by("i"), keys):
-        count, mean, lowest, highest = (part[name].to_numpy() for name in ("rows", "mean", "lowest", "highest"))
-        origins[key] = np.where((lowest > 0) | (highest < 0), mean, 0)
-        scatter = -count[0] * np.outer(mean - origins[key], mean - origins[key])
-        moments[key] = Moments(int(count[0]), mean, scatter, lowest, highest)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, part in (group for batch in batches for group in split_batch(batch, keys)):
-            values = as_matrix(part["vector"]) - origins[key]
-            products = (values.T @ values).ravel()
-            cells = np.flatnonzero(products)
-            labels = {name: part[name].take(0 * cells) for name in keys}
-            yield pa.record_batch({**labels, "cell": cells, "product": products[cells]})
-
-    products = vectors.mapInArrow(multiply, rows.selectExpr(*keys, "0L AS cell", "0D AS product").schema.toNullable())
-    for key, part in split_table(products.groupBy(*keys, "cell").agg(*named(product="sum(product)")).toArrow(), keys):
-        moments[key].scatter.flat[part["cell"].to_numpy()] += part["product"].to_numpy()
-    return moments
-
-
-def _pool(left: tuple, right: tuple) -> tuple:
-    """The moments of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
-    (m, mean_m, scatter_m, low_m, high_m), (n, mean_n, scatter_n, low_n, high_n) = left, right
-    shift = mean_n - mean_m
-    scatter = scatter_m + scatter_n + np.outer(shift, shift) * (m * n / (m + n))
-    return m + n, mean_m + shift * (n / (m + n)), scatter, np.minimum(low_m, low_n), np.maximum(high_m, high_n)
-
-
-def apply_lines(rows: DataFrame, lines: Iterable[tuple[Mapping, Line]], labels: str, on: Sequence[str]) -> DataFrame:
-    """Give each row a `prediction` from every line whose labels match it `on` some columns.
-
-    Each line comes with the values of its labels, and `labels` is their schema.
+    Rows need the `COMPACT` columns, or else `features`.
     """
+    lines = enumerate(zip(labels, solution.lines, strict=True))
     table = small_table(
         rows.sparkSession,
-        ({**values, "_intercept": line.intercept, "_weights": line.weights} for values, line in lines),
-        f"{labels}, _intercept double, _weights array<double>",
+        ({**label, "_line": n, "_fit": line.intercept, "_weights": line.weights} for n, (label, line) in lines),
+        f"{schema}, _line int, _fit double, _weights array<double>",
     )
-    prediction = "aggregate(zip_with(features, _weights, (x, w) -> x * w), _intercept, (total, term) -> total + term)"
-    return derive(rows.join(F.broadcast(table), list(on)), prediction=prediction).drop("_intercept", "_weights")
-
-
-def out_of_fold_predictions(
-    train: DataFrame, by_fold: Mapping[tuple, Moments], alphas: Sequence[float], standardized: int
-) -> DataFrame:
-    """Predict every row once per `alpha`, by the model of its market's other folds."""
-    lines = []
-    for market, fold in by_fold:
-        others = [moments for (m, f), moments in by_fold.items() if m == market and f != fold]
-        if others:
-            pooled, labels = Moments(*reduce(_pool, others)), {"transacao": market, "fold": fold}
-            lines += [({**labels, "alpha": alpha}, pooled.solve(alpha, standardized)) for alpha in alphas]
-    return apply_lines(train, lines, "transacao string, fold bigint, alpha double", ["transacao", "fold"])
-
-
-def pool_folds(by_fold: Mapping[tuple, Moments], market: str) -> Moments:
-    """The moments of all of a market's folds together."""
-    return Moments(*reduce(_pool, (moments for (m, _), moments in by_fold.items() if m == market)))
+    narrow, wide = "narrow", "wide"
+    if wide not in rows.columns:
+        narrow = "slice(features, 1, size(_weights))"
+        wide = "array_compact(transform(features, (value, i) -> if(i >= size(_weights) AND value != 0, i, NULL)))"
+    fitted = derive(rows.join(F.broadcast(table), list(on)), _fit=f"_fit + {dot(narrow, '_weights')}")
+    for i in range(solution.wide.inputs if solution.wide else 0):
+        weights = solution.wide.table.toDF("_line", "_position", "_weight")
+        fitted = derive(fitted, _position=f"get({wide}, {i})")
+        fitted = attach(fitted, weights, ["_line", "_position"], ["_fit"], "left")
+        fitted = derive(fitted, _fit="_fit + coalesce(_weight, 0)").drop("_position", "_weight")
+    return derive(fitted, prediction="exp(_fit)" if log_price else "_fit").drop("_line", "_fit", "_weights")
 
 
 @dataclass(frozen=True)
 class LinearModels:
-    """One line per market."""
+    """One line per market, and the wide weights of the lines in that order."""
 
     TABLE: ClassVar[str] = "lines"
     markets: Mapping[str, Line]
+    wide: WideWeights | None = None
+    log_price: bool = False
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the unclipped `prediction`."""
-        lines = [({"transacao": market}, line) for market, line in self.markets.items()]
-        return apply_lines(rows, lines, "transacao string", ["transacao"])
+        """Add the unclipped `prediction`, in reais."""
+        solution, labels = Solution(list(self.markets.values()), self.wide), [{"transacao": m} for m in self.markets]
+        return apply_lines(rows, solution, labels, "transacao string", ["transacao"], self.log_price)
+
+    def weights(self, spark: SparkSession) -> DataFrame:
+        """The `weight` at each `position` of each market's vectors. The intercept has position -1."""
+        lines = self._lines(spark)
+        narrow = lines.selectExpr("transacao", "posexplode(array_prepend(weights, intercept))")
+        narrow = narrow.selectExpr("transacao", "pos - 1 AS position", "col AS weight")
+        if not self.wide:
+            return narrow
+        return narrow.union(self.wide.table.join(F.broadcast(lines), "line").select(*narrow.columns))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write one row per market."""
-        rows = ({"transacao": market, **line._asdict()} for market, line in self.markets.items())
-        table = small_table(spark, rows, "transacao string, intercept double, weights array<double>")
-        write_table(table.coalesce(1), folder, self.TABLE)
+        """Write one row per market, and the `wide_weights` if there are any."""
+        write_table(self._lines(spark).coalesce(1), folder, self.TABLE)
+        if self.wide:
+            write_table(self.wide.table, folder, _WIDE_TABLE)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
-        rows = collect_at_most(spark.read.parquet(table_path(folder, cls.TABLE)), MARKETS_PER_GROUP, "markets")
-        return cls({row.transacao: Line(row.intercept, row.weights) for row in rows})
+        stored = spark.read.schema(_STORED).parquet(table_path(folder, cls.TABLE))
+        rows = sorted(collect_at_most(stored, MARKETS_PER_GROUP, "markets"))
+        inputs = max((row.wide_inputs for row in rows), default=0)
+        wide = WideWeights(spark.read.parquet(table_path(folder, _WIDE_TABLE)), inputs) if inputs else None
+        markets = {row.transacao: Line(row.intercept, row.weights) for row in rows}
+        return cls(markets, wide, any(row.log_price for row in rows))
+
+    def _lines(self, spark: SparkSession) -> DataFrame:
+        shared = {"wide_inputs": self.wide.inputs if self.wide else 0, "log_price": self.log_price}
+        lines = enumerate(self.markets.items())
+        rows = ({"line": n, "transacao": market, **line._asdict(), **shared} for n, (market, line) in lines)
+        return small_table(spark, rows, _STORED)
 
 
 @dataclass(frozen=True)
 class Linear:
-    """Least squares with an intercept; ridge regression if `alpha` is above 0."""
+    """Least squares with an intercept; ridge regression if `alpha` is above 0.
+
+    With `log_price` the target is the price's logarithm, so that every input acts as a factor.
+    """
 
     alpha: float = 0.0
+    log_price: bool = False
 
     def __post_init__(self) -> None:
         if not self.alpha >= 0:
@@ -167,5 +113,25 @@ class Linear:
 
     def fit(self, rows: DataFrame) -> LinearModels:
         """Fit all markets together."""
-        by_market = gather_moments(rows, ["transacao"])
-        return LinearModels({market: moments.solve(self.alpha) for (market,), moments in by_market.items()})
+        sums = self.sum_up(rows)
+        return self.refit(sums, dict.fromkeys(sums.folds, self.alpha))
+
+    def sum_up(self, rows: DataFrame, fold: str = "0") -> Sums:
+        """Read the rows once for any number of fits, keeping apart those that differ in `fold`."""
+        return Sums.of(rows, "ln(preco)" if self.log_price else "preco", fold)
+
+    def refit(self, sums: Sums, alphas: Mapping[str, float]) -> LinearModels:
+        """Fit some markets on all their folds, each with its own penalty."""
+        lines, wide = sums.solve([Problem(market, alpha) for market, alpha in alphas.items()])
+        return LinearModels(dict(zip(alphas, lines, strict=True)), wide, self.log_price)
+
+    def out_of_fold(self, rows: DataFrame, sums: Sums, alphas: Sequence[float], standardized: int) -> DataFrame:
+        """Predict every row once per `alpha`, by the model of its market's other folds.
+
+        That is as if the preparation had been fitted on those too, given how many inputs it has `standardized`.
+        """
+        splits = [(market, fold) for market, folds in sums.folds.items() if len(folds) > 1 for fold in folds]
+        problems = [Problem(market, alpha, fold, standardized) for market, fold in splits for alpha in alphas]
+        labels = [{"transacao": each.market, "fold": each.held_out, "alpha": each.alpha} for each in problems]
+        schema = "transacao string, fold bigint, alpha double"
+        return apply_lines(rows, sums.solve(problems), labels, schema, ["transacao", "fold"], self.log_price)

@@ -16,9 +16,10 @@ from morada.models.linear import Linear, LinearModels
 from morada.models.networks import NetworkModels
 from morada.models.neural import Neural
 from morada.models.trees import Boosting, Forest, TreeModels
-from morada.session import concurrently, small_table
+from morada.session import concurrently
 from morada.sources.folders import child_names
-from morada.sources.tables import gather, is_finished, table_path, write_table
+from morada.sources.tables import gather
+from morada.sources.versions import current_version, next_version, publish, read_note, version_folders
 
 MODEL_FAMILIES: dict[str, Learner] = {
     "linear": Linear(),
@@ -29,26 +30,26 @@ MODEL_FAMILIES: dict[str, Learner] = {
 }
 
 _KIND = "kind string, groups int"
-_REGRESSOR_TYPES = {kind.TABLE: kind for kind in (LinearModels, TreeModels, NetworkModels, EmbeddingModels)}
+REGRESSOR_TYPES = {kind.TABLE: kind for kind in (LinearModels, TreeModels, NetworkModels, EmbeddingModels)}
 
 
 @dataclass(frozen=True)
 class PriceModel:
     """Everything needed to go from listing columns to a price, for each market.
 
-    It holds the first group of markets. Those of any further `groups` are read from `folder` as they are needed.
+    It holds the first group of markets. Those of any further `groups` are read from its saved `version` when needed.
     """
 
     preparation: Preparation
     regressor: Regressor
-    folder: str | None = None
+    version: str | None = None
     groups: int = 1
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `prediction` to listings that have the model's input columns. Other markets are left out."""
 
         def price(group: int) -> DataFrame:
-            model = PriceModel.load(listings.sparkSession, self.folder, group) if group else self
+            model = self._load_group(listings.sparkSession, self.version, group) if group else self
             if not model.regressor.markets:
                 return derive(listings.where("false"), prediction="0D")
             return model.regressor.predict(model.preparation.assemble(listings)).select(*listings.columns, "prediction")
@@ -56,26 +57,32 @@ class PriceModel:
         return gather(([price(group)], group == self.groups - 1) for group in range(self.groups))[0]
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, group: int = 0) -> Self:
-        """Read what `save_models` wrote."""
-        kind, groups = spark.read.schema(_KIND).parquet(table_path(folder, "kind")).first()
-        own = _group_folder(folder, group)
-        return cls(Preparation.load(spark, own), _REGRESSOR_TYPES[kind].load(spark, own), folder, groups or 1)
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read the last model that `save_models` finished writing."""
+        if version := current_version(spark, folder):
+            return cls._load_group(spark, version, 0)
+        raise FileNotFoundError(f"{folder} holds no complete price model")
+
+    @classmethod
+    def _load_group(cls, spark: SparkSession, version: str, group: int) -> Self:
+        (kind, groups), own = read_note(spark, version, _KIND), f"{version}/group-{group}"
+        return cls(Preparation.load(spark, own), REGRESSOR_TYPES[kind].load(spark, own), version, groups)
 
 
 def save_models(folder: str, dataset: Dataset, regressors: Mapping[str, Regressor]) -> None:
     """Save each regressor with the dataset's preparation in the price model `<folder>/models/<name>`.
 
-    A model is complete once its table `kind` is there, which follows its last group of markets.
+    The first group of markets begins a new version, and the last puts it in force.
     """
     spark = dataset.rows.sparkSession
 
     def save(name: str) -> None:
         root, regressor = f"{folder}/models/{name}", regressors[name]
-        own = _group_folder(root, dataset.group)
+        version = version_folders(spark, root)[0] if dataset.group else next_version(spark, root)
+        own = f"{version}/group-{dataset.group}"
         concurrently(spark, [partial(dataset.preparation.save, own), partial(regressor.save, spark, own)])
         if dataset.is_last:
-            write_table(small_table(spark, [{"kind": regressor.TABLE, "groups": dataset.group + 1}], _KIND), root, "kind")
+            publish(spark, version, {"kind": regressor.TABLE, "groups": dataset.group + 1}, _KIND)
 
     concurrently(spark, (partial(save, name) for name in regressors))
 
@@ -83,7 +90,7 @@ def save_models(folder: str, dataset: Dataset, regressors: Mapping[str, Regresso
 def saved_models(spark: SparkSession, folder: str) -> list[str]:
     """The names of the complete price models below `<folder>/models`."""
     names = child_names(spark, f"{folder}/models")
-    return [name for name in names if is_finished(spark, table_path(f"{folder}/models/{name}", "kind"))]
+    return [name for name in names if current_version(spark, f"{folder}/models/{name}")]
 
 
 def families_to_fit(spark: SparkSession, folder: str) -> dict[str, Learner]:
@@ -93,13 +100,7 @@ def families_to_fit(spark: SparkSession, folder: str) -> dict[str, Learner]:
     return {name: learner for name, learner in MODEL_FAMILIES.items() if name in wanted}
 
 
-def named_weights(preparation: Preparation, lines: LinearModels) -> DataFrame:
-    """The intercept and the weight of each input of linear models, as `transacao`, `term` and `weight`."""
-    rows = ({"transacao": market, "weights": [line.intercept, *line.weights]} for market, line in lines.markets.items())
-    table = small_table(preparation.table.sparkSession, rows, "transacao string, weights array<double>")
-    terms = "inline(arrays_zip(array_prepend(names, 'intercept'), weights)) AS (term, weight)"
-    return preparation.with_layout(table).selectExpr("transacao", terms)
-
-
-def _group_folder(folder: str, group: int) -> str:
-    return f"{folder}/group-{group}" if group else folder
+def named_weights(preparation: Preparation, weights: DataFrame) -> DataFrame:
+    """The `weights` of linear models as `transacao`, `term` and `weight`, the term being a feature or `intercept`."""
+    terms = weights.join(preparation.layout(), ["transacao", "position"], "left")
+    return terms.selectExpr("transacao", "coalesce(feature, 'intercept') AS term", "weight")

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from typing import ClassVar, Self
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
@@ -18,41 +18,52 @@ from morada.session import collect_at_most, concurrently, shared_folder, small_t
 from morada.sources.tables import table_path, write_table
 
 _ROWS_PER_TASK = 20_000
-# A sample of fewer rows can come out empty, and Spark ML then grows a tree that predicts 0.
-_MIN_ROWS_TO_SAMPLE = 25
 _MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 
 
+class Ensemble(NamedTuple):
+    """Trees that learned how far a price lies from the `centre`, its market's mean.
+
+    Spark ML grows a tree that says 0 where a sample came out empty. This way that is a fair guess too.
+    """
+
+    model: RandomForestRegressionModel | GBTRegressionModel
+    centre: float
+
+
 @dataclass(frozen=True)
 class TreeModels:
     """One ensemble per market."""
 
     TABLE: ClassVar[str] = "ensembles"
-    markets: Mapping[str, RandomForestRegressionModel | GBTRegressionModel]
+    markets: Mapping[str, Ensemble]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `prediction` of the market's ensemble."""
         scored = [
-            model.transform(_market_vectors(rows, market)).drop("vector") for market, model in self.markets.items()
+            derive(model.transform(_market_vectors(rows, market)), prediction=f"prediction + {literal(centre)}")
+            for market, (model, centre) in self.markets.items()
         ]
-        return reduce(DataFrame.unionByName, scored, derive(rows.where("false"), prediction="0D"))
+        nothing = derive(rows.where("false"), prediction="0D")
+        return reduce(DataFrame.unionByName, (part.drop("vector") for part in scored), nothing)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write each ensemble in Spark ML's format, and a table that says which belongs to which market."""
         index = [
-            {"transacao": market, "model_type": type(model).__name__, "subfolder": f"ensemble-{number}"}
-            for number, (market, model) in enumerate(self.markets.items())
+            {"transacao": market, "model_type": type(model).__name__, "centre": centre, "subfolder": f"ensemble-{n}"}
+            for n, (market, (model, centre)) in enumerate(self.markets.items())
         ]
-        writers = [(self.markets[entry["transacao"]].write().overwrite(), entry["subfolder"]) for entry in index]
+        writers = [(self.markets[entry["transacao"]].model.write(), entry["subfolder"]) for entry in index]
         concurrently(spark, (partial(writer.save, f"{folder}/{subfolder}") for writer, subfolder in writers))
-        table = small_table(spark, index, "transacao string, model_type string, subfolder string")
+        table = small_table(spark, index, "transacao string, model_type string, centre double, subfolder string")
         write_table(table.coalesce(1), folder, self.TABLE)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
         index = collect_at_most(spark.read.parquet(table_path(folder, cls.TABLE)), MARKETS_PER_GROUP, "markets")
-        return cls({row.transacao: _MODEL_TYPES[row.model_type].load(f"{folder}/{row.subfolder}") for row in index})
+        models = (_MODEL_TYPES[row.model_type].load(f"{folder}/{row.subfolder}") for row in index)
+        return cls({row.transacao: Ensemble(model, row.centre) for row, model in zip(index, models, strict=True)})
 
 
 @dataclass(frozen=True)
@@ -69,9 +80,11 @@ class TreeLearner(ABC):
         """Fit the markets side by side. Spark ML checkpoints long fits into the shared folder."""
         spark = rows.sparkSession
         shared_folder(spark)
-        sizes = dict(summarise_markets(rows, size="count(*)"))
-        models = concurrently(spark, (partial(self._fit_market, rows, market, size) for market, size in sizes.items()))
-        return TreeModels(dict(zip(sizes, models, strict=True)))
+        # Rounding keeps the order in which the prices were summed out of the model.
+        centre = "least(greatest(double(float(avg(preco))), min(preco)), max(preco))"
+        markets = summarise_markets(rows, size="count(*)", centre=centre)
+        ensembles = concurrently(spark, (partial(self._fit_market, rows, *market) for market in markets))
+        return TreeModels({market.transacao: fitted for market, fitted in zip(markets, ensembles, strict=True)})
 
     def errors_by_size(self, fitting: DataFrame, held_out: DataFrame, sizes: Sequence[int]) -> list[float]:
         """One market's mean absolute error on held-out rows, for each number of trees."""
@@ -79,14 +92,14 @@ class TreeLearner(ABC):
         return [fit.predict(held_out).selectExpr(mae("preco", "prediction")).first()[0] for fit in fits]
 
     @abstractmethod
-    def _estimator(self, sampled: bool) -> RandomForestRegressor | GBTRegressor:
+    def _estimator(self) -> RandomForestRegressor | GBTRegressor:
         """The Spark ML estimator, with the settings of its own kind."""
 
-    def _fit_market(self, rows: DataFrame, market: str, size: int) -> RandomForestRegressionModel | GBTRegressionModel:
+    def _fit_market(self, rows: DataFrame, market: str, size: int, centre: float) -> Ensemble:
         """Spark ML draws its samples by partition and position, so both are made to depend on the rows alone."""
-        vectors = _market_vectors(rows, market).select("url", "vector", "preco")
+        vectors = _centred(rows, market, centre)
         arranged = vectors.repartition(math.ceil(size / _ROWS_PER_TASK), "url").sortWithinPartitions("url")
-        estimator = self._estimator(size >= _MIN_ROWS_TO_SAMPLE).setParams(
+        estimator = self._estimator().setParams(
             featuresCol="vector",
             labelCol="preco",
             maxDepth=self.max_depth,
@@ -94,7 +107,7 @@ class TreeLearner(ABC):
             maxBins=self.max_bins,
             seed=self.seed,
         )
-        return estimator.fit(arranged)
+        return Ensemble(estimator.fit(arranged), centre)
 
 
 @dataclass(frozen=True)
@@ -107,16 +120,15 @@ class Forest(TreeLearner):
 
     def errors_by_size(self, fitting: DataFrame, held_out: DataFrame, sizes: Sequence[int]) -> list[float]:
         """The trees are independent, so the first ones of the largest forest are a forest of each smaller size."""
-        [(market, model)] = replace(self, trees=max(sizes)).fit(fitting).markets.items()
-        votes = _market_vectors(held_out, market).select("vector", "preco")
+        [(market, (model, centre))] = replace(self, trees=max(sizes)).fit(fitting).markets.items()
+        votes = _centred(held_out, market, centre)
         for number, tree in enumerate(model.trees):
             votes = tree.setFeaturesCol("vector").setPredictionCol(f"tree_{number}").transform(votes)
         means = (f"({' + '.join(f'tree_{number}' for number in range(size))}) / {size}" for size in sizes)
         return list(votes.selectExpr(*(mae("preco", mean) for mean in means)).first())
 
-    def _estimator(self, sampled: bool) -> RandomForestRegressor:
-        share = str(float(self.input_share))
-        return RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy=share, bootstrap=sampled)
+    def _estimator(self) -> RandomForestRegressor:
+        return RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy=str(float(self.input_share)))
 
 
 @dataclass(frozen=True)
@@ -130,15 +142,18 @@ class Boosting(TreeLearner):
 
     def errors_by_size(self, fitting: DataFrame, held_out: DataFrame, sizes: Sequence[int]) -> list[float]:
         """A smaller ensemble is the beginning of a larger one, so one fit serves all sizes."""
-        [(market, model)] = replace(self, trees=max(sizes)).fit(fitting).markets.items()
-        errors = model.evaluateEachIteration(_market_vectors(held_out, market), "absolute")
+        [(market, (model, centre))] = replace(self, trees=max(sizes)).fit(fitting).markets.items()
+        errors = model.evaluateEachIteration(_centred(held_out, market, centre), "absolute")
         return [errors[size - 1] for size in sizes]
 
-    def _estimator(self, sampled: bool) -> GBTRegressor:
-        share = self.row_share if sampled else 1.0
-        return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate, subsamplingRate=share, lossType="squared")
+    def _estimator(self) -> GBTRegressor:
+        return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate, subsamplingRate=self.row_share)
 
 
 def _market_vectors(rows: DataFrame, market: str) -> DataFrame:
     """One market's rows, with their `features` also as the `vector` that Spark ML reads."""
     return rows.where(f"transacao = {literal(market)}").withColumn("vector", array_to_vector("features"))
+
+
+def _centred(rows: DataFrame, market: str, centre: float) -> DataFrame:
+    return _market_vectors(rows, market).selectExpr("url", "vector", f"preco - {literal(centre)} AS preco")

@@ -1,10 +1,40 @@
-"""Input vectors as NumPy matrices inside a task."""
+"""The forms of an input vector: compact columns, a plain array, a Spark ML vector, and NumPy matrices in a task."""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from morada.functions.sql import derive
+
+# A vector of `width` entries begins with the values in `narrow`. The rest are 0, but for a 1 at each position
+# in `wide`, which has an entry for each wide input, null if its category is unknown.
+COMPACT = ("narrow", "wide", "width")
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add the whole vector as the array `features`. Spark builds it only for the models that read it."""
+    is_set = "double(array_contains(wide, i + size(narrow)) IS TRUE)"
+    return derive(rows, features=f"narrow || transform(array_repeat(0, width - size(narrow)), (zero, i) -> {is_set})")
+
+
+def sparse_vector() -> Column:
+    """The vector as a sparse one of Spark ML. JSON is the only way to make those without leaving the JVM."""
+    filled = "array_compact(transform(narrow, (value, i) -> if(value != 0, i, NULL)))"
+    parts = f"""struct(
+        0Y AS type, width AS size, concat({filled}, array_compact(wide)) AS indices,
+        concat(filter(narrow, value -> value != 0), transform(array_compact(wide), at -> 1D)) AS values)"""
+    return F.from_json(F.expr(f"to_json(struct({parts} AS vector))"), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def dot(left: str, right: str) -> str:
+    """The scalar product of two arrays of equal length."""
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, term) -> total + term)"
 
 
 def split_batch(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:

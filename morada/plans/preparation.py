@@ -1,10 +1,13 @@
 """Preparing listings for the price models."""
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from morada.models.dataset import SPLIT_SEED, TEST_ONE_IN, assign_split
 from morada.models.evaluation import correlations
 from morada.models.features import STRUCTURE, Inputs, Preparation
+from morada.models.pipeline import InputPreparer, save_pipeline
 from morada.plans.stages import modelling_rows, screen_stored
 from morada.session import concurrently, output_folder
 from morada.sources.tables import read_table, write_table
@@ -42,7 +45,7 @@ def standardize_features(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Encode use and type as indicators of the categories seen in training, and save those as `preparation`."""
+    """Encode use and type as indicators of the categories seen in training, and save those as `categories`."""
     inputs = Inputs(categorical=("finalidade", "tipo"))
     rows, preparation = _fit_and_save(spark, data_dir, output_folder(spark, out_dir), inputs)
     return preparation.indicators(rows, "listing_id")
@@ -51,17 +54,18 @@ def one_hot_encode(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def assemble_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build each listing's input vector, returned as one row per named position.
 
-    Writes `vectors` with the price as `label`, and the fitted `preparation`.
+    Writes `vectors`, with sparse `features` and the price as `label` for Spark ML, and the fitted `pipeline`.
     """
-    out = output_folder(spark, out_dir)
-    rows, preparation = _fit_and_save(spark, data_dir, out, STRUCTURE)
-    labelled = preparation.assemble(rows).selectExpr(
+    out, rows = output_folder(spark, out_dir), modelling_rows(spark, data_dir)
+    fitted = Pipeline(stages=[InputPreparer()]).fit(rows.where("split = 'train'"))
+    save_pipeline(spark, fitted, f"{out}/pipeline")
+    labelled = fitted.transform(rows).selectExpr(
         "listing_id", "transacao", "split", "fold", "features", "preco AS label"
     )
-    vectors = preparation.with_layout(write_table(labelled, out, "vectors", ["transacao"]))
-    return vectors.selectExpr("*", "posexplode(features) AS (position, value)").selectExpr(
-        "listing_id", "transacao", "split", "bigint(position) AS position", "names[position] AS feature", "value"
-    )
+    vectors = write_table(labelled, out, "vectors", ["transacao"]).withColumn("features", F.unwrap_udt("features"))
+    value = "coalesce(get(features.values, int(array_position(features.indices, position)) - 1), 0D) AS value"
+    entries = fitted.stages[0].preparation.with_layout(vectors)
+    return entries.selectExpr("listing_id", "transacao", "split", "bigint(position) AS position", "feature", value)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

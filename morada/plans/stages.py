@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morada.models.dataset import Dataset, assign_split
+from morada.models.dataset import FOLDS, Dataset, assign_split
 from morada.models.features import LOCATION, STRUCTURE, add_log_distances
 from morada.operators.cleaning import Screening, current_listings, screen
 from morada.operators.enrichment import add_location_features
@@ -40,14 +40,16 @@ def screen_stored(spark: SparkSession, data_dir: str, extra_columns: Sequence[st
     )
 
 
-def modelling_rows(spark: SparkSession, data_dir: str, extra_columns: Sequence[str] = STRUCTURE.columns) -> DataFrame:
+def modelling_rows(
+    spark: SparkSession, data_dir: str, extra_columns: Sequence[str] = STRUCTURE.columns, folds: int = FOLDS
+) -> DataFrame:
     """The clean stored listings with their split and fold."""
-    return assign_split(screen_stored(spark, data_dir, extra_columns).clean())
+    return assign_split(screen_stored(spark, data_dir, extra_columns).clean(), folds=folds)
 
 
-def structure_dataset(spark: SparkSession, data_dir: str) -> Dataset:
+def structure_dataset(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> Dataset:
     """The modelling rows, with each property's own attributes as inputs."""
-    return Dataset.of(modelling_rows(spark, data_dir), STRUCTURE)
+    return Dataset.of(modelling_rows(spark, data_dir, folds=folds), STRUCTURE)
 
 
 def enriched_dataset(spark: SparkSession, data_dir: str) -> Dataset:

@@ -12,9 +12,11 @@ from morada.models.embedding import Embedding
 from morada.models.evaluation import fit_all, mark_best, predict_with_each, score, score_across_seeds
 from morada.models.explanation import contributions, shuffle_importance
 from morada.models.features import LOCATION, STRUCTURE, Inputs, add_log_distances
-from morada.models.linear import Linear, apply_lines, gather_moments
+from morada.models.least_squares import Problem, Sums
+from morada.models.linear import Linear, apply_lines
 from morada.models.price_model import MODEL_FAMILIES, save_models
 from morada.models.tuning import refit_winners
+from morada.models.vectors import COMPACT
 from morada.operators.comparables import ALIKE, add_comparables
 from morada.operators.enrichment import add_location_features
 from morada.operators.joins import join_summary
@@ -22,6 +24,7 @@ from morada.plans.stages import enriched_dataset, modelling_rows, screen_records
 from morada.session import output_folder
 from morada.sources.tables import gather, input_stamp, read_table, resume_table, stage, write_table
 
+_VECTOR = ("features", *COMPACT)
 _STUDY_TABLES = ("detail_records", "gazetteer", "geo_features")
 _NONLINEAR_FAMILIES = {name: MODEL_FAMILIES[name] for name in ("forest", "boosted", "network")}
 
@@ -152,7 +155,7 @@ def explain_predictions(
 def best_value_listings(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Rank, per market and property type, the listings priced furthest below the ridge model's estimate."""
     dataset = structure_dataset(spark, data_dir)
-    priced = dataset.in_groups(lambda part: Linear(alpha=1.0).fit(part.train).predict(part.rows).drop("features"))
+    priced = dataset.in_groups(lambda part: Linear(alpha=1.0).fit(part.train).predict(part.rows).drop(*_VECTOR))
     bargains = derive(
         priced.where("tipo IS NOT NULL AND prediction > preco"), discount="(prediction - preco) / prediction"
     )
@@ -194,9 +197,12 @@ def comparable_listings(
 
 def _price_by_lines(part: Dataset, feature_sets: Mapping[str, Inputs]) -> DataFrame:
     """The held-out rows, priced once per `feature_set` by least squares on those inputs alone."""
-    columns, sources, lines = part.preparation.inputs.columns, part.preparation.feature_sources(), []
-    for (market,), moments in gather_moments(part.train, ["transacao"]).items():
+    columns, sources, sums = part.preparation.inputs.columns, part.preparation.feature_sources(), Sums.of(part.train)
+    problems, labels = [], []
+    for (market, _), moments in sums.moments.items():
         for name, inputs in feature_sets.items():
-            used = [columns[source] in inputs.columns for source in sources[market]]
-            lines.append(({"transacao": market, "feature_set": name}, moments.solve(using=used)))
-    return apply_lines(part.test, lines, "transacao string, feature_set string", ["transacao"]).drop("features")
+            used, narrow = [columns[source] in inputs.columns for source in sources[market]], len(moments.mean) - 1
+            problems.append(Problem(market, using=used[:narrow], using_wide=any(used[narrow:])))
+            labels.append({"transacao": market, "feature_set": name})
+    priced = apply_lines(part.test, sums.solve(problems), labels, "transacao string, feature_set string", ["transacao"])
+    return priced.drop(*_VECTOR)

@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 
 from morada.models.features import LOCATION, STRUCTURE, Inputs, Preparation
-from morada.models.linear import Linear, gather_moments
+from morada.models.linear import Linear
+from morada.models.moments import gather_moments
+from morada.models.pipeline import load_pipeline
 from morada.models.price_model import PriceModel
 from morada.plans import preparation, studies, training
 from morada.plans.location_sql import ENRICH_LISTINGS
@@ -25,7 +27,7 @@ def design(rows: pd.DataFrame, fitted_on: pd.DataFrame, inputs: Inputs = STRUCTU
     known, numbers = (part[list(inputs.numeric)].fillna(0) for part in (fitted_on, rows))
     kinds = {f"{c}={kind}": rows[c] == kind for c in inputs.categorical for kind in fitted_on[c].dropna().unique()}
     scaled = (numbers - known.mean()) / known.std(ddof=0).replace(0, 1)
-    return scaled.join(rows[list(inputs.flags)]).assign(**kinds, intercept=1).astype(float)
+    return scaled.join([rows[list(inputs.flags)], pd.DataFrame({**kinds, "intercept": 1}, rows.index)]).astype(float)
 
 
 def solve(train: pd.DataFrame, alpha: float = 0.0, inputs: Inputs = STRUCTURE) -> pd.Series:
@@ -159,13 +161,15 @@ def test_preparation_learns_from_training_rows_only(spark, out):
     fitted.save(out)
     loaded = Preparation.load(spark, out)
     assert (loaded.inputs, tuples(loaded.table)) == (fitted.inputs, tuples(fitted.table))
-    assert tuples(fitted.with_layout(new), "id", "names")[0] == (4, ["size", "fixed", "kind=Z", "kind=é"])
+    assert tuples(loaded.dictionary) == tuples(fitted.dictionary)
+    names = tuples(fitted.with_layout(new.where("id = 4")), "position", "feature")
+    assert names == list(enumerate(["size", "fixed", "kind=Z", "kind=é"]))
     assert tuples(fitted.assemble(new), "id", "features") == [(4, [2, 0, 0, 1]), (5, [-1, 1, 0, 0]), (6, [2, 0])]
 
 
 def test_saved_preparation_rebuilds_the_stored_vectors(spark, tiny_dir, out):
     preparation.assemble_features(spark, tiny_dir, out)
-    rebuilt = Preparation.load(spark, out).assemble(modelling_rows(spark, tiny_dir))
+    rebuilt = load_pipeline(spark, f"{out}/pipeline").transform(modelling_rows(spark, tiny_dir))
     stored = spark.read.parquet(f"{out}/vectors.parquet")
     assert tuples(rebuilt, "listing_id", "features", "preco") == tuples(stored, "listing_id", "features", "label")
 
