@@ -1,41 +1,44 @@
 """Loading delivered files: JSON dumps, house-price CSV files and shapefiles.
 
-The files come from the table `landing_files` or, without one, from a folder of that name.
+The files come from the table `landing_files` or, without one, from a folder of that name. A dump or
+shapefile of more than `block_bytes` is shared among many tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from morada.functions.geometry import first_vertex, vertex_count
-from morada.functions.sql import listed
-from morada.models.linear import gather_moments
+from morada.functions.sql import listed, named
+from morada.models.moments import gather_moments
 from morada.operators.layers import to_degrees
 from morada.operators.mapping import add_label, drop_withheld_attributes
 from morada.operators.normalization import RENT, normalize
-from morada.session import materialize, output_folder, small_table
+from morada.session import output_folder, small_table
 from morada.sources import json_dumps, price_csv, shapefiles
 from morada.sources.folders import exists
-from morada.sources.landing import delivery_folder, read_deliveries
+from morada.sources.landing import BLOCK_BYTES, delivery_folder, read_deliveries
 from morada.sources.tables import write_table
 
 
-def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_json_records(spark: SparkSession, data_dir: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Report for every JSON dump whether it loads, and how many records, URLs and payloads it holds."""
-    urls = "array_distinct(transform(records, r -> coalesce(r.url_imovel, r.url)))"
-    payloads = f"if(transacao = '{RENT}', records.content, records.conteudo)"
-    return json_dumps.parse_dumps(read_deliveries(spark, data_dir, "dumps")).selectExpr(
-        "path",
-        "transacao",
-        "reason IS NULL AS valid",
-        "bigint(array_size(records)) AS records",
-        f"bigint(array_size(array_compact({urls}))) AS urls",
-        f"bigint(array_size(array_compact({payloads}))) AS with_payload",
+    dumps = json_dumps.read_dumps(read_deliveries(spark, data_dir, "dumps", block_bytes))
+    records = dumps.selectExpr("path", "transacao", "reason IS NULL AS valid", "explode_outer(records) AS it")
+    counts = {
+        "records": "count(it)",
+        "urls": "count(DISTINCT coalesce(it.url_imovel, it.url))",
+        "with_payload": f"count(if(transacao = '{RENT}', it.content, it.conteudo))",
+    }
+    return records.groupBy("path", "transacao", "valid").agg(
+        *named(**{name: f"if(valid, {count}, NULL)" for name, count in counts.items()})
     )
 
 
-def load_json_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_json_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Load the JSON dumps into the typed table `listings`, and list the rest in `malformed_dumps`."""
     out = output_folder(spark, out_dir)
-    dumps = materialize(json_dumps.parse_dumps(read_deliveries(spark, data_dir, "dumps")))
+    dumps = json_dumps.read_dumps(read_deliveries(spark, data_dir, "dumps", block_bytes))
     write_table(json_dumps.malformed_dumps(dumps), out, "malformed_dumps")
     listings = normalize(json_dumps.dump_records(dumps), ["path", "record_no", "transacao"])
     return write_table(listings, out, "listings", ["transacao"])
@@ -65,13 +68,15 @@ def house_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, terms, "term string, weight double, n bigint, r2 double")
 
 
-def ingest_geo_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_geo_layers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Load the delivered shapefiles in longitude and latitude, and summarise each feature.
 
     Writes whole geometries and attributes to `features` by layer, and broken sets to `rejected_sets`.
     """
     out = output_folder(spark, out_dir)
-    sets = materialize(shapefiles.decode_shapefiles(read_deliveries(spark, data_dir, "layers")))
+    sets = shapefiles.decode_shapefiles(read_deliveries(spark, data_dir, "layers", block_bytes))
     write_table(shapefiles.rejected_sets(sets), out, "rejected_sets")
     features = drop_withheld_attributes(to_degrees(shapefiles.shapefile_features(sets)))
     return add_label(write_table(features, out, "features", ["layer"])).selectExpr(
@@ -91,4 +96,4 @@ def ingest_geo_layers(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _house_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     if (folder := delivery_folder(spark, data_dir)) and exists(spark, f"{folder}/prices"):
         return price_csv.parse_houses(price_csv.read_lines(spark, f"{folder}/prices"))
-    return price_csv.parse_houses(price_csv.delivered_lines(read_deliveries(spark, data_dir, "prices")))
+    return price_csv.parse_houses(price_csv.delivered_lines(read_deliveries(spark, data_dir, "prices").files))

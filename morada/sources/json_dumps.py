@@ -1,28 +1,60 @@
 """Whole-file JSON dumps of scraped records, at `dumps/<market>/<name>.json`.
 
 A dump loads entirely or not at all: it must be one UTF-8 array of objects, in which bare NaN is allowed.
+A large dump is parsed in pieces of whole records (see `json_blocks`), with the same result.
 """
 
 from pyspark.sql import DataFrame
 
 from morada.functions.sql import derive
+from morada.session import materialize
+from morada.sources.json_blocks import element_ranges
+from morada.sources.landing import Deliveries
+from morada.sources.tables import stage
 
 # Members are read as variants, which keeps the string "1" apart from the number 1, and "NaN" from NaN.
 RECORD_SCHEMA = """struct<
     url_imovel: variant, url: variant, content: map<string, variant>, conteudo: map<string, variant>>"""
 
+_NO_ARRAY = "not one complete JSON array of objects"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'true')"
 
 
+def read_dumps(deliveries: Deliveries) -> DataFrame:
+    """As `parse_dumps`, with one stored row for each piece of a dump, and the number of its `first_record`.
+
+    If any piece is malformed, all pieces of its dump have that reason and no records.
+    """
+    parsed = materialize(parse_dumps(deliveries.small_contents()))
+    is_large, columns = f"size > {deliveries.block_bytes}", ("path", "transacao", "reason", "first_record", "records")
+    whole, large = derive(parsed.where(f"NOT {is_large}"), first_record="0L").select(*columns), parsed.where(is_large)
+    if large.isEmpty():
+        return whole
+
+    ranges = deliveries.read_ranges(element_ranges(deliveries.read_blocks(large.select("path", "size"))))
+    bracketed = "concat(binary(if(start > 0, '[', '')), content, binary(if(is_last, '', ']')))"
+    pieces = stage(parse_dumps(derive(ranges, content=bracketed)))
+    # A piece without records is a sound array by itself, but would leave a comma with nothing beside it.
+    fault = f"if(start = stop OR size(records) = 0 AND (start > 0 OR NOT is_last), '{_NO_ARRAY}', reason)"
+    verdicts = pieces.selectExpr(
+        "path",
+        "start",
+        f"min({fault}) OVER (PARTITION BY path) AS reason",
+        "sum(array_size(records)) OVER (PARTITION BY path ORDER BY start) - array_size(records) AS first_record",
+    )
+    judged = pieces.drop("reason").join(stage(verdicts), ["path", "start"])
+    return whole.union(derive(judged, records="if(reason IS NULL, records, NULL)").select(*columns))
+
+
 def parse_dumps(files: DataFrame) -> DataFrame:
-    """One row per dump: `path`, `transacao`, and either its `records` or the `reason` why it is malformed."""
+    """Replace each dump's `content` by `transacao`, and either its `records` or the `reason` why it is malformed."""
     dumps = files.where(r"path RLIKE r'\Adumps/[^/]+/[^/]*\.json\z'").selectExpr(
-        "path", "split_part(path, '/', 2) AS transacao", "try_validate_utf8(string(content)) AS text"
+        "* EXCEPT (content)", "split_part(path, '/', 2) AS transacao", "try_validate_utf8(string(content)) AS text"
     )
     reason = f"""CASE
         WHEN text IS NULL THEN 'not UTF-8'
         WHEN text = '' THEN 'empty file'
-        WHEN NOT {_is_array_of_objects("text")} THEN 'not one complete JSON array of objects'
+        WHEN NOT {_is_array_of_objects("text")} THEN '{_NO_ARRAY}'
         WHEN {_has_bare_infinity("text")} THEN 'an infinite number, which JSON does not have'
     END"""
     record = f"""struct(
@@ -34,13 +66,13 @@ def parse_dumps(files: DataFrame) -> DataFrame:
 
 def dump_records(dumps: DataFrame) -> DataFrame:
     """The records of the valid dumps in the layout of `detail_records`, numbered from 0 in each file."""
-    numbered = dumps.selectExpr("path", "transacao", "posexplode(records) AS (record_no, record)")
-    return numbered.selectExpr("path", "bigint(record_no) AS record_no", "transacao", "record.*")
+    numbered = dumps.selectExpr("path", "transacao", "first_record", "posexplode(records) AS (position, record)")
+    return numbered.selectExpr("path", "first_record + position AS record_no", "transacao", "record.*")
 
 
 def malformed_dumps(dumps: DataFrame) -> DataFrame:
     """The path of every dump that does not load, with the reason."""
-    return dumps.where("reason IS NOT NULL").select("path", "reason")
+    return dumps.where("reason IS NOT NULL").select("path", "reason").distinct()
 
 
 def _is_array_of_objects(text: str) -> str:

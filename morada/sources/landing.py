@@ -1,25 +1,101 @@
-"""Delivered files as rows of `(path, content)`, from a real folder or from the table that archives them."""
+"""Delivered files, from a real folder or from the table that archives them.
 
+Small files are read whole. A large one is read in ranges of bytes, so that many tasks can share it.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from dataclasses import dataclass
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from morada.functions.sql import literal
+from morada.functions.sql import derive, literal, named
+from morada.operators.partitioning import spread_evenly
 from morada.session import small_table
 from morada.sources.folders import exists, qualified
-from morada.sources.tables import read_table, table_path
+from morada.sources.ranges import can_open, read_range
+from morada.sources.tables import read_table, stage, table_path
+
+BLOCK_BYTES = 1 << 22
+
+_RANGE = ["path", "start", "stop"]
+
+
+@dataclass(frozen=True)
+class Deliveries(ABC):
+    """The `path`, `size` and `content` of some files. Those of more than `block_bytes` are large."""
+
+    files: DataFrame
+    block_bytes: int
+
+    def __post_init__(self) -> None:
+        if self.block_bytes < 1:
+            raise ValueError("a block has at least one byte")
+
+    @abstractmethod
+    def small_contents(self) -> DataFrame:
+        """All `files`, with null for the `content` of the large ones."""
+
+    @abstractmethod
+    def read_ranges(self, requests: DataFrame) -> DataFrame:
+        """Spread rows of `path`, `start` and `stop` over all tasks, and add those bytes as `content`."""
+
+    def read_blocks(self, files: DataFrame) -> DataFrame:
+        """Cut rows of `path` and `size` into blocks, each with its `start`, `stop` and `content`."""
+        starts = derive(files, start=f"explode(sequence(0L, size - 1, {literal(self.block_bytes)}))")
+        return self.read_ranges(derive(starts, stop=f"least(start + {self.block_bytes}, size)"))
+
+
+class Archive(Deliveries):
+    """Files that Spark hands over whole. The task that gets one only cuts it up."""
+
+    def small_contents(self) -> DataFrame:
+        """All files in one scan."""
+        return derive(self.files, content=f"if(size <= {self.block_bytes}, content, NULL)")
+
+    def read_ranges(self, requests: DataFrame) -> DataFrame:
+        """All ranges of a file meet it in one row, so that its content is not copied for each."""
+        wanted = stage(requests.groupBy("path").agg(*named(ranges="collect_list(struct(*))")))
+        cut = "transform(ranges, it -> struct(it, substring(content, it.start + 1, it.stop - it.start) AS content))"
+        pieces = self.files.join(wanted, "path").selectExpr(f"inline({cut})")
+        return spread_evenly(pieces.select("it.*", "content"), _RANGE)
+
+
+@dataclass(frozen=True)
+class Folder(Deliveries):
+    """Files below a `root` in which every task can seek."""
+
+    root: str
+
+    def small_contents(self) -> DataFrame:
+        """The large files are only listed."""
+        is_small = f"size <= {self.block_bytes}"
+        return self.files.where(is_small).union(derive(self.files.where(f"NOT {is_small}"), content="binary(NULL)"))
+
+    def read_ranges(self, requests: DataFrame) -> DataFrame:
+        """Each task reads its own ranges, one at a time."""
+        root = self.root
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for request in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                path, start, stop = (request[name][0].as_py() for name in _RANGE)
+                yield request.append_column("content", pa.array([read_range(f"{root}/{path}", start, stop)]))
+
+        return spread_evenly(requests, _RANGE).mapInArrow(read, derive(requests, content="X''").schema.toNullable())
 
 
 def read_folder(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
     """Every file below one subfolder, with its path relative to the root."""
     if not exists(spark, f"{root}/{subfolder}"):
-        return small_table(spark, [], "path string, content binary")
+        return small_table(spark, [], "path string, size bigint, content binary")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{subfolder}")
     # Spark's scan passes over empty files, but the listing that it already holds has them.
     listed = small_table(spark, ({"path": _as_scanned(file)} for file in files.inputFiles()), "path string")
-    empty = listed.join(files.select("path"), "path", "left_anti").selectExpr("path", "X'' AS content")
+    empty = listed.join(files.select("path"), "path", "left_anti").selectExpr("path", "0L", "X''")
     relative = f"substr(path, {len(qualified(spark, root)) + 2}) AS path"
-    return files.select("path", "content").union(empty).selectExpr(relative, "content")
+    return files.select("path", "length", "content").union(empty).selectExpr(relative, "length AS size", "content")
 
 
 def delivery_folder(spark: SparkSession, data_dir: str) -> str | None:
@@ -28,12 +104,13 @@ def delivery_folder(spark: SparkSession, data_dir: str) -> str | None:
     return folder if not exists(spark, table_path(data_dir, "landing_files")) and exists(spark, folder) else None
 
 
-def read_deliveries(spark: SparkSession, data_dir: str, subfolder: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, data_dir: str, subfolder: str, block_bytes: int = BLOCK_BYTES) -> Deliveries:
     """The files delivered below `subfolder`: from the table `landing_files`, or else from a folder of that name."""
     if folder := delivery_folder(spark, data_dir):
-        return read_folder(spark, folder, subfolder)
-    archived = read_table(spark, data_dir, "landing_files")
-    return archived.where(f"startswith(path, {literal(subfolder + '/')})").select("path", "content")
+        files, root = read_folder(spark, folder, subfolder), qualified(spark, folder)
+        return Folder(files, block_bytes, root) if can_open(root) else Archive(files, block_bytes)
+    archived = read_table(spark, data_dir, "landing_files").where(f"startswith(path, {literal(subfolder + '/')})")
+    return Archive(archived.selectExpr("path", "bigint(octet_length(content)) AS size", "content"), block_bytes)
 
 
 def _as_scanned(uri: str) -> str:

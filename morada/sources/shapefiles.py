@@ -1,27 +1,34 @@
 """Point and polygon shapefiles, at `layers/<delivery>/<layer>.shp`, with their sidecar files.
 
-Spark pairs up the files of each set and spreads the sets over its tasks. Only the two binary
-layouts, which Spark has no reader for, are decoded in Python.
+Spark pairs up the files of each set and spreads the sets over its tasks. A large set is cut into runs of
+records at the offsets in its .shx, and each task reads just the bytes of its own runs. If that index is missing
+or does not fit, the blocks of the .shp first stream through one task, which only hops from header to header.
 """
 
-import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
-import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 
 from morada.functions.geometry import DEGREES_SRID, UTM_23S_SRID
-from morada.functions.sql import derive, named
+from morada.functions.sql import derive, literal, named
+from morada.operators.joins import attach
+from morada.operators.partitioning import spread_evenly
 from morada.operators.quarantine import attempt_each
-
-# Shape type codes of the format, with their variants that carry heights or measures.
-_KINDS = {0: "none", 1: "point", 11: "point", 21: "point", 5: "polygon", 15: "polygon", 25: "polygon"}
-_SHP_FILE_CODE = 9994
-_SHP_HEADER_BYTES = 100
-_DBF_BLOCK_BYTES = 32
-
-_RECORDS_TYPE = """array<struct<
-    kind: string, xs: array<array<double>>, ys: array<array<double>>, attributes: map<string, string>>>"""
+from morada.session import materialize
+from morada.sources import shapefile_layout as layout
+from morada.sources.landing import Deliveries
+from morada.sources.shapefile_layout import HEADER_BYTES, INDEX_ENTRY_BYTES, RECORDS_TYPE, TableSize
+from morada.sources.tables import stage
+
+_PARTS = ("shp", "shx", "dbf", "prj", "cpg")
+_DECODED = ("source", "layer", "srid", "reason", "first_record", "records")
+_RUN = ["source", "first_record"]
+_RUN_FIELDS = ("first_record", "record_count", "start", "stop")
+_RUN_TYPE = ", ".join(f"{name} bigint" for name in _RUN_FIELDS)
+_HEADERS_TYPE = "struct<shapes_end: bigint, total: bigint, table_start: bigint, width: bigint, table_head: binary>"
 
 _SRID = rf"""CASE
     WHEN prj RLIKE r'(?i)\A\W*PROJC(?:R)?S\[\s*"[^"]*UTM[ _]zone[ _]23 ?S' THEN {UTM_23S_SRID}
@@ -41,33 +48,42 @@ _SIDECAR_FAULT = """CASE
 END"""
 
 
-def decode_shapefiles(files: DataFrame) -> DataFrame:
-    """One row per set: `source`, `layer`, `srid`, and either its `records` or the `reason` for rejecting it."""
-    parts = files.selectExpr(
+def decode_shapefiles(deliveries: Deliveries) -> DataFrame:
+    """A stored row per run of records: `source`, `layer`, `srid`, the number of its `first_record` and the `records`.
+
+    If anything is wrong with a set, all its rows have that `reason` and no records.
+    """
+    parts = deliveries.small_contents().selectExpr(
         r"regexp_replace(path, r'\.[^./]*\z', '') AS source",
         r"lower(regexp_extract(path, r'\.([^./]*)\z', 1)) AS extension",
-        "content",
+        "struct(path, size, content) AS file",
     )
-    by_extension = {name: f"max(if(extension = '{name}', content, NULL))" for name in ("shp", "dbf", "prj", "cpg")}
+    by_extension = {name: f"max(if(extension = '{name}', file, NULL))" for name in _PARTS}
     sets = parts.groupBy("source").agg(*named(**by_extension))
-    sets = derive(sets, prj="make_valid_utf8(string(prj))", cpg="make_valid_utf8(string(cpg))")
+    sets = derive(sets, **{name: f"make_valid_utf8(string({name}.content))" for name in ("prj", "cpg")})
+    is_whole = "shp.content IS NOT NULL AND dbf.content IS NOT NULL"
+    listed = ", ".join(f"struct({name}.path, {name}.size) AS {name}" for name in ("shp", "shx", "dbf"))
     sets = derive(derive(sets, srid=_SRID), fault=_SIDECAR_FAULT).selectExpr(
         "source",
         "substring_index(source, '/', -1) AS layer",
         "srid",
         "fault",
-        "if(fault IS NULL, struct(shp, dbf, cpg), NULL) AS files",
+        f"if(fault IS NULL AND NOT ({is_whole}), struct({listed}, cpg), NULL) AS large",
+        f"if(fault IS NULL AND {is_whole}, struct(shp.content AS shp, dbf.content AS dbf, cpg), NULL) AS files",
     )
-    decoded = attempt_each(sets, _decode_set, "files", _RECORDS_TYPE)
-    return decoded.selectExpr("source", "layer", "srid", "coalesce(fault, failure) AS reason", "result AS records")
+    decoded = materialize(attempt_each(sets, _decode_set, "files", RECORDS_TYPE))
+    whole = derive(decoded, reason="coalesce(fault, failure)", first_record="0L", records="result")
+    whole = whole.where("large IS NULL").select(*_DECODED)
+    large = decoded.where("large IS NOT NULL").select("source", "layer", "srid", "large.*")
+    return whole if large.isEmpty() else whole.union(_decode_in_runs(large, deliveries))
 
 
 def shapefile_features(sets: DataFrame) -> DataFrame:
     """One row per record of the accepted sets, numbered from 1, with its geometry in source coordinates."""
-    numbered = sets.selectExpr("source", "layer", "srid", "posexplode(records) AS (position, record)")
+    numbered = sets.selectExpr("source", "layer", "srid", "first_record", "posexplode(records) AS (position, record)")
     return numbered.selectExpr(
         "source",
-        "position + 1L AS record_no",
+        "first_record + position + 1 AS record_no",
         "layer",
         "srid",
         "record.kind",
@@ -78,57 +94,106 @@ def shapefile_features(sets: DataFrame) -> DataFrame:
 
 def rejected_sets(sets: DataFrame) -> DataFrame:
     """Every set that gives no features, with the reason."""
-    return sets.where("reason IS NOT NULL").select("source", "reason")
+    return sets.where("reason IS NOT NULL").select("source", "reason").distinct()
 
 
 def _decode_set(files: dict | None) -> list[dict]:
     if files is None:
         return []
-    code_page = (files["cpg"] or "").strip("\ufeff \r\n").removeprefix("ANSI ") or "UTF-8"
-    shapes = list(_shapes(files["shp"]))
-    attributes = list(_attributes(files["dbf"], f"cp{code_page}" if code_page.isdigit() else code_page))
-    if len(shapes) != len(attributes):
-        raise ValueError(f".shp has {len(shapes)} records but .dbf has {len(attributes)}")
-    return [{**shape, "attributes": values} for shape, values in zip(shapes, attributes, strict=True)]
-
-
-def _shapes(shp: bytes) -> Iterator[dict]:
-    end = 2 * int.from_bytes(shp[24:28], "big")
-    if not _SHP_HEADER_BYTES <= end <= len(shp) or int.from_bytes(shp[:4], "big") != _SHP_FILE_CODE:
-        raise ValueError(".shp is cut short or not a shapefile")
-    offset = _SHP_HEADER_BYTES
-    while offset < end:
-        size = 2 * int.from_bytes(shp[offset + 4 : offset + 8], "big")
-        yield _shape(shp[offset + 8 : offset + 8 + size])
-        offset += 8 + size
-
-
-def _shape(record: bytes) -> dict:
-    (code,) = struct.unpack_from("<i", record)
-    if code not in _KINDS:
-        raise ValueError(f"unsupported shape type {code}")
-    rings = []
-    if _KINDS[code] == "point":
-        rings = [np.frombuffer(record, "<f8", count=2, offset=4).reshape(1, 2)]
-    elif _KINDS[code] == "polygon":
-        ring_count, vertex_count = struct.unpack_from("<II", record, 36)
-        starts = np.frombuffer(record, "<u4", count=ring_count, offset=44)
-        vertices = np.frombuffer(record, "<f8", count=2 * vertex_count, offset=44 + 4 * ring_count).reshape(-1, 2)
-        rings = np.split(vertices, starts)[1:]
-    return {"kind": _KINDS[code], "xs": [r[:, 0].tolist() for r in rings], "ys": [r[:, 1].tolist() for r in rings]}
-
-
-def _attributes(dbf: bytes, encoding: str) -> Iterator[dict]:
-    count, header_size, record_size = struct.unpack_from("<IHH", dbf.ljust(_DBF_BLOCK_BYTES, b"\0"), 4)
-    if header_size <= _DBF_BLOCK_BYTES or not record_size or len(dbf) < header_size + count * record_size:
-        raise ValueError(".dbf is cut short or not a dBase table")
-    spans, position = {}, 1
-    for block in range(_DBF_BLOCK_BYTES, header_size - _DBF_BLOCK_BYTES, _DBF_BLOCK_BYTES):
-        name, width = struct.unpack_from("11s5xB", dbf, block)
-        if name.startswith(b"\r"):
-            break
-        spans[name.partition(b"\0")[0].decode(encoding)] = slice(position, position + width)
-        position += width
-    for start in range(header_size, header_size + count * record_size, record_size):
-        record = dbf[start : start + record_size]
-        yield {name: record[span].decode(encoding).strip(" \0") or None for name, span in spans.items()}
+    shp, dbf = files["shp"], files["dbf"]
+    shapes, table = shp[HEADER_BYTES : layout.shapes_end(shp, len(shp))], TableSize.of(dbf, len(dbf))
+    return layout.decode_records(shapes, dbf, dbf[table.start :][: table.records * table.width], files["cpg"])
+
+
+def _decode_in_runs(large: DataFrame, deliveries: Deliveries) -> DataFrame:
+    sets = stage(large.join(_headers(large, deliveries), "source"))
+    runs = _runs(sets.where("failure IS NULL"), deliveries)
+    table = "table_start + width * least({}, total)".format
+    parts = f"""stack(2, 'shp', shp.path, start, stop,
+        'dbf', dbf.path, {table("first_record")}, {table("first_record + record_count")}
+        ) AS (part, path, start, stop)"""
+    ranges = deliveries.read_ranges(attach(runs, sets, ["source"], _RUN).selectExpr(*_RUN, parts))
+    read = spread_evenly(ranges, _RUN).groupBy(*_RUN).agg(*_by_part("content"))
+    described = attach(read, sets.select("source", "table_head", "cpg"), ["source"], _RUN)
+    files = described.selectExpr(*_RUN, "struct(shp, table_head, dbf, cpg) AS files")
+    decoded = stage(attempt_each(files, lambda run: layout.decode_records(*run.values()), "files", RECORDS_TYPE))
+
+    totals = decoded.groupBy("source").agg(*named(fault="min(failure)", found="sum(array_size(result))"))
+    unequal = f"if(coalesce(found, 0) != total, {literal(layout.UNEQUAL_COUNTS)}, NULL)"
+    verdicts = derive(sets.join(totals, "source", "left"), reason=f"coalesce(failure, fault, {unequal})")
+    verdicts = stage(verdicts.select("source", "layer", "srid", "reason"))
+    accepted = derive(attach(decoded, verdicts.where("reason IS NULL"), ["source"], _RUN), records="result")
+    return accepted.unionByName(verdicts.where("reason IS NOT NULL"), allowMissingColumns=True).select(*_DECODED)
+
+
+def _headers(sets: DataFrame, deliveries: Deliveries) -> DataFrame:
+    """What the beginnings of each set's .shp and .dbf say about their records, or else the `failure`."""
+
+    def measure(heads: dict) -> tuple:
+        (shp, shp_size), (dbf, dbf_size) = (head.values() for head in heads.values())
+        return layout.shapes_end(shp, shp_size), *(table := TableSize.of(dbf, dbf_size)), dbf[: table.start]
+
+    heads = f"""stack(2, 'shp', shp.path, shp.size, {HEADER_BYTES}L,
+        'dbf', dbf.path, dbf.size, {layout.MAX_TABLE_HEADER_BYTES}L) AS (part, path, size, stop)"""
+    read = deliveries.read_ranges(sets.selectExpr("source", "0L AS start", heads))
+    paired = read.groupBy("source").agg(*_by_part("struct(content, size)"))
+    paired = paired.selectExpr("source", "struct(shp, dbf) AS heads")
+    return attempt_each(paired, measure, "heads", _HEADERS_TYPE).select("source", "failure", "result.*")
+
+
+def _runs(sets: DataFrame, deliveries: Deliveries) -> DataFrame:
+    """Runs that cover all records of each .shp: by its index if that does so, and otherwise by its record headers."""
+    indexed = stage(_indexed_runs(sets, deliveries))
+    before = f"lag(stop, 1, {HEADER_BYTES}L) OVER (PARTITION BY source ORDER BY first_record)"
+    reach = named(gapless="bool_and(start = before)", shapes_end="max(stop)", total="sum(record_count)")
+    covering = derive(indexed, before=before).groupBy("source").agg(*reach).where("gapless")
+    fitting = stage(sets.join(covering, ["source", "shapes_end", "total"]).select("source"))
+    walked = _walked_runs(sets.join(fitting, "source", "left_anti"), deliveries)
+    return stage(attach(indexed, fitting, ["source"], _RUN, "left_semi").unionByName(walked))
+
+
+def _indexed_runs(sets: DataFrame, deliveries: Deliveries) -> DataFrame:
+    run_bytes, entries = deliveries.block_bytes, max(deliveries.block_bytes // INDEX_ENTRY_BYTES, 1)
+
+    def cut(index: dict) -> list[tuple]:
+        return list(_cut(index["first_record"], *layout.indexed_sizes(index["content"]), index["width"], run_bytes))
+
+    complete = sets.where(f"total > 0 AND shx.size = {HEADER_BYTES} + {INDEX_ENTRY_BYTES} * total")
+    firsts = derive(complete, first_record=f"explode(sequence(0L, total - 1, {entries}L))")
+    start = f"{HEADER_BYTES} + {INDEX_ENTRY_BYTES} * first_record AS start"
+    ranges = firsts.selectExpr(*_RUN, "width", "shx.path", start)
+    read = deliveries.read_ranges(derive(ranges, stop=f"start + {entries * INDEX_ENTRY_BYTES}"))
+    indexes = read.selectExpr("source", "struct(first_record, width, content) AS index")
+    return attempt_each(indexes, cut, "index", f"array<struct<{_RUN_TYPE}>>").selectExpr("source", "inline(result)")
+
+
+def _walked_runs(sets: DataFrame, deliveries: Deliveries) -> DataFrame:
+    run_bytes = deliveries.block_bytes
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (block for batch in batches for block in batch.to_pylist())
+        for (source, end, width), own in groupby(blocks, itemgetter("source", "size", "width")):
+            chunks = (block["content"][max(HEADER_BYTES - block["start"], 0) :] for block in own)
+            *runs, last = _cut(0, HEADER_BYTES, layout.record_sizes(chunks), width, run_bytes)
+            # The last run gets all that is left, so that decoding notices if that is too much or too little.
+            columns = dict(zip(_RUN_FIELDS, map(list, zip(*runs, (*last[:3], end), strict=True)), strict=True))
+            yield pa.record_batch({"source": [source] * (len(runs) + 1), **columns})
+
+    blocks = deliveries.read_blocks(sets.selectExpr("source", "width", "shp.path", "shapes_end AS size"))
+    in_order = blocks.repartition("source").sortWithinPartitions("source", "start")
+    return in_order.mapInArrow(walk, f"source string, {_RUN_TYPE}")
+
+
+def _cut(first: int, start: int, sizes: Iterable[int], width: int, run_bytes: int) -> Iterator[tuple[int, ...]]:
+    """The `_RUN_FIELDS` of runs of about `run_bytes`, given the size of each shape and the `width` of attributes."""
+    count, stop = 0, start
+    for size in sizes:
+        if stop - start + count * width >= run_bytes:
+            yield first, count, start, stop
+            first, count, start = first + count, 0, stop
+        count, stop = count + 1, stop + size
+    yield first, count, start, stop
+
+
+def _by_part(value: str) -> list[Column]:
+    return named(**{part: f"first({value}) FILTER (WHERE part = '{part}')" for part in ("shp", "dbf")})
