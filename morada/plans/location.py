@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from morada.functions.geometry import on_earth
 from morada.operators import enrichment
 from morada.operators.enrichment import WALKING_RADIUS_M
-from morada.operators.layers import accepted_features, rejected_features, vertices
+from morada.operators.layers import POLYGON_LAYERS, accepted_features, rejected_features, vertices
+from morada.operators.overlay import covered_areas
 from morada.session import concurrently, output_folder
 from morada.sources.tables import read_table, write_table
 
@@ -53,6 +55,20 @@ def favela_distance(spark: SparkSession, data_dir: str, limit_m: float = WALKING
     return enrichment.add_favela_distance(*_points_and_features(spark, data_dir), limit_m).drop("longitude", "latitude")
 
 
+def favela_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of every neighbourhood's land lies in favelas, counting land under several of them once.
+
+    Features with a vertex off the map are left out. A neighbourhood without land has no `favela_share`.
+    """
+    features = read_table(spark, data_dir, "geo_features")
+    on_map = f"forall(flatten(geometry), v -> {on_earth('v.x', 'v.y')})"
+    bairros, favelas = (accepted_features(features, [layer]).where(on_map) for layer in POLYGON_LAYERS)
+    named_bairros = bairros.selectExpr("feature_id AS bairro_id", "attributes['nome'] AS nome", "geometry")
+    return covered_areas(named_bairros, favelas).selectExpr(
+        "bairro_id", "nome", "area_m2", "covered_m2 AS favela_m2", "try_divide(covered_m2, area_m2) AS favela_share"
+    )
+
+
 def _points_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     points = read_table(spark, data_dir, "located_listings").select("listing_id", "longitude", "latitude")
     return points, read_table(spark, data_dir, "geo_features")
