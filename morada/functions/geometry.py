@@ -132,6 +132,14 @@ def arc_of_chord(chord: str) -> str:
     return f"({diameter} * asin(if({chord} > {diameter}, 1D, {chord} / {diameter})))"
 
 
+def great_circle_m(longitude: str, latitude: str, other_longitude: str, other_latitude: str) -> str:
+    """The great-circle distance between two places, by the haversine formula."""
+    across = f"cos(radians({latitude})) * cos(radians({other_latitude}))"
+    north = f"pow(sin(radians({latitude} - {other_latitude}) / 2), 2)"
+    east = f"pow(sin(radians({longitude} - {other_longitude}) / 2), 2)"
+    return arc_of_chord(f"({literal(2 * EARTH_RADIUS_M)} * sqrt({north} + {across} * {east}))")
+
+
 def chord_of_arc(arc: str) -> str:
     """The straight-line distance between two places, given their great-circle distance."""
     diameter = literal(2 * EARTH_RADIUS_M)

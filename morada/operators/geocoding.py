@@ -1,13 +1,16 @@
 """Coordinates for addresses, from a gazetteer of stored geocoder answers."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 
 from morada.functions.addresses import address_key
-from morada.functions.geometry import on_earth
+from morada.functions.geometry import great_circle_m, on_earth
 from morada.functions.sql import derive, derive_once, named
 from morada.operators.address_matching import place_approximately
 from morada.operators.joins import salted_join
 from morada.operators.latest import latest
+from morada.session import concurrently
 from morada.sources.tables import stage
 
 
@@ -45,6 +48,22 @@ def geocode_with_fallback(listings: DataFrame, addresses: DataFrame, row_id: str
     return located.select(*listings.columns, "longitude", "latitude", "match_level", "confidence")
 
 
+def place_held_out(addresses: DataFrame, fold: str, folds: int) -> DataFrame:
+    """Place each of the known addresses that `is_tested` by those of the other folds alone, and give its `error_m`.
+
+    `fold` is an expression in `address_key` with values from 0 to below `folds`. An unplaced address has no error.
+    """
+    addresses = stage(derive(addresses, fold=fold))
+    tested = addresses.where("is_tested").selectExpr("address_key", "fold", "struct(longitude, latitude) AS own")
+
+    def place(number: int) -> DataFrame:
+        others = addresses.where(f"fold != {number}").select("address_key", "longitude", "latitude")
+        return stage(place_approximately(tested.where(f"fold = {number}"), others))
+
+    placed = reduce(DataFrame.union, concurrently(addresses.sparkSession, (partial(place, n) for n in range(folds))))
+    return derive(placed, error_m=great_circle_m("longitude", "latitude", "own.longitude", "own.latitude")).drop("own")
+
+
 def unknown_addresses(listings: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Each address that the gazetteer cannot place, with its number of records and whether it was asked before."""
     addresses = with_address_key(listings).where("address_key IS NOT NULL").groupBy("address_key")

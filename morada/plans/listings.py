@@ -6,11 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from morada.functions.sql import derive, named
+from morada.models.dataset import FOLDS, repeatable_draw
 from morada.operators import cleaning, outliers
 from morada.operators.address_matching import place_approximately
 from morada.operators.cleaning import IS_PRICED, current_listings
 from morada.operators.duplicates import group_repeated_adverts
-from morada.operators.geocoding import geocode, geocode_with_fallback, known_addresses, unknown_addresses
+from morada.operators.geocoding import (
+    geocode,
+    geocode_with_fallback,
+    known_addresses,
+    place_held_out,
+    unknown_addresses,
+)
 from morada.operators.joins import join_summary
 from morada.operators.latest import latest, latest_with_totals
 from morada.operators.merging import listing_changes
@@ -155,6 +162,19 @@ def geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.drop("last_seen", "asked_before")
 
 
+def cross_validate_geocoder(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
+    """Measure how far off approximate geocoding is, by placing every surveyed house without its own position.
+
+    Addresses are dealt into folds, and each fold is placed by what both gazetteers know of the others.
+    """
+    surveyed = read_table(spark, data_dir, "street_gazetteer")
+    addresses = known_addresses(read_table(spark, data_dir, "gazetteer").unionByName(surveyed))
+    houses = known_addresses(surveyed).selectExpr("address_key", "true AS is_tested")
+    fold = f"{repeatable_draw('address_key')} % {folds}"
+    placed = place_held_out(addresses.join(houses, "address_key", "left"), fold, folds)
+    return placed.drop("matched_place")
+
+
 def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     records = conform(read_table(spark, data_dir, "detail_records"))
     return unknown_addresses(records, read_table(spark, data_dir, "gazetteer"))

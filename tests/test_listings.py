@@ -1,8 +1,10 @@
 """Cleaning, merging and geocoding listings."""
 
+import hashlib
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 from morada.operators.address_matching import place_approximately
 from morada.operators.geocoding import known_addresses
@@ -186,3 +188,23 @@ def test_the_fallback_takes_the_closest_street_however_the_address_is_typed(spar
     built = listings.build_listings_with_fallback(spark, data, out)
     assert [row[1:] for row in tuples(built, "url", "match_level", "longitude")] == list(cases.values())
     assert tuples(spark.read.parquet(f"{out}/funnel.parquet")) == [("aluguel", 11, 9, 6, 2)]
+
+
+def test_surveyed_houses_are_placed_closely_without_their_own_position(spark, data_dir):
+    placed = listings.cross_validate_geocoder(spark, data_dir).toPandas()
+    surveyed = known_addresses(read_table(spark, data_dir, "street_gazetteer")).toPandas().set_index("address_key")
+    draws = placed.address_key.map(lambda key: int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16))
+    assert sorted(placed.address_key) == sorted(surveyed.index) and (placed.fold == draws % 5).all()
+    assert "exact" not in set(placed.match_level) and placed.confidence.between(0, 1).all()
+    assert (placed.error_m <= 30).mean() >= 0.5 and (placed.error_m <= 100).mean() >= 0.9
+
+
+def test_a_badly_surveyed_house_does_not_move_its_own_answer(spark, tmp_path):
+    houses = [{"endereco": f"Rua A, {n} - B, C", "longitude": 0.0, "latitude": n / 1000 + (n == 20)} for n in range(41)]
+    alone = {"endereco": "Rua X, 1 - Y, Zed", "longitude": 5.0, "latitude": 5.0}
+    surveyed = [*houses, *houses, alone, {"endereco": "Rua Q"}]
+    data = write_inputs(tmp_path, gazetteer=houses[20:21], street_gazetteer=surveyed)
+    placed = {row[0]: row[2:] for row in tuples(listings.cross_validate_geocoder(spark, data, folds=2))}
+    level, *position, _, error = placed["rua a, 20 - b, c"]
+    assert (len(placed), level, position) == (42, "number", pytest.approx([0, 0.02]))
+    assert error == pytest.approx(111_195, abs=1) and placed["rua x, 1 - y, zed"] == ("none", None, None, 0, None)
