@@ -1,5 +1,8 @@
 """Streams of arriving Parquet files, of stored tables and of text logs."""
 
+import threading
+from weakref import WeakSet
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,6 +15,8 @@ REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 LOG_SUFFIX = ".log"
 
+_REGISTERING, _REGISTERED = threading.Lock(), WeakSet()
+
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The rows of the files that appear in a folder and never change, with the declared columns of an input table."""
@@ -54,6 +59,9 @@ def refresh_lines(spark: SparkSession, data_dir: str, work_dir: str) -> DataFram
 def _changing_files(spark: SparkSession, schema: str, root: str, **options: object) -> DataFrame:
     if not exists(spark, root):
         raise FileNotFoundError(root)
-    spark.dataSource.register(ChangingFiles)
+    with _REGISTERING:
+        if spark not in _REGISTERED:
+            spark.dataSource.register(ChangingFiles)
+            _REGISTERED.add(spark)
     defaults = {"pattern": "*", "batches": 1, "once": True, "tasks": spark.sparkContext.defaultParallelism}
     return spark.readStream.format(ChangingFiles.name()).schema(schema).options(root=root, **defaults | options).load()
