@@ -3,6 +3,7 @@
 Documents with the same shingles are one node. No bucket is expanded into all its pairs. Its members
 are compared with its most typical member only, which settles almost every bucket. Where a bucket
 still holds several groups, an exact filter on rare shingles finds the pairs that could join them.
+Texts from one template have no rare shingles, and are banded again without it (see `templates`).
 """
 
 from dataclasses import dataclass
@@ -16,17 +17,24 @@ from morada.llm.batches import map_rows, map_slices, texts_of
 from morada.llm.components import connected_components, with_roots
 from morada.llm.corpus import KEY, KEY_SCHEMA, NO_ID, keyed
 from morada.llm.sketches import SKETCH_SCHEMA, Sketcher, estimated_similarity
+from morada.llm.templates import remainder_buckets, template_remainders
 from morada.operators.joins import attach, attach_counted, salted_join
 from morada.operators.partitioning import spread_evenly
 from morada.sources.tables import stage
 
+# A shingle is busy if it would bring this many groups together. A node that would meet more groups on busy
+# shingles than banding its remainder takes rows is crowded.
+BUSY_GROUPS = 64
+CROWDED_MEETINGS = 4096
+
 
 def find_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5, seed: int = 0) -> DataFrame:
     """Group the documents that are linked, directly or not, by a Jaccard similarity of `percent` or more.
 
-    Each row gives its key, `doc_id`, `n_shingles`, `component_id` (the least id in its group) and `kept`,
-    which is true for the group's first document. Links are confirmed on the full sets of hashed shingles;
-    the sketches miss a pair right at the threshold about once in 400,000, and closer pairs far less often.
+    Each row gives its key, `doc_id`, `n_shingles`, `component_id` (the least id in its group), `keeper` (the
+    key of the group's first document) and `kept`, which is true for that one. Links are confirmed on the full
+    sets of hashed shingles. The sketches miss a pair right at the threshold about once in 400,000, or at most
+    once in 10,000 among texts from one template, and closer pairs far less often.
 
     Null and blank texts have no shingles and are linked with nothing. Rows equal in id and text are one
     document and share its verdict. Rows without an id rank last, and texts that share an id rank by their
@@ -48,16 +56,15 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int
     verifier = _Verifier(sketcher, _shingle_sets(texts, nodes, members, sketcher))
     spokes = stage(members.where("node != leader").selectExpr("node AS a", "leader AS b", "standing").distinct())
     # Trying each node's best leader first merges most groups, and spares the comparisons inside them.
-    links = verifier.links(spokes.groupBy("a").agg(*named(b="max_by(b, struct(standing, b))")))
-    roots = connected_components(links)
+    roots = connected_components(verifier.links(spokes.groupBy("a").agg(*named(b="max_by(b, struct(standing, b))"))))
     for further_pairs in (
         lambda: with_roots(spokes, roots, root_a="a", root_b="b").where("root_a != root_b"),
         lambda: _pairs_between_groups(_unsettled(members, roots), verifier.sets, percent),
     ):
         found = verifier.links(further_pairs())
         if not found.isEmpty():
-            links = links.union(found)
-            roots = connected_components(links)
+            merged = connected_components(with_roots(found, roots, a="a", b="b"))
+            roots = stage(merged.unionByName(with_roots(roots, merged, root="root")))
     return _verdicts(sketched, nodes, roots)
 
 
@@ -138,12 +145,31 @@ def _pairs_between_groups(unsettled: DataFrame, sets: DataFrame, percent: int) -
     from_here = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle)"
     reaching = derive(crossing, reach=f"{100 + percent}L * {from_here} div {percent} - size")
     larger = stage(reaching.where(f"100 * reach >= {percent}L * size").drop("holders"))
-    smaller = larger.where("reach >= size").selectExpr(
+    holders = larger.where("reach >= size").groupBy("shingle")
+    busy = holders.agg(*named(groups="count(DISTINCT root)", relative="min(node)"))
+    busy = stage(busy.where(f"groups > {BUSY_GROUPS}"))
+    meetings = derive(attach(larger, busy, ["shingle"], ["node"]), met="sum(groups) OVER (PARTITION BY node)")
+    crowded = meetings.where(f"met > {CROWDED_MEETINGS}").select("node", "root", "shingle", "relative")
+    if busy.isEmpty() or (crowded := stage(crowded)).isEmpty():
+        return _meeting_pairs(larger, larger)
+
+    remainders = template_remainders(crowded, sets, percent)
+    spared = crowded.join(remainders, "node", "left_semi")
+    banded, others = (stage(larger.join(spared, ["node", "shingle"], how)) for how in ("left_semi", "left_anti"))
+    buckets = remainder_buckets(remainders).selectExpr("node", "root", "bucket AS shingle", "0 AS size", "0 AS reach")
+    # The bands stand in only where two banded nodes would meet on a busy shingle, which makes them one family.
+    return _meeting_pairs(others, larger).union(_meeting_pairs(banded, others)).union(_meeting_pairs(buckets, buckets))
+
+
+def _meeting_pairs(larger: DataFrame, partners: DataFrame) -> DataFrame:
+    """The pairs of a row of `larger` and one of `partners` from another group, with its shingle and within reach."""
+    smaller = partners.where("reach >= size").selectExpr(
         "shingle", "root AS other_root", "node AS other", "size AS other_size", "reach AS other_reach"
     )
 
     # Nodes meet whole groups first, so that the pairs inside a group are never formed.
-    fit = "root != other_root AND other_size <= least(size, reach) AND size <= other_reach"
+    fit = """root != other_root AND other_size <= least(size, reach) AND size <= other_reach
+        AND (other_size < size OR other_root < root)"""
     extremes = named(other_size="min(other_size)", other_reach="max(other_reach)")
     groups = smaller.groupBy("shingle", "other_root").agg(*extremes)
     hopeful = salted_join(larger, groups, ["shingle"], ["node"], "inner").where(fit).drop("other_size", "other_reach")
@@ -162,5 +188,6 @@ def _verdicts(sketched: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFr
         f"nullif(doc_rank, {literal(NO_ID)}) AS doc_id",
         "n_shingles",
         f"nullif(keeper.doc_rank, {literal(NO_ID)}) AS component_id",
+        "keeper",
         f"keeper = {document} AS kept",
     )

@@ -10,6 +10,7 @@ from morada.llm import components, jobs, jobs_sql, near_dedup
 from morada.llm.near_dedup import find_near_duplicates
 from morada.llm.sketches import Sketcher, estimated_similarity
 from morada.operators import joins
+from morada.sources.tables import stage
 from tests.llm.support import documents, prose, run_sql
 from tests.support import assert_same_rows, frame, tuples
 
@@ -64,6 +65,33 @@ def test_the_shingle_filter_keeps_every_link_between_groups_and_little_else(spar
     assert links <= proposed and len(proposed) < 3 * len(links) and all(a // 3 != b // 3 for a, b in proposed)
 
 
+def form_letters(count: int) -> tuple[list[str], list[tuple[int, int]]]:
+    """One text with 20 slots of 4 values each, a few with slots left as they were, and their links by brute force."""
+    draw, form, texts = random.Random(count), prose(0, 300).split(), []
+    for n in range(count):
+        slots = draw.sample(range(7, 300, 15), 20 if n % 200 else draw.randint(5, 15))
+        texts.append(" ".join(f"slot{at}value{draw.randrange(4)}" if at in slots else form[at] for at in range(300)))
+    sets = list(map(shingles, texts))
+    marks = np.array([[shingle in own for own in sets] for shingle in set().union(*sets)], np.float32)
+    alike = 175 * (marks.T @ marks) >= 75 * np.add.outer(*[marks.sum(axis=0)] * 2)
+    return texts, list(map(tuple, np.argwhere(np.triu(alike, 1)).tolist()))
+
+
+def test_form_letters_lose_no_link_and_their_crowd_forms_under_a_tenth_of_its_pairs(spark, monkeypatch):
+    (texts, links), proposed, verify = form_letters(1200), [], near_dedup._Verifier.links
+
+    def counted(verifier, pairs):
+        pairs = stage(pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+        proposed.append(pairs.count())
+        return verify(verifier, pairs)
+
+    monkeypatch.setattr(near_dedup._Verifier, "links", counted)
+    found = find_near_duplicates(documents(spark, enumerate(texts)))
+    assert tuples(found, "doc_id", "component_id") == list(enumerate(least_reachable(len(texts), links)))
+    *with_leaders, in_the_crowd = proposed
+    assert len(links) > 500 and sum(with_leaders) <= 48 * 1200 and in_the_crowd < 0.1 * 1200 * 1199 / 2
+
+
 def test_odd_rows(spark):
     long = prose(0, 100_000)
     rows = [
