@@ -165,7 +165,9 @@ class Restorer:
             codes[place[chosen]] = reading[chosen]
             chosen = parent[chosen]
 
-    def _viterbi_alone(self, codes: np.ndarray, replaceable: np.ndarray, skip_costs: np.ndarray, stretch: slice) -> None:
+    def _viterbi_alone(
+        self, codes: np.ndarray, replaceable: np.ndarray, skip_costs: np.ndarray, stretch: slice
+    ) -> None:
         """The same reading for one long stretch, whose few live paths would not repay an array operation per step.
 
         A path is its cost and its trail, a pair of its last reading and the trail before.

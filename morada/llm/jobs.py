@@ -81,4 +81,6 @@ def balanced_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
     assigned = assign_shards(docs, shards)
     if out_dir:
         write_shards(docs, assigned, table_path(out_dir, "shards"))
-    return assigned.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return assigned.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )

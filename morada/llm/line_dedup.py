@@ -123,7 +123,10 @@ def _pages(hashed: DataFrame) -> DataFrame:
 
 def _pages_to_compare(known: list[dict], leads: list[tuple], min_words: int) -> list[tuple[int, int, int]]:
     """The pages of earlier documents that a lead points to, or that a block through a rarest line could reach."""
-    reaches = {(rank, version, *((line + shift) // PAGE_LINES for line in ends)) for rank, version, shift, *ends in leads}
+    reaches = {
+        (rank, version, (first + shift) // PAGE_LINES, (last + shift) // PAGE_LINES)
+        for rank, version, shift, first, last in leads
+    }
     for run in _runs(known, lambda line: [line["line"]]):
         for line in _rarest_lines(run, min_words):
             origin = line["origin"]

@@ -230,7 +230,8 @@ class _Segmentation:
         """
         vocabulary, word = self.vocabulary, slice(start, start + length)
         joined, ranks_of = vocabulary.pair_table, memoryview(vocabulary.ranks)
-        symbols, sites, proposed, ranks = (each[word].tolist() for each in (self.symbols, self.sites, self.proposed, ranks))
+        columns = self.symbols, self.sites, self.proposed, ranks
+        symbols, sites, proposed, ranks = (column[word].tolist() for column in columns)
         previous, following, width = list(range(-1, length)), list(range(1, length + 1)), vocabulary.boundary + 1
         agenda = sorted((rank, place) for place, rank in enumerate(ranks) if rank < NEVER)
         while agenda:
@@ -243,7 +244,8 @@ class _Segmentation:
             previous[following[left]] = left
             for place in (previous[left], left) if left else (left,):
                 ranks[place], after = NEVER, following[place]
-                piece = proposed[place] = joined.get(symbols[place] * width + symbols[after]) if after < length else None
+                pair = symbols[place] * width + symbols[after] if after < length else None
+                piece = proposed[place] = joined.get(pair)
                 if piece is not None and scramble_one(sites[place] ^ piece) >> 1 >= self.skip_below:
                     ranks[place] = ranks_of[piece]
                     heapq.heappush(agenda, (ranks[place], place))

@@ -171,7 +171,8 @@ def _term_counts(docs: DataFrame, sieve: np.ndarray) -> DataFrame:
     shared, size = docs.sparkSession.sparkContext.broadcast(sieve), SIEVE_BITS
 
     def count(piece: pa.RecordBatch) -> dict:
-        spaced = [text.translate(_FOLDED).strip() for text in piece["text"].cast(pa.binary()).fill_null(b"").to_pylist()]
+        encoded = piece["text"].cast(pa.binary()).fill_null(b"").to_pylist()
+        spaced = [text.translate(_FOLDED).strip() for text in encoded]
         split = pc.ascii_split_whitespace(pa.array(filter(None, spaced), pa.binary()).view(pa.string()))
         terms, owners = split.flatten().dictionary_encode(), split.value_parent_indices().to_numpy()
         bits = np.fromiter(map(zlib.crc32, terms.dictionary.view(pa.binary()).to_numpy(False)), np.int64) % size

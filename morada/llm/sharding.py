@@ -105,7 +105,8 @@ def _partition_blocks(items: DataFrame, blocks: int, parts: int) -> DataFrame:
     """Hash the items into blocks, and give each its `part`, numbered through all blocks."""
 
     def partition(block: dict) -> dict:
-        chosen = zip(block["items"], largest_differencing([item["size"] for item in block["items"]], parts), strict=True)
+        sizes = [item["size"] for item in block["items"]]
+        chosen = zip(block["items"], largest_differencing(sizes, parts), strict=True)
         return {"items": [(*item.values(), block["block"] * parts + part) for item, part in chosen]}
 
     hashed = spread_evenly(items.selectExpr("*", f"pmod(xxhash64(item), {blocks}) AS block"), ["block"])

@@ -157,7 +157,10 @@ def _repeated_windows(runs: DataFrame) -> DataFrame:
     shared = local.groupBy(*window).agg(*named(earliest="min(own)", parts="count(*)")).where("parts > 1")
     guests = attach_counted(local, stage(shared), window, ["part"], "parts").where("earliest < own")
     guests = derive(
-        guests.select(*window, "part", "earliest.*"), starts="array(start)", stops="array(stop)", digests="array(digest)"
+        guests.select(*window, "part", "earliest.*"),
+        starts="array(start)",
+        stops="array(stop)",
+        digests="array(digest)",
     )
     members = [*KEY, "starts", "stops", "digests"]
     meetings = runs.select("seed", "part", *members).union(guests.select("seed", "part", *members))

@@ -47,10 +47,15 @@ def report(rows: list[tuple], costs: Costs | None = None) -> dict[int | None, tu
         said, faults = [row[2:] for row in sorted(own)], []
         for place, (role, text) in enumerate(said):
             visible = re.sub(r"[\x20\x09-\x0D]", "", text)
-            tests = {"blank": not visible, "duplicate": (role, text) in said[:place], "truncated": visible[-1:] not in ".!?"}
+            tests = {
+                "blank": not visible,
+                "duplicate": (role, text) in said[:place],
+                "truncated": visible[-1:] not in ".!?",
+            }
             faults.append(next((fault for fault, holds in tests.items() if holds), None))
         numbers = {row[1] for row in own} - {None}
-        cost, audit, repaired = repair([(*each, fault) for each, fault in zip(said, faults, strict=True)], costs or Costs())
+        turns = [(*each, fault) for each, fault in zip(said, faults, strict=True)]
+        cost, audit, repaired = repair(turns, costs or Costs())
         reports[conv_id] = (
             max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
             *map(faults.count, ("blank", "duplicate", "truncated")),

@@ -17,7 +17,8 @@ from tests.support import frame, tuples
 
 
 def chats(spark, rows: list[tuple]):
-    return frame(spark, CONVERSATIONS, rows).repartition(3).selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING))
+    extra = (f"'extra' AS {name}" for name in CLASHING)
+    return frame(spark, CONVERSATIONS, rows).repartition(3).selectExpr("*", *extra)
 
 
 def reported(repaired) -> dict:
@@ -33,7 +34,8 @@ def solve(kinds: tuple, costs: Costs) -> tuple[int, str]:
 def muddled(conv_id: int, turns: int, draw: random.Random) -> list[tuple]:
     roles = ["user", "assistant"] * 4 + ["system", "tool", "agent", None]
     texts = [None, " ", *(f"Line {n}{draw.choice(['.', '?', '! ', ''])}" for n in range(2 * turns))]
-    return [(conv_id, draw.choice([None, *range(2 * turns)]), draw.choice(roles), draw.choice(texts)) for _ in range(turns)]
+    numbers = [None, *range(2 * turns)]
+    return [(conv_id, draw.choice(numbers), draw.choice(roles), draw.choice(texts)) for _ in range(turns)]
 
 
 def test_short_conversations_get_the_least_of_all_edit_scripts():
@@ -54,7 +56,8 @@ def test_division_finds_the_same_audit_as_keeping_whole_audits(costs):
     for _ in range(300):
         faults = draw.choices([None, "truncated", "blank"], [5, 3, 1], k=draw.randint(1, 25))
         kinds = [(draw.choice(["s", "u", "u", "a", "a", None]), fault) for fault in faults]
-        assert solve(kinds, costs) == plain_repair.repair([(role or "t", "", fault) for role, fault in kinds], costs)[:2]
+        turns = [(role or "t", "", fault) for role, fault in kinds]
+        assert solve(kinds, costs) == plain_repair.repair(turns, costs)[:2]
 
 
 def test_a_repair_by_hand(spark):

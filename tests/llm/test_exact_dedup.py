@@ -1,6 +1,7 @@
 """Exact duplicates and the index that finds them."""
 
 import hashlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from morada.llm import exact_dedup, jobs, jobs_sql
 from morada.llm.corpus import read_documents
 from morada.llm.exact_dedup import Directory, HashIndex, find_exact_duplicates
 from morada.operators import joins
-from tests.llm.support import documents, prose, run_sql
+from tests.llm.support import documents, prose, run_sql, stored
 from tests.support import assert_same_rows, tuples
 
 VERDICT = "doc_id", "keep_id", "group_size", "kept"
@@ -26,6 +27,18 @@ def test_job_matches_its_statement(spark, corpus_dir):
     assert_same_rows(jobs.exact_duplicates(spark, corpus_dir).toArrow(), run_sql(corpus_dir, jobs_sql.EXACT_DUPLICATES))
 
 
+def test_job_matches_a_plain_dictionary(spark, corpus_dir):
+    groups = defaultdict(list)
+    for row in stored(corpus_dir, "documents"):
+        text = row["text"] or ""
+        groups[b"".join(text.encode().split())].append((-len(text), row["doc_id"]))
+    assert tuples(jobs.exact_duplicates(spark, corpus_dir), *VERDICT, "text_sha256") == sorted(
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], hashlib.sha256(text).hexdigest())
+        for text, group in groups.items()
+        for _, doc_id in group
+    )
+
+
 @pytest.mark.parametrize("hash_bits", [0, 5])
 def test_colliding_hashes_are_told_apart_by_their_bytes(spark, tiny_dir, monkeypatch, hash_bits):
     monkeypatch.setattr(exact_dedup, "COMBINER_BYTES", 5000)

@@ -1,10 +1,14 @@
 """Quality rules: the counts by hand and by SQL, the binomial bound, and what the cutoffs do to labelled texts."""
 
 import math
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from morada.llm import jobs, jobs_sql
+from morada.llm import jobs, jobs_sql, quality
+from morada.llm.corpus import read_documents, read_labels
 from morada.llm.quality import binomial_upper_bound, judge_quality
 from tests.llm.support import by_id, documents, labels, prose, rows_of, run_sql, stored
 from tests.support import assert_same_rows, frame, tuples
@@ -76,3 +80,40 @@ def test_job_matches_the_stated_counts_and_keeps_good_documents(spark, corpus_di
     marks = [row for row in stored(corpus_dir, "labels") if row["doc_id"] in kept]
     good, bad = ([kept[row["doc_id"]] for row in marks if row["quality"] == quality] for quality in (1, 0))
     assert sum(good) >= 0.98 * len(good) and sum(bad) <= 0.7 * len(bad)
+
+
+def test_cutoffs_and_verdicts_equal_a_plain_search(spark, data_dir):
+    """Every cut and rung is tried, and certified by summing binomial terms in place of inverting their sum."""
+    allowed, docs = 0.15, read_documents(spark, data_dir)
+    rows = docs.selectExpr("*", "pmod(xxhash64(doc_id), 3) = 0 AS proposes").toPandas()
+    rows = rows.merge(run_sql(data_dir, jobs_sql.BASE_QUALITY_COUNTS).to_pandas()).query("not base_failed")
+    rows = rows.merge(pd.DataFrame(stored(data_dir, "labels")), how="left")
+    shares = pd.DataFrame(
+        {
+            "symbol_share": rows.n_symbols / rows.word_chars,
+            "capital_share": [sum(map(str.isupper, text)) for text in rows.text] / rows.word_chars,
+            "non_letter_share": (rows.word_chars - [sum(map(str.isalpha, t)) for t in rows.text]) / rows.word_chars,
+            "dup_line_share": rows.n_dup_lines / [sum(bool(s.strip()) for s in t.split("\n")) for t in rows.text],
+            "repeat_word_share": rows.n_repeat_words / rows.n_words,
+        }
+    )
+    gains, proposed = rows.quality.map({0: 1, 1: -quality.COST_OF_LOSING_GOOD}), pd.Series(np.nan, shares.columns)
+    for rule, steps in np.ceil(shares[rows.proposes & gains.notna()] * 1000).items():
+        gaps = pairwise(sorted(set(steps)))
+        cuts = [(gains[steps.index][steps >= high].sum(), max(low + high - 1, 1) / 2000) for low, high in gaps]
+        proposed[rule] = max([(0.5, np.nan), *cuts])[1]
+
+    holdout, kept = rows[~rows.proposes & gains.notna()], pd.Series(True, rows.index)
+    for language, tested in holdout.groupby("lang"):
+        good, certified = tested.index[tested.quality == 1], []
+        for slack in quality.LADDER:
+            rejected = (shares > slack * proposed).any(axis=1)
+            losses, n = range(rejected[good].sum() + 1), len(good)
+            if sum(math.comb(n, k) * allowed**k * (1 - allowed) ** (n - k) for k in losses) <= 0.05 / 4:
+                certified.append((gains[tested.index][rejected].sum(), -abs(math.log(slack)), slack))
+        if certified:
+            kept &= (rows.lang != language) | ~(shares > max(certified)[2] * proposed).any(axis=1)
+
+    judged = judge_quality(docs, read_labels(spark, data_dir), max_false_rejection=allowed).documents
+    assert holdout.lang.nunique() == 4 and rows.lang[~kept].nunique() > 1
+    assert [doc_id for (doc_id,) in tuples(judged.where("kept"), "doc_id")] == sorted(rows.doc_id[kept])

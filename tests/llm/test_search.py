@@ -62,7 +62,8 @@ def test_nested_term_sets_are_added_up_once():
 @pytest.mark.parametrize("cramped", [False, True])
 def test_ranks_equal_brute_force_in_blocks_of_any_size(spark, monkeypatch, cramped):
     if cramped:
-        for name, value in {"ITEMS_PER_BLOCK": 12, "TERMS_PER_BLOCK": 90, "ACCUMULATORS_AT_ONCE": 500, "SIEVE_BITS": 70}.items():
+        limits = {"ITEMS_PER_BLOCK": 12, "TERMS_PER_BLOCK": 90, "ACCUMULATORS_AT_ONCE": 500, "SIEVE_BITS": 70}
+        for name, value in limits.items():
             monkeypatch.setattr(search, name, value)
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     draw, words = random.Random(0), prose(0, 90).split()
@@ -94,7 +95,8 @@ def test_a_term_of_every_document_scores_nothing(spark):
 
 
 def test_empty_tables_and_bad_settings(spark):
-    assert not found(spark, [], [(1, "a")]) and not found(spark, [(1, "a")], []) and not found(spark, [(1, None)], [(1, "a")])
+    for docs, items in (([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])):
+        assert not found(spark, docs, items)
     with pytest.raises(ValueError, match="at least one"):
         found(spark, [], [], 0)
     with pytest.raises(ValueError, match="percent"):
@@ -102,4 +104,5 @@ def test_empty_tables_and_bad_settings(spark):
 
 
 def test_job_matches_its_statement(spark, corpus_dir):
-    assert_same_rows(jobs.benchmark_matches(spark, corpus_dir).toArrow(), run_sql(corpus_dir, jobs_sql.BENCHMARK_MATCHES))
+    ranked = jobs.benchmark_matches(spark, corpus_dir).toArrow()
+    assert_same_rows(ranked, run_sql(corpus_dir, jobs_sql.BENCHMARK_MATCHES))

@@ -64,7 +64,8 @@ def test_differencing_is_tighter_than_filling_the_lightest_shard():
 def test_large_groups_get_room_through_several_levels(spark, monkeypatch):
     monkeypatch.setattr(sharding, "GROUPS_PER_TASK", 24)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    texts = {n: prose(0 if n % 3 == 0 else 1 if n % 14 == 1 else n, 20 + (n % 3 and n % 14 != 1) * (n % 9 - 4)) for n in range(6000)}
+    texts = {n: prose(n, 16 + n % 9) for n in range(6000)}
+    texts |= dict.fromkeys(range(1, 6000, 14), prose(1, 20)) | dict.fromkeys(range(0, 6000, 3), prose(0, 20))
     docs = documents(spark, texts.items())
     assigned = assign_shards(docs, 8)
     *others, largest = checked_loads(rows_of(assigned), texts)
@@ -97,4 +98,5 @@ def test_job_balances_bytes_and_writes_each_shard_in_slot_order(spark, data_dir,
     for shard in range(8):
         files = sorted(Path(out, "shards.parquet", f"shard={shard}").glob("part-*"))
         written = [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
-        assert written == sorted((row["slot"], row["doc_id"], texts[row["doc_id"]]) for row in rows if row["shard"] == shard)
+        own = sorted((row["slot"], row["doc_id"]) for row in rows if row["shard"] == shard)
+        assert written == [(slot, doc_id, texts[doc_id]) for slot, doc_id in own]

@@ -73,7 +73,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
 
 def test_a_long_stretch_is_read_as_it_would_be_beside_others(model, monkeypatch):
     draw = random.Random(1)
-    texts = [" ".join(draw.choices("tteh1!30ras", k=400)), *("".join(draw.choices("tteh1!30 .", k=60)) for _ in range(200))]
+    texts = ["".join(draw.choices("tteh1!30 .", k=60)) for _ in range(200)]
+    texts.append(" ".join(draw.choices("tteh1!30ras", k=400)))
     readings = []
     for limit in (0, 10**6):
         monkeypatch.setattr(deobfuscation, "LONG_STRETCH", limit)
@@ -99,7 +100,8 @@ def test_every_telling_gram_counts_and_scores_equal_a_plain_model(spark):
         ratio = sum(n * math.log(max(n, 1) / (bad + good) / share) for n, share in ((bad, 0.25), (good, 0.75)))
         if bad / 50 >= 4 * good / 150 and ratio >= toxicity.MIN_EVIDENCE:
             evidence[gram] = ratio
-    restored = frame(spark, "text string, toxic boolean", zip(fitted.restorer.restore(texts), toxic.tolist(), strict=True))
+    examples = zip(fitted.restorer.restore(texts), toxic.tolist(), strict=True)
+    restored = frame(spark, "text string, toxic boolean", examples)
     table, _ = toxicity._telling_grams(restored, fitted.restorer.alphabet)
     assert 5000 < 0.99 * len(evidence) < len(table.slots) <= len(evidence)
     present = np.array([[gram in own for gram in evidence] for own in held])
