@@ -5,20 +5,17 @@ blocks for it independently. A prefix scan over one summary row per block then t
 many documents ended before it and where the last one did.
 """
 
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from morada.functions.sql import derive, named
 from morada.operators.partitioning import spread_evenly
+from morada.sources.ranges import read_range
 from morada.sources.tables import stage
 
-_LOCATION = re.compile(r"(?:(\w+):(//[^/]*)?)?(.*)", re.DOTALL)
 _BLOCK = ["path", "block_start"]
 
 
@@ -68,21 +65,11 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     )
 
 
-def locate(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and name for a path as Spark spells it. Spark itself reads binary files only whole."""
-    scheme, authority, name = _LOCATION.fullmatch(path).groups()
-    if scheme in (None, "file"):
-        return LocalFileSystem(), name
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}{quote(name)}")
-
-
 def _document_ends(
     path: str, file_tokens: int, start: int, block_tokens: int, kind: np.dtype, separator: int
 ) -> np.ndarray:
     """The separators in one block, as positions in the file. The end of the file also ends an open document."""
     count = min(block_tokens, file_tokens - start)
-    file_system, name = locate(path)
-    with file_system.open_input_file(name) as file:
-        tokens = np.frombuffer(file.read_at(count * kind.itemsize, start * kind.itemsize), kind, count)
+    tokens = np.frombuffer(read_range(path, start * kind.itemsize, (start + count) * kind.itemsize), kind, count)
     ends = np.flatnonzero(tokens == separator) + start
     return np.append(ends, file_tokens) if start + count == file_tokens and tokens[-1] != separator else ends
