@@ -22,7 +22,8 @@ from morada.models.base import Regressor
 from morada.models.dataset import FOLDS, SPLIT_SEED, repeatable_draw
 from morada.models.features import STRUCTURE, Inputs, Preparation, market_groups
 from morada.models.linear import Linear
-from morada.models.neural import Neural
+from morada.models.networks import NetworkModels
+from morada.models.neural import Neural, learning_curves, train_networks
 from morada.models.price_model import REGRESSOR_TYPES
 from morada.models.scorers import Scorer, as_scorer
 from morada.models.tuning import RIDGE_ALPHAS, search_ridge
@@ -135,8 +136,8 @@ class _PriceEstimator(Estimator, HasLabelCol, HasPredictionCol, DefaultParamsRea
         """The default of each of its own Params."""
 
     @abstractmethod
-    def _fit_markets(self, rows: DataFrame) -> tuple[Regressor, *tuple[DataFrame, ...]]:
-        """The models of a group of markets, followed by any reports on how they were chosen."""
+    def _fit_markets(self, rows: DataFrame) -> tuple[Regressor, DataFrame | None]:
+        """The models of a group of markets, and a report on how they came about if there is one."""
 
     def _own_columns(self) -> dict[str, str]:
         """What it reads besides the market, the vector and the label."""
@@ -145,19 +146,15 @@ class _PriceEstimator(Estimator, HasLabelCol, HasPredictionCol, DefaultParamsRea
     def _fit(self, dataset: DataFrame) -> "PriceRegressionModel":
         spark, label = dataset.sparkSession, f"double({quoted(self.getLabelCol())})"
         rows = materialize(dataset.select("transacao", *COMPACT, *named(preco=label, **self._own_columns())))
-        widths, groups = materialize(rows.groupBy("transacao").agg(*named(width="max(size(narrow))"))), []
-
-        def fit_group(condition: str, is_last: bool) -> tuple[Sequence[DataFrame], bool]:
-            regressor, *reports = self._fit_markets(with_features(rows.where(condition)))
-            if is_last:
-                groups.append(lambda: regressor)
-            else:
+        widths, groups, reports = materialize(rows.groupBy("transacao").agg(*named(width="max(size(narrow))"))), [], []
+        for condition, is_last in market_groups(widths):
+            regressor, report = self._fit_markets(with_features(rows.where(condition)))
+            reports += [] if report is None else [report]
+            if not is_last:
                 regressor.save(spark, aside := output_folder(spark, None))
                 groups.append(partial(type(regressor).load, spark, aside))
-            return reports, is_last
-
-        reports = [fit_group(*group) for group in market_groups(widths)]
-        return self._copyValues(PriceRegressionModel(groups, *(gather(reports) if reports[0][0] else ())))
+        [report] = gather(([each], each is reports[-1]) for each in reports) if reports else [None]
+        return self._copyValues(PriceRegressionModel([*groups, lambda: regressor], report))
 
 
 class RidgeRegressor(_PriceEstimator):
@@ -169,14 +166,14 @@ class RidgeRegressor(_PriceEstimator):
     def _defaults(self) -> dict:
         return {"alpha": 1.0, "logPrice": False}
 
-    def _fit_markets(self, rows: DataFrame) -> tuple[Regressor]:
-        return (Linear(self.getOrDefault("alpha"), self.getOrDefault("logPrice")).fit(rows),)
+    def _fit_markets(self, rows: DataFrame) -> tuple[Regressor, None]:
+        return Linear(self.getOrDefault("alpha"), self.getOrDefault("logPrice")).fit(rows), None
 
 
 class RidgeSearch(_PriceEstimator):
-    """Ridge regression with the penalty that cross-validates best in each market. The model has their `ranking`.
+    """Ridge regression with the penalty that cross-validates best in each market.
 
-    Markets whose rows lie in fewer than two folds get no model.
+    The model's `report` ranks the penalties. Markets whose rows lie in fewer than two folds get no model.
     """
 
     alphas = _param("alphas", TypeConverters.toListFloat, "the penalties to try")
@@ -207,7 +204,7 @@ class RidgeSearch(_PriceEstimator):
 
 
 class NetworkRegressor(_PriceEstimator):
-    """The dense network of `Neural`."""
+    """The dense network of `Neural`. The model's `report` is the learning curve."""
 
     lr = _param("lr", TypeConverters.toFloat, "the learning rate before it decays")
     hiddenLayers = _param("hiddenLayers", TypeConverters.toInt, "the number of hidden layers")
@@ -221,39 +218,47 @@ class NetworkRegressor(_PriceEstimator):
     seed = _param("seed", TypeConverters.toInt, "the seed of the first weights, the order of the rows and the dropout")
     keyCol = RidgeSearch.keyCol
 
+    @classmethod
+    def like(cls, learner: Neural) -> Self:
+        """The stage with the settings of a learner."""
+        return cls(**_as_params(learner))
+
     def _defaults(self) -> dict:
-        return {_camel_case(name): value for name, value in asdict(Neural()).items()} | {"keyCol": "url"}
+        return _as_params(Neural()) | {"keyCol": "url"}
 
     def _own_columns(self) -> dict[str, str]:
         return {"url": quoted(self.getOrDefault("keyCol"))}
 
-    def _fit_markets(self, rows: DataFrame) -> tuple[Regressor]:
-        return (Neural(**{each.name: self.getOrDefault(_camel_case(each.name)) for each in fields(Neural)}).fit(rows),)
+    def _fit_markets(self, rows: DataFrame) -> tuple[Regressor, DataFrame]:
+        learner = Neural(**{each.name: self.getOrDefault(_camel_case(each.name)) for each in fields(Neural)})
+        trained = train_networks(rows, [learner])[learner]
+        networks = NetworkModels({market: fit.network for market, fit in trained.items()})
+        return networks, learning_curves(rows.sparkSession, learner, trained)
 
 
 class PriceRegressionModel(_Fitted, HasPredictionCol):
     """Adds the price by each market's model. `groups` give the models of a few markets each, as they are needed."""
 
-    def __init__(self, groups: Sequence[Callable[[], Regressor]] = (), ranking: DataFrame | None = None) -> None:
+    def __init__(self, groups: Sequence[Callable[[], Regressor]] = (), report: DataFrame | None = None) -> None:
         super().__init__()
-        self.groups, self.ranking = groups, ranking
+        self.groups, self.report = groups, report
 
     def in_groups(self, use: Callable[[Regressor], DataFrame]) -> DataFrame:
         """The union of what a function makes of each group's models, with only one group in memory at a time."""
         return gather(([use(group())], group is self.groups[-1]) for group in self.groups)[0]
 
     def save_tables(self, spark: SparkSession, folder: str) -> dict:
-        """Write each group's models, and the ranking if there is one."""
+        """Write each group's models, and the report if there is one."""
         for number, group in enumerate(self.groups):
             (regressor := group()).save(spark, f"{folder}/group-{number}")
-        if self.ranking is not None:
-            write_table(self.ranking, folder, "ranking")
-        return {"kind": regressor.TABLE, "groups": len(self.groups), "ranked": self.ranking is not None}
+        if self.report is not None:
+            write_table(self.report, folder, "report")
+        return {"kind": regressor.TABLE, "groups": len(self.groups), "has_report": self.report is not None}
 
-    def load_tables(self, spark: SparkSession, folder: str, kind: str, groups: int, ranked: bool) -> Self:
+    def load_tables(self, spark: SparkSession, folder: str, kind: str, groups: int, has_report: bool) -> Self:
         """Note where each group's models lie."""
         self.groups = [partial(REGRESSOR_TYPES[kind].load, spark, f"{folder}/group-{n}") for n in range(groups)]
-        self.ranking = spark.read.parquet(table_path(folder, "ranking")) if ranked else None
+        self.report = spark.read.parquet(table_path(folder, "report")) if has_report else None
         return self
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -266,6 +271,10 @@ class PriceRegressionModel(_Fitted, HasPredictionCol):
         return self.in_groups(price)
 
 
+def _as_params(learner: Neural) -> dict:
+    return {_camel_case(name): value for name, value in asdict(learner).items()}
+
+
 def _camel_case(name: str) -> str:
     first, *others = name.split("_")
     return first + "".join(map(str.title, others))

@@ -4,6 +4,9 @@ Every file has a version and an offset. Each poll admits the bytes beyond the of
 file was replaced. They are cut into ranges for many tasks, so one file can fill several batches and a whole
 cluster. The ranges of each batch are noted in a ledger first, and Spark's own offset is just its number. A
 batch that is run again therefore reads the same ranges.
+
+A file counts as replaced if it became shorter, or if the first or last `FINGERPRINT_BYTES` that it had
+changed. A change that lies only between those is not noticed.
 """
 
 import hashlib
