@@ -89,12 +89,14 @@ class Preparation:
         """Learn the statistics and categories. A missing number counts as 0, here and later."""
         moments = [centre_and_scale(_filled(column)) for column in inputs.numeric]
         means, scales = (_array([pair[side] for pair in moments], "DOUBLE") for side in (0, 1))
-        sizes = _array([f"count(DISTINCT {column})" for column in inputs.categorical], "INT")
         held = _array([f"string({column})" for column in inputs.categorical], "STRING")
         seen = train.selectExpr("transacao", f"posexplode({held}) AS (input, category)").dropna().distinct()
-        learned = train.groupBy("transacao").agg(*named(means=means, scales=scales, sizes=sizes))
-        table, seen = concurrently(train.sparkSession, [partial(materialize, learned), partial(materialize, seen)])
+        learned = train.groupBy("transacao").agg(*named(means=means, scales=scales))
+        learned, seen = concurrently(train.sparkSession, [partial(materialize, learned), partial(materialize, seen)])
 
+        sizes = _array([f"count_if(input = {i})" for i in range(len(inputs.categorical))], "INT")
+        both = learned.unionByName(seen, allowMissingColumns=True).groupBy("transacao")
+        table = materialize(both.agg(*named(means="max(means)", scales="max(scales)", sizes=sizes)))
         values = _count_values(inputs, table)
         if values <= MAX_BROADCAST_ROWS:
             place = "row_number() OVER (PARTITION BY transacao, input ORDER BY category) - 1L"

@@ -4,17 +4,18 @@ They can be merged, so every fold, penalty and subset of inputs is solved exactl
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from morada.models.vectors import as_matrix, split_batch
+from morada.models.vectors import as_matrix, split_batch, split_table
 
 _COLLINEAR_BELOW, _ROUNDING = 1e-11, 1e-15
-_SUMS_PER_TASK = 64
 
 
 class Line(NamedTuple):
@@ -89,29 +90,30 @@ class Moments(NamedTuple):
 def gather_moments(
     rows: DataFrame, keys: Sequence[str], target: str = "preco", inputs: str = "features"
 ) -> dict[tuple, Moments]:
-    """The moments of an array of inputs and the target for each of a few groups, in one pass."""
+    """The moments of an array of inputs and the target for each of a few groups, in one pass.
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, labels = {}, {}
-        for key, part in (group for batch in batches for group in split_batch(batch, keys)):
-            totals, labels[key] = _pool(totals, {key: Moments.of(as_matrix(part["vector"]))}), part.take([0])
-        for key, (count, mean, scatter, lowest, highest) in totals.items():
-            packed = np.vstack([mean, lowest, highest, scatter]).tobytes()
-            yield pa.record_batch({name: labels[key][name] for name in keys} | {"rows": [count], "packed": [packed]})
+    Every task sends one row per group, and those are pooled in turn, so only one per group is collected.
+    """
 
-    def unpack(row: Row) -> dict:
-        values = np.frombuffer(row.packed)
-        mean, lowest, highest, *scatter = values.reshape(-1, math.isqrt(len(values)) - 1)
-        return {row[: len(keys)]: (row.rows, mean, np.array(scatter), lowest, highest)}
+    def measured(part: pa.RecordBatch) -> Iterator[Moments]:
+        yield Moments.of(as_matrix(part["vector"]))
 
-    vectors = rows.selectExpr(*keys, f"array_append({inputs}, {target}) AS vector")
-    schema = rows.selectExpr(*keys, "0L AS rows", "X'' AS packed").schema.toNullable()
-    measured = vectors.mapInArrow(measure, schema).rdd
-    depth = 1 + int(math.log(max(measured.getNumPartitions(), 1), _SUMS_PER_TASK))
-    pooled = measured.map(unpack).treeAggregate({}, _pool, _pool, depth)
-    return {key: Moments(*pooled[key]) for key in sorted(pooled)}
+    def unpacked(part: pa.RecordBatch) -> Iterator[Moments]:
+        for count, values in zip(part["rows"].to_pylist(), as_matrix(part["packed"]), strict=True):
+            mean, lowest, highest, *scatter = values.reshape(-1, math.isqrt(len(values)) - 1)
+            yield Moments(count, mean, np.array(scatter), lowest, highest)
 
+    def pool(moments_of: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, labels = {}, {}
+        for key, part in (group for batch in batches for group in split_batch(batch, keys)):
+            totals[key] = [reduce(Moments.pooled, [*totals.get(key, ()), *moments_of(part)])]
+            labels[key] = {name: part[name].take([0]) for name in keys}
+        for key, [(count, mean, scatter, lowest, highest)] in totals.items():
+            packed = np.vstack([mean, lowest, highest, scatter]).ravel()
+            yield pa.record_batch(labels[key] | {"rows": [count], "packed": [packed]})
 
-def _pool(left: dict, right: dict) -> dict:
-    shared = left.keys() & right.keys()
-    return left | right | {key: tuple(Moments(*left[key]).pooled(Moments(*right[key]))) for key in shared}
+    schema = rows.selectExpr(*keys, "0L AS rows", "array(0D) AS packed").schema.toNullable()
+    vectors = rows.selectExpr(*keys, f"array_append({inputs}, {target}) AS vector")
+    of_tasks = vectors.mapInArrow(partial(pool, measured), schema).repartition(F.lit(0), *keys)
+    of_groups = of_tasks.mapInArrow(partial(pool, unpacked), schema).toArrow()
+    return {key: next(unpacked(part)) for key, part in sorted(split_table(of_groups, keys))}
