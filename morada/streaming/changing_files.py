@@ -12,7 +12,9 @@ changed. A change that lies only between those is not noticed.
 import hashlib
 import json
 import math
+from collections import deque
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from fnmatch import fnmatchcase
 from typing import NamedTuple
@@ -31,6 +33,7 @@ MIN_TASK_BYTES, MAX_TASK_BYTES, MAX_BATCH_BYTES = 1 << 17, 1 << 27, 1 << 40
 FINGERPRINT_BYTES = 4096
 CHUNK_BYTES = 1 << 20
 ROWS_AT_ONCE = 1024
+FILES_AT_ONCE = 32
 ENTRIES_PER_SNAPSHOT = 100
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -76,7 +79,7 @@ class ChangingFiles(DataSource):
 class _Reader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str], schema: StructType) -> None:
         self.options, self.schema = options, schema
-        self.ledger, self.positions, self.batch_bytes = None, {}, 0
+        self.ledger, self.positions, self.changed, self.batch_bytes = None, {}, deque(), 0
 
     def initialOffset(self) -> dict:
         return {"entries": 0}
@@ -85,17 +88,20 @@ class _Reader(DataSourceStreamReader):
         if is_first_poll := self.ledger is None:
             self.ledger = _Ledger(self.options["ledger"])
             self.positions = self.ledger.positions()
+        before = dict(self.positions)
         if is_first_poll or self.options["once"] != "true":
             self._look()
-        if admitted := self._admit():
-            self.ledger.append(admitted, self.positions)
+        self._open_changed()
+        admitted = self._admit()
+        if self.positions != before:
+            self.ledger.append(admitted, before, self.positions)
         return {"entries": self.ledger.entries}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         ledger = self.ledger or _Ledger(self.options["ledger"])
         ranges = [each for number in range(start["entries"], end["entries"]) for each in ledger.ranges(number)]
         share = math.ceil(sum(each.stop - each.start for each in ranges) / int(self.options["tasks"]))
-        return list(map(InputPartition, _deal(ranges, min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES))))
+        return list(map(InputPartition, _deal(ranges, min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)) or [[]]))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         """A version that is gone gives nothing. The next poll finds its successor, and reads that from the start."""
@@ -107,21 +113,38 @@ class _Reader(DataSourceStreamReader):
                     yield from decode(file, part, layout)
 
     def _look(self) -> None:
-        """Bring the versions up to date. Only files whose size or time changed are opened."""
-        (file_system, root), known = locate(self.options["root"]), self.positions
-        self.positions = {}
+        """Find the files whose size or time changed, and forget those that are gone."""
+        known, self.positions, self.changed, backlog = self.positions, {}, deque(), 0
         for name, found in self._listing():
-            before = known.get(name)
-            if before and before[:2] == (found.size, found.mtime_ns):
-                self.positions[name] = before
-                continue
-            with suppress(FileNotFoundError), file_system.open_input_file(root + name) as file:
-                offset = before.offset if before and _fingerprint(file, before.size) == before.fingerprint else 0
-                self.positions[name] = Position(file.size(), found.mtime_ns, _fingerprint(file, file.size()), offset)
-        backlog = sum(position.size - position.offset for position in self.positions.values())
+            if name in known:
+                self.positions[name] = known[name]
+            if name in known and known[name][:2] == (found.size, found.mtime_ns):
+                backlog += found.size - known[name].offset
+            else:
+                backlog += found.size
+                self.changed.append((name, found))
         share = math.ceil(backlog / int(self.options["batches"]))
         self.batch_bytes = min(max(self.batch_bytes, share), MAX_BATCH_BYTES)
 
+    def _open_changed(self) -> None:
+        """Take the new versions of as many changed files as it takes to fill a batch."""
+        file_system, root = locate(self.options["root"])
+
+        def opened(name: str, found: FileInfo) -> Position:
+            with suppress(FileNotFoundError), file_system.open_input_file(root + name) as file:
+                before = self.positions.get(name)
+                offset = before.offset if before and _fingerprint(file, before.size) == before.fingerprint else 0
+                return Position(file.size(), found.mtime_ns, _fingerprint(file, file.size()), offset)
+            return Position(0, found.mtime_ns, "", 0)
+
+        waiting = sum(position.size - position.offset for position in self.positions.values())
+        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+            while self.changed and waiting <= self.batch_bytes:
+                files = dict(self.changed.popleft() for _ in range(min(len(self.changed), FILES_AT_ONCE)))
+                positions = dict(zip(files, pool.map(opened, files, files.values()), strict=True))
+                waiting += sum(position.size - position.offset for position in positions.values())
+                self.positions |= positions
+
     def _listing(self) -> Iterator[tuple[str, FileInfo]]:
         """The files by what follows the root in their path, oldest first. As in Spark, `_` and `.` hide a name."""
         file_system, root = locate(self.options["root"])
@@ -156,14 +179,16 @@ class _Ledger:
     def positions(self) -> dict[str, Position]:
         snapshot = max(self.entries - 1, 0) // ENTRIES_PER_SNAPSHOT * ENTRIES_PER_SNAPSHOT
         noted = (self._entry(number)["positions"] for number in range(snapshot, self.entries))
-        return {name: Position(*position) for positions in noted for name, position in positions.items()}
+        latest = {name: position for positions in noted for name, position in positions.items()}
+        return {name: Position(*position) for name, position in latest.items() if position}
 
     def ranges(self, number: int) -> list[Range]:
         return list(map(Range._make, self._entry(number)["ranges"]))
 
-    def append(self, ranges: list[Range], positions: dict[str, Position]) -> None:
+    def append(self, ranges: list[Range], before: dict[str, Position], positions: dict[str, Position]) -> None:
         if self.entries % ENTRIES_PER_SNAPSHOT:
-            positions = {each.name: positions[each.name] for each in ranges}
+            changed = (name for name in before | positions if before.get(name) != positions.get(name))
+            positions = {name: positions.get(name) for name in changed}
         with self.file_system.open_output_stream(f"{self.folder}/{self.entries}") as file:
             file.write(json.dumps({"ranges": ranges, "positions": positions}).encode())
         self.entries += 1

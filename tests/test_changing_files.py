@@ -75,7 +75,7 @@ def test_replaced_and_shortened_files_are_read_from_their_start(tmp_path):
     follower = Follower(tmp_path, pattern="*.log")
     for hidden in ("notes.txt", ".a.log", "_staging/a.log"):
         append(follower.root / hidden, "hidden\n")
-    versions = {"1\n2\n": "12", "1\n2\n3\n4": "3", "1\n": "1", "5\n": "5", "6\n7\n": "67", "": "", "8\n": "8"}
+    versions = {"1\n2\n": "12", "1\n2\n3\n4": "3", "1\n": "1", "5\n": "5", "6\n7\n": "67", "": "", "6\n7\n8\n": "678"}
     for content, expected in versions.items():
         (follower.root / "a.log").write_text(content)
         follower.restart()
@@ -90,6 +90,15 @@ def test_a_version_that_goes_before_it_is_read_is_not_taken_for_its_successor(tm
     assert (follower.read(admitted), follower.poll()) == ([], [("a", "new"), ("a", "newer")])
 
 
+def test_files_are_opened_only_as_their_batch_comes_up(tmp_path):
+    follower = Follower(tmp_path, batches="10", once="true")
+    for number in range(500):
+        append(follower.root / str(number), "line\n")
+    assert len(follower.poll()) == 50 and len(follower.reader.positions) <= 50 + changing_files.FILES_AT_ONCE
+    append(follower.root / "later", "line\n")
+    assert [len(follower.poll()) for _ in range(10)] == [50] * 9 + [0]
+
+
 def test_a_torn_ledger_entry_is_written_anew(tmp_path):
     follower = Follower(tmp_path)
     append(follower.root / "a", "1\n")
