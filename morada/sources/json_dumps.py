@@ -25,7 +25,7 @@ def read_dumps(deliveries: Deliveries) -> DataFrame:
 
     If any piece is malformed, all pieces of its dump have that reason and no records.
     """
-    parsed = materialize(parse_dumps(deliveries.small_contents()))
+    parsed = materialize(parse_dumps(deliveries.contents_up_to(deliveries.block_bytes)))
     is_large, columns = f"size > {deliveries.block_bytes}", ("path", "transacao", "reason", "first_record", "records")
     whole, large = derive(parsed.where(f"NOT {is_large}"), first_record="0L").select(*columns), parsed.where(is_large)
     if large.isEmpty():

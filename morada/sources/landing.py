@@ -35,8 +35,8 @@ class Deliveries(ABC):
             raise ValueError("a block has at least one byte")
 
     @abstractmethod
-    def small_contents(self) -> DataFrame:
-        """All `files`, with null for the `content` of the large ones."""
+    def contents_up_to(self, size: int) -> DataFrame:
+        """All `files`, with null for the `content` of those that are larger."""
 
     @abstractmethod
     def read_ranges(self, requests: DataFrame) -> DataFrame:
@@ -51,9 +51,9 @@ class Deliveries(ABC):
 class Archive(Deliveries):
     """Files that Spark hands over whole. The task that gets one only cuts it up."""
 
-    def small_contents(self) -> DataFrame:
+    def contents_up_to(self, size: int) -> DataFrame:
         """All files in one scan."""
-        return derive(self.files, content=f"if(size <= {self.block_bytes}, content, NULL)")
+        return derive(self.files, content=f"if(size <= {size}, content, NULL)")
 
     def read_ranges(self, requests: DataFrame) -> DataFrame:
         """All ranges of a file meet it in one row, so that its content is not copied for each."""
@@ -69,9 +69,9 @@ class Folder(Deliveries):
 
     root: str
 
-    def small_contents(self) -> DataFrame:
-        """The large files are only listed."""
-        is_small = f"size <= {self.block_bytes}"
+    def contents_up_to(self, size: int) -> DataFrame:
+        """The larger files are only listed."""
+        is_small = f"size <= {size}"
         return self.files.where(is_small).union(derive(self.files.where(f"NOT {is_small}"), content="binary(NULL)"))
 
     def read_ranges(self, requests: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from morada.sources.landing import Deliveries
 from morada.sources.shapefile_layout import HEADER_BYTES, INDEX_ENTRY_BYTES, RECORDS_TYPE, TableSize
 from morada.sources.tables import stage
 
+MAX_SIDECAR_BYTES = 1 << 16
+
 _PARTS = ("shp", "shx", "dbf", "prj", "cpg")
 _DECODED = ("source", "layer", "srid", "reason", "first_record", "records")
 _RUN = ["source", "first_record"]
@@ -53,7 +55,7 @@ def decode_shapefiles(deliveries: Deliveries) -> DataFrame:
 
     If anything is wrong with a set, all its rows have that `reason` and no records.
     """
-    parts = deliveries.small_contents().selectExpr(
+    parts = deliveries.contents_up_to(max(deliveries.block_bytes, MAX_SIDECAR_BYTES)).selectExpr(
         r"regexp_replace(path, r'\.[^./]*\z', '') AS source",
         r"lower(regexp_extract(path, r'\.([^./]*)\z', 1)) AS extension",
         "struct(path, size, content) AS file",
@@ -61,7 +63,7 @@ def decode_shapefiles(deliveries: Deliveries) -> DataFrame:
     by_extension = {name: f"max(if(extension = '{name}', file, NULL))" for name in _PARTS}
     sets = parts.groupBy("source").agg(*named(**by_extension))
     sets = derive(sets, **{name: f"make_valid_utf8(string({name}.content))" for name in ("prj", "cpg")})
-    is_whole = "shp.content IS NOT NULL AND dbf.content IS NOT NULL"
+    is_whole = f"greatest(shp.size, dbf.size) <= {deliveries.block_bytes}"
     listed = ", ".join(f"struct({name}.path, {name}.size) AS {name}" for name in ("shp", "shx", "dbf"))
     sets = derive(derive(sets, srid=_SRID), fault=_SIDECAR_FAULT).selectExpr(
         "source",

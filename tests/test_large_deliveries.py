@@ -129,4 +129,4 @@ def test_shapefiles_in_runs_equal_whole_ones_and_are_rejected_whole(spark, tmp_p
 
 @pytest.mark.parametrize("job", [deliveries.load_json_listings, deliveries.ingest_geo_layers])
 def test_the_size_of_a_block_does_not_change_the_archived_deliveries(spark, data_dir, job):
-    assert tuples(job(spark, data_dir, block_bytes=500)) == tuples(job(spark, data_dir))
+    assert tuples(job(spark, data_dir, block_bytes=300)) == tuples(job(spark, data_dir))
