@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from morada.functions.sql import derive, listed, literal, literal_array, named, quoted
+from morada.functions.sql import derive, derive_once, listed, literal, literal_array, named, quoted
 from morada.llm.corpus import KEY, WORD, count_matches, group_key, keyed
 from morada.operators.joins import attach
 from morada.operators.latest import latest
@@ -20,6 +20,7 @@ from morada.sources.tables import stage
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+_BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
 
 # Each rule measures a share between 0 and 1, and rejects a document in which it is above the cutoff.
 RULES = {
@@ -77,6 +78,13 @@ def judge_quality(
     return QualityVerdicts(judged, cutoffs.drop("stratum_key"))
 
 
+def with_base_verdict(df: DataFrame, text: str) -> DataFrame:
+    """Add whether the expression `text` is short or mostly repetition as `base_failed`, which needs no labels."""
+    words = derive(df, words=f"regexp_extract_all(coalesce({text}, ''), {literal(WORD)}, 0)")
+    counted = _with_repeat_words(derive(words, n_words="bigint(size(words))"))
+    return derive_once(counted, base_failed=_BASE_FAILED).select(*df.columns, "base_failed")
+
+
 def binomial_upper_bound(failures: str, trials: str, risk: float) -> str:
     """The Clopper-Pearson bound: the rate at which so few failures have probability `risk`, found by bisection."""
     middle = "((bracket.low + bracket.high) / 2)"
@@ -121,8 +129,7 @@ def _measure(docs: DataFrame, stratum: str) -> DataFrame:
         n_lines="bigint(size(lines))",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
     ).drop("lines")
-    failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return derive(_with_repeat_words(counted).drop("words"), base_failed=failed)
+    return derive(_with_repeat_words(counted).drop("words"), base_failed=_BASE_FAILED)
 
 
 def _with_repeat_words(df: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
 """The corpus pipeline, stage by stage."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
 import corpus_pipeline
+from morada.llm import jobs
 from morada.llm.pieces import decode_pieces
+from morada.llm.stages import COLUMNS, drop_near_duplicates
 from morada.operators import joins
 from morada.sources.tables import write_table
-from tests.llm.support import documents, labels, prose
+from tests.llm.support import documents, labels, prose, stored
+from tests.llm.test_near_dedup import shingles
 from tests.support import tuples
 
 
@@ -33,7 +37,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, out):
     ]
     encoded = run_on(spark, rows, out)
     *stages, mixed = (spark.read.parquet(f"{out}/{name}.parquet") for name, _ in corpus_pipeline.STAGES[:-1])
-    assert all(stage.columns == list(corpus_pipeline.COLUMNS) for stage in (*stages, mixed))
+    assert all(stage.columns == list(COLUMNS) for stage in (*stages, mixed))
     assert [[doc_id for (doc_id,) in tuples(stage, "doc_id")] for stage in stages] == [
         [None, 1, 1, 2, 3, 4, 5],
         [None, 1, 1, 2, 4, 5],
@@ -49,11 +53,38 @@ def test_one_row_stays_of_each_group_whatever_is_repeated(spark, out, monkeypatc
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     text = prose(1, 100)
     rows = [(1, text, "en", "a"), (1, text, "en", "b"), *[(2, f"{text} more", "en", "a")] * 2, (3, prose(3, 100))]
-    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, [*rows, (4, None), (4, None), (5, None)]), out)
+    docs = write_table(documents(spark, [*rows, (4, None), (4, None), (5, None)]), out, "documents")
+    kept = drop_near_duplicates(spark, docs, out)
     assert tuples(kept, "doc_id", "source") == [(1, "b"), (3, None), (4, None), (5, None)]
 
 
 def test_an_empty_table_with_clashing_columns_passes_every_stage(spark, out):
     write_table(labels(spark, []), out, "labels")
+    write_table(documents(spark, []), out, "documents")
     for name, apply in corpus_pipeline.STAGES:
         assert apply(spark, documents(spark, []), out).count() == 0, name
+
+
+def test_every_stage_takes_odd_rows_with_clashing_columns(spark, out):
+    rows = [(None, prose(0, 60)), *[(1, prose(1, 60))] * 2, (2, None), (3, " \n"), (4, prose(4, 60_000))]
+    write_table(labels(spark, []), out, "labels")
+    docs = write_table(documents(spark, rows), out, "documents")
+    results = {name: apply(spark, docs, out) for name, apply in corpus_pipeline.STAGES}
+    kept = {name: [doc_id for (doc_id,) in tuples(result, "doc_id")] for name, result in results.items()}
+    assert kept["quality_rules"] == [None, 1, 1, 4] and kept["near_dedup"] == [None, 1, 2, 3, 4]
+    assert kept["line_dedup"] == kept["tokenize"] == [None, 1, 1, 2, 3, 4]
+    assert 4 in kept["source_mix"] and not {2, 3} & set(kept["source_mix"])
+
+
+def test_no_near_copy_and_no_stub_of_the_stored_documents_reaches_the_mix(spark, data_dir, out):
+    corpus_pipeline.run(spark, data_dir, out)
+    groups = dict(tuples(jobs.near_duplicates(spark, data_dir), "doc_id", "component_id"))
+    stages = (spark.read.parquet(f"{out}/{name}.parquet") for name in ("line_dedup", "near_dedup"))
+    cut, kept = (dict(tuples(stage, "doc_id", "text")) for stage in stages)
+    assert len(kept) == len(set(map(groups.get, kept))) < len(cut) - 5
+    uncut = {row["doc_id"]: row["text"] for row in stored(data_dir, "documents")}
+    forms = [(doc_id, shingles(text)) for doc_id in cut for text in (cut[doc_id], uncut[doc_id])]
+    for dropped in cut.keys() - kept.keys():
+        pairs = product([own for n, own in forms if n == dropped], [other for n, other in forms if n < dropped])
+        assert any(100 * len(own & other) >= 75 * len(own | other) for own, other in pairs)
+    assert min(len(text.split()) for text in kept.values()) >= 50
