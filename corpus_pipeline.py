@@ -1,70 +1,18 @@
-"""From raw documents to training ids: quality rules, line dedup, near dedup, source mix and tokenisation.
-
-Every stage takes a session, the documents that the stage before it kept and the folder of the input
-tables. All but the last return the columns of `documents`; any other column is left behind. Null and blank
-texts, null ids, languages and sources, repeated rows and empty tables are treated as each operator states.
-"""
+"""From raw documents to training ids: quality rules, line dedup, near dedup, source mix and tokenisation."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morada.functions.sql import derive
-from morada.llm.corpus import KEY, WORD, group_key, keyed, read_documents, read_labels
-from morada.llm.jobs import SOURCE_WEIGHTS
-from morada.llm.line_dedup import remove_shared_blocks
-from morada.llm.mixing import cyclic_weights, mix_sources
-from morada.llm.near_dedup import find_near_duplicates
-from morada.llm.pieces import encode_pieces
-from morada.llm.quality import judge_quality
-from morada.operators.joins import attach
-from morada.operators.latest import latest
+from morada.llm import stages
+from morada.llm.corpus import read_documents
 from morada.session import output_folder
-from morada.sources.tables import stage, write_table
-
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
-
-def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that pass the quality rules, as calibrated on the folder's `labels`."""
-    keys, language = [*KEY, "language"], group_key("stratum")
-    judged = judge_quality(docs, read_labels(spark, sf_dir)).documents
-    rejected = stage(judged.where("NOT kept").selectExpr(*KEY, f"{language} AS language"))
-    rows = keyed(docs, *COLUMNS, f"{group_key('lang')} AS language")
-    return attach(rows, rejected, keys, KEY, "left_anti").select(*COLUMNS)
-
-
-def drop_shared_blocks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the blocks of lines that an earlier document has, and drop the rows that this leaves without a word."""
-    edited = remove_shared_blocks(docs, carry=COLUMNS)
-    remaining = edited.where((edited["removed_chars"] == 0) | edited["text"].rlike(WORD))
-    return derive(remaining, n_chars="if(removed_chars = 0, n_chars, length(text))").select(*COLUMNS)
-
-
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that of its first document, even if the row is repeated."""
-    verdicts = find_near_duplicates(docs).groupBy(*KEY, "kept").count()
-    exceptions, rows = stage(verdicts.where("NOT kept OR count > 1")), keyed(docs, *COLUMNS)
-    single = attach(rows, exceptions.select(*KEY), KEY, KEY, "left_anti")
-    # Choosing among repeated rows sorts their texts, which all other rows are spared.
-    repeated = attach(rows, exceptions.where("kept").select(*KEY), KEY, KEY, "left_semi")
-    return single.unionByName(latest(repeated, KEY, ["lang", "source", "n_chars"])).select(*COLUMNS)
-
-
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row as often as the mix takes it. Texts stay whole, so the few that it takes in part are rounded."""
-    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).repeat_whole(docs, COLUMNS)
-
-
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's `doc_id`, its piece `ids`, their number and whether they decode to its text."""
-    return encode_pieces(docs)
-
+from morada.sources.tables import write_table
 
 STAGES = [
-    ("quality_rules", drop_poor_documents),
-    ("line_dedup", drop_shared_blocks),
-    ("near_dedup", drop_near_duplicates),
-    ("source_mix", mix_to_weights),
-    ("tokenize", tokenize),
+    ("quality_rules", stages.drop_poor_documents),
+    ("line_dedup", stages.drop_shared_blocks),
+    ("near_dedup", stages.drop_near_duplicates),
+    ("source_mix", stages.mix_to_weights),
+    ("tokenize", stages.tokenize),
 ]
 
 
