@@ -28,7 +28,9 @@ BUSY_GROUPS = 64
 CROWDED_MEETINGS = 4096
 
 
-def find_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5, seed: int = 0) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, percent: int = 75, shingle_words: int = 5, seed: int = 0, form_of: str = "NULL"
+) -> DataFrame:
     """Group the documents that are linked, directly or not, by a Jaccard similarity of `percent` or more.
 
     Each row gives its key, `doc_id`, `n_shingles`, `component_id` (the least id in its group), `keeper` (the
@@ -36,18 +38,25 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int
     sets of hashed shingles. The sketches miss a pair right at the threshold about once in 400,000, or at most
     once in 10,000 among texts from one template, and closer pairs far less often.
 
+    Rows with the same whole number in the expression `form_of` are known to be forms of one text. A bucket that
+    holds nothing else is not looked into, so the link between them may be left out.
+
     Null and blank texts have no shingles and are linked with nothing. Rows equal in id and text are one
     document and share its verdict. Rows without an id rank last, and texts that share an id rank by their
     hash. An empty table gives no rows, and other columns are ignored.
     """
-    sketcher, texts = Sketcher(percent, shingle_words, seed), keyed(docs, "text")
+    sketcher, texts = Sketcher(percent, shingle_words, seed), keyed(docs, "text", f"bigint({form_of}) AS form_of")
 
     def sketch(piece: pa.RecordBatch) -> dict:
-        return {name: piece[name] for name in KEY} | sketcher.sketch(texts_of(piece))
+        return {name: piece[name] for name in (*KEY, "form_of")} | sketcher.sketch(texts_of(piece))
 
-    sketched = stage(map_slices(texts, sketch, f"{KEY_SCHEMA}, {SKETCH_SCHEMA}"))
+    sketched = stage(map_slices(texts, sketch, f"{KEY_SCHEMA}, form_of bigint, {SKETCH_SCHEMA}"))
     summary = named(
-        document=f"min(struct({listed(KEY)}))", copies="count(*)", bands="first(bands)", parity="first(parity)"
+        document=f"min(struct({listed(KEY)}))",
+        copies="count(*)",
+        form_of="if(count(*) = 1, first(form_of), NULL)",
+        bands="first(bands)",
+        parity="first(parity)",
     )
     nodes = sketched.where("n_shingles > 0").groupBy("set_digest").agg(*summary)
     nodes = stage(derive(nodes, node="monotonically_increasing_id()"))
@@ -103,7 +112,11 @@ def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
     copies has the highest, and it is also the one that they are most likely to be linked with.
     """
     banded = nodes.selectExpr("node", "explode(bands) AS bucket")
-    shared = stage(banded.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1"))
+    forms = nodes.where("form_of IS NOT NULL").groupBy("form_of")
+    texts = forms.agg(*named(bands="array_distinct(flatten(collect_list(bands)))"))
+    texts = texts.select("bands").union(nodes.where("form_of IS NULL").select("bands"))
+    buckets = texts.selectExpr("explode(bands) AS bucket").groupBy("bucket")
+    shared = stage(buckets.agg(*named(size="count(*)")).where("size > 1"))
     members = attach_counted(banded, shared, ["bucket"], ["node"], "size")
     members = stage(members.selectExpr("bucket", "node", "sum(size - 1) OVER (PARTITION BY node) AS standing"))
     summary = named(leader="max_by(node, struct(standing, node))", standing="max(standing)", size="count(*)")

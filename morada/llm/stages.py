@@ -7,7 +7,7 @@ name. Texts of any length are taken whole, and an empty table gives an empty one
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morada.functions.sql import derive, named
+from morada.functions.sql import derive, listed, named
 from morada.llm.corpus import KEY, group_key, keyed, read_documents, read_labels
 from morada.llm.jobs import SOURCE_WEIGHTS
 from morada.llm.line_dedup import remove_shared_blocks
@@ -54,9 +54,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     rows, stored = keyed(docs, *COLUMNS), keyed(read_documents(spark, data_dir), "doc_id", "text")
     present = stage(rows.groupBy(*KEY, "doc_id").count())
-    changed = present.join(stored.select(*KEY), list(KEY), "left_anti").select("doc_id")
-    uncut = attach(stored, stage(changed), ["doc_id"], KEY, "left_semi")
-    verdicts = stage(find_near_duplicates(rows.select("doc_id", "text").union(uncut.select("doc_id", "text"))))
+    changed = present.join(stored.select(*KEY), list(KEY), "left_anti").groupBy("doc_id")
+    identity = f"xxhash64({listed(KEY)})"
+    uncut = attach(stored, stage(changed.agg(*named(identity=f"min({identity})"))), ["doc_id"], KEY)
+    forms = uncut.select("doc_id", "text", "identity").union(rows.selectExpr("doc_id", "text", identity))
+    verdicts = stage(find_near_duplicates(forms, form_of="identity"))
 
     by_id = verdicts.groupBy("doc_id").agg(*named(follows="min(component_id) < doc_id"))
     judged = present.join(verdicts.select(*KEY, "keeper").distinct(), list(KEY)).join(by_id, "doc_id", "left")
