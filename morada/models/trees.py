@@ -11,8 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from morada.functions.metrics import mae
-from morada.functions.sql import derive, literal
+from morada.functions.sql import derive, listed, literal, quoted
 from morada.models.base import MARKETS_PER_GROUP, summarise_markets
 from morada.session import collect_at_most, concurrently, shared_folder, small_table
 from morada.sources.tables import table_path, write_table
@@ -86,10 +85,25 @@ class TreeLearner(ABC):
         ensembles = concurrently(spark, (partial(self._fit_market, rows, *market) for market in markets))
         return TreeModels({market.transacao: fitted for market, fitted in zip(markets, ensembles, strict=True)})
 
-    def errors_by_size(self, fitting: DataFrame, held_out: DataFrame, sizes: Sequence[int]) -> list[float]:
-        """One market's mean absolute error on held-out rows, for each number of trees."""
-        fits = (replace(self, trees=size).fit(fitting) for size in sizes)
-        return [fit.predict(held_out).selectExpr(mae("preco", "prediction")).first()[0] for fit in fits]
+    def predict_by_size(self, fitting: DataFrame, held_out: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """Repeat one market's held-out rows for each number of `trees`, with the `prediction` of that many.
+
+        The first trees of the largest ensemble are an ensemble of each smaller size, so one fit serves all.
+        """
+        [(market, (model, centre))] = replace(self, trees=max(sizes)).fit(fitting).markets.items()
+        votes = _market_vectors(held_out, market)
+        for number, tree in enumerate(model.trees):
+            votes = tree.setFeaturesCol("vector").setPredictionCol(f"_tree_{number}").transform(votes)
+
+        def priced(size: int) -> str:
+            terms = (f"{literal(weight)} * _tree_{n}" for n, weight in enumerate(self._vote_weights(size)))
+            return f"struct({literal(size)} AS trees, {' + '.join(terms)} + {literal(centre)} AS prediction)"
+
+        return votes.selectExpr(*map(quoted, held_out.columns), f"inline(array({listed(map(priced, set(sizes)))}))")
+
+    @abstractmethod
+    def _vote_weights(self, size: int) -> list[float]:
+        """How much each tree counts in an ensemble of this size."""
 
     @abstractmethod
     def _estimator(self) -> RandomForestRegressor | GBTRegressor:
@@ -118,14 +132,8 @@ class Forest(TreeLearner):
     max_depth: int = 8
     input_share: float = 0.5
 
-    def errors_by_size(self, fitting: DataFrame, held_out: DataFrame, sizes: Sequence[int]) -> list[float]:
-        """The trees are independent, so the first ones of the largest forest are a forest of each smaller size."""
-        [(market, (model, centre))] = replace(self, trees=max(sizes)).fit(fitting).markets.items()
-        votes = _centred(held_out, market, centre)
-        for number, tree in enumerate(model.trees):
-            votes = tree.setFeaturesCol("vector").setPredictionCol(f"tree_{number}").transform(votes)
-        means = (f"({' + '.join(f'tree_{number}' for number in range(size))}) / {size}" for size in sizes)
-        return list(votes.selectExpr(*(mae("preco", mean) for mean in means)).first())
+    def _vote_weights(self, size: int) -> list[float]:
+        return [1 / size] * size
 
     def _estimator(self) -> RandomForestRegressor:
         return RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy=str(float(self.input_share)))
@@ -140,11 +148,8 @@ class Boosting(TreeLearner):
     learning_rate: float = 0.15
     row_share: float = 0.8
 
-    def errors_by_size(self, fitting: DataFrame, held_out: DataFrame, sizes: Sequence[int]) -> list[float]:
-        """A smaller ensemble is the beginning of a larger one, so one fit serves all sizes."""
-        [(market, (model, centre))] = replace(self, trees=max(sizes)).fit(fitting).markets.items()
-        errors = model.evaluateEachIteration(_centred(held_out, market, centre), "absolute")
-        return [errors[size - 1] for size in sizes]
+    def _vote_weights(self, size: int) -> list[float]:
+        return [1.0] + [self.learning_rate] * (size - 1)
 
     def _estimator(self) -> GBTRegressor:
         return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate, subsamplingRate=self.row_share)

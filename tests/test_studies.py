@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 
 from morada.models import tuning
-from morada.models.dataset import assign_split
+from morada.models.dataset import Dataset, assign_split
 from morada.models.evaluation import score
 from morada.models.explanation import contributions
 from morada.models.linear import Linear
 from morada.models.price_model import PriceModel
-from morada.models.trees import Boosting, Forest, TreeLearner
+from morada.models.scorers import SCORERS, as_scorer
+from morada.models.trees import Boosting, Forest
 from morada.plans import listings, studies, training
 from morada.plans.preparation_sql import MODELLING_ROWS
 from morada.plans.stages import modelling_rows, structure_dataset
@@ -73,10 +74,38 @@ def test_tree_search_refits_the_best_of_each_family(spark, data_dir, rows, out):
         assert best.test_mae < 0.8 * error_of_guessing_the_mean(rows)[market]
 
 
-def test_a_prefix_of_a_boosted_ensemble_scores_like_a_smaller_fit(dataset):
+@pytest.mark.parametrize(("family", "size"), [(Boosting, 2), (Boosting, 4), (Forest, 4)])
+def test_a_prefix_of_an_ensemble_prices_like_a_fit_of_its_size(dataset, family, size):
     fitting, held_out = (rows.where("transacao = 'venda'") for rows in (dataset.fitting, dataset.validation))
-    separately = TreeLearner.errors_by_size(Boosting(), fitting, held_out, [2, 4])
-    assert Boosting().errors_by_size(fitting, held_out, [2, 4]) == pytest.approx(separately)
+    separately = tuples(family(trees=size).fit(fitting).predict(held_out), "url", "prediction")
+    together = family().predict_by_size(fitting, held_out, [2, 4]).where(f"trees = {size}")
+    assert dict(tuples(together, "url", "prediction")) == pytest.approx(dict(separately))
+
+
+def test_every_scorer_picks_the_ensemble_that_separate_fits_pick(spark, tiny_dir):
+    dataset = Dataset.of(modelling_rows(spark, tiny_dir, folds=3).where("transacao = 'venda'"))
+    plain = {
+        SCORERS["r2"]: lambda y, guess: 1 - ((guess - y) ** 2).mean() / y.var(ddof=0),
+        SCORERS["median_error_share"]: lambda y, guess: (guess / y - 1).abs().median(),
+        as_scorer("count(DISTINCT prediction)"): lambda y, guess: guess.nunique(),
+    }
+
+    def out_of_fold(size: int, fold: int):
+        fitted = Boosting(size, max_depth=1).fit(dataset.train.where(f"fold != {fold}"))
+        return fitted.predict(dataset.train.where(f"fold = {fold}")).select("preco", "prediction").toPandas()
+
+    guesses, winners = {size: [out_of_fold(size, fold) for fold in range(3)] for size in (1, 4)}, set()
+    for scorer, measure in plain.items():
+        means = {size: np.mean([measure(it.preco, it.prediction) for it in own]) for size, own in guesses.items()}
+        best = (max if scorer.higher_is_better else min)(means, key=means.get)
+        ranking, _, fitted = tuning.search_trees(dataset, {"boosted": Boosting()}, [1], list(guesses), scorer)
+        tested = fitted["boosted"].predict(dataset.test).select("preco", "prediction").toPandas()
+        assert dict(tuples(ranking, "trees", f"cv_{scorer.name}")) == pytest.approx(means)
+        assert tuples(ranking.where("is_best"), "trees", f"test_{scorer.name}") == [
+            (best, pytest.approx(measure(tested.preco, tested.prediction)))
+        ]
+        winners.add(best)
+    assert winners == set(guesses)
 
 
 def test_any_learner_can_be_cross_validated(dataset):
