@@ -17,6 +17,7 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
 
 
 def latest_with_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
-    """As `latest`, plus aggregates over all rows of the key. This form also runs on streams."""
-    row = f"max_by(struct({listed(map(quoted, df.columns))}), struct({listed(order)}))"
+    """As `latest`, plus aggregates over all rows of the key, which come last and replace columns of their names."""
+    kept = listed(quoted(name) for name in df.columns if name not in totals)
+    row = f"max_by(struct({kept}), struct({listed(order)}))"
     return df.groupBy(*keys).agg(*named(_row=row, **totals)).select("_row.*", *totals)

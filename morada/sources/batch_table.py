@@ -1,6 +1,6 @@
 """A Parquet table that grows one numbered batch at a time, for streams and merges."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -23,6 +23,9 @@ class BatchTable:
     `snapshot_every` batches the current rows are written out whole. Without keys, that many folders
     are merged into one instead, and so are that many merged ones, so a row is rewritten only a few
     times. Readers skip the folders so replaced, which the storage's retention rules can then expire.
+
+    With a `merge`, a batch holds its own share of each key's totals, and readers get what that function makes of
+    all shares: one row per key, with the same columns. A writer then needs neither the table nor state for its keys.
     """
 
     spark: SparkSession
@@ -30,6 +33,7 @@ class BatchTable:
     schema: str
     keys: Sequence[str] = ()
     snapshot_every: int = 64
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, keys: Sequence[str] = ()) -> Self:
@@ -39,7 +43,7 @@ class BatchTable:
     def next_batch(self) -> int:
         """The number that follows the last finished batch."""
         folders = self._current_folders()
-        return int(folders[0].partition("-")[0]) + 1 if folders else 0
+        return _last_batch(folders[0]) + 1 if folders else 0
 
     def commit(self, rows: DataFrame, batch: int) -> bool:
         """Store a batch unless it is already there, and say whether it was written."""
@@ -75,19 +79,28 @@ class BatchTable:
         if not folders:
             return small_table(self.spark, [], schema)
         rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-        return latest(rows, self.keys, ["_batch"]) if self.keys and len(folders) > 1 else rows
+        if not self.keys or len(folders) == 1:
+            return rows
+        if self.merge:
+            return derive(self.merge(rows.drop("_batch")), _batch=literal(_last_batch(folders[0])))
+        return latest(rows, self.keys, ["_batch"])
 
     def _current_folders(self) -> list[str]:
         """The finished folders that no later one replaces, newest first. The others are not looked into."""
         current = []
         for name in reversed([name for name in child_names(self.spark, self.path) if name[:12].isdigit()]):
-            replaced = current and int(name.partition("-")[0]) >= _first_batch(current[-1])
+            replaced = current and _last_batch(name) >= _first_batch(current[-1])
             if not replaced and is_finished(self.spark, f"{self.path}/{name}"):
                 current.append(name)
         return current
 
 
+def _last_batch(folder: str) -> int:
+    """The newest batch that a folder covers."""
+    return int(folder.partition("-")[0])
+
+
 def _first_batch(folder: str) -> int:
-    """The oldest batch that a folder covers. Its name begins with the newest."""
+    """The oldest batch that a folder covers."""
     newest, kind, *oldest = folder.split("-")
     return 0 if kind == "snapshot" else int((oldest or [newest])[0])

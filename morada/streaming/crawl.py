@@ -2,17 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from morada.functions.dates import local_date
-from morada.functions.sql import derive, named
+from morada.functions.sql import named
 from morada.operators.extraction import LINK_FIELDS, extract_cards, extract_details, split_failures
 from morada.session import concurrently
 from morada.sources.batch_table import BatchTable
 from morada.sources.crawl_store import ERRORS_SUFFIX
-from morada.streaming.deliveries import countable_deliveries, first_deliveries
+from morada.streaming.deliveries import first_deliveries, without_local_copies
 from morada.streaming.sinks import RunningJob, keep_current, store_batches
 
+_DAY = ["transacao", "day"]
+_HEALTH = """transacao string, day date, fetches bigint, failed bigint, empty_pages bigint,
+    failure_rate double, last_fetch_at timestamp"""
+
 
 def ingest_detail_pages(pages: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Extract arriving advert pages into the tables `details` and `details_erros`, each fetch once.
@@ -46,7 +50,10 @@ def queue_new_adverts(pages: DataFrame, folder: str, interval: str | None = None
 
 
 def watch_fetches(pages: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
-    """Keep the table `health`: fetched, failed and empty advert pages per market and local day."""
+    """Keep the table `health`: fetched, failed and empty advert pages per market and local day.
+
+    The only state is a bit for each fetch. A batch stores the counts of its new fetches, which `health_table` adds up.
+    """
     outcomes = pages.selectExpr(
         "fetch_id",
         "transacao",
@@ -54,9 +61,28 @@ def watch_fetches(pages: DataFrame, folder: str, interval: str | None = None) ->
         "erro IS NOT NULL AS failed",
         "erro IS NULL AND coalesce(content, '') = '' AS empty",
     )
-    daily = countable_deliveries(outcomes, "fetch_id").groupBy("transacao", *named(day=local_date("fetched_at")))
-    counts = daily.agg(
-        *named(fetches="count(*)", failed="count_if(failed)", empty_pages="count_if(empty)", last="max(fetched_at)")
+    fetches = first_deliveries(without_local_copies(outcomes, "fetch_id"), "fetch_id").selectExpr(
+        "transacao",
+        f"{local_date('fetched_at')} AS day",
+        "1L AS fetches",
+        "bigint(failed) AS failed",
+        "bigint(empty) AS empty_pages",
+        "fetched_at AS last_fetch_at",
     )
-    health = derive(counts, failure_rate="failed / fetches", last_fetch_at="last").drop("last")
-    return keep_current(health, ["transacao", "day"], folder, "health", interval)
+    health = health_table(pages.sparkSession, folder)
+
+    def store(batch: DataFrame, number: int) -> None:
+        health.commit(_daily_totals(batch), number)
+
+    return RunningJob(store_batches(fetches, store, folder, interval), health.read)
+
+
+def health_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The table that `watch_fetches` keeps in a folder, which any session may read while the job runs."""
+    return BatchTable(spark, f"{folder}/health", _HEALTH, _DAY, merge=_daily_totals)
+
+
+def _daily_totals(counts: DataFrame) -> DataFrame:
+    totals = {name: f"sum({name})" for name in ("fetches", "failed", "empty_pages")}
+    rate = "sum(failed) / sum(fetches)"
+    return counts.groupBy(*_DAY).agg(*named(**totals, failure_rate=rate, last_fetch_at="max(last_fetch_at)"))

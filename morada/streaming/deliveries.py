@@ -22,7 +22,8 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
     The state has one compressed bitmap for each range of `2 ** RANGE_BITS` keys. Keys that are handed out in
     sequence fill their ranges, and a full range takes a few bytes, so no watermark is needed to keep the
-    state small and no row is too late. Spark allows no aggregate after this step.
+    state small and no row is too late. Spark allows no streaming aggregate after this step, so totals are
+    taken batch by batch and kept in a `BatchTable` that merges them.
     """
     width = 1 << RANGE_BITS
 
@@ -48,14 +49,10 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return passed.select(F.inline(F.array(F.from_json("row", stream.schema, _LOSSLESS_JSON))))
 
 
-def countable_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """As `first_deliveries`, for rows that are aggregated afterwards. This takes a row of state for each key.
-
-    Spark's stateful deduplication sends every copy of a row to the same task. Copies that meet in a
-    task are therefore dropped before the shuffle.
-    """
+def without_local_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the copies of a row that meet in a task, so that one delivered very often does not flood a shuffle."""
 
     def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (first_of_each(batch, key) for batch in batches)
 
-    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(drop_local_copies, stream.schema)

@@ -1,39 +1,49 @@
 """Keeping listings and their price estimates current as records are scraped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from morada.functions.numbers import is_positive
+from morada.functions.sql import derive
 from morada.models.saved_networks import first_of_each_market, price_listings, usable_networks
 from morada.operators.geocoding import geocode, known_addresses
 from morada.operators.latest import latest_with_totals
 from morada.operators.normalization import RECORD_URL, normalize
-from morada.session import materialize
+from morada.session import materialize, small_table
 from morada.sources.batch_table import BatchTable
+from morada.sources.tables import SCHEMAS
+from morada.streaming.deliveries import first_deliveries
 from morada.streaming.sinks import RunningJob, store_batches
 
 
 def follow_listings(records: DataFrame, gazetteer: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Keep the table `listings`: the latest typed record of every URL, with coordinates and its number of `scrapes`.
 
-    Only the listings that a batch touches are geocoded and written. Records without a URL belong to no
-    listing, and go unchanged to the table `unlinked`. One stream writes both, so they advance together.
+    The only state is a bit for each record. A batch geocodes and stores the latest of its new records of each
+    URL, and `listing_table` picks among the batches. Records without a URL belong to no listing, and go unchanged
+    to the table `unlinked`. One stream writes both, so they advance together.
     """
-    typed = normalize(records).where("url IS NOT NULL").dropDuplicates(["record_id"])
-    current = latest_with_totals(typed, ["url"], ["scraped_at", "record_id"], scrapes="count(*)")
+    typed = first_deliveries(normalize(records).where("url IS NOT NULL"), "record_id")
     without_url = records.where(f"{RECORD_URL} IS NULL").selectExpr("struct(*) AS record")
-    schema = f"{typed.schema.toNullable().toDDL()}, longitude double, latitude double, scrapes bigint"
-    listings = BatchTable(records.sparkSession, f"{folder}/listings", schema, ["url"])
+    listings = listing_table(records.sparkSession, folder)
     unlinked = BatchTable.like(records, f"{folder}/unlinked", ["record_id"])
     addresses = materialize(known_addresses(gazetteer))
 
     def store(batch: DataFrame, number: int) -> None:
-        listings.commit(geocode(batch.where("record IS NULL").drop("record"), addresses), number)
+        scraped = derive(batch.where("record IS NULL").drop("record"), scrapes="1L")
+        listings.commit(geocode(_latest_scrapes(scraped), addresses), number)
         unlinked.commit(batch.where("record IS NOT NULL").select("record.*"), number)
 
-    changes = current.unionByName(without_url, allowMissingColumns=True)
+    changes = typed.unionByName(without_url, allowMissingColumns=True)
     return RunningJob(store_batches(changes, store, folder, interval), listings.read)
 
 
+def listing_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The table that `follow_listings` keeps in a folder, which any session may read while the job runs."""
+    typed = normalize(small_table(spark, [], SCHEMAS["detail_records"])).schema.toNullable().toDDL()
+    schema = f"{typed}, longitude double, latitude double, scrapes bigint"
+    return BatchTable(spark, f"{folder}/listings", schema, ["url"], merge=_latest_scrapes)
+
+
 def score_new_listings(records: DataFrame, networks: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Keep the table `scores`: each arriving record with an area, priced by the first usable network of its market."""
     chosen = materialize(first_of_each_market(usable_networks(networks)))
@@ -46,3 +56,7 @@ def score_new_listings(records: DataFrame, networks: DataFrame, folder: str, int
         table.commit(priced.selectExpr("record_id", "url", "network_id", "preco", "prediction", ratio), number)
 
     return RunningJob(store_batches(normalize(records), store, folder, interval), table.read)
+
+
+def _latest_scrapes(listings: DataFrame) -> DataFrame:
+    return latest_with_totals(listings, ["url"], ["scraped_at", "record_id"], scrapes="sum(scrapes)")

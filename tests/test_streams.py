@@ -72,6 +72,24 @@ def test_health_counts_late_and_repeated_fetches_once(run_with_crashes):
     ]
 
 
+def test_counting_streams_keep_one_row_of_state_for_a_range_of_ids(spark, tmp_path, out):
+    gazetteer, numbers = table(spark, "gazetteer", []), range(-100, 20_000)
+    for delivery, delivered in enumerate([numbers[::2], [*numbers, *[7] * 10_000]]):
+        fetches = [{"fetch_id": n, "erro": None if n % 4 else ""} for n in delivered]
+        scrapes = [{"record_id": n, "url": f"/{n % 3 and n}", "scraped_at": at(-n)} for n in delivered]
+        pq.write_table(arrow_table("detail_pages", fetches), tmp_path / f"{delivery}.pages")
+        pq.write_table(arrow_table("detail_records", scrapes), tmp_path / f"{delivery}.records")
+        watching = crawl.watch_fetches(arrivals(spark, f"{tmp_path}/*.pages", "detail_pages"), f"{out}/a")
+        records = arrivals(spark, f"{tmp_path}/*.records", "detail_records")
+        for job in (watching, listings.follow_listings(records, gazetteer, f"{out}/b")):
+            job.result()
+            assert [state.numRowsTotal for state in job.query.lastProgress.stateOperators] == [4]
+    health = crawl.health_table(spark, f"{out}/a").read()
+    assert tuples(health, "fetches", "failed", "empty_pages", "failure_rate") == [(20_100, 5025, 15_075, 0.25)]
+    current = listings.listing_table(spark, f"{out}/b").read()
+    assert tuples(current, "record_id", "scrapes") == sorted([(-99, 6700), *((n, 1) for n in numbers if n % 3)])
+
+
 def test_an_older_record_is_counted_but_does_not_overwrite(spark, run_with_crashes):
     gazetteer = table(spark, "gazetteer", [{"endereco": "Rua A", "longitude": 1.0, "latitude": 2.0}])
     new = {"record_id": 1, "url_imovel": "/a", "content": {"endereco": "RUA A"}}
