@@ -27,7 +27,7 @@ MIN_LIKENESS = 0.75
 # A known house this close to the number outweighs the neighbourhood that an address names.
 NEXT_DOOR_GAP = 10
 
-_TOWN = ["town"]
+_TOWN = ["edition", "town"]
 _NEIGHBOURHOOD = [*_TOWN, "neighbourhood"]
 _STREET = [*_NEIGHBOURHOOD, "street"]
 _WHOLE_TOWN = "''"
@@ -35,13 +35,19 @@ _WHOLE_TOWN = "''"
 _MIDDLE = "struct(percentile_approx(longitude, 0.5) AS x, percentile_approx(latitude, 0.5) AS y)"
 
 
-def place_approximately(wanted: DataFrame, addresses: DataFrame) -> DataFrame:
+def place_approximately(
+    wanted: DataFrame, addresses: DataFrame, edition: str = "0L", editions: str = "array(0L)"
+) -> DataFrame:
     """Place each `address_key` of `wanted` by the `known_addresses`.
 
     Adds `match_level`, `matched_place`, `longitude`, `latitude` and a `confidence` from 0 to 1. An
     address in no known town gets the level `none` and no coordinates.
+
+    One plan can consult several editions of the gazetteer. The expression `edition` names that of a wanted
+    address, and `editions` all that hold a known one.
     """
-    queries, known = concurrently(wanted.sparkSession, [lambda: _parsed(wanted), lambda: _known(addresses)])
+    parsing = [lambda: _parsed(derive(wanted, edition=edition)), lambda: _known(addresses, editions)]
+    queries, known = concurrently(wanted.sparkSession, parsing)
     queries = _corrected(_corrected(_with_implied_town(queries, known), known, _TOWN), known, _NEIGHBOURHOOD)
     placed = queries.join(_place_on_streets(queries, known.where("street IS NOT NULL")), "address_key", "left")
     for level, area in (("neighbourhood", _NEIGHBOURHOOD), ("town", _TOWN)):
@@ -57,10 +63,11 @@ def _parsed(addresses: DataFrame) -> DataFrame:
     return materialize(derive(derive(addresses, pieces=address_pieces("address_key")), **address_parts("pieces")))
 
 
-def _known(addresses: DataFrame) -> DataFrame:
+def _known(addresses: DataFrame, editions: str) -> DataFrame:
     """A known address names its town. Of two names, the first is a street if it has a number, or else a neighbourhood."""
     read = derive(_parsed(addresses), it="if(readings[1].street IS NULL, readings[0], readings[1])")
     return read.where("size(pieces) > 1 AND town != pieces[0]").selectExpr(
+        f"explode({editions}) AS edition",
         "town",
         "if(neighbourhood = pieces[0] AND it.number IS NOT NULL, NULL, neighbourhood) AS neighbourhood",
         "if(neighbourhood = pieces[0] AND it.number IS NULL, NULL, it.street) AS street",
@@ -72,10 +79,10 @@ def _known(addresses: DataFrame) -> DataFrame:
 
 def _with_implied_town(queries: DataFrame, known: DataFrame) -> DataFrame:
     """A street alone is looked for in the one town that has it, if there is just one."""
-    homes = known.groupBy("street").agg(*named(home="min(town)", other="max(town)")).where("home = other")
-    homes = materialize(homes.selectExpr("street AS alone", "home"))
+    homes = known.groupBy("edition", "street").agg(*named(home="min(town)", other="max(town)")).where("home = other")
+    homes = materialize(homes.selectExpr("edition", "street AS alone", "home"))
     alone = derive(queries, alone="if(town = get(pieces, 0), coalesce(readings[1].street, town), NULL)")
-    return derive(attach(alone, homes, ["alone"], ["address_key"], "left"), town="coalesce(home, town)")
+    return derive(attach(alone, homes, ["edition", "alone"], ["address_key"], "left"), town="coalesce(home, town)")
 
 
 def _corrected(queries: DataFrame, known: DataFrame, area: list[str]) -> DataFrame:
@@ -148,7 +155,8 @@ def _place_on_streets(queries: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _answer(level: str, area: list[str], x: str, y: str, confidence: str) -> str:
-    place = f"array_join(array_remove(array({listed(reversed(area))}), {_WHOLE_TOWN}), ', ')" if area else "string(NULL)"
+    names = listed(name for name in reversed(area) if name != "edition")
+    place = f"array_join(array_remove(array({names}), {_WHOLE_TOWN}), ', ')" if area else "string(NULL)"
     return f"""struct(
         {level} AS match_level, {place} AS matched_place,
         {x} AS longitude, {y} AS latitude, {confidence} AS confidence)"""

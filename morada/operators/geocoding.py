@@ -1,24 +1,30 @@
 """Coordinates for addresses, from a gazetteer of stored geocoder answers."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 
-from morada.functions.addresses import address_key
+from morada.functions.addresses import address_key, address_parts, address_pieces
 from morada.functions.geometry import great_circle_m, on_earth
 from morada.functions.sql import derive, derive_once, named
 from morada.operators.address_matching import place_approximately
 from morada.operators.joins import salted_join
 from morada.operators.latest import latest
-from morada.session import concurrently
 from morada.sources.tables import stage
 
+ADDRESS_PARTS = ("town", "neighbourhood", "street")
+
 
 def with_address_key(df: DataFrame) -> DataFrame:
     """Add `address_key`, the comparable form of `endereco`."""
     return derive_once(df, address_key=address_key("endereco"))
 
 
+def with_address_parts(df: DataFrame) -> DataFrame:
+    """Add the `ADDRESS_PARTS` of `endereco` in comparable form. Without a street, its first name stands in for one."""
+    pieces = derive_once(derive_once(df, _key=address_key("endereco")), _pieces=address_pieces("_key"))
+    parts = address_parts("_pieces") | {"street": "get(_pieces, 0)"}
+    return derive_once(pieces, **{name: parts[name] for name in ADDRESS_PARTS}).drop("_key", "_pieces")
+
+
 def known_addresses(gazetteer: DataFrame) -> DataFrame:
     """The newest usable answer for each `address_key`; among equally new ones, the westernmost, then southernmost."""
     usable = with_address_key(gazetteer.where(on_earth())).where("address_key IS NOT NULL")
@@ -52,15 +58,12 @@ def place_held_out(addresses: DataFrame, fold: str, folds: int) -> DataFrame:
     """Place each of the known addresses that `is_tested` by those of the other folds alone, and give its `error_m`.
 
     `fold` is an expression in `address_key` with values from 0 to below `folds`. An unplaced address has no error.
+    Each fold consults its own edition of the gazetteer, so addresses are parsed once and all folds share one plan.
     """
     addresses = stage(derive(addresses, fold=fold))
     tested = addresses.where("is_tested").selectExpr("address_key", "fold", "struct(longitude, latitude) AS own")
-
-    def place(number: int) -> DataFrame:
-        others = addresses.where(f"fold != {number}").select("address_key", "longitude", "latitude")
-        return stage(place_approximately(tested.where(f"fold = {number}"), others))
-
-    placed = reduce(DataFrame.union, concurrently(addresses.sparkSession, (partial(place, n) for n in range(folds))))
+    other_folds = f"array_remove(sequence(0L, {folds - 1}L), bigint(fold))"
+    placed = place_approximately(tested, addresses, "bigint(fold)", other_folds)
     return derive(placed, error_m=great_circle_m("longitude", "latitude", "own.longitude", "own.latitude")).drop("own")
 
 

@@ -148,6 +148,16 @@ def test_batch_table_ignores_replays_and_reads_from_its_last_snapshot(spark, out
     }
 
 
+def test_a_merging_table_counts_each_batch_once_across_snapshots_and_replays(spark, out):
+    schema = "key string, total bigint"
+    stored = BatchTable(spark, out, schema, ["key"], 2, lambda rows: rows.groupBy("key").sum().toDF(*rows.columns))
+    for batch in range(5):
+        for _ in range(2):
+            stored.commit(frame(spark, schema, [("all", 10**batch), (str(batch % 2), 1)]), batch)
+    assert tuples(stored.read()) == [("0", 3), ("1", 2), ("all", 11_111)]
+    assert {Path(file).parent.name[11:] for file in stored.read().inputFiles()} == {"3-snapshot", "4-changes"}
+
+
 def test_funnel_ends_at_the_built_table(spark, data_dir, out):
     built = listings.build_located_listings(spark, data_dir, out)
     funnel = spark.read.parquet(f"{out}/funnel.parquet")
@@ -208,3 +218,16 @@ def test_a_badly_surveyed_house_does_not_move_its_own_answer(spark, tmp_path):
     level, *position, _, error = placed["rua a, 20 - b, c"]
     assert (len(placed), level, position) == (42, "number", pytest.approx([0, 0.02]))
     assert error == pytest.approx(111_195, abs=1) and placed["rua x, 1 - y, zed"] == ("none", None, None, 0, None)
+
+
+def test_an_edition_of_the_gazetteer_lends_no_name_or_position_to_another(spark):
+    known = [("rua azul, 10 - centro, porto", 1.0, 1.0, [0, 2]), ("rua azul, 10 - centro, serra", 2.0, 2.0, [1, 2])]
+    asked = [("rua azul, 10", 0), ("rua azul 10", 1), ("rua azul", 2), ("rua azul, 10 - centro, portto", 1)]
+    addresses = frame(spark, "address_key string, longitude double, latitude double, years array<bigint>", known)
+    placed = place_approximately(frame(spark, "address_key string, year bigint", asked), addresses, "year", "years")
+    assert tuples(placed, "year", "matched_place", "longitude") == [
+        (0, "rua azul, porto", 1.0),
+        (1, None, None),
+        (1, "rua azul, serra", 2.0),
+        (2, None, None),
+    ]
