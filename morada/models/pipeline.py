@@ -9,23 +9,25 @@ from abc import abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 from functools import partial
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasLabelCol, HasOutputCol, HasPredictionCol
+from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasOutputCol, HasPredictionCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from morada.functions.sql import derive, named, quoted
-from morada.models.base import Regressor
+from morada.models.base import Learner, Regressor
 from morada.models.dataset import FOLDS, SPLIT_SEED, repeatable_draw
 from morada.models.features import STRUCTURE, Inputs, Preparation, market_groups
 from morada.models.linear import Linear
 from morada.models.networks import NetworkModels
 from morada.models.neural import Neural, learning_curves, train_networks
+from morada.models.price_levels import LOG_PRICE_PER_M2, SUMS_SCHEMA, PriceLevels
 from morada.models.price_model import REGRESSOR_TYPES
 from morada.models.scorers import Scorer, as_scorer
+from morada.models.trees import Boosting, Forest
 from morada.models.tuning import RIDGE_ALPHAS, search_ridge
 from morada.models.vectors import COMPACT, sparse_vector, with_features
 from morada.session import materialize, output_folder
@@ -84,6 +86,50 @@ class _Reader(DefaultParamsReader):
         return super().load(path).load_tables(self.sparkSession, f"{path}/data", **contents)
 
 
+class _LevelParams(HasInputCols):
+    keyCol = _param("keyCol", TypeConverters.toString, "a text that tells the listings of a market apart")
+    numFolds = _param("numFolds", TypeConverters.toInt, "how many folds to draw")
+    smoothing = _param("smoothing", TypeConverters.toFloat, "as how many listings the surrounding level counts")
+
+    def _levels(self) -> PriceLevels:
+        return PriceLevels(*map(self.getOrDefault, ("inputCols", "keyCol", "numFolds", "smoothing")))
+
+
+class PriceLevelEncoder(Estimator, _LevelParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns the `PriceLevels` of `inputCols`, the widest first, so that trees and networks can use many categories."""
+
+    target = _param("target", TypeConverters.toString, "the expression whose mean makes a level")
+
+    def __init__(self, **params: object) -> None:
+        super().__init__()
+        self._setDefault(keyCol=PriceLevels.key, numFolds=PriceLevels.folds, smoothing=PriceLevels.smoothing)
+        self._setDefault(target=LOG_PRICE_PER_M2)._set(**params)
+
+    def _fit(self, dataset: DataFrame) -> "PriceLevelModel":
+        return self._copyValues(PriceLevelModel(self._levels().sum_up(dataset, self.getOrDefault("target"))))
+
+
+class PriceLevelModel(_Fitted, _LevelParams):
+    """Adds `<column>_level` for each of its `inputCols`, to be named among the numbers of an `InputPreparer`."""
+
+    def __init__(self, sums: DataFrame | None = None) -> None:
+        super().__init__()
+        self.sums = sums
+
+    def save_tables(self, spark: SparkSession, folder: str) -> dict:
+        """Write the sums of all categories."""
+        write_table(self.sums, folder, "sums")
+        return {}
+
+    def load_tables(self, spark: SparkSession, folder: str) -> Self:
+        """Read the sums of all categories."""
+        self.sums = spark.read.schema(SUMS_SCHEMA).parquet(table_path(folder, "sums"))
+        return self
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self._levels().encode(dataset, self.sums)
+
+
 class InputPreparer(Estimator, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Learns each market's scaling and categories. The default inputs are a property's own attributes."""
 
@@ -184,8 +230,8 @@ class RidgeSearch(_PriceEstimator):
         "a Scorer, its name, or an aggregate loss of preco (the label) and prediction",
     )
     foldCol = _param("foldCol", TypeConverters.toString, "the rows' folds; if empty, they are drawn by keyCol")
-    numFolds = _param("numFolds", TypeConverters.toInt, "how many folds to draw")
-    keyCol = _param("keyCol", TypeConverters.toString, "a text that tells the listings of a market apart")
+    numFolds = _LevelParams.numFolds
+    keyCol = _LevelParams.keyCol
 
     def _defaults(self) -> dict:
         folds = {"foldCol": "", "numFolds": FOLDS, "keyCol": "url"}
@@ -203,9 +249,57 @@ class RidgeSearch(_PriceEstimator):
         return search.winners["ridge"], search.ranking
 
 
-class NetworkRegressor(_PriceEstimator):
+class _SeededEstimator(_PriceEstimator):
+    """A `LEARNER` whose settings are Params. It orders the rows by a key, so that a seed always gives the same model."""
+
+    LEARNER: ClassVar[type[Learner]]
+    keyCol = _LevelParams.keyCol
+
+    @classmethod
+    def like(cls, learner: Learner) -> Self:
+        """The stage with the settings of a learner."""
+        return cls(**_as_params(learner))
+
+    def _defaults(self) -> dict:
+        return _as_params(self.LEARNER()) | {"keyCol": "url"}
+
+    def _own_columns(self) -> dict[str, str]:
+        return {"url": quoted(self.getOrDefault("keyCol"))}
+
+    def _learner(self) -> Learner:
+        return self.LEARNER(**{each.name: self.getOrDefault(_camel_case(each.name)) for each in fields(self.LEARNER)})
+
+
+class _TreeEstimator(_SeededEstimator):
+    trees = _param("trees", TypeConverters.toInt, "the number of trees")
+    maxDepth = _param("maxDepth", TypeConverters.toInt, "the most splits on the way to a leaf")
+    minLeafRows = _param("minLeafRows", TypeConverters.toInt, "the fewest rows in a leaf")
+    maxBins = _param("maxBins", TypeConverters.toInt, "into how many ranges an input is cut")
+    seed = _param("seed", TypeConverters.toInt, "the seed of the samples of rows and inputs")
+
+    def _fit_markets(self, rows: DataFrame) -> tuple[Regressor, None]:
+        return self._learner().fit(rows), None
+
+
+class ForestRegressor(_TreeEstimator):
+    """The random forest of `Forest`."""
+
+    LEARNER = Forest
+    inputShare = _param("inputShare", TypeConverters.toFloat, "the share of the inputs that a split chooses among")
+
+
+class BoostingRegressor(_TreeEstimator):
+    """The boosted trees of `Boosting`."""
+
+    LEARNER = Boosting
+    learningRate = _param("learningRate", TypeConverters.toFloat, "how much each tree after the first counts")
+    rowShare = _param("rowShare", TypeConverters.toFloat, "the share of the rows that a tree is grown on")
+
+
+class NetworkRegressor(_SeededEstimator):
     """The dense network of `Neural`. The model's `report` is the learning curve."""
 
+    LEARNER = Neural
     lr = _param("lr", TypeConverters.toFloat, "the learning rate before it decays")
     hiddenLayers = _param("hiddenLayers", TypeConverters.toInt, "the number of hidden layers")
     neurons = _param("neurons", TypeConverters.toInt, "the units of each hidden layer")
@@ -216,21 +310,9 @@ class NetworkRegressor(_PriceEstimator):
     epochs = _param("epochs", TypeConverters.toInt, "the passes over the rows")
     batchSize = _param("batchSize", TypeConverters.toInt, "the rows of one step")
     seed = _param("seed", TypeConverters.toInt, "the seed of the first weights, the order of the rows and the dropout")
-    keyCol = RidgeSearch.keyCol
-
-    @classmethod
-    def like(cls, learner: Neural) -> Self:
-        """The stage with the settings of a learner."""
-        return cls(**_as_params(learner))
-
-    def _defaults(self) -> dict:
-        return _as_params(Neural()) | {"keyCol": "url"}
-
-    def _own_columns(self) -> dict[str, str]:
-        return {"url": quoted(self.getOrDefault("keyCol"))}
 
     def _fit_markets(self, rows: DataFrame) -> tuple[Regressor, DataFrame]:
-        learner = Neural(**{each.name: self.getOrDefault(_camel_case(each.name)) for each in fields(Neural)})
+        learner = self._learner()
         trained = train_networks(rows, [learner])[learner]
         networks = NetworkModels({market: fit.network for market, fit in trained.items()})
         return networks, learning_curves(rows.sparkSession, learner, trained)
@@ -271,7 +353,7 @@ class PriceRegressionModel(_Fitted, HasPredictionCol):
         return self.in_groups(price)
 
 
-def _as_params(learner: Neural) -> dict:
+def _as_params(learner: Learner) -> dict:
     return {_camel_case(name): value for name, value in asdict(learner).items()}
 
 

@@ -1,11 +1,12 @@
 """Questions that take several models, look inside one, or judge asking prices."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import cache, partial, reduce
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from morada.functions.sql import derive, named
+from morada.functions.sql import derive, literal, named
 from morada.models.base import Learner
 from morada.models.dataset import Dataset, assign_split
 from morada.models.embedding import Embedding
@@ -14,14 +15,25 @@ from morada.models.explanation import contributions, shuffle_importance
 from morada.models.features import LOCATION, STRUCTURE, Inputs, add_log_distances
 from morada.models.least_squares import Problem, Sums
 from morada.models.linear import Linear, apply_lines
+from morada.models.pipeline import (
+    BoostingRegressor,
+    ForestRegressor,
+    InputPreparer,
+    NetworkRegressor,
+    PriceLevelEncoder,
+    RidgeRegressor,
+    save_pipeline,
+)
+from morada.models.price_levels import PriceLevels, level_of
 from morada.models.price_model import MODEL_FAMILIES, save_models
 from morada.models.tuning import refit_winners
 from morada.models.vectors import COMPACT
 from morada.operators.comparables import ALIKE, add_comparables
 from morada.operators.enrichment import add_location_features
+from morada.operators.geocoding import ADDRESS_PARTS, with_address_parts
 from morada.operators.joins import join_summary
 from morada.plans.stages import enriched_dataset, modelling_rows, screen_records, structure_dataset
-from morada.session import output_folder
+from morada.session import concurrently, materialize, output_folder
 from morada.sources.tables import gather, input_stamp, read_table, resume_table, stage, write_table
 
 _VECTOR = ("features", *COMPACT)
@@ -110,6 +122,44 @@ def location_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(predictions, ["transacao", "feature_set"], "test_rows").drop("mape")
 
 
+def address_price_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, smoothing: float = PriceLevels.smoothing
+) -> DataFrame:
+    """Fit models that price a listing by its attributes and written address, with no geocoder and no map layer.
+
+    Town, neighbourhood and street enter as their `PriceLevels`. Returns each family's scores on the held-out
+    listings, beside those of `ridge_without_address`. Writes the `predictions`, and saves each model below
+    `pipelines/`, where it prices any listings that have been through `with_address_parts`.
+    """
+    out, columns = output_folder(spark, out_dir), ["listing_id", "transacao", "preco"]
+    rows = with_address_parts(modelling_rows(spark, data_dir, [*STRUCTURE.columns, "endereco"]))
+    rows = stage(rows.select(*columns, "url", "split", *STRUCTURE.columns, *ADDRESS_PARTS))
+
+    def prepare(*stages: Estimator) -> tuple[PipelineModel, DataFrame]:
+        fitted = Pipeline(stages=list(stages)).fit(rows.where("split = 'train'"))
+        return fitted, materialize(fitted.transform(rows).select(*columns, "url", "split", *COMPACT))
+
+    def price(name: str, regressor: Estimator, preparation: PipelineModel, prepared: DataFrame) -> DataFrame:
+        model = regressor.fit(prepared.where("split = 'train'"))
+        save_pipeline(spark, PipelineModel([*preparation.stages, model]), f"{out}/pipelines/{name}")
+        priced = model.transform(prepared.where("split = 'test'"))
+        return priced.selectExpr(*columns, f"{literal(name)} AS model", "prediction")
+
+    located = prepare(
+        PriceLevelEncoder(inputCols=ADDRESS_PARTS, smoothing=smoothing),
+        InputPreparer(numericCols=[*STRUCTURE.numeric, *map(level_of, ADDRESS_PARTS)]),
+    )
+    models = [
+        ("forest", ForestRegressor(), *located),
+        ("boosted", BoostingRegressor(), *located),
+        ("network", NetworkRegressor(), *located),
+        ("ridge", RidgeRegressor(), *located),
+        ("ridge_without_address", RidgeRegressor(), *prepare(InputPreparer())),
+    ]
+    priced = reduce(DataFrame.union, concurrently(spark, (partial(price, *model) for model in models)))
+    return score(write_table(priced, out, "predictions"), ["transacao", "model"], "test_rows")
+
+
 def embedding_price_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings: float
 ) -> DataFrame:
