@@ -9,6 +9,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 LABELS = "doc_id bigint, quality int, toxic int"
 BENCHMARK = "item_id bigint, text string"
 CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
+REVIEWED_FINDINGS = "before string, candidate string, after string, is_secret boolean"
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -38,6 +39,11 @@ def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CONVERSATIONS).parquet(table_path(data_dir, "conversations"))
 
 
+def read_reviewed_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strings in their context, and whether each turned out to be a secret."""
+    return spark.read.schema(REVIEWED_FINDINGS).parquet(table_path(data_dir, "reviewed_findings"))
+
+
 def keyed(docs: DataFrame, *expressions: str) -> DataFrame:
     """The key of each row and the given expressions. Other columns are left behind, so their names cannot clash."""
     key = f"coalesce(doc_id, {literal(NO_ID)}) AS doc_rank", "xxhash64(text) AS doc_version"

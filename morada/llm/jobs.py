@@ -1,22 +1,30 @@
-"""Each corpus operator applied to the whole `documents` table with its production settings."""
+"""Each corpus operator applied to the whole of its table with its production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from morada.llm import mixing
-from morada.llm.corpus import read_benchmark, read_documents, read_labels
+from morada.llm.conversations import repair_conversations, repair_report, repaired_turns
+from morada.llm.corpus import read_benchmark, read_conversations, read_documents, read_labels, read_reviewed_findings
 from morada.llm.exact_dedup import find_exact_duplicates
 from morada.llm.line_dedup import remove_shared_blocks
 from morada.llm.near_dedup import find_near_duplicates
 from morada.llm.pieces import encode_pieces
 from morada.llm.quality import judge_quality
 from morada.llm.search import search
-from morada.llm.sharding import assign_shards, write_shards
+from morada.llm.secret_scan import fit_secret_model, scan_secrets
+from morada.llm.shard_files import write_shards
+from morada.llm.sharding import assign_shards
 from morada.llm.substring_dedup import WINDOW_WORDS, remove_repeated_units
+from morada.llm.token_counts import count_tokens, list_token_files
 from morada.llm.toxicity import fit_toxicity, score_toxicity
+from morada.llm.turn_order import Costs
 from morada.operators.partitioning import use_all_cores
-from morada.sources.tables import table_path
+from morada.session import output_folder
+from morada.sources.tables import stage, write_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
+# The id that ends a document in the common byte-level vocabulary of 50,257 tokens.
+END_OF_TEXT = 50256
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
@@ -39,6 +47,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("doc_id", *counts, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules")
 
 
+def secret_findings(spark: SparkSession, data_dir: str, min_recall: float = 0.98) -> DataFrame:
+    """List the credentials in all texts, by fixed patterns and a network trained on the table `reviewed_findings`."""
+    model = fit_secret_model(read_reviewed_findings(spark, data_dir), min_recall)
+    if model is None:
+        raise ValueError("reviewed_findings has too few secrets or too few harmless strings to learn from")
+    return scan_secrets(use_all_cores(read_documents(spark, data_dir)), model).selectExpr("doc_id", "inline(findings)")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text for toxicity. The labels of a fifth of the ids are held out, to judge the scores by."""
     docs = use_all_cores(read_documents(spark, data_dir))
@@ -61,6 +77,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return find_exact_duplicates(read_documents(spark, data_dir), out_dir)
 
 
+def token_counts(spark: SparkSession, data_dir: str, separator: int = END_OF_TEXT, dtype: str = "<u2") -> DataFrame:
+    """Find and size the documents of the flat token files `*.bin` in and below the folder `tokens`."""
+    return count_tokens(list_token_files(spark, f"{data_dir}/tokens"), separator, dtype)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles are at least 75% alike, and keep the first of each group."""
     grouped = find_near_duplicates(use_all_cores(read_documents(spark, data_dir)))
@@ -72,15 +93,26 @@ def benchmark_matches(spark: SparkSession, data_dir: str, top: int = 20) -> Data
     return search(use_all_cores(read_documents(spark, data_dir)), read_benchmark(spark, data_dir), top)
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str, out_dir: str | None = None, **costs: int) -> DataFrame:
+    """Make the turns of all `conversations` alternate, write them as `repaired_turns`, and report each one's edits.
+
+    Any of the `Costs` can be set: `rerole`, `delete`, `insert` and `truncated`.
+    """
+    repaired = stage(repair_conversations(read_conversations(spark, data_dir), Costs(**costs)))
+    write_table(repaired_turns(repaired), output_folder(spark, out_dir), "repaired_turns")
+    return repair_report(repaired)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = 8) -> DataFrame:
-    """Put the documents into shards of nearly equal bytes, equal texts together. `out_dir` gets them as `shards`.
+    """Put the documents into shards of nearly equal bytes, equal texts together. `out_dir` gets them below `shards/`.
 
     The `law` of the balance is always bytes. Another number of shards deals all anew, so there is no `grown_shard`.
     """
     docs = read_documents(spark, data_dir)
     assigned = assign_shards(docs, shards)
     if out_dir:
-        write_shards(docs, assigned, table_path(out_dir, "shards"))
+        assigned = stage(assigned)
+        write_shards(docs, assigned, f"{output_folder(spark, out_dir)}/shards")
     return assigned.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )

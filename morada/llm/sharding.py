@@ -21,13 +21,15 @@ from morada.llm.corpus import KEY, keyed
 from morada.operators.joins import attach, attach_counted
 from morada.operators.partitioning import spread_evenly
 from morada.operators.sequences import OrderedGroups
-from morada.sources.tables import stage, write_parquet
+from morada.sources.tables import stage
 
 GROUPS_PER_TASK = 16_384
 BUNDLES_PER_BLOCK = 8
 MIN_BUNDLES_PER_SHARD = 32
 MAX_SHARDS = 16_384
 
+MEASURES = "coalesce(octet_length(text), 0) + 1L AS size", "crc32(coalesce(text, '')) AS text_crc32"
+
 
 def assign_shards(docs: DataFrame, shards: int, group_by: str = "coalesce(text, '')") -> DataFrame:
     """Give each row its key, `doc_id`, `size`, `text_crc32`, `shard` and `slot`.
@@ -43,21 +45,13 @@ def assign_shards(docs: DataFrame, shards: int, group_by: str = "coalesce(text,
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards lies between 1 and {MAX_SHARDS}")
-    measured = "coalesce(octet_length(text), 0) + 1L AS size", "crc32(coalesce(text, '')) AS text_crc32"
-    rows = stage(keyed(docs, "doc_id", *measured, f"xxhash64({group_by}) AS item"))
+    rows = stage(keyed(docs, "doc_id", *MEASURES, f"xxhash64({group_by}) AS item"))
     groups = stage(rows.groupBy("item").agg(*named(size="sum(size)", members="count(*)")))
     placed = attach_counted(rows, _shards_of(groups, shards), ["item"], KEY, "members")
     slotted = OrderedGroups.of(placed.drop("members"), ["shard"], [*KEY, "item"]).with_position("slot")
     return slotted.rows().select(*KEY, "doc_id", "size", "text_crc32", "shard", "slot")
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write `slot`, `doc_id` and `text` into a Parquet folder `shard=<n>` each, whose files follow in slot order."""
-    texts = assigned.join(keyed(docs, "text").dropDuplicates(list(KEY)), list(KEY))
-    ordered = texts.select("shard", "slot", "doc_id", "text").repartitionByRange("shard", "slot")
-    write_parquet(ordered.sortWithinPartitions("shard", "slot"), path, ["shard"])
-
-
 def largest_differencing(sizes: Sequence[int], parts: int) -> list[int]:
     """The part, from 0 for the heaviest, that each of one or more sizes goes to.
 

@@ -1,12 +1,13 @@
 """Conversation repair. All chat turns here are made up for the tests."""
 
+import hashlib
 import random
 import re
 from itertools import product
 
 import pytest
 
-from morada.llm import conversations
+from morada.llm import conversations, jobs
 from morada.llm.conversations import repair_conversations, repair_report, repaired_turns
 from morada.llm.corpus import CONVERSATIONS, read_conversations
 from morada.llm.turn_order import START, Costs, cheapest_path, closing_step, turn_steps
@@ -118,3 +119,16 @@ def test_an_empty_table_and_free_insertions(spark):
 def test_stored_conversations(spark, corpus_dir):
     rows = [tuple(row.values()) for row in stored(corpus_dir, "conversations")]
     assert reported(repair_conversations(read_conversations(spark, corpus_dir))) == plain_repair.report(rows)
+
+
+def test_the_job_writes_turns_that_alternate_and_have_the_reported_digests(spark, tmp_path, out):
+    draw = random.Random(2)
+    rows = [row for conv_id in range(60) for row in muddled(conv_id, draw.randint(1, 9), draw)]
+    chats(spark, rows).write.parquet(f"{tmp_path}/conversations.parquet")
+    report = {row[0]: row[1:] for row in tuples(jobs.repaired_conversations(spark, str(tmp_path), out))}
+    assert report == plain_repair.report(rows)
+    written = tuples(spark.read.parquet(f"{out}/repaired_turns.parquet"))
+    for conv_id, (*_, digest) in report.items():
+        turns = [turn[2:4] for turn in written if turn[0] == conv_id]
+        assert re.fullmatch("(s?(ua)+)?", "".join(role[0] for role, _ in turns))
+        assert hashlib.sha256("\n".join(map(":".join, turns)).encode()).hexdigest() == digest

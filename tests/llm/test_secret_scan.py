@@ -6,6 +6,7 @@ import string
 import numpy as np
 import pytest
 
+from morada.llm import jobs
 from morada.llm.char_cnn import CharNetwork, windows_of
 from morada.llm.secret_scan import fit_secret_model, pattern_findings, scan_secrets
 from tests.llm.support import by_id, documents, prose
@@ -96,3 +97,15 @@ def test_without_findings_or_documents(spark):
     assert fit_secret_model(frame(spark, FINDINGS, [])) is None
     assert scan_secrets(documents(spark, []), None).count() == 0
     assert len(by_id(scan_secrets(documents(spark, [(1, "f" * 16)]), None))[1]["findings"]) == 1
+
+
+def test_the_job_finds_a_key_outside_the_patterns_and_refuses_to_run_without_a_network(spark, tmp_path):
+    before, key, after, _ = reviewed(9000)
+    texts, findings = [(1, before + key + after), (2, prose(1, 40)), (3, None)], f"{tmp_path}/reviewed_findings.parquet"
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, FINDINGS, [reviewed(0)]).write.parquet(findings)
+    with pytest.raises(ValueError, match="too few"):
+        jobs.secret_findings(spark, str(tmp_path))
+    frame(spark, FINDINGS, map(reviewed, range(1, 1800))).write.parquet(findings, "append")
+    found = jobs.secret_findings(spark, str(tmp_path)).drop("probability")
+    assert tuples(found) == [(1, "learned", len(before), len(before + key))]

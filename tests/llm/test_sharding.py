@@ -1,6 +1,7 @@
 """Sharding by largest differencing."""
 
 import random
+import shutil
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -9,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from morada.llm import jobs, sharding
+from morada.llm.shard_files import current_shards, read_shards, verify_shards, write_shards
 from morada.llm.sharding import assign_shards, largest_differencing
 from morada.operators import joins
+from morada.sources.tables import stage, write_parquet
 from tests.llm.support import documents, prose, rows_of, stored
 from tests.support import tuples
 
@@ -96,7 +99,38 @@ def test_job_balances_bytes_and_writes_each_shard_in_slot_order(spark, data_dir,
     loads = checked_loads(rows, texts)
     assert len(rows) == len(texts) and len(loads) == 8 and loads[-1] - loads[0] < 20
     for shard in range(8):
-        files = sorted(Path(out, "shards.parquet", f"shard={shard}").glob("part-*"))
+        files = sorted(Path(current_shards(spark, f"{out}/shards"), "shards.parquet", f"shard={shard}").glob("part-*"))
         written = [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
         own = sorted((row["slot"], row["doc_id"]) for row in rows if row["shard"] == shard)
         assert written == [(slot, doc_id, texts[doc_id]) for slot, doc_id in own]
+
+
+def test_the_manifest_exposes_damage_and_a_bad_write_leaves_the_last_version(spark, out, tmp_path):
+    rows = [(None, "é"), (100, "é"), (100, "é"), (101, None), (102, ""), *((n, prose(n, 5)) for n in range(40))]
+    docs = documents(spark, rows)
+    assigned = stage(assign_shards(docs, 5))
+    version = write_shards(docs, assigned, out)
+    written = read_shards(spark, version)
+    assert Counter(tuples(written, "doc_id", "text")) == Counter(rows)
+
+    # Made-up damage: shard 0 is lost, 1 doubled, 2 reordered, and 3 has other letters of the same length.
+    spoilt = written.where("shard > 0").union(written.where("shard = 1")).selectExpr(
+        "shard",
+        "if(shard = 2 AND slot < 2, 1 - slot, slot) AS slot",
+        "doc_id",
+        "if(shard = 3, reverse(text), text) AS text",
+    )
+    write_parquet(spoilt, f"{tmp_path}/copy/shards.parquet", ["shard"])
+    shutil.copytree(Path(version, "manifest.parquet"), tmp_path / "copy" / "manifest.parquet")
+    assert tuples(verify_shards(spark, f"{tmp_path}/copy"), "shard", "intact") == [(n, n == 4) for n in range(5)]
+
+    with pytest.raises(ValueError, match="1 shards in"):
+        write_shards(documents(spark, [*rows[:-1], (39, "edited since")]), assigned, out)
+    assert current_shards(spark, out) == version
+
+
+def test_shards_of_an_empty_table_and_of_an_unused_folder(spark, out):
+    with pytest.raises(FileNotFoundError):
+        current_shards(spark, out)
+    docs = documents(spark, [])
+    assert read_shards(spark, write_shards(docs, assign_shards(docs, 8), out)).count() == 0

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from morada.llm import jobs
 from morada.llm.token_counts import count_tokens, list_token_files
 from tests.support import frame, tuples
 
@@ -40,3 +41,10 @@ def test_no_files_and_an_impossible_separator(spark, tmp_path):
     assert count_tokens(files, 0).count() == 0
     with pytest.raises(ValueError, match="must fit"):
         count_tokens(files, 70_000)
+
+
+def test_the_job_scans_the_folder_of_tokens(spark, tmp_path):
+    (folder := tmp_path / "tokens" / "day=1").mkdir(parents=True)
+    tokens = [4, 5, jobs.END_OF_TEXT, jobs.END_OF_TEXT, 6]
+    np.array(tokens, "<u2").tofile(folder / "a.bin")
+    assert tuples(jobs.token_counts(spark, str(tmp_path)).drop("path")) == read_through(tokens, jobs.END_OF_TEXT)
