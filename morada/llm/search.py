@@ -132,22 +132,35 @@ class _Block:
 
 
 class _Leaders:
-    """The best documents so far for each item of a block."""
+    """The best documents so far for each item of a block.
+
+    A document has to beat the item's last place, by its id if the scores are equal, so a crowd of copies is
+    turned away at once. Those that do wait until they are as many as the places, and are then sorted in together.
+    """
 
     def __init__(self, items: int, top: int) -> None:
-        self.top, self.needed, self.hits = top, np.ones(items, np.int64), np.empty((3, 0), np.int64)
+        self.top, self.hits, self.waiting = top, [np.empty((3, 0), np.int64)], 0
+        self.last_score, self.last_document = np.ones(items, np.int64), np.full(items, NO_ID)
 
     def offer(self, scores: np.ndarray, documents: np.ndarray) -> None:
         """Take in a score for each item and each of some documents."""
-        items, columns = np.nonzero(scores >= self.needed[:, None])
-        if not len(items):
-            return
-        hits = np.hstack([self.hits, [items, documents[columns], scores[items, columns]]])
+        items, columns = np.nonzero(scores >= self.last_score[:, None] + (documents > self.last_document[:, None]))
+        if len(items):
+            self.hits.append(np.array([items, documents[columns], scores[items, columns]]))
+            self.waiting += len(items)
+        if self.waiting >= self.top * len(scores):
+            self.settle()
+
+    def settle(self) -> np.ndarray:
+        """Keep only each item's best, and return their items, documents and scores."""
+        hits = np.hstack(self.hits)
         hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
         positions = np.arange(hits.shape[1])
         places = positions - np.maximum.accumulate(positions * run_starts(hits[0]))
-        full, _, lowest = hits[:, places == self.top - 1]
-        self.needed[full], self.hits = lowest, hits[:, places < self.top]
+        full, documents, scores = hits[:, places == self.top - 1]
+        self.last_score[full], self.last_document[full] = scores, documents
+        self.hits, self.waiting = [hits[:, places < self.top]], 0
+        return self.hits[0]
 
 
 def _item_terms(items: DataFrame) -> DataFrame:
@@ -206,7 +219,7 @@ def _best_of_each_task(counted: DataFrame, block: _Block, top: int, scoring: Bm2
             damping = scoring.damping(piece["length"].to_pylist(), *corpus_size)
             shares = scoring.saturation(piece["counts"].flatten().to_numpy()[known], damping[owners])
             leaders.offer(asked.scores(terms[known], owners, shares, len(piece)), piece["document"].to_numpy())
-        items, documents, scores = leaders.hits
+        items, documents, scores = leaders.settle()
         yield pa.record_batch({"item": asked.items[items], "document": documents, "score": scores})
 
     return counted.mapInArrow(run, _HITS)

@@ -53,6 +53,23 @@ def test_the_graph_gives_every_sum_with_no_more_additions(members):
     assert graph.additions <= uses.sum() - len(members)
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.tuples(st.integers(-3, 9), st.integers(0, 3), st.integers(0, 1))), st.integers(1, 4), st.integers(1, 5))
+def test_the_leaders_are_the_best_in_any_order_of_ties_and_repeats(offers, top, at_once):
+    leaders, columns = search._Leaders(2, top), np.array(offers, np.int64).reshape(-1, 3).T
+    for first in range(0, len(offers), at_once):
+        leaders.offer(columns[1:, first : first + at_once], columns[0, first : first + at_once])
+    best = [sorted((-offer[1 + item], offer[0]) for offer in offers if offer[1 + item])[:top] for item in (0, 1)]
+    assert leaders.settle().T.tolist() == [[item, doc_id, -score] for item in (0, 1) for score, doc_id in best[item]]
+
+
+def test_copies_that_tie_with_the_last_place_are_not_kept():
+    leaders = search._Leaders(3, 20)
+    for documents in (np.arange(20), np.arange(20, 30)):
+        leaders.offer(np.full((3, len(documents)), 7), documents)
+    assert leaders.waiting == 0 and np.hstack(leaders.hits).shape == (3, 60)
+
+
 def test_nested_term_sets_are_added_up_once():
     uses = np.tril(np.ones((64, 64), bool))
     graph = SharedSums.mine(*np.nonzero(uses))
