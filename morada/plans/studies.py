@@ -1,7 +1,7 @@
 """Questions that take several models, look inside one, or judge asking prices."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache, partial, reduce
+from functools import cache, reduce
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ from morada.operators.enrichment import add_location_features
 from morada.operators.geocoding import ADDRESS_PARTS, with_address_parts
 from morada.operators.joins import join_summary
 from morada.plans.stages import enriched_dataset, modelling_rows, screen_records, structure_dataset
-from morada.session import concurrently, materialize, output_folder
+from morada.session import materialize, output_folder
 from morada.sources.tables import gather, input_stamp, read_table, resume_table, stage, write_table
 
 _VECTOR = ("features", *COMPACT)
@@ -143,7 +143,8 @@ def address_price_models(
         model = regressor.fit(prepared.where("split = 'train'"))
         save_pipeline(spark, PipelineModel([*preparation.stages, model]), f"{out}/pipelines/{name}")
         priced = model.transform(prepared.where("split = 'test'"))
-        return priced.selectExpr(*columns, f"{literal(name)} AS model", "prediction")
+        # Storing the prices lets go of each model before the next is fitted.
+        return stage(priced.selectExpr(*columns, f"{literal(name)} AS model", "prediction"))
 
     located = prepare(
         PriceLevelEncoder(inputCols=ADDRESS_PARTS, smoothing=smoothing),
@@ -156,7 +157,7 @@ def address_price_models(
         ("ridge", RidgeRegressor(), *located),
         ("ridge_without_address", RidgeRegressor(), *prepare(InputPreparer())),
     ]
-    priced = reduce(DataFrame.union, concurrently(spark, (partial(price, *model) for model in models)))
+    priced = reduce(DataFrame.union, (price(*model) for model in models))
     return score(write_table(priced, out, "predictions"), ["transacao", "model"], "test_rows")
 
 
