@@ -52,7 +52,8 @@ def secret_findings(spark: SparkSession, data_dir: str, min_recall: float = 0.98
     model = fit_secret_model(read_reviewed_findings(spark, data_dir), min_recall)
     if model is None:
         raise ValueError("reviewed_findings has too few secrets or too few harmless strings to learn from")
-    return scan_secrets(use_all_cores(read_documents(spark, data_dir)), model).selectExpr("doc_id", "inline(findings)")
+    scanned = scan_secrets(use_all_cores(read_documents(spark, data_dir)), model)
+    return scanned.selectExpr("doc_id", "inline(findings)").drop("lead")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
