@@ -13,6 +13,9 @@ from morada.operators.latest import latest
 from morada.operators.partitioning import use_all_cores
 from morada.session import materialize
 
+# As Python objects, items and their results take several times the room that they do in Arrow.
+PIECE_BYTES = 1 << 20
+
 
 class Outcomes(NamedTuple):
     """What succeeded, and what failed with a message in `erro`."""
@@ -33,17 +36,18 @@ def attempt_each(
 
     Items cross into Python in Arrow batches and do not cross back. Select only the columns that are
     needed beforehand, since Spark cannot prune or filter through this step. Works on streams too.
-    Of the items in a batch that agree on `copy_key`, only one is kept.
+    Of the items in a batch that agree on `copy_key`, only one is kept. A batch is worked through
+    in pieces of `PIECE_BYTES`, and each is answered before the next is unpacked.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def attempt_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = first_of_each(batch, copy_key) if copy_key else batch
-            outcomes = [_attempt(task, *args, item) for item in batch[column].to_pylist()]
-            results, failures = _as_arrays(outcomes, arrow_type)
-            yield batch.append_column("result", results).append_column("failure", failures).drop_columns([column])
+            for piece in _pieces(first_of_each(batch, copy_key) if copy_key else batch):
+                outcomes = [_attempt(task, *args, item) for item in piece[column].to_pylist()]
+                results, failures = _as_arrays(outcomes, arrow_type)
+                yield piece.append_column("result", results).append_column("failure", failures).drop_columns([column])
 
     kept = [field for field in items.schema if field.name != column]
     schema = StructType([*kept, StructField("result", spark_type), StructField("failure", StringType())])
@@ -69,6 +73,15 @@ def map_with_quarantine(
     return Outcomes(outcomes.where("failure IS NULL").drop("failure"), latest(failures, keys, order))
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halve a batch, without copying it, until each part has at most `PIECE_BYTES` or a single row."""
+    if len(batch) > 1 and batch.nbytes > PIECE_BYTES:
+        yield from _pieces(batch[: len(batch) // 2])
+        yield from _pieces(batch[len(batch) // 2 :])
+    else:
+        yield batch
+
+
 def _attempt(function: Callable, *args: object) -> tuple[object, str | None]:
     try:
         return function(*args), None
