@@ -16,7 +16,8 @@ from morada.models.base import MARKETS_PER_GROUP, summarise_markets
 from morada.session import collect_at_most, concurrently, shared_folder, small_table
 from morada.sources.tables import table_path, write_table
 
-_ROWS_PER_TASK = 20_000
+_SMALL_TASK_ROWS, _LARGE_TASK_ROWS = 20_000, 250_000
+_MAX_SMALL_TASKS = 6
 _MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 
 
@@ -112,7 +113,7 @@ class TreeLearner(ABC):
     def _fit_market(self, rows: DataFrame, market: str, size: int, centre: float) -> Ensemble:
         """Spark ML draws its samples by partition and position, so both are made to depend on the rows alone."""
         vectors = _centred(rows, market, centre)
-        arranged = vectors.repartition(math.ceil(size / _ROWS_PER_TASK), "url").sortWithinPartitions("url")
+        arranged = vectors.repartition(_task_count(size), "url").sortWithinPartitions("url")
         estimator = self._estimator().setParams(
             featuresCol="vector",
             labelCol="preco",
@@ -155,6 +156,15 @@ class Boosting(TreeLearner):
         return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate, subsamplingRate=self.row_share)
 
 
+def _task_count(rows: int) -> int:
+    """A few small tasks, which fill up to `_LARGE_TASK_ROWS` before more are added.
+
+    For every level of every tree, each task shuffles its histograms and reports to the driver. That costs the
+    same however few rows it has.
+    """
+    return max(min(math.ceil(rows / _SMALL_TASK_ROWS), _MAX_SMALL_TASKS), math.ceil(rows / _LARGE_TASK_ROWS))
+
+
 def _market_vectors(rows: DataFrame, market: str) -> DataFrame:
     """One market's rows, with their `features` also as the `vector` that Spark ML reads."""
     return rows.where(f"transacao = {literal(market)}").withColumn("vector", array_to_vector("features"))
