@@ -17,6 +17,7 @@ from morada.functions.addresses import address_parts, address_pieces
 from morada.functions.sql import derive, listed, literal, named
 from morada.operators.joins import attach
 from morada.operators.latest import latest
+from morada.operators.partitioning import spread_evenly
 from morada.session import concurrently, materialize
 
 # How far each kind of answer can be trusted. A misspelt street and a distant house number lower it.
@@ -31,6 +32,7 @@ _TOWN = ["edition", "town"]
 _NEIGHBOURHOOD = [*_TOWN, "neighbourhood"]
 _STREET = [*_NEIGHBOURHOOD, "street"]
 _WHOLE_TOWN = "''"
+_SCOPES = f"explode(array_compact(array(neighbourhood, {_WHOLE_TOWN})))"
 # The median, because one answer that a geocoder put on another continent would drag a mean out of town.
 _MIDDLE = "struct(percentile_approx(longitude, 0.5) AS x, percentile_approx(latitude, 0.5) AS y)"
 
@@ -47,9 +49,10 @@ def place_approximately(
     address, and `editions` all that hold a known one.
     """
     parsing = [lambda: _parsed(derive(wanted, edition=edition)), lambda: _known(addresses, editions)]
-    queries, known = concurrently(wanted.sparkSession, parsing)
+    queries, entries = concurrently(wanted.sparkSession, parsing)
+    known = _by_edition(entries)
     queries = _corrected(_corrected(_with_implied_town(queries, known), known, _TOWN), known, _NEIGHBOURHOOD)
-    placed = queries.join(_place_on_streets(queries, known.where("street IS NOT NULL")), "address_key", "left")
+    placed = queries.join(_place_on_streets(queries, entries.where("street IS NOT NULL")), "address_key", "left")
     for level, area in (("neighbourhood", _NEIGHBOURHOOD), ("town", _TOWN)):
         answer = _answer(literal(level), area, "middle.x", "middle.y", literal(CONFIDENCE[level]))
         middles = known.groupBy(*area).agg(*named(middle=_MIDDLE)).selectExpr(*area, f"{answer} AS in_{level}")
@@ -67,7 +70,7 @@ def _known(addresses: DataFrame, editions: str) -> DataFrame:
     """A known address names its town. Of two names, the first is a street if it has a number, or else a neighbourhood."""
     read = derive(_parsed(addresses), it="if(readings[1].street IS NULL, readings[0], readings[1])")
     return read.where("size(pieces) > 1 AND town != pieces[0]").selectExpr(
-        f"explode({editions}) AS edition",
+        f"{editions} AS editions",
         "town",
         "if(neighbourhood = pieces[0] AND it.number IS NOT NULL, NULL, neighbourhood) AS neighbourhood",
         "if(neighbourhood = pieces[0] AND it.number IS NULL, NULL, it.street) AS street",
@@ -77,6 +80,10 @@ def _known(addresses: DataFrame, editions: str) -> DataFrame:
     )
 
 
+def _by_edition(rows: DataFrame) -> DataFrame:
+    return derive(rows, edition="explode(editions)").drop("editions")
+
+
 def _with_implied_town(queries: DataFrame, known: DataFrame) -> DataFrame:
     """A street alone is looked for in the one town that has it, if there is just one."""
     homes = known.groupBy("edition", "street").agg(*named(home="min(town)", other="max(town)")).where("home = other")
@@ -98,46 +105,43 @@ def _alike_names(queries: DataFrame, known: DataFrame, area: list[str]) -> DataF
     Two names one slip apart have a variant in common, if the variants of a name are the name itself and
     the name with any one letter left out. Variants of what follows the first word forgive a slip in that
     word as well. Two letters that changed places count as one slip.
+
+    A name has dozens of variants, so they are made once for all editions, and carry only a hash of the name.
     """
-    *within, name = area
+    _, *within, name = area
     forms = f"array({name}, substr({name}, instr({name}, ' ') + 1))"
     shortened = "transform(sequence(0, length(form)), i -> xxhash64(concat(left(form, i), substr(form, i + 2))))"
     variants = f"explode(array_distinct(flatten(transform({forms}, form -> {shortened}))))"
-    asked = derive(queries.select(*area).distinct(), variant=variants)
-    index = derive(known.groupBy(*area).count(), variant=variants).withColumnRenamed(name, "known")
+    name_hash = f"xxhash64({listed([*within, name])})"
+    asked = materialize(derive(queries.select(*area).dropna().distinct(), asked_hash=name_hash))
+    index = materialize(derive(known.dropna(subset=area).groupBy(*area).count(), known_hash=name_hash))
+
+    def spellings(names: DataFrame, hashed: str) -> DataFrame:
+        spelt = derive(names.select(*within, name, hashed).distinct(), variant=variants)
+        return spelt.selectExpr(f"xxhash64({listed([*within, 'variant'])}) AS variant", hashed)
+
+    met = spellings(asked, "asked_hash").join(spellings(index, "known_hash"), "variant").drop("variant").distinct()
+    pairs = asked.join(met, "asked_hash").join(index.withColumnRenamed(name, "known"), [*area[:-1], "known_hash"])
     swapped = f"{name} != known AND sort_array(split({name}, '')) = sort_array(split(known, ''))"
     likeness = f"1 - (levenshtein({name}, known) - int({swapped})) / greatest(length({name}), length(known))"
-    pairs = asked.join(index, [*within, "variant"]).drop("variant").distinct()
-    return derive(pairs, likeness=likeness).where(f"likeness >= {MIN_LIKENESS}")
+    return derive(pairs.select(*area, "known", "count"), likeness=likeness).where(f"likeness >= {MIN_LIKENESS}")
 
 
-def _place_on_streets(queries: DataFrame, known: DataFrame) -> DataFrame:
+def _place_on_streets(queries: DataFrame, entries: DataFrame) -> DataFrame:
     """The answer `on_street` for every query whose street, or one much like it, is known in its town.
 
     Each such street is tried twice: its part in the query's neighbourhood, and all of it.
     """
-    street_of_town, scopes = [*_TOWN, "street"], f"explode(array_compact(array(neighbourhood, {_WHOLE_TOWN})))"
+    street_of_town = [*_TOWN, "street"]
     read = queries.selectExpr("address_key", *_NEIGHBOURHOOD, "inline(readings)").dropna(subset=street_of_town)
-    asked = attach(read, materialize(_alike_names(read, known, street_of_town)), street_of_town, ["address_key"])
-    asked = materialize(derive(derive(asked, street="known"), neighbourhood=scopes))
-    houses = derive(known, neighbourhood=scopes).groupBy(*_STREET, "number")
-    houses = houses.agg(*named(house="struct(number, avg(longitude) AS x, avg(latitude) AS y)"))
-    # One row per street and number, so a street has at most 100,000 rows however many adverts name it.
-    numbers = houses.unionByName(asked.select(*_STREET, "number"), allowMissingColumns=True)
-    numbers = numbers.groupBy(*_STREET, "number").agg(*named(house="max(house)"))
-    street = f"PARTITION BY {listed(_STREET)}"
-    numbered = "if(number IS NULL, NULL, house)"
-    around = derive(
-        numbers,
-        below=f"last({numbered}, true) OVER ({street} ORDER BY number NULLS FIRST)",
-        above=f"last({numbered}, true) OVER ({street} ORDER BY number DESC NULLS FIRST)",
-        middle_x=f"avg(house.x) OVER ({street})",
-        middle_y=f"avg(house.y) OVER ({street})",
-    )
+    alike = materialize(_alike_names(read, _by_edition(entries), street_of_town))
+    asked = materialize(derive(attach(read, alike, street_of_town, ["address_key"]), street="known").drop("known"))
+    asked = derive(asked, neighbourhood=_SCOPES)
+    around = _houses_around(asked, derive(entries, neighbourhood=_SCOPES))
     slot = [*_STREET, "slot"]
     asked, around = (derive(rows, slot="coalesce(number, -1)") for rows in (asked, around))
     near = derive(
-        attach(asked, materialize(around.drop("number").where("middle_x IS NOT NULL")), slot, ["address_key"]),
+        attach(asked, materialize(around.drop("number")), slot, ["address_key"]),
         gap="least(number - below.number, above.number - number)",
         share="try_divide(number - below.number, above.number - below.number)",
     )
@@ -154,6 +158,32 @@ def _place_on_streets(queries: DataFrame, known: DataFrame) -> DataFrame:
     return best.selectExpr("address_key", f"{_answer(level, _STREET, x, y, confidence)} AS on_street")
 
 
+def _houses_around(asked: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each asked number of a known street: the nearest known houses `below` and `above`, and the street's middle.
+
+    A street is sent to its task once, and only there repeated for each edition.
+    """
+    _, *place = _STREET
+    houses = entries.selectExpr(*place, "number", "editions", "longitude AS x", "latitude AS y")
+    houses = derive(houses, xs="bigint(x IS NOT NULL)", ys="bigint(y IS NOT NULL)")
+    wanted = asked.selectExpr(*place, "number", "array(edition) AS editions", "true AS is_asked")
+    totals = named(**{name: f"sum({name})" for name in ("x", "y", "xs", "ys")}, is_asked="bool_or(is_asked)")
+    # Rows are merged by number first, and a street has at most 100,000 numbers however many adverts name it.
+    merged = houses.unionByName(wanted, allowMissingColumns=True).groupBy(*place, "number", "editions").agg(*totals)
+    numbers = _by_edition(spread_evenly(merged, place)).groupBy(*_STREET, "number").agg(*totals)
+    house = "if(xs IS NULL, NULL, struct(number, try_divide(x, xs) AS x, try_divide(y, ys) AS y)) AS house"
+    street = f"PARTITION BY {listed(reversed(_STREET))}"
+    numbered = "if(number IS NULL, NULL, house)"
+    around = derive(
+        numbers.selectExpr(*_STREET, "number", "is_asked", house),
+        below=f"last({numbered}, true) OVER ({street} ORDER BY number NULLS FIRST)",
+        above=f"last({numbered}, true) OVER ({street} ORDER BY number DESC NULLS FIRST)",
+        middle_x=f"avg(house.x) OVER ({street})",
+        middle_y=f"avg(house.y) OVER ({street})",
+    )
+    return around.where("is_asked AND middle_x IS NOT NULL").drop("is_asked", "house")
+
+
 def _answer(level: str, area: list[str], x: str, y: str, confidence: str) -> str:
     names = listed(name for name in reversed(area) if name != "edition")
     place = f"array_join(array_remove(array({names}), {_WHOLE_TOWN}), ', ')" if area else "string(NULL)"
