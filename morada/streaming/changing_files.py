@@ -249,7 +249,7 @@ def _line_so_far(file: pa.NativeFile, stop: int) -> bytes:
 
 def _parquet_rows(file: pa.NativeFile, part: Range, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The same share of the rows as the range is of the bytes. Only the row groups that hold them are read."""
-    table = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+    table = pq.ParquetFile(file, buffer_size=CHUNK_BYTES, pre_buffer=False, coerce_int96_timestamp_unit="us")
     first, stop = (offset * table.metadata.num_rows // part.size for offset in (part.start, part.stop))
     stored = {name.lower(): name for name in table.schema_arrow.names if name.lower() in layout.names}
     folders = dict(folder.split("=", 1) for folder in part.name.split("/")[:-1] if "=" in folder)
@@ -265,11 +265,17 @@ def _parquet_rows(file: pa.NativeFile, part: Range, layout: pa.Schema) -> Iterat
     for group in range(table.num_row_groups):
         row, group_start = group_start, group_start + table.metadata.row_group(group).num_rows
         if group_start > first and row < stop:
-            for batch in table.iter_batches(ROWS_AT_ONCE, [group], list(stored.values()), use_threads=False):
+            at_once = _rows_at_once(table.metadata.row_group(group))
+            for batch in table.iter_batches(at_once, [group], list(stored.values()), use_threads=False):
                 if len(rows := batch[max(first - row, 0) : stop - row]):
                     yield pa.record_batch([column(rows, field) for field in layout], schema=layout)
                 if (row := row + len(batch)) >= stop:
                     break
 
 
+def _rows_at_once(group: pq.RowGroupMetaData) -> int:
+    """As many rows as fill about `CHUNK_BYTES`, so that wide rows, such as whole pages, come a few at a time."""
+    return min(max(CHUNK_BYTES * group.num_rows // max(group.total_byte_size, 1), 1), ROWS_AT_ONCE)
+
+
 _DECODERS = {"lines": _lines, "parquet": _parquet_rows}

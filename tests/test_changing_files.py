@@ -121,6 +121,15 @@ def test_row_ranges_cover_parquet_files_once_and_folders_name_missing_columns(tm
     assert sorted((row for batch in batches for row in batch), key=str) == sorted(expected, key=str)
 
 
+def test_wide_rows_are_read_a_few_at_a_time(tmp_path):
+    follower, texts = Follower(tmp_path, ("linha",), format="parquet"), [str(n).ljust(20_000) for n in range(600)]
+    pq.write_table(pa.table({"linha": texts}), follower.root / "part", compression="zstd")
+    tasks = follower.reader.partitions(follower.offset, follower.reader.latestOffset())
+    batches = [batch for task in tasks for batch in follower.reader.read(task)]
+    assert pa.Table.from_batches(batches)["linha"].to_pylist() == texts
+    assert max(batch.nbytes for batch in batches) <= changing_files.CHUNK_BYTES
+
+
 @pytest.mark.parametrize("only_spark_opens_it", [False, True])
 def test_partition_folders_with_equal_file_names(spark, tmp_path, out, monkeypatch, only_spark_opens_it):
     monkeypatch.setattr(inputs, "can_open", lambda path: not only_spark_opens_it)
