@@ -70,10 +70,13 @@ def backward(
     activate, slope_at = ACTIVATIONS[activation]
     signals, slopes = [inputs], []
     for depth, (kernel, bias) in enumerate(layers[:-1]):
-        signal = activate(signals[-1] @ kernel + bias)
-        slope = slope_at(signal)
+        signal = signals[-1] @ kernel
+        signal += bias
+        signal = activate(signal)
+        slope = slope_at(signal).astype(signal.dtype, copy=False)
         if depth and len(dropout_masks):
-            signal, slope = signal * dropout_masks[depth - 1], slope * dropout_masks[depth - 1]
+            signal *= dropout_masks[depth - 1]
+            slope *= dropout_masks[depth - 1]
         signals.append(signal)
         slopes.append(slope)
     kernel, bias = layers[-1]

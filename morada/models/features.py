@@ -135,8 +135,7 @@ class Preparation:
             rows = self._join(derive(rows, _category=f"string({column})"), known, ["transacao", "_category"], "left")
 
         fixed = _array([*self._standardized().values(), *map(_filled, self.inputs.flags)], "DOUBLE")
-        zeros = (f"array_repeat(0, if(_sizes[{i}] > {NARROW_CATEGORIES}, 0, _sizes[{i}]))" for i in inputs)
-        indicators = (f"transform({each}, (zero, at) -> double(at <=> _position_{i}))" for i, each in enumerate(zeros))
+        indicators = (_narrow_indicators(f"_sizes[{i}]", f"_position_{i}") for i in inputs)
         wide = (f"if(_sizes[{i}] > {NARROW_CATEGORIES}, array(_starts[{i}] + _position_{i}), array())" for i in inputs)
         parts = {"narrow": [fixed, *indicators], "wide": [_array([], "INT"), *wide]}
         compact = derive(rows, width="_width", **{name: f"concat({listed(arrays)})" for name, arrays in parts.items()})
@@ -214,6 +213,15 @@ def _count_values(inputs: Inputs, table: DataFrame) -> int:
     return table.coalesce(1).selectExpr(f"coalesce(sum({per_market}), 0)").first()[0]
 
 
+def _narrow_indicators(size: str, position: str) -> str:
+    """Zeros with a 1 at the position, if any. Spark compiles this, whereas it would interpret a lambda per entry."""
+    return f"""CASE
+        WHEN {size} > {NARROW_CATEGORIES} THEN array()
+        WHEN {position} IS NULL THEN array_repeat(0D, {size})
+        ELSE concat(array_repeat(0D, {position}), array(1D), array_repeat(0D, {size} - {position} - 1))
+    END"""
+
+
 def _array(items: list[str], kind: str) -> str:
     return f"CAST(array({listed(items)}) AS ARRAY<{kind}>)"
 
