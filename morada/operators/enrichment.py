@@ -25,14 +25,25 @@ COUNT_COLUMNS = tuple(f"{layer}_1km" for layer in SERVICE_LAYERS)
 LOCATION_COLUMNS = ("bairro_id", "in_favela", *DISTANCE_COLUMNS, *COUNT_COLUMNS)
 
 
-def add_location_features(listings: DataFrame, features: DataFrame, row_id: str = "listing_id") -> DataFrame:
-    """Add the `LOCATION_COLUMNS` to every listing; all of them are null without valid coordinates."""
+def surroundings_of(listings: DataFrame, features: DataFrame) -> DataFrame:
+    """The areas and services of each distinct place of the listings, for `add_location_features`."""
     places = _distinct_places(listings)
     areas, services = concurrently(
         listings.sparkSession,
         [lambda: _areas_of(places, features), lambda: _services_around(places, features, WALKING_RADIUS_M)],
     )
-    surroundings = services.join(areas.select(*PLACE, "bairro_id", "favela_id"), list(PLACE), "full")
+    return services.join(areas.select(*PLACE, "bairro_id", "favela_id"), list(PLACE), "full")
+
+
+def add_location_features(
+    listings: DataFrame, features: DataFrame, row_id: str = "listing_id", surroundings: DataFrame | None = None
+) -> DataFrame:
+    """Add the `LOCATION_COLUMNS` to every listing; all of them are null without valid coordinates.
+
+    Several selections from one table can share its stored `surroundings`, so that the map is searched only once.
+    """
+    if surroundings is None:
+        surroundings = surroundings_of(listings, features)
     enriched = derive(
         salted_join(listings, surroundings, PLACE, [row_id]),
         in_favela=f"CASE WHEN {IS_LOCATED} THEN favela_id IS NOT NULL END",
