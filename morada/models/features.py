street_price_premiums: share each fold's work among all penalties

Symptom: Ten times the listings shuffled 15 times the data, 6.8 MB against 102.6 MB.
Evidence: Street sums and weights were stored per fold and per penalty, 786,120 rows for 42,554 streets. They outgrew the broadcast limit, and every listing was then shuffled once per penalty to meet them (27 MB).
Fix: Sum a street once per fold, keep only the weights that the scored fold needs, and look them up once per listing. Join the final counts on their grouping key, and keep broadcasting the small market and type tables when only the streets are many.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1023 -> 1150 s, shuffle 1.67 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.05 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 436 -> 147 MB; at 6 GB of input CPU 3602 -> 2845 s, shuffle 8.98 -> 6.21 GB, spill 7.55 -> 0.00 GB, read 11.42 -> 7.41 GB, longest task 65 -> 19 s, peak JVM execution memory of a task 1751 -> 638 MB; with hot keys, at 1 GB of input CPU 1372 -> 1176 s, shuffle 1.67 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.05 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 147 MB.

@@ -18,7 +18,7 @@ from morada.functions.sql import derive, listed, literal, literal_array, named
 from morada.models.base import MARKETS_PER_GROUP
 from morada.models.vectors import COMPACT, with_features
 from morada.operators.enrichment import COUNT_COLUMNS, DISTANCE_COLUMNS
-from morada.operators.joins import MAX_BROADCAST_ROWS, salted_join
+from morada.operators.joins import MAX_BROADCAST_ROWS, attach
 from morada.operators.sequences import OrderedGroups
 from morada.session import bounded_groups, concurrently, materialize
 from morada.sources.tables import table_path, write_table
@@ -205,7 +205,8 @@ class Preparation:
         keys = keys or ["transacao"]
         if self.values <= MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(learned), keys, how)
-        return salted_join(rows, learned, keys, [name for name, kind in rows.dtypes if "map<" not in kind], how)
+        # One input with many categories leaves the markets and the other inputs small, so each is counted by itself.
+        return attach(rows, learned, keys, [name for name, kind in rows.dtypes if "map<" not in kind], how)
 
 
 def _count_values(inputs: Inputs, table: DataFrame) -> int:

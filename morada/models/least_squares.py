@@ -100,12 +100,15 @@ class Sums:
         """The folds that have rows, by market."""
         return {market: [fold for own, fold in self.moments if own == market] for market, _ in self.moments}
 
-    def solve(self, problems: Sequence[Problem]) -> Solution:
-        """Fit all lines together. An input that is constant, or a category without rows, gets weight 0."""
+    def solve(self, problems: Sequence[Problem], held_out_only: bool = False) -> Solution:
+        """Fit all lines together. An input that is constant, or a category without rows, gets weight 0.
+
+        With `held_out_only` the fit is the same, but a line keeps only the wide weights that its held-out fold needs.
+        """
         moments = [self._moments_of(problem) for problem in problems]
         wide = {n: each for n, each in enumerate(problems) if each.using_wide and each.market in self.wide_inputs}
         unknowns = self._unknowns(wide, moments) if wide else None
-        eliminated = _summed_products(unknowns, "coupling", "transform(coupling, it -> it / diagonal)") if wide else {}
+        eliminated = _summed_products(unknowns, "coupling") if wide else {}
 
         inverses, narrow = {}, {}
         for line, (problem, own) in enumerate(zip(problems, moments, strict=True)):
@@ -120,10 +123,12 @@ class Sums:
         unexplained = f"element_at(coupling, -1) - {dot('coupling', 'vector')}"
         unknowns = _updated(unknowns, vector=narrow, weight=f"({unexplained}) / diagonal")
         if self.meetings is not None:
-            meetings = _for_each_line(self.meetings, self._described(wide, moments)).groupBy(*_UNKNOWN, "other")
+            meetings = _for_each_line(self.meetings, self._described(wide, moments)).where("NOT is_held_out")
+            meetings = meetings.groupBy(*_UNKNOWN, "other")
             enough = {line: TOLERANCE**2 * moments[line].scatter[-1, -1] for line in eliminated}
             unknowns = _iterate(unknowns, stage(meetings.agg(*named(count="sum(count)"))), inverses, narrow, enough)
-        weights = WideWeights(stage(unknowns.select(*_UNKNOWN, "weight")), max(self.wide_inputs.values()))
+        kept = unknowns.where("in_held_out") if held_out_only else unknowns
+        weights = WideWeights(stage(kept.select(*_UNKNOWN, "weight")), max(self.wide_inputs.values()))
         return Solution([own.line(narrow[line]) for line, own in enumerate(moments)], weights)
 
     def _moments_of(self, problem: Problem) -> Moments:
@@ -143,12 +148,23 @@ class Sums:
         """A row per line and category: its `coupling` with the centred inputs and its preconditioner's `diagonal`.
 
         That counts its listings once per wide input, which outweighs all meetings, and so has a `surplus`.
+        `in_held_out` tells whether the category also occurs in the line's held-out fold.
         """
-        cells = _for_each_line(self.categories.repartition("position"), self._described(problems, moments))
+        # A coupling does not depend on the penalty, so of the lines on the same rows only the first sums and stores it.
+        firsts, lines = {}, []
+        for line, (market, alpha, held_out, *_) in problems.items():
+            first = firsts.setdefault((market, held_out), line)
+            lines.append({"line": line, "first_line": first, "alpha": alpha, "inputs": self.wide_inputs[market]})
+        described = self._described({line: problems[line] for line in firsts.values()}, moments)
+        cells = _for_each_line(self.categories.repartition("position"), described)
+        cells = derive(cells, first_line="line", sums="if(is_held_out, NULL, sums)")
         centred = _summed_array("get(sums, {0}) - sums[0] * get(centre, {0})", moments)
-        summed = cells.groupBy(*_UNKNOWN, "alpha", "inputs").agg(*named(coupling=centred))
+        totals = named(coupling=centred, in_held_out="bool_or(is_held_out)", is_unseen="bool_and(is_held_out)")
+        summed = stage(cells.groupBy("first_line", "position").agg(*totals).where("NOT is_unseen").drop("is_unseen"))
+
+        lines = small_table(summed.sparkSession, lines, "line int, first_line int, alpha double, inputs int")
         terms = named(diagonal="inputs * coupling[0] + alpha", surplus="(inputs - 1) * coupling[0]")
-        return stage(summed.select(*_UNKNOWN, "coupling", *terms))
+        return summed.join(F.broadcast(lines), "first_line").select(*_UNKNOWN, "coupling", "in_held_out", *terms)
 
 
 def _iterate(
@@ -163,7 +179,7 @@ def _iterate(
     state = stage(derive(state, residual="excess", direction="0D", image="0D"))
     directions, before = dict.fromkeys(enough, 0.0), dict.fromkeys(enough, np.inf)
     for _ in range(MAX_ITERATIONS):
-        summed = _summed_products(state, "array_append(coupling, residual)", "array(residual / diagonal)")
+        summed = _summed_products(state, "array_append(coupling, residual)", slice(-1, None))
         shifts = {line: inverses[line] @ sums[:-1] for line, sums in summed.items()}
         left = {line: sums[-1] + sums[:-1] @ shifts[line] for line, sums in summed.items()}
         left = {line: size for line, size in left.items() if size > enough[line] > 0}
@@ -200,7 +216,7 @@ def _updated(state: DataFrame, vector: Mapping, factor: Mapping | None = None, *
 
 
 def _for_each_line(cells: DataFrame, problems: DataFrame) -> DataFrame:
-    return cells.join(F.broadcast(problems), "transacao").where("NOT fold <=> held_out")
+    return derive(cells.join(F.broadcast(problems), "transacao"), is_held_out="fold <=> held_out")
 
 
 def _summed_array(entry: str, moments: Iterable[Moments]) -> str:
@@ -209,16 +225,20 @@ def _summed_array(entry: str, moments: Iterable[Moments]) -> str:
     return f"array_compact(array({listed(f'sum({entry.format(i)})' for i in range(longest))}))"
 
 
-def _summed_products(state: DataFrame, left: str, right: str) -> dict[int, np.ndarray]:
-    """For each line, the sum over its categories of the outer product of two short arrays, row by row."""
+def _summed_products(state: DataFrame, terms: str, right: slice = slice(None)) -> dict[int, np.ndarray]:
+    """For each line, the sum over its categories of an outer product divided by their `diagonal`, row by row.
+
+    The product is that of a short array of `terms` with the `right` ones among them.
+    """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (line,), part in (group for batch in batches for group in split_batch(batch, ["line"])):
-            products = (as_matrix(part["a"]).T @ as_matrix(part["b"])).ravel()
+            left, diagonal = as_matrix(part["terms"]), part["diagonal"].to_numpy()
+            products = (left.T @ (left[:, right] / diagonal[:, None])).ravel()
             cells = np.arange(len(products))
             yield pa.record_batch({"line": np.full_like(cells, line), "cell": cells, "product": products})
 
-    factors = state.selectExpr("line", f"{left} AS a", f"{right} AS b")
+    factors = state.selectExpr("line", f"{terms} AS terms", "diagonal")
     cells = factors.mapInArrow(multiply, "line bigint, cell bigint, product double").groupBy("line", "cell")
     summed = cells.agg(*named(product="sum(product)")).toArrow().sort_by("cell")
     return {line: part["product"].to_numpy() for (line,), part in split_table(summed, ["line"])}

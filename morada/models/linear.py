@@ -7,14 +7,14 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from morada.functions.sql import derive
+from morada.functions.sql import derive, listed, named
 from morada.models.base import MARKETS_PER_GROUP
 from morada.models.least_squares import Problem, Solution, Sums, WideWeights
 from morada.models.moments import Line
 from morada.models.vectors import dot
 from morada.operators.joins import attach
 from morada.session import collect_at_most, small_table
-from morada.sources.tables import table_path, write_table
+from morada.sources.tables import stage, table_path, write_table
 
 _STORED = "line int, transacao string, intercept double, weights array<double>, wide_inputs int, log_price boolean"
 _WIDE_TABLE = "wide_weights"
@@ -32,23 +32,51 @@ def apply_lines(
 
     Rows need the `COMPACT` columns, or else `features`.
     """
-    lines = enumerate(zip(labels, solution.lines, strict=True))
-    table = small_table(
-        rows.sparkSession,
-        ({**label, "_line": n, "_fit": line.intercept, "_weights": line.weights} for n, (label, line) in lines),
-        f"{schema}, _line int, _fit double, _weights array<double>",
+    keys = [[label[name] for name in on] for label in labels]
+    # Lines that apply to the same rows form a set, in which each has its turn.
+    turns = [keys[:n].count(key) for n, key in enumerate(keys)]
+    lines = (
+        {**label, "_line": n, "_set": keys.index(keys[n]), "_turn": turns[n], "_fit": intercept, "_weights": weights}
+        for n, (label, (intercept, weights)) in enumerate(zip(labels, solution.lines, strict=True))
     )
+    hidden = "_line int, _set int, _turn int, _fit double, _weights array<double>"
+    table = small_table(rows.sparkSession, lines, f"{schema}, {hidden}")
+    if solution.wide and any(turns) and "wide" in rows.columns:
+        fitted = _fit_by_row(rows, table, solution.wide, on, max(turns) + 1)
+    else:
+        fitted = _fit_by_line(rows, table, solution.wide, on)
+    priced = derive(fitted, prediction="exp(_fit)" if log_price else "_fit")
+    return priced.drop("_line", "_set", "_turn", "_fit", "_weights")
+
+
+def _fit_by_line(rows: DataFrame, lines: DataFrame, stored: WideWeights | None, on: Sequence[str]) -> DataFrame:
+    """The `_fit` of each row and line. The narrow inputs are used up first, so they need not be shuffled."""
     narrow, wide = "narrow", "wide"
     if wide not in rows.columns:
         narrow = "slice(features, 1, size(_weights))"
         wide = "array_compact(transform(features, (value, i) -> if(i >= size(_weights) AND value != 0, i, NULL)))"
-    fitted = derive(rows.join(F.broadcast(table), list(on)), _fit=f"_fit + {dot(narrow, '_weights')}")
-    for i in range(solution.wide.inputs if solution.wide else 0):
-        weights = solution.wide.table.toDF("_line", "_position", "_weight")
+    fitted = derive(rows.join(F.broadcast(lines), list(on)), _fit=f"_fit + {dot(narrow, '_weights')}")
+    for i in range(stored.inputs if stored else 0):
+        weights = stored.table.toDF("_line", "_position", "_weight")
         fitted = derive(fitted, _position=f"get({wide}, {i})")
         fitted = attach(fitted, weights, ["_line", "_position"], ["_fit"], "left")
         fitted = derive(fitted, _fit="_fit + coalesce(_weight, 0)").drop("_position", "_weight")
-    return derive(fitted, prediction="exp(_fit)" if log_price else "_fit").drop("_line", "_fit", "_weights")
+    return fitted
+
+
+def _fit_by_row(rows: DataFrame, lines: DataFrame, stored: WideWeights, on: Sequence[str], turns: int) -> DataFrame:
+    """As `_fit_by_line`, where a row has several lines. It fetches all their wide weights before it is repeated."""
+    labelled = stored.table.toDF("_line", "_position", "_weight").join(F.broadcast(lines), "_line")
+    in_turn = {f"_weight_{turn}": f"max(if(_turn = {turn}, _weight, NULL))" for turn in range(turns)}
+    weights = stage(labelled.groupBy("_set", "_position").agg(*named(**in_turn)))
+    rows = rows.join(F.broadcast(lines.where("_turn = 0").select(*on, "_set")), list(on))
+    terms = ["_fit", dot("narrow", "_weights")]
+    for i in range(stored.inputs):
+        rows = attach(derive(rows, _position=f"get(wide, {i})"), weights, ["_position", "_set"], ["narrow"], "left")
+        rows = derive(rows, **{f"_wide_{i}": f"array({listed(in_turn)})"}).drop("_position", *in_turn)
+        terms.append(f"coalesce(_wide_{i}[_turn], 0)")
+    fitted = derive(rows.join(F.broadcast(lines.drop(*on)), "_set"), _fit=" + ".join(terms))
+    return fitted.drop(*(f"_wide_{i}" for i in range(stored.inputs)))
 
 
 @dataclass(frozen=True)
@@ -126,7 +154,7 @@ class Linear:
         return LinearModels(dict(zip(alphas, lines, strict=True)), wide, self.log_price)
 
     def out_of_fold(self, rows: DataFrame, sums: Sums, alphas: Sequence[float], standardized: int) -> DataFrame:
-        """Predict every row once per `alpha`, by the model of its market's other folds.
+        """Predict every row behind the `sums` once per `alpha`, by the model of its market's other folds.
 
         That is as if the preparation had been fitted on those too, given how many inputs it has `standardized`.
         """
@@ -134,4 +162,5 @@ class Linear:
         problems = [Problem(market, alpha, fold, standardized) for market, fold in splits for alpha in alphas]
         labels = [{"transacao": each.market, "fold": each.held_out, "alpha": each.alpha} for each in problems]
         schema = "transacao string, fold bigint, alpha double"
-        return apply_lines(rows, sums.solve(problems), labels, schema, ["transacao", "fold"], self.log_price)
+        solution = sums.solve(problems, held_out_only=True)
+        return apply_lines(rows, solution, labels, schema, ["transacao", "fold"], self.log_price)

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from morada.functions.addresses import street_of
-from morada.models import features
+from morada.models import features, least_squares, linear
 from morada.models.dataset import Dataset, assign_split
 from morada.models.features import STRUCTURE, Inputs, Preparation
 from morada.models.linear import Linear
@@ -28,7 +28,8 @@ from morada.plans import training
 from morada.plans.preparation_sql import MODELLING_ROWS
 from morada.plans.stages import modelling_rows
 from morada.session import materialize
-from tests.support import evaluate, frame, run_sql, tuples
+from morada.sources.tables import stage
+from tests.support import evaluate, frame, physical_plan, run_sql, tuples, write_inputs
 from tests.test_linear_models import design
 
 
@@ -112,6 +113,53 @@ def test_conjugate_gradients_solve_two_wide_inputs(spark):
     assert dict(tuples(weights, "term", "weight")) == pytest.approx(expected.to_dict(), abs=1e-3)
 
 
+@pytest.mark.parametrize("broadcast_rows", [10, joins.MAX_BROADCAST_ROWS])
+def test_more_penalties_add_no_stored_sums_and_no_lookups(spark, monkeypatch, broadcast_rows):
+    listings = made_up_listings(spark, 900, 200).selectExpr("* EXCEPT (street)", "nullif(street, '5') AS street")
+    inputs, alphas, stored, lookups = Inputs(("area",), (), ("street",)), (0.1, 1.0, 10.0, 100.0), [], []
+    train = Dataset.of(listings, inputs).train
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(least_squares, "stage", lambda rows: stored.append(stage(rows)) or stored[-1])
+    monkeypatch.setattr(linear, "attach", lambda *arguments: lookups.append(arguments) or joins.attach(*arguments))
+    priced = Linear().out_of_fold(train, Linear().sum_up(train, "fold"), alphas, 1)
+
+    rows, expected = listings.where("split = 'train'").toPandas(), {}
+    for fold, part in rows.groupby("fold"):
+        known = rows[rows.fold != fold]
+        for alpha in alphas:
+            prices = design(part, known, inputs) @ ridge(known, alpha, inputs)
+            expected |= {(url, alpha): price for url, price in zip(part.url, prices, strict=True)}
+    found = tuples(priced, "url", "alpha", "prediction")
+    assert found == [(*key, pytest.approx(expected[key], rel=1e-9)) for key in sorted(expected)]
+    [(facts, weights, *_)] = lookups
+    assert facts.count() == len(rows) and weights.count() <= rows.groupby(["fold", "street"]).ngroups
+    assert max(each.count() for each in stored if "coupling" in each.columns) <= 3 * rows.street.nunique()
+
+
+def test_many_streets_do_not_make_the_small_tables_shuffle_the_listings(spark, monkeypatch):
+    for module in (features, joins):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 100)
+    listings = materialize(made_up_listings(spark, 30_000, 200))
+    preparation = Preparation.fit(listings, Inputs(("area",), (), ("tipo", "street")))
+    plan = physical_plan(preparation.standardize(listings))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan and "hashpartitioning" not in plan
+
+
+def test_listings_without_a_street_and_repeated_ones_get_no_premium_of_their_own(spark, tmp_path):
+    # The addresses are made up for the test.
+    addresses = [*(f"Rua {n % 70}, {n} - Centro" for n in range(280)), *["street=x", None, "", " "] * 10]
+    rows = [
+        {"listing_id": n, "url": f"/{n}", "endereco": address, "preco": 900.0 + n % 70, "area": 50.0 + n % 9}
+        | {"tipo": "street=casa", "longitude": 1.0, "latitude": 1.0}
+        for n, address in enumerate(addresses)
+    ]
+    folder = write_inputs(tmp_path, located_listings=rows + rows[::3])
+    train = run_sql(folder, MODELLING_ROWS).to_pandas().query("split == 'train'")
+    streets = train.endereco.dropna().str.lower().str.replace(", [0-9]+", "", regex=True).str.strip()
+    found = tuples(training.street_price_premiums(spark, folder), "street", "listings")
+    assert found == sorted(streets[streets != ""].value_counts().items())
+
+
 def test_a_street_is_an_address_without_its_first_house_number(spark):
     keys = {
         "rua 7, 12 - a, 3 - b": "rua 7 - a, 3 - b",
