comparable_listings: shuffle fewer and narrower rows in the search

Symptom: 17 MB of listings caused 340 MB of shuffle.
Evidence: Each location was copied to about 21 cubes of a 3-D grid (2.9 million rows, 107 MB). Every later row carried two full location keys, and their floating-point fields made Spark shuffle the ranked comparables three times (74 MB).
Fix: Search a grid on the Earth's surface, with about 4 cells per location and 9 in crowds. Number the locations once, so that ranking, collecting and joining share one shuffle, and put areas in order only where many listings share a point.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1030 -> 617 s, shuffle 4.72 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.05 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 390 -> 193 MB; at 6 GB of input CPU 3533 -> 1763 s, shuffle 29.21 -> 9.83 GB, spill 0.00 -> 0.00 GB, read 8.66 -> 6.46 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 747 -> 604 MB; with hot keys, at 1 GB of input CPU 1016 -> 718 s, shuffle 4.72 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.05 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 390 -> 193 MB.

@@ -4,6 +4,8 @@ Listings of one kind on one point form a spot, and those of a spot with one area
 look for their nearest spots, over a distance that halves as their surroundings get more crowded, so
 only a bounded number of them ask for any one grid cell. Sizes then look at the few sizes next to their
 own in each of those spots. However many listings share a point, the work grows with the listings.
+
+Spots are numbered first, so that the many pairs carry two numbers rather than two kinds and two points.
 """
 
 from collections.abc import Sequence
@@ -23,6 +25,9 @@ ALIKE = ("transacao", "tipo", "quartos")
 _FINEST_REACH_M = 1e-8
 # Every point of the Earth gets one spelling, also at the poles and on the date line.
 _LONGITUDE = "CASE WHEN abs(latitude) = 90 THEN 0D WHEN longitude = -180 THEN 180D ELSE longitude + 0D END"
+# The area as an exact text. On a floating-point key, Spark shuffles anew for a window, an aggregate and a join.
+_SIZE = "string(area + 0D)"
+_CELL = ["sector", "band", "level", "kind"]
 
 
 def add_comparables(
@@ -32,25 +37,33 @@ def add_comparables(
 
     They come nearest first, then by the least difference in area, then by id, each with its `distance_m`,
     `area_gap`, `comparable_id` and `preco_m2`. The listings are located, priced and unique by `listing_id`,
-    and are read more than once.
+    and are read more than once. All their columns are stored on the way, so pass only those that are needed.
     """
     if count < 1 or not radius_m > 0:
         raise ValueError("the number of comparables and their radius must be above zero")
-    spot = f"struct(to_json(struct({listed(alike)})) AS kind, {_LONGITUDE} AS longitude, latitude + 0D AS latitude)"
-    placed = derive(listings, spot=spot)
+    place = f"struct({_LONGITUDE} AS longitude, latitude + 0D AS latitude, to_json(struct({listed(alike)})) AS kind)"
+    placed = derive(listings, _place=place)
+    spots = placed.groupBy("_place").agg(*named(offered="count(*)")).orderBy("_place")
+    # The numbers follow the order of the places, so ties between spots fall the same way under any partitioning.
+    position = cartesian("_place.longitude", "_place.latitude")
+    spots = stage(derive(spots, spot="monotonically_increasing_id()", kind="_place.kind", position=position))
+    numbers = spots.selectExpr("_place", "spot AS _spot", "offered AS _offered")
+    placed = salted_join(placed, numbers, ["_place"], ["listing_id"], "inner")
+    placed = stage(derive(placed.drop("_place"), _size=_SIZE))
+
     # A listing finds itself too, so one more is looked for.
     wanted = count + 1
-    members = named(members="collect_list(struct(listing_id AS comparable_id, preco / area AS preco_m2))")
-    sizes = stage(_first(placed, wanted, "spot, area", "listing_id").groupBy("spot", "area").agg(*members))
-    spots = sizes.groupBy("spot").agg(*named(sizes="count(*)", offered="sum(size(members))"))
-    spots = stage(derive(spots, position=cartesian("spot.longitude", "spot.latitude")))
+    members = "collect_list(struct(listing_id AS comparable_id, preco / area AS preco_m2))"
+    offers = placed.selectExpr("_spot AS spot", "_size AS size", "_offered AS offered", "listing_id", "preco", "area")
+    sizes = _first(offers, wanted, "spot, size", "listing_id").groupBy("spot", "size")
+    sizes = stage(sizes.agg(*named(area="max(area)", offered="max(offered)", members=members)).drop("size"))
 
-    neighbours = _nearest_spots(spots, wanted, min(float(radius_m), 4 * EARTH_RADIUS_M))
+    neighbours = _nearest_spots(spots.drop("_place"), wanted, min(float(radius_m), 4 * EARTH_RADIUS_M))
     asking = stage(salted_join(sizes.select("spot", "area"), neighbours, ["spot"], ["spot", "area"], "inner"))
     order = "distance_m, area_gap, comparable_id"
-    best = _first(_closest_sizes(asking, sizes, wanted), wanted, "spot, area", order).groupBy("spot", "area")
+    best = _first(_closest_sizes(asking, sizes, wanted), wanted, "spot, size", order).groupBy("spot", "size")
     best = best.agg(*named(comparables=f"sort_array(collect_list(struct({order}, preco_m2)))"))
-    found = salted_join(placed, best, ["spot", "area"], ["listing_id"], "inner")
+    found = salted_join(placed, best.toDF("_spot", "_size", "comparables"), ["_spot", "_size"], ["listing_id"], "inner")
     others = f"slice(filter(comparables, it -> it.comparable_id != listing_id), 1, {count})"
     return derive(found, comparables=others).select(*listings.columns, "comparables")
 
@@ -59,26 +72,38 @@ def _nearest_spots(spots: DataFrame, wanted: int, radius_m: float) -> DataFrame:
     """Each `spot` with itself and the nearest `other` ones, until they offer `wanted` listings."""
     levelled, deepest = _search_levels(spots, wanted, radius_m)
     reach = f"({literal(radius_m)} / pow(2, level))"
-    # A cell is as wide as the reach, so a spot asks for those of the 27 around it that come close enough.
-    steps = {axis: f"(step DIV {3**n} % 3 - 1)" for n, axis in enumerate("xyz")}
-    around = listed(f"floor(position.{axis} / {reach}) + {step} AS {axis}" for axis, step in steps.items())
-    gaps = (f"{step} * (pmod(position.{axis} / {reach}, 1) - greatest({step}, 0))" for axis, step in steps.items())
-    seekers = derive(levelled.where(f"offered < {wanted}"), step="explode(sequence(0, 26))")
-    seekers = seekers.where(" + ".join(f"pow({gap}, 2)" for gap in gaps) + " <= 1").selectExpr(
-        "spot", "position AS origin", f"struct(spot.kind, level, {around}) AS cell"
-    )
-    targets = derive(spots, level=f"explode(sequence(0, {deepest}))").selectExpr(
-        "spot AS other", "sizes", "offered", "position", f"struct(spot.kind, level, {_cube(reach)}) AS cell"
-    )
+    # The slack keeps rounding from hiding a spot at the very limit.
+    angle = f"({arc_of_chord(f'({reach} + {literal(_FINEST_REACH_M)})')} / {literal(EARTH_RADIUS_M)})"
+    # A spot is copied to every cell that it asks: about 9 in a crowd, and 4 outside, where wider cells add few pairs.
+    width = f"(if(level = 0, 2, 1) * {angle})"
+    seekers = _in_cells(levelled.where(f"offered < {wanted}"), width, angle)
+    seekers = seekers.selectExpr("spot", "position AS origin", *_CELL)
+    targets = _in_cells(derive(spots, level=f"explode(sequence(0, {deepest}))"), width, "0D")
+    targets = targets.selectExpr("spot AS other", "offered", "position", *_CELL)
     chord = "sqrt(" + " + ".join(f"pow(position.{axis} - origin.{axis}, 2)" for axis in "xyz") + ")"
-    pairs = derive(salted_join(targets, seekers, ["cell"], ["other"], "inner"), distance_m=arc_of_chord(chord))
-    in_reach = f"{chord} <= {literal(radius_m)} / pow(2, cell.level)"
-    near = pairs.where(f"{in_reach} AND spot != other AND distance_m <= {literal(radius_m)}")
-    own = spots.selectExpr("spot", "spot AS other", "sizes", "offered", "0D AS distance_m")
+    pairs = derive(salted_join(targets, seekers, _CELL, ["other"], "inner"), distance_m=arc_of_chord(chord))
+    near = pairs.where(f"{chord} <= {reach} AND spot != other AND distance_m <= {literal(radius_m)}")
+    own = spots.selectExpr("spot", "spot AS other", "offered", "0D AS distance_m")
     order = "distance_m, spot != other, other"
     nearest = _first(own.union(near.select(*own.columns)), wanted, "spot", order)
     nearer = f"sum(offered) OVER (PARTITION BY spot ORDER BY {order}) - offered"
-    return derive(nearest, nearer=nearer).where(f"nearer < {wanted}").drop("nearer", "offered")
+    return derive(nearest, nearer=nearer).where(f"nearer < {wanted}").drop("nearer")
+
+
+def _in_cells(spots: DataFrame, width: str, margin: str) -> DataFrame:
+    """Repeat each spot for the cells within `margin` of it: each a `sector` of a `band` of latitude.
+
+    Both sizes are in radians. Bands have fewer sectors towards the poles, so all cells are about `width` wide and high.
+    """
+    latitude, longitude = "atan2(position.z, hypot(position.x, position.y))", "atan2(position.y, position.x)"
+    spots = derive(spots, north=latitude, east=longitude)
+    sideways = f"if(abs(north) + {margin} > pi() / 2, pi(), asin(least(sin({margin}) / cos(north), 1)))"
+    bands = f"sequence(floor((north - {margin}) / {width}), floor((north + {margin}) / {width}))"
+    banded = derive(derive(spots, sideways=sideways), band=f"explode({bands})")
+    banded = derive(banded, sectors=f"greatest(floor(2 * pi() * cos((band + 0.5D) * {width}) / {width}), 1)")
+    first, last = (f"floor((east {sign} sideways) / (2 * pi()) * sectors)" for sign in "-+")
+    cells = derive(banded, sector=f"explode(sequence({first}, least({last}, {first} + sectors - 1)))")
+    return derive(cells, sector="pmod(sector, sectors)")
 
 
 def _search_levels(spots: DataFrame, wanted: int, radius_m: float) -> tuple[DataFrame, int]:
@@ -86,29 +111,38 @@ def _search_levels(spots: DataFrame, wanted: int, radius_m: float) -> tuple[Data
     levels = [derive(spots, level="0")]
     while (reach := radius_m / 2 ** len(levels)) > _FINEST_REACH_M:
         # All spots of a cube whose diagonal is the reach lie within reach of each other.
-        cubed = derive(levels[-1], cube=f"struct(spot.kind, {_cube(literal(reach / 3**0.5))})")
+        cubed = derive(levels[-1], cube=f"struct(kind, {_cube(literal(reach / 3**0.5))})")
         crowds = stage(cubed.groupBy("cube").agg(*named(crowd="count(*)")).where(f"crowd >= {wanted}"))
         if crowds.isEmpty():
             break
         crowded = attach_counted(cubed, crowds, ["cube"], ["spot"], "crowd").select(*spots.columns)
         levels.append(derive(stage(crowded), level=str(len(levels))))
+    if len(levels) == 1:
+        return levels[0], 0
     deepest = reduce(DataFrame.union, levels).groupBy(*spots.columns).agg(*named(level="max(level)"))
     return deepest, len(levels) - 1
 
 
 def _closest_sizes(asking: DataFrame, sizes: DataFrame, wanted: int) -> DataFrame:
-    """For each size that asks an `other` spot, the members of the `wanted` sizes there on either side of its area."""
-    large = asking.where(f"sizes > {wanted}")
-    offers = sizes.selectExpr("spot AS other", "area", "members", "false AS asked")
+    """For each size that asks an `other` spot, the members of the `wanted` sizes there on either side of its area.
+
+    Only the sizes of large spots have to be put in order for that. Those of a small spot all share its slot 0.
+    """
+    is_large = f"offered > {wanted}"
+    large, offer = asking.where(is_large), ["spot AS other", "area", "members", "false AS asked"]
+    large_offers, small_offers = (sizes.where(which).selectExpr(*offer) for which in (is_large, f"NOT {is_large}"))
     questions = large.selectExpr("other", "area", "true AS asked").distinct()
-    merged = OrderedGroups.of(offers.unionByName(questions, allowMissingColumns=True), ["other"], ["area", "asked"])
-    slots = merged.where("NOT asked").with_position("slot").rows()
+    merged = large_offers.unionByName(questions, allowMissingColumns=True)
+    merged = OrderedGroups.of(merged, ["other"], ["area", "asked"])
+    slots = merged.where("NOT asked").with_position("slot").rows().unionByName(derive(small_offers, slot="0L"))
     ranks = merged.with_position("among_all").where("asked").with_position("among_asked").rows()
     entered = large.join(ranks.selectExpr("other", "area", "among_all - among_asked AS smaller"), ["other", "area"])
-    entered = entered.unionByName(derive(asking.where(f"sizes <= {wanted}"), smaller="0L"))
-    around = f"explode(sequence(greatest(smaller - {wanted}, 0L), least(smaller + {wanted}, sizes) - 1))"
-    met = derive(entered, slot=around).join(slots.withColumnRenamed("area", "other_area"), ["other", "slot"])
-    return met.selectExpr("spot", "area", "distance_m", "abs(area - other_area) AS area_gap", "inline(members)")
+    around = f"explode(sequence(greatest(smaller - {wanted}, 0L), least(smaller + {wanted}, offered) - 1))"
+    entered = derive(entered, slot=around).drop("smaller")
+    entered = entered.unionByName(derive(asking.where(f"NOT {is_large}"), slot="0L"))
+    met = entered.join(slots.withColumnRenamed("area", "other_area"), ["other", "slot"])
+    gap = "abs(area - other_area) AS area_gap"
+    return met.selectExpr("spot", f"{_SIZE} AS size", "distance_m", gap, "inline(members)")
 
 
 def _first(rows: DataFrame, count: int, group: str, order: str) -> DataFrame:

@@ -227,7 +227,9 @@ def comparable_listings(
     `estimate` is its area times their median price per square metre, and `price_ratio` its price over that;
     both are null without comparables. Writes the `comparables` of each listing with their rank and distance.
     """
-    found = add_comparables(modelling_rows(spark, data_dir, ALIKE), count, radius_m)
+    listings = modelling_rows(spark, data_dir, ALIKE)
+    needed = ["listing_id", *ALIKE, "preco", "area", "longitude", "latitude"]
+    found = add_comparables(listings.select(*needed), count, radius_m)
     found = stage(found.select("listing_id", "transacao", "preco", "area", "comparables"))
     ranked = found.selectExpr("listing_id", "posexplode(comparables) AS (position, it)").selectExpr(
         "listing_id", "position + 1L AS rank", "it.comparable_id", "it.distance_m", "it.area_gap", "it.preco_m2"

@@ -1,5 +1,7 @@
 """Comparable listings against a comparison of all pairs."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ from morada.functions.geometry import EARTH_RADIUS_M
 from morada.operators import comparables
 from morada.plans.preparation_sql import MODELLING_ROWS
 from morada.plans.studies import comparable_listings
-from tests.support import run_sql, table, tuples, write_inputs
+from tests.support import physical_plan, run_sql, table, tuples, write_inputs
 
 
 def brute_force(rows, count=10, radius_m=1000):
@@ -58,7 +60,53 @@ def test_crowds_and_shared_points_are_exact_without_forming_all_pairs(spark, mon
     found = comparables.add_comparables(table(spark, "located_listings", rows), count=3)
     expected = {own: [other for other, _ in best] for own, best in brute_force(rows, 3).items()}
     assert dict(tuples(found, "listing_id", "comparables.comparable_id")) == expected
-    assert joins[0].count() < 200 * len(rows)
+    assert max(each.count() for each in joins) < 200 * len(rows)
+
+
+def test_a_spot_asks_few_cells_and_its_comparables_are_shuffled_once(spark, monkeypatch):
+    lookups, join = [], comparables.salted_join
+    points = np.random.default_rng(1).normal((-43, -22), 0.03, (400, 2))
+    rows = [
+        {"listing_id": n, "longitude": x, "latitude": y, "preco": 9.0, "area": 50.0} for n, (x, y) in enumerate(points)
+    ]
+    monkeypatch.setattr(comparables, "salted_join", lambda *arguments: lookups.append(arguments[1]) or join(*arguments))
+    found = comparables.add_comparables(table(spark, "located_listings", rows))
+    expected = {own: [other for other, _ in best] for own, best in brute_force(rows).items()}
+    assert dict(tuples(found, "listing_id", "comparables.comparable_id")) == expected
+    [seekers] = (each for each in lookups if "origin" in each.columns)
+    assert seekers.count() <= 5 * len(rows)
+    assert len(re.findall(r"Exchange hashpartitioning.*\bspot#", physical_plan(found))) == 1
+
+
+@pytest.mark.parametrize(("spread", "radius_m"), [(0.02, 1000), (90, 3e6), (90, 1e9)])
+def test_cells_cover_the_poles_the_date_line_and_any_radius(spark, spread, radius_m):
+    draws = np.random.default_rng(2).uniform(-1, 1, (60, 2))
+    points = [(180 * x, np.sign(y) * 90 - spread * y) for x, y in draws[:40]]
+    points += [(np.sign(x) * 180 - spread * x, spread * y) for x, y in draws[40:]]
+    rows = [
+        {"listing_id": n, "longitude": x, "latitude": y, "preco": 9.0, "area": 50.0} for n, (x, y) in enumerate(points)
+    ]
+    found = comparables.add_comparables(table(spark, "located_listings", rows), len(rows), radius_m)
+    expected = {own: [other for other, _ in best] for own, best in brute_force(rows, len(rows), radius_m).items()}
+    assert dict(tuples(found, "listing_id", "comparables.comparable_id")) == expected
+
+
+def test_repeated_ids_missing_areas_and_equally_distant_spots(spark):
+    adverts = [(1, 0.0, 50.0), (3, -0.001, 60.0), (4, -0.001, 70.0), (2, 0.001, 50.0)]
+    adverts += [(5, 9.0, 50.0), (5, 9.0, 50.0), (6, 9.0, 55.0), (1, 20.0, 50.0), (7, 20.0, None)]
+    rows = [{"listing_id": n, "longitude": x, "latitude": 0.0, "preco": 9.0, "area": area} for n, x, area in adverts]
+    found = comparables.add_comparables(table(spark, "located_listings", rows).repartition(3), count=2)
+    assert tuples(found, "listing_id", "comparables.comparable_id") == [
+        (1, [3, 4]),
+        (1, [7]),
+        (2, [1, 3]),
+        (3, [4, 1]),
+        (4, [3, 1]),
+        (5, [6]),
+        (5, [6]),
+        (6, [5, 5]),
+    ]
+    assert comparables.add_comparables(table(spark, "located_listings", [])).isEmpty()
 
 
 def test_area_then_id_break_ties_and_kinds_never_mix(spark, tmp_path):
