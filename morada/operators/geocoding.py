@@ -32,12 +32,16 @@ def known_addresses(gazetteer: DataFrame) -> DataFrame:
     return newest.select("address_key", "longitude", "latitude")
 
 
-def geocode(listings: DataFrame, addresses: DataFrame, row_id: str = "record_id") -> DataFrame:
+def geocode(
+    listings: DataFrame, addresses: DataFrame, row_id: str = "record_id", sample: DataFrame | None = None
+) -> DataFrame:
     """Add `longitude` and `latitude` from `known_addresses`; both are null for an unknown `endereco`.
 
     The join is salted, because adverts that name no street share the address of their neighbourhood.
+    Such addresses are looked for in `sample`, if a frame that is cheaper to read than the listings has them too.
     """
-    located = salted_join(with_address_key(listings), addresses, ["address_key"], [row_id])
+    sample = None if sample is None else with_address_key(sample)
+    located = salted_join(with_address_key(listings), addresses, ["address_key"], [row_id], sample=sample)
     return located.select(*listings.columns, "longitude", "latitude")
 
 

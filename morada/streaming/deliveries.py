@@ -14,16 +14,19 @@ from morada.operators.quarantine import first_of_each
 
 RANGE_BITS = 13
 
+_NO_BIT = -1
 _LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, key: str, exempt: str = "false") -> DataFrame:
     """The first row with each value of a whole-number key that is never null, remembered in a bit.
 
     The state has one compressed bitmap for each range of `2 ** RANGE_BITS` keys. Keys that are handed out in
     sequence fill their ranges, and a full range takes a few bytes, so no watermark is needed to keep the
     state small and no row is too late. Spark allows no streaming aggregate after this step, so totals are
     taken batch by batch and kept in a `BatchTable` that merges them.
+
+    Rows that meet the condition `exempt` pass every time, and their keys are not remembered.
     """
     width = 1 << RANGE_BITS
 
@@ -31,16 +34,21 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
         stored = zlib.decompress(state.get[0]) if state.exists else bytes(width // 8)
         seen = np.unpackbits(np.frombuffer(stored, np.uint8))
         for chunk in chunks:
-            bits, firsts = np.unique(chunk["key"].to_numpy() % width, return_index=True)
+            is_exempt = chunk["bit"] == _NO_BIT
+            if is_exempt.any():
+                yield chunk.loc[is_exempt, ["row"]]
+                chunk = chunk[~is_exempt]
+            bits, firsts = np.unique(chunk["bit"].to_numpy(), return_index=True)
             new = firsts[seen[bits] == 0]
             seen[bits] = 1
             yield chunk[["row"]].iloc[new]
-        state.update((zlib.compress(np.packbits(seen)),))
+        if seen.any():
+            state.update((zlib.compress(np.packbits(seen)),))
 
     # Rows cross into Python as text, since pandas would alter their instants and their numbers with gaps.
     packed = stream.select(
         F.shiftright(key, RANGE_BITS).alias("range"),
-        F.col(key).alias("key"),
+        F.when(F.expr(exempt), _NO_BIT).otherwise(F.pmod(key, width)).alias("bit"),
         F.to_json(F.struct("*"), _LOSSLESS_JSON).alias("row"),
     )
     passed = packed.groupBy("range").applyInPandasWithState(

@@ -20,20 +20,20 @@ def follow_listings(records: DataFrame, gazetteer: DataFrame, folder: str, inter
 
     The only state is a bit for each record. A batch geocodes and stores the latest of its new records of each
     URL, and `listing_table` picks among the batches. Records without a URL belong to no listing, and go unchanged
-    to the table `unlinked`. One stream writes both, so they advance together.
+    to the table `unlinked`. One stream writes both from one reading of the records, so they advance together.
     """
-    typed = first_deliveries(normalize(records).where("url IS NOT NULL"), "record_id")
-    without_url = records.where(f"{RECORD_URL} IS NULL").selectExpr("struct(*) AS record")
+    whole = derive(records, record=f"if({RECORD_URL} IS NULL, struct(*), NULL)")
+    typed = normalize(whole, keep=["record", "record_id", "transacao", "scraped_at"])
+    changes = first_deliveries(typed, "record_id", exempt="url IS NULL")
     listings = listing_table(records.sparkSession, folder)
     unlinked = BatchTable.like(records, f"{folder}/unlinked", ["record_id"])
     addresses = materialize(known_addresses(gazetteer))
 
     def store(batch: DataFrame, number: int) -> None:
         scraped = derive(batch.where("record IS NULL").drop("record"), scrapes="1L")
-        listings.commit(geocode(_latest_scrapes(scraped), addresses), number)
+        listings.commit(geocode(_latest_scrapes(scraped), addresses, sample=scraped), number)
         unlinked.commit(batch.where("record IS NOT NULL").select("record.*"), number)
 
-    changes = typed.unionByName(without_url, allowMissingColumns=True)
     return RunningJob(store_batches(changes, store, folder, interval), listings.read)
 
 

@@ -6,13 +6,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from morada.operators import joins
 from morada.plans import crawl as crawl_jobs
 from morada.plans import streams
 from morada.sources.tables import read_table
 from morada.streaming import crawl, freshness, listings
 from morada.streaming.inputs import REPLAY_BATCHES, arrivals
 from tests import pages
-from tests.support import arrow_table, at, table, tuples
+from tests.support import arrow_table, at, physical_plan, table, tuples
 
 
 @pytest.fixture
@@ -115,6 +116,38 @@ def test_a_replayed_batch_sets_each_record_aside_once(spark, run_with_crashes, t
     assert tuples(unlinked) == [(1, "1"), (2, "2")] and tuples(stored, "record_id") == [(3,)]
 
 
+def test_a_batch_of_records_is_read_once_and_reduced_once(spark, tmp_path, out, monkeypatch):
+    sampled, find = [], joins._salts_of_hot_keys
+
+    def record(facts, *arguments):
+        sampled.append(physical_plan(facts))
+        return find(facts, *arguments)
+
+    monkeypatch.setattr(joins, "_salts_of_hot_keys", record)
+    pq.write_table(arrow_table("detail_records", [{"url": "/a"}, {"url": "/a"}, {}]), tmp_path / "0.records")
+    records = arrivals(spark, f"{tmp_path}/*.records", "detail_records")
+    job = listings.follow_listings(records, table(spark, "gazetteer", []), out)
+    assert tuples(job.result(), "record_id", "scrapes") == [(2, 2)]
+    assert sum(progress.numInputRows for progress in job.query.recentProgress) == 3
+    assert sampled and not any("max_by" in plan for plan in sampled)
+
+
+def test_records_without_a_url_stay_whole_and_use_up_no_id(spark, run_with_crashes, tmp_path):
+    gazetteer = table(spark, "gazetteer", [])
+    # The payloads are made up for the test.
+    odd = {"record_id": 1, "scraped_at": at(1e-9), "bairro": "", "content": {"A": None, "a": '"\n\0é😀'}, "conteudo": {}}
+    first, second = [odd, odd, {"record_id": None}, {"record_id": -(2**63)}], [{"record_id": 2}]
+    stored = run_with_crashes(
+        "detail_records",
+        lambda records, folder: listings.follow_listings(records, gazetteer, folder),
+        [*first, {"record_id": 2, "url": "/b"}],
+        [*second, {"record_id": 1, "url": ""}, {"record_id": 2, "url": "/b"}],
+    )
+    assert tuples(stored, "record_id", "url", "scrapes") == [(1, "", 1), (2, "/b", 1)]
+    unlinked = spark.read.parquet(f"{tmp_path}/job/unlinked/*").drop("_batch")
+    assert tuples(unlinked) == tuples(table(spark, "detail_records", first + second))
+
+
 def test_banner_keeps_the_latest_time_not_the_last_line(run_with_crashes):
     newer, older = ({"fonte": "a", "linha": f"2024-11-0{day} 14:03:09.9-03:00"} for day in (5, 4))
     banners = run_with_crashes("refresh_log", freshness.follow_refresh_log, [newer], [older, {"fonte": "b"}])
